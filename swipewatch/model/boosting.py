@@ -8,8 +8,7 @@ from dataclasses import asdict, dataclass
 from math import ceil
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +24,8 @@ FRAUD_WEIGHT = 10.0
 MAX_BINS = 128
 # A level seen less often than this teaches a tree little but noise.
 MIN_LEVEL_ROWS = 20
-MIN_TASK_ROWS = 50_000
+TREES_PER_CHECKPOINT = 50
+MIN_TASK_ROWS = 40_000
 MAX_TASK_ROWS = 2_000_000
 
 
@@ -85,18 +85,22 @@ class Vectorizer:
         return cls(features.names, vocabularies)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
-        inputs = [f"_input_{name}" for name in self.names]
-        encoded = rows.select("*", *map(self._encode, self.names, inputs))
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded).drop(*inputs)
-
-    def _encode(self, name: str, alias: str) -> Column:
-        if name not in self.vocabularies:
-            return F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(alias)
-        levels = self.vocabularies[name]
-        known = F.from_json(F.lit(json.dumps(levels)), "array<string>")
-        number = F.coalesce(F.array_position(known, F.col(name).cast("string")), F.lit(0)).cast("double")
-        return number.alias(alias, metadata={"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}})
+        """Add the vector column ``features``, with the metadata that tells MLlib which slots are categories."""
+        nominal = [
+            {"idx": slot, "name": name, "num_vals": len(self.vocabularies[name]) + 1}
+            for slot, name in enumerate(self.names)
+            if name in self.vocabularies
+        ]
+        slots = {"num_attrs": len(self.names), **({"attrs": {"nominal": nominal}} if nominal else {})}
+        vector = array_to_vector(F.array(*map(self._number, self.names)))
+        return rows.select("*", vector.alias("features", metadata={"ml_attr": slots}))
+
+    def _number(self, name: str) -> Column:
+        value = F.col(name)
+        if name in self.vocabularies:
+            levels = F.from_json(F.lit(json.dumps(self.vocabularies[name])), "array<string>")
+            value = F.array_position(levels, value.cast("string"))
+        return F.coalesce(value.cast("double"), F.lit(0.0))
 
 
 def _weight(fraud_weight: float) -> Column:
@@ -149,23 +153,22 @@ class TrainingSet:
     ) -> None:
         self.seed = seed
         self.vectorizer = Vectorizer.fit(rows, features)
-        identity = ["event_id"]
+        self._identity = ["event_id"]
         if remedy.oversample:
             rows = materialize(oversample(rows, features.numeric, features.categorical, seed=seed))
-            identity.append("child_no")
+            self._identity.append("child_no")
+        self._rows = rows.select(*self._identity, *features.names, "is_fraud", _weight(remedy.fraud_weight))
         self.size = rows.count()
 
-        # Every tree level is a job, so few full tasks beat many small ones. MLlib also samples its split
-        # points per partition; a layout that depends on the rows alone makes the fit repeatable.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(1, min(cores, self.size // MIN_TASK_ROWS), ceil(self.size / MAX_TASK_ROWS))
-        arranged = rows.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
-        self._examples = self.vectorizer.apply(arranged).select("features", "is_fraud", _weight(remedy.fraud_weight))
-
-    def fit(self, settings: TreeSettings = DEFAULT_TREES) -> BoostedTrees:
-        """Grow an ensemble."""
+    def fit(self, settings: TreeSettings = DEFAULT_TREES, n_concurrent: int = 1) -> BoostedTrees:
+        """Grow an ensemble, on its share of the cores if it is one of ``n_concurrent`` that run at once."""
         if not self.size:
             raise ValueError("there are no rows to learn from")
+        # Every tree level is a job, so few full tasks beat many small ones. MLlib also samples its split
+        # points per partition; a layout that does not depend on the input's makes the fit repeatable.
+        cores = ceil(self._rows.sparkSession.sparkContext.defaultParallelism / n_concurrent)
+        n_tasks = max(1, min(cores, self.size // MIN_TASK_ROWS), ceil(self.size / MAX_TASK_ROWS))
+        arranged = self._rows.repartition(n_tasks, *self._identity).sortWithinPartitions(*self._identity)
         learner = GBTClassifier(
             labelCol="is_fraud",
             weightCol="weight",
@@ -174,6 +177,7 @@ class TrainingSet:
             maxDepth=settings.depth,
             minInstancesPerNode=settings.leaf_regularisation,
             maxBins=MAX_BINS,
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
-        return BoostedTrees(settings, self.vectorizer, learner.fit(self._examples))
+        return BoostedTrees(settings, self.vectorizer, learner.fit(self.vectorizer.apply(arranged)))

@@ -6,11 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from swipewatch.functions.payments import MISSING_ZIP, entry_mode_description
+from swipewatch.functions.text import parse_as
 from swipewatch.operators.skew import Groups, lookup
 from swipewatch.operators.windows import Max, running
-from swipewatch.schema import TIME_ORDER, TRANSACTION_COLUMNS, require_columns
+from swipewatch.schema import SOURCE_NAMES, TIME_ORDER, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, require_columns
+
+
+def conform(rows: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> DataFrame:
+    """Bring a table from elsewhere to a declared schema, finding columns by their own or their source names.
+
+    Text is parsed as in raw files, and what does not parse becomes null, as does NaN.
+    """
+    renamed = rows.withColumnsRenamed({source: name for name, source in SOURCE_NAMES.items()})
+    require_columns(renamed, schema.names, "table to conform")
+
+    def converted(field: StructField) -> Column:
+        value, found = F.col(field.name), renamed.schema[field.name].dataType
+        if found == StringType():
+            return parse_as(value, field.dataType)
+        if isinstance(found, DoubleType | FloatType):
+            value = F.when(~F.isnan(value), value)
+        return value.cast(field.dataType)
+
+    return renamed.select(*(converted(field).alias(field.name) for field in schema))
 
 
 def distinct_transactions(rows: DataFrame) -> DataFrame:

@@ -120,8 +120,9 @@ def nearest_neighbours(
     search = _Search(list(numbers), list(categories), penalty, k + 1, (1 + slack) ** -2)
 
     # Rows with equal features share a site. It searches once, and only its least ids can be neighbours.
-    features = [value.alias(name) for name, value in {**numbers, **categories}.items()]
-    points = rows.select("event_id", F.md5(F.to_json(F.struct(*features))).alias("site"), *features)
+    features = {**numbers, **categories}
+    points = rows.withColumns(features).select("event_id", *features)
+    points = points.withColumn("site", F.md5(F.to_json(F.struct(*features))))
     residents = _first_per_site(points, ["event_id"], search.count)
     matches = _search_cells(residents, n_points, search)
 

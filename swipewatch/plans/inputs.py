@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.payments import ENTRY_MODES
+from swipewatch.model.preprocessing import DEFAULT_FEATURES, FeatureSet, ModelingTable
 from swipewatch.operators.cleaning import complete_transactions, distinct_transactions, label_transactions
 from swipewatch.operators.evaluation import judged_scores
 from swipewatch.operators.features import add_payment_features
+from swipewatch.operators.splits import chronological_split
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.tables import read_table
 
@@ -35,6 +38,14 @@ def load_featured(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_payment_features(complete_transactions(materialize(load_labelled(spark, data_dir))))
 
 
+def load_leak_free_table(
+    spark: SparkSession, data_dir: str, features: FeatureSet = DEFAULT_FEATURES
+) -> ModelingTable:
+    """The history split by time, with everything that is learned taken from its ``dev`` rows alone."""
+    rows = chronological_split(load_featured(spark, data_dir))
+    return ModelingTable.build(rows, features, learn_from=F.col("split") == "dev")
+
+
 def load_judged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of outside services, each with its labelled transaction."""
     return judged_scores(read_table(spark, data_dir, "scorer_log"), load_labelled(spark, data_dir))

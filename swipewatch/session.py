@@ -16,7 +16,9 @@ Result = TypeVar("Result")
 
 # No result depends on these settings; they only suit the workload.
 DEFAULT_SETTINGS = {
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +26,7 @@ DEFAULT_SETTINGS = {
     ),
     "spark.ui.enabled": "false",
 }
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 10
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
