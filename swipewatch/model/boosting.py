@@ -16,6 +16,7 @@ from swipewatch.functions.draws import SEED
 from swipewatch.functions.metrics import is_fraud, predicted_label
 from swipewatch.model.preprocessing import FeatureSet
 from swipewatch.operators.oversampling import oversample
+from swipewatch.operators.scaling import Scaler
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Change, Store
 
@@ -84,19 +85,26 @@ class Vectorizer:
             vocabularies[feature].append(level)
         return cls(features.names, vocabularies)
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``features``, with the metadata that tells MLlib which slots are categories."""
+    def apply(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
+        """Add the vector column ``features``, with the metadata that tells MLlib which slots are categories.
+
+        A ``scaler`` is applied on the way into the vector; the columns of ``rows`` stay as they are.
+        """
+        values = {name: F.col(name) for name in self.names} | (scaler.columns() if scaler else {})
         nominal = [
             {"idx": slot, "name": name, "num_vals": len(self.vocabularies[name]) + 1}
             for slot, name in enumerate(self.names)
             if name in self.vocabularies
         ]
         slots = {"num_attrs": len(self.names), **({"attrs": {"nominal": nominal}} if nominal else {})}
-        vector = array_to_vector(F.array(*map(self._number, self.names)))
-        return rows.select("*", vector.alias("features", metadata={"ml_attr": slots}))
-
-    def _number(self, name: str) -> Column:
-        value = F.col(name)
+        numbers = F.array(*(self._number(name, values[name]) for name in self.names))
+        # As a plain projection the vector would become an optimizer constraint on every feature, which doubles
+        # with each feature that is later renamed. A generator of one element leaves no constraint behind.
+        packed = rows.withColumn("_numbers", F.explode(F.array(numbers)))
+        vector = array_to_vector(F.col("_numbers")).alias("features", metadata={"ml_attr": slots})
+        return packed.select(*rows.columns, vector)
+
+    def _number(self, name: str, value: Column) -> Column:
         if name in self.vocabularies:
             levels = F.from_json(F.lit(json.dumps(self.vocabularies[name])), "array<string>")
             value = F.array_position(levels, value.cast("string"))
@@ -115,10 +123,10 @@ class BoostedTrees:
     vectorizer: Vectorizer
     ensemble: GBTClassificationModel
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``fraud_score``, from 0 to 1, and ``predicted_label``."""
+    def predict(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
+        """Add ``fraud_score``, from 0 to 1, and ``predicted_label``. Unscaled rows need their ``scaler``."""
         score = vector_to_array(F.col("probability"))[1].alias("fraud_score")
-        scored = self.ensemble.transform(self.vectorizer.apply(rows)).select(*rows.columns, score)
+        scored = self.ensemble.transform(self.vectorizer.apply(rows, scaler)).select(*rows.columns, score)
         return scored.withColumn("predicted_label", predicted_label("fraud_score"))
 
     def importances(self) -> dict[str, float]:

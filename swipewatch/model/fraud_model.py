@@ -39,8 +39,7 @@ class FraudModel:
 
     def predict(self, unscaled: DataFrame) -> DataFrame:
         """Score rows that have all features already. They come back unscaled, so amounts remain money."""
-        scaled = self.preprocessor.scaler.apply(unscaled.withColumn("_unscaled", F.struct(*unscaled.columns)))
-        return self.trees.predict(scaled).select("_unscaled.*", "fraud_score", "predicted_label")
+        return self.trees.predict(unscaled, self.preprocessor.scaler)
 
     def save(self, change: Change) -> None:
         """Save as part of ``change``."""

@@ -122,7 +122,7 @@ def nearest_neighbours(
     # Rows with equal features share a site. It searches once, and only its least ids can be neighbours.
     features = {**numbers, **categories}
     points = rows.withColumns(features).select("event_id", *features)
-    points = points.withColumn("site", F.md5(F.to_json(F.struct(*features))))
+    points = materialize(points.withColumn("site", F.md5(F.to_json(F.struct(*features)))))
     residents = _first_per_site(points, ["event_id"], search.count)
     matches = _search_cells(residents, n_points, search)
 

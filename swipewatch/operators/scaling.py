@@ -51,9 +51,13 @@ class Scaler:
             return (value - fitted["low"]) / (fitted["high"] - fitted["low"])
         return (value - fitted["mean"]) / fitted["deviation"]
 
+    def columns(self) -> dict[str, Column]:
+        """All fitted columns rescaled, by name."""
+        return {name: self.scaled(name) for name in self.statistics}
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Rescale all fitted columns in place."""
-        return rows.withColumns({name: self.scaled(name) for name in self.statistics})
+        return rows.withColumns(self.columns())
 
     def out_of_range(self) -> Column:
         """True when any unscaled value lies outside what was seen in fitting."""

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from swipewatch.functions.text import is_well_quoted, parse_as, split_fields, unquote
 from swipewatch.operators.skew import Groups, lookup
@@ -70,7 +70,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     typed = bound.withColumns(
         {field.name: parse_as(F.nullif(texts[field.name], F.lit("")), field.dataType) for field in schema}
     )
-    unparsed = [F.when((text != "") & F.col(name).isNull(), "bad_value") for name, text in texts.items()]
+    may_fail = [field.name for field in schema if field.dataType != StringType()]
+    unparsed = [F.when((texts[name] != "") & F.col(name).isNull(), "bad_value") for name in may_fail]
     empty = [F.when(text == "", name) for name, text in texts.items()]
     return typed.select(
         *LINE_KEY,

@@ -55,10 +55,10 @@ def test_running_measures_match_brute_force(rows, records, either_plan):
     for event_id, key, step, _ in records:
         for frame, includes in IN_FRAME.items():
             seen = [v for _, k, s, v in records if k == key and v is not None and includes(s, step)]
-            deviation = statistics.stdev(seen) if len(seen) > 1 else 0
-            expected = [sum(seen), min(seen, default=None), max(seen, default=None), deviation]
-            actual = [found[event_id][f"{kind.__name__}_{frame.name}"] for kind in kinds]
-            assert actual == pytest.approx(expected, rel=1e-12, abs=1e-8)
+            total, least, greatest, deviation = (found[event_id][f"{kind.__name__}_{frame.name}"] for kind in kinds)
+            assert (least, greatest) == (min(seen, default=None), max(seen, default=None))
+            assert total == pytest.approx(sum(seen), rel=1e-12)
+            assert deviation == pytest.approx(statistics.stdev(seen) if len(seen) > 1 else 0, abs=1e-8)
 
 
 def test_only_large_groups_are_heavy(rows, tiny_slices):
