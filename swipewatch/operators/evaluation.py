@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.arithmetic import sum_or_zero
-from swipewatch.functions.clock import utc_period_start
+from swipewatch.functions.clock import utc_date, utc_period_start
 from swipewatch.functions.metrics import (
     CONFUSION_CELLS,
     confusion_counts,
     fraud_amount,
+    fraud_counts,
     is_flagged,
     is_fraud,
     predicted_label,
@@ -30,6 +31,7 @@ from swipewatch.sources.scratch import materialize
 # A fraud costs this many times its amount, once fees, fines and handling are counted.
 FRAUD_COST_MULTIPLIER = 5.0
 FALSE_ALARM_COST = 10.0
+DAILY_BUDGET = 20
 SPLITS = ("train", "validation", "test")
 HEADLINE_MEASURES = ("precision", "recall", "f1", "roc_auc")
 
@@ -81,10 +83,7 @@ def measures_across_splits(predictions: DataFrame, by: Sequence[str] = ()) -> Da
 
 
 def _class_totals() -> list[Column]:
-    return [
-        F.count_if(is_fraud()).alias("frauds"),
-        F.count_if(~is_fraud()).alias("legitimate"),
-    ]
+    return [F.count_if(is_fraud()).alias("frauds"), F.count_if(~is_fraud()).alias("legitimate")]
 
 
 def threshold_table(
@@ -169,6 +168,42 @@ def cheapest_threshold(
     return priced.groupBy(*by).agg(best.alias("_best")).select(*by, "_best.*")
 
 
+def calibration_table(scored: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
+    """Per equal-width ``score_bin``: the mean score beside the true fraud rate, and the Brier score.
+
+    Class weights and oversampling inflate scores; this shows how far a score is from being a probability.
+    """
+    score = F.col("fraud_score")
+    score_bin = F.least(F.floor(score * n_bins), F.lit(n_bins - 1)).cast("int").alias("score_bin")
+    return scored.groupBy(*by, score_bin).agg(
+        *fraud_counts(),
+        F.avg(score).alias("mean_score"),
+        F.avg("is_fraud").alias("fraud_rate"),
+        F.avg((score - F.col("is_fraud")) ** 2).alias("brier_score"),
+    )
+
+
+def top_account_precision(scored: DataFrame, by: Sequence[str] = (), budget: int = DAILY_BUDGET) -> DataFrame:
+    """Per UTC day: what investigators find if they can check only the ``budget`` highest-scoring accounts.
+
+    An account ranks by its highest score of the day, ties to the least number, and is a hit if any of its
+    scored payments of that day is fraud.
+    """
+    day = utc_date("transaction_time").alias("activity_date")
+    accounts = scored.groupBy(*by, day, "account_number").agg(
+        F.max("fraud_score").alias("top_score"), F.max("is_fraud").alias("hit"), fraud_amount()
+    )
+    # Spark applies the limit on this rank before the shuffle too, so a day does not land in one task.
+    queue = Window.partitionBy(*by, "activity_date").orderBy(F.desc("top_score"), "account_number")
+    checked = accounts.withColumn("place", F.row_number().over(queue)).where(F.col("place") <= budget)
+    return checked.groupBy(*by, "activity_date").agg(
+        F.count("*").alias("n_checked"),
+        F.sum("hit").alias("n_hits"),
+        F.avg("hit").alias("account_precision"),
+        F.sum("fraud_amount").alias("fraud_amount"),
+    )
+
+
 def monthly_report(
     scored: DataFrame,
     transactions: DataFrame,
@@ -188,8 +223,7 @@ def monthly_report(
     coverage = (F.col("n_judged") / F.col("n_transactions")).alias("coverage")
     measured = months.join(volumes, "month_start").withColumns(quality_measures())
     return measured.select(
-        *by, "month_start", "n_judged", coverage, "mean_score", "flag_rate", "precision", "recall",
-        "estimated_savings",
+        *by, "month_start", "n_judged", coverage, "mean_score", "flag_rate", "precision", "recall", "estimated_savings"
     )
 
 

@@ -15,7 +15,7 @@ from swipewatch.functions.clock import minutes_between, utc_date, utc_hour
 from swipewatch.functions.metrics import is_fraud
 from swipewatch.functions.moments import moments, sample_std
 from swipewatch.functions.payments import amount_band, cash_ratio, zip_area
-from swipewatch.operators.skew import Groups, lookup
+from swipewatch.operators.skew import Groups, apart, lookup
 from swipewatch.operators.windows import Frame, Max, Sum, count_rows, running
 from swipewatch.schema import PAIR_KEY, TIME_ORDER, require_columns
 
@@ -26,6 +26,18 @@ PER_ACCOUNT_COLUMNS = (
     "average_transaction_amount_per_account",
     "std_transaction_amount_per_account",
 )
+FEATURE_COLUMNS = (
+    "transaction_hour",
+    "transaction_day",
+    "transaction_month",
+    "time_since_last_transaction",
+    "amount_to_available_cash_ratio",
+    "amount_binned",
+    *PER_ACCOUNT_COLUMNS,
+    "amount_deviation_from_account_avg",
+    "is_new_merchant",
+    "merchant_zip3_country",
+)
 
 
 def add_time_features(
@@ -146,21 +158,21 @@ def add_feature_block(rows: DataFrame, block: FeatureBlock) -> DataFrame:
     return rows.join(checked, "event_id", "left").select(*rows.columns, "_block.*")
 
 
-def add_payment_features(prepared: DataFrame) -> DataFrame:
+def add_payment_features(prepared: DataFrame, accounts: Groups | None = None) -> DataFrame:
     """Add the blocks that use neither labels nor later payments, and so may run before any split."""
-    accounts = Groups.of(prepared, "account_number")
+    accounts = accounts or Groups.of(prepared, "account_number")
     return add_amount_features(add_merchant_features(add_time_features(prepared, accounts), accounts))
 
 
 def add_all_features(prepared: DataFrame, extra_blocks: Sequence[FeatureBlock] = ()) -> DataFrame:
     """Add all twelve features to prepared transactions, and then the caller's own blocks."""
-    accounts = Groups.of(prepared, "account_number")
-    rows = (
-        prepared.transform(add_time_features, accounts)
-        .transform(add_amount_features)
-        .transform(add_account_features, accounts, account_statistics(prepared, accounts))
-        .transform(add_merchant_features, accounts)
-    )
+
+    def add_blocks(part: DataFrame, accounts: Groups) -> DataFrame:
+        statistics = account_statistics(part, accounts)
+        return add_account_features(add_payment_features(part, accounts), accounts, statistics)
+
+    rows = apart(prepared, Groups.of(prepared, "account_number"), add_blocks)
+    rows = rows.select(*prepared.columns, *FEATURE_COLUMNS)
     for block in extra_blocks:
         rows = add_feature_block(rows, block)
     return rows

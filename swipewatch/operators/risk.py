@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.arithmetic import ratio_or_zero
 from swipewatch.functions.metrics import fraud_counts, fraud_rate
 from swipewatch.operators.skew import Groups, lookup
 from swipewatch.operators.windows import Frame, Sum, running
+from swipewatch.sources.scratch import materialize
 
 # The columns that get a risk score by default, and the name of each score.
 RISK_KEYS = {
@@ -35,19 +36,38 @@ def fit_risk_scores(labelled: DataFrame, keys: Iterable[str] = tuple(RISK_KEYS))
     return counts.withColumn("risk_score", fraud_rate())
 
 
-def add_risk_scores(rows: DataFrame, scores: DataFrame, keys: Mapping[str, str] = RISK_KEYS) -> DataFrame:
-    """Look up scores from :func:`fit_risk_scores`. A value that was never seen scores 0."""
+def add_risk_scores(
+    rows: DataFrame, scores: DataFrame, keys: Mapping[str, str] = RISK_KEYS, within: Sequence[str] = ()
+) -> DataFrame:
+    """Look up scores from :func:`fit_risk_scores`. A value that was never seen scores 0.
+
+    ``within`` names further columns on which rows and scores must agree.
+    """
     scored = rows
     for key in (key for key in keys if key in rows.columns):
         value = F.col(key).cast("string")
-        table = scores.where(F.col("risk_key") == key).select("key_value", "risk_score")
-        values = Groups.of(rows.withColumn("key_value", value), "key_value")
+        table = scores.where(F.col("risk_key") == key).select("key_value", *within, "risk_score")
+        values = Groups.of(rows.withColumn("key_value", value), "key_value", *within)
         scored = lookup(scored.withColumn("key_value", value), table, values).select(
             *scored.columns, F.coalesce("risk_score", F.lit(0.0)).alias(keys[key])
         )
     return scored
 
 
+def add_out_of_fold_risk_scores(folded: DataFrame, keys: Mapping[str, str] = RISK_KEYS) -> DataFrame:
+    """Score rows that have a ``fold`` from the other folds alone; a value that only their own has scores 0.
+
+    A score that counts a row's own label gives that label away, above all at a merchant with few payments.
+    These scores do not, so a model can be trained on them.
+    """
+    values = _per_key(folded, keys, ["fold", "is_fraud"])
+    counts = values.groupBy("risk_key", "key_value", "fold").agg(*fraud_counts())
+    all_folds = Window.partitionBy("risk_key", "key_value")
+    elsewhere = [F.sum(name).over(all_folds) - F.col(name) for name in ("n_frauds", "n_transactions")]
+    scores = materialize(counts.withColumn("risk_score", ratio_or_zero(*elsewhere)))
+    return add_risk_scores(folded, scores, keys, within=["fold"])
+
+
 def risk_known_at_payment(labelled: DataFrame, keys: Mapping[str, str] = RISK_KEYS) -> DataFrame:
     """Per payment and key: the score that could have been known strictly before the payment was made.
 

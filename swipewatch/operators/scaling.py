@@ -18,6 +18,12 @@ from swipewatch.sources.store import Change, Store
 SCALING_METHODS = ("minmax", "standard")
 
 
+def require_scaling_method(method: str) -> None:
+    """Raise ``ValueError`` unless ``method`` is one of ``SCALING_METHODS``."""
+    if method not in SCALING_METHODS:
+        raise ValueError(f"the scaling method must be one of {SCALING_METHODS}, got {method!r}")
+
+
 @dataclass(frozen=True)
 class Scaler:
     """A method, and for each column the ``low``, ``high``, ``mean`` and ``deviation`` of its values."""
@@ -28,8 +34,7 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], method: str = "minmax") -> Scaler:
         """Learn all columns in one pass, skipping nulls."""
-        if method not in SCALING_METHODS:
-            raise ValueError(f"the scaling method must be one of {SCALING_METHODS}, got {method!r}")
+        require_scaling_method(method)
         require_columns(rows, columns, "scaling")
         if not columns:
             return cls(method, {})

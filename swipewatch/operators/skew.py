@@ -6,7 +6,7 @@ which keys were found heavy or where they were cut.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -16,12 +16,14 @@ from pyspark.sql.types import ArrayType
 
 from swipewatch.functions.draws import SEED, one_in, random_below
 
-# Session setting that fixes how many rows of one key a task may get, instead of deriving it.
+# Session setting that fixes the size of the slices into which heavy keys are cut, instead of deriving it.
 SLICE_ROWS_SETTING = "spark.swipewatch.sliceRows"
-MIN_SLICE_ROWS = 4_096
-MAX_SLICE_ROWS = 2_000_000
+MIN_SLICE_ROWS = 1_024
+MAX_SLICE_ROWS = 500_000
 # Slices grow until there are no more than this many, which bounds all that is collected or broadcast.
 MAX_SLICES = 100_000
+# Slices are hashed to tasks, so several to a task even out the collisions. A key that fills more is heavy.
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -44,19 +46,20 @@ class Groups:
     def of(cls, rows: DataFrame, *keys: str, identity: Sequence[str] = ("event_id",)) -> Groups:
         """Estimate group sizes with one small job. Without keys the whole table is one group.
 
-        A group is heavy when it exceeds one core's share of the table or ``MAX_SLICE_ROWS``.
+        A group is heavy when it exceeds one core's share of the table, or what one task should hold.
         """
         spark = rows.sparkSession
         fixed = int(spark.conf.get(SLICE_ROWS_SETTING, "0"))
         least, most = fixed or MIN_SLICE_ROWS, fixed or MAX_SLICE_ROWS
-        every = max(1, least // SAMPLES_PER_SLICE)
+        light = SLICES_PER_TASK * least
+        every = max(1, light // SAMPLES_PER_SLICE)
         sample = rows.where(one_in(every, *identity)).select(F.expr(_token_sql(keys)).alias("token"))
         estimates = sample.rollup("token").agg((F.count("*") * every).alias("size"))
-        sizes = dict(estimates.where(F.col("size") > least).orderBy(F.desc("size")).take(MAX_SLICES + 1))
+        sizes = dict(estimates.where(F.col("size") > light).orderBy(F.desc("size")).take(MAX_SLICES // SLICES_PER_TASK))
         total = sizes.pop(None, 0)
-        fair_share = total // spark.sparkContext.defaultParallelism
-        slice_rows = max(least, min(fair_share, most), ceil(total / MAX_SLICES))
-        heavy = tuple(sorted(token for token, size in sizes.items() if size > slice_rows))
+        fair_slice = total // (SLICES_PER_TASK * spark.sparkContext.defaultParallelism)
+        slice_rows = max(least, min(fair_slice, most), ceil(total / MAX_SLICES))
+        heavy = tuple(sorted(token for token, size in sizes.items() if size > SLICES_PER_TASK * slice_rows))
         return cls(keys, tuple(identity), heavy, slice_rows, max(sizes.values(), default=0))
 
     def subdivided(self, rows: DataFrame, *keys: str) -> Groups:
@@ -75,6 +78,18 @@ def _token_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 
 
+def apart(rows: DataFrame, groups: Groups, steps: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Run ``steps``, which work group by group, on the light and on the heavy groups separately.
+
+    Every step spreads heavy keys in its own way and so shuffles anew. Kept apart, the light groups share one
+    shuffle for all steps, at the price of scanning ``rows`` twice.
+    """
+    if not groups.heavy:
+        return steps(rows, groups)
+    light = steps(rows.where(~groups.is_heavy), replace(groups, heavy=()))
+    return light.unionByName(steps(rows.where(groups.is_heavy), groups))
+
+
 def salted(rows: DataFrame, table: DataFrame, groups: Groups) -> tuple[DataFrame, DataFrame, list[str]]:
     """Spread the rows of heavy keys over several salts, and repeat only those keys of ``table`` for each.
 
@@ -83,7 +98,7 @@ def salted(rows: DataFrame, table: DataFrame, groups: Groups) -> tuple[DataFrame
     if not groups.heavy:
         return rows, table, list(groups.keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = 4 * min(partitions, ceil(groups.largest / groups.slice_rows))
+    salts = min(SLICES_PER_TASK * partitions, ceil(groups.largest / groups.slice_rows))
     salt = F.when(groups.is_heavy, random_below(salts, SEED, "salt", *groups.identity).cast("int"))
     all_salts = F.sequence(F.lit(0), F.when(groups.is_heavy, salts - 1).otherwise(0))
     # Equal values of different types hash differently.
@@ -106,18 +121,17 @@ def lookup(rows: DataFrame, table: DataFrame, groups: Groups) -> DataFrame:
     return left.join(right, keys, "left").select(*rows.columns, *added)
 
 
-def band_number(rows: DataFrame, groups: Groups, order: Sequence[str]) -> Column:
-    """Cut every heavy group along ``order`` into bands, numbered so that a later row never has a lower one.
+def with_bands(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
+    """Cut every heavy group along ``order`` and add ``_band``, which never falls from one row to a later one.
 
     Even bands lie between two cuts and hold about ``groups.slice_rows`` rows. An odd band holds the rows
     that equal a cut in all of ``order``, however many those are. Light groups are band 0 throughout.
     """
-    if not groups.heavy:
-        return F.lit(0)
-    point = F.struct(F.expr(_token_sql(groups.keys)).alias("_token"), *order)
-    cuts, n_cuts = _cuts(rows, groups, point)
+    located = F.struct(F.expr(_token_sql(groups.keys)).alias("_token"), *order)
+    cuts, n_cuts = _cuts(rows, groups, located) if groups.heavy else (None, 0)
     if not n_cuts:
-        return F.lit(0)
+        return rows.withColumn("_band", F.lit(0))
+    point = F.col("_point")
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
@@ -126,7 +140,8 @@ def band_number(rows: DataFrame, groups: Groups, order: Sequence[str]) -> Column
         return 2 * passed - F.when(F.get(cuts, passed - 1) == point, 1).otherwise(0)
 
     halving_steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
-    return F.when(groups.is_heavy, F.aggregate(halving_steps, F.lit(0), advance, number)).otherwise(0)
+    band = F.when(point.isNotNull(), F.aggregate(halving_steps, F.lit(0), advance, number)).otherwise(0)
+    return rows.withColumn("_point", F.when(groups.is_heavy, located)).withColumn("_band", band).drop("_point")
 
 
 def _cuts(rows: DataFrame, groups: Groups, point: Column) -> tuple[Column, int]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.arithmetic import exact_share, share_of
 from swipewatch.functions.draws import SEED, random_long
 from swipewatch.functions.metrics import is_fraud
-from swipewatch.operators.skew import Groups, band_number
+from swipewatch.operators.skew import Groups, with_bands
 from swipewatch.operators.windows import Frame, count_rows, running
 from swipewatch.schema import TIME_ORDER
 from swipewatch.session import map_concurrently
@@ -38,7 +38,7 @@ class Ranking:
     def __init__(self, rows: DataFrame, number: Column) -> None:
         self._number = number
         points = rows.select(number.alias("_number"), "event_id")
-        self._points = points.withColumn("_band", band_number(points, Groups.of(points), points.columns))
+        self._points = with_bands(points, Groups.of(points), points.columns)
         sizes = sorted(self._points.groupBy("_band").count().collect())
         self._bands = [band for band, _ in sizes]
         self._rows_before = [0, *accumulate(size for _, size in sizes)]

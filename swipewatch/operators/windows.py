@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegralType
 from swipewatch.functions.arithmetic import column, floor_div
 from swipewatch.functions.clock import micros
 from swipewatch.functions.moments import merge_moments, moments, pooled_moments
-from swipewatch.operators.skew import Groups, band_number
+from swipewatch.operators.skew import Groups, with_bands
 
 
 class Frame(Enum):
@@ -130,23 +130,21 @@ def running(rows: DataFrame, groups: Groups, order: Sequence[str], **measures: M
         return windowed(rows, groups.keys)
 
     band_keys = [*groups.keys, "_band"]
-    banded = rows.withColumn("_band", band_number(rows, groups, order))
+    banded = with_bands(rows, groups, order)
     summaries = (
         banded.where(groups.is_heavy)
         .groupBy(*band_keys)
         .agg(*(measure.aggregate().alias(name) for name, measure in measures.items()))
     )
-    # At most three rows for each of the MAX_SLICES slices, whatever the size of the table.
-    carried = summaries.select(
-        *(F.col(key).alias(f"_carried_{key}") for key in band_keys),
-        *(_carry(F.col(name), measure, groups).alias(f"_carried_{name}") for name, measure in measures.items()),
-    )
+    carries = [_carry(F.col(name), measure, groups).alias(f"_carried_{name}") for name, measure in measures.items()]
+    # At most three rows for each of the MAX_SLICES slices, whatever the size of the table. Its key is unique
+    # already; saying so lets Spark drop the join, and the scan behind it, wherever the measures go unused.
+    carried = summaries.select(F.struct(*band_keys).alias("_for"), *carries).coalesce(1).dropDuplicates(["_for"])
     # Rows on a cut take their whole result from the summaries, so any number of ties can be scattered.
     scattered = banded.withColumn("_lane", F.when(_on_cut(), F.xxhash64(*groups.identity)))
-    same_band = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in band_keys]
     return (
         windowed(scattered, [*band_keys, "_lane"])
-        .join(F.broadcast(carried), same_band, "left")
+        .join(F.broadcast(carried), F.struct(*band_keys) == F.col("_for"), "left")
         .withColumns({name: _complete(name, measure) for name, measure in measures.items()})
         .drop("_band", "_lane", *carried.columns)
     )

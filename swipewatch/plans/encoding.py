@@ -12,7 +12,7 @@ from swipewatch.model.preprocessing import SCALED_COLUMNS
 from swipewatch.operators import encoding, quantiles
 from swipewatch.operators.cleaning import fill_zips
 from swipewatch.operators.features import add_account_features, add_time_features
-from swipewatch.operators.scaling import Scaler
+from swipewatch.operators.scaling import Scaler, require_scaling_method
 from swipewatch.operators.skew import Groups
 from swipewatch.plans.inputs import (
     FEATURED_SQL,
@@ -68,6 +68,7 @@ FROM bounded
 
 def scale_standard(spark: SparkSession, data_dir: str, method: str = "standard") -> DataFrame:
     """Bring the seven scaled model features to zero mean and unit variance over the whole history."""
+    require_scaling_method(method)
     needed = (*TIME_ORDER, "account_number", "is_fraud", *MONEY_COLUMNS)
     rows = materialize(load_labelled(spark, data_dir).select(*needed))
     accounts = Groups.of(rows, "account_number")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators import evaluation, sketches
-from swipewatch.operators.evaluation import FALSE_ALARM_COST, FRAUD_COST_MULTIPLIER
+from swipewatch.operators.evaluation import DAILY_BUDGET, FALSE_ALARM_COST, FRAUD_COST_MULTIPLIER
 from swipewatch.operators.splits import DEV_SHARE, VALIDATION_SHARE, add_time_rank, in_earliest
 from swipewatch.plans.inputs import JUDGED_SQL, load_history, load_judged
 from swipewatch.schema import TIME_ORDER
@@ -163,6 +163,39 @@ QUALIFY row_number() OVER (PARTITION BY scorer ORDER BY round(total_cost, 2), th
 """
 
 
+def score_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Check whether each scorer's scores can be read as probabilities of fraud, band by band."""
+    return evaluation.calibration_table(load_judged(spark, data_dir), _BY_SCORER, n_bins)
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {JUDGED_SQL}
+SELECT scorer, least(floor(score * 10), 9)::INT AS score_bin, count(*) AS n_transactions,
+    count(*) FILTER (fraud) AS n_frauds, avg(score) AS mean_score, avg(is_fraud) AS fraud_rate,
+    avg((score - is_fraud) ^ 2) AS brier_score
+FROM judged GROUP BY ALL
+"""
+
+
+def daily_alert_budget(spark: SparkSession, data_dir: str, budget: int = DAILY_BUDGET) -> DataFrame:
+    """Judge each scorer as a team with limited capacity meets it: by the few accounts it ranks top each day."""
+    return evaluation.top_account_precision(load_judged(spark, data_dir), _BY_SCORER, budget)
+
+
+DAILY_ALERT_BUDGET_SQL = f"""
+WITH {JUDGED_SQL},
+checked AS (
+    SELECT scorer, transaction_time::DATE AS activity_date, bool_or(fraud) AS hit,
+        sum(is_fraud * transaction_amount) AS amount
+    FROM judged GROUP BY scorer, activity_date, account_number
+    QUALIFY row_number() OVER (PARTITION BY scorer, activity_date ORDER BY max(score) DESC, account_number) <= 20
+)
+SELECT scorer, activity_date, count(*) AS n_checked, count(*) FILTER (hit) AS n_hits,
+    n_hits / n_checked AS account_precision, sum(amount) AS fraud_amount
+FROM checked GROUP BY scorer, activity_date
+"""
+
+
 def monthly_scorer_monitor(spark: SparkSession, data_dir: str, multiplier: float = FRAUD_COST_MULTIPLIER) -> DataFrame:
     """Watch each scorer's coverage, alert rate, accuracy and savings from month to month."""
     judged, history = load_judged(spark, data_dir), load_history(spark, data_dir)

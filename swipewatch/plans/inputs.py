@@ -108,6 +108,8 @@ TIME_SPLIT_SQL = """CASE
     ELSE 'test'
 END"""
 
+FOLD_SQL = "(ntile(5) OVER (PARTITION BY is_fraud ORDER BY transaction_time, event_id) - 1)::INT"
+
 JUDGED_SQL = f"""{LABELLED_SQL},
 judged AS (
     SELECT labelled.*, scorer, score, score > 0.5 AS flagged, is_fraud = 1 AS fraud

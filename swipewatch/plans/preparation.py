@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.operators.cleaning import count_copies, prepare, trace_zips
 from swipewatch.operators.labels import audit_reports, maturity_by_month, reporting_delays
+from swipewatch.operators.validation import validate_rows
 from swipewatch.plans.inputs import (
     FILLED_ZIP_SQL,
     HISTORY_SQL,
@@ -39,6 +40,24 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_TRANSACTIONS_SQL = "SELECT *, count(*) AS n_copies FROM card_transactions GROUP BY ALL"
 
 
+def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the labelled history to the rules for a valid transaction, naming those that each row breaks."""
+    return validate_rows(load_labelled(spark, data_dir)).select("event_id", "is_fraud", "violations", "is_valid")
+
+
+VALIDATE_HISTORY_SQL = f"""
+WITH {LABELLED_SQL}
+SELECT event_id, is_fraud,
+    concat_ws(
+        ',',
+        CASE WHEN transaction_amount <= 0 THEN 'amount_not_positive' END,
+        CASE WHEN mcc IS NULL OR available_cash IS NULL THEN 'missing_value' END
+    ) AS violations,
+    violations = '' AS is_valid
+FROM labelled
+"""
+
+
 def impute_merchant_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing zips from each merchant's last known one, and show which payment supplied each value."""
     return trace_zips(load_history(spark, data_dir)).select(

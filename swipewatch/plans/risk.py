@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators.cleaning import complete_transactions
-from swipewatch.operators.risk import RISK_KEYS, add_risk_scores, fit_risk_scores, risk_known_at_payment
-from swipewatch.operators.splits import chronological_split
-from swipewatch.plans.inputs import PREPARED_SQL, TIME_SPLIT_SQL, load_labelled
+from swipewatch.operators.risk import (
+    RISK_KEYS,
+    add_out_of_fold_risk_scores,
+    add_risk_scores,
+    fit_risk_scores,
+    risk_known_at_payment,
+)
+from swipewatch.operators.splits import N_FOLDS, add_folds, chronological_split
+from swipewatch.plans.inputs import FOLD_SQL, PREPARED_SQL, TIME_SPLIT_SQL, load_labelled
 from swipewatch.schema import TIME_ORDER
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Store
@@ -60,6 +66,24 @@ FROM (SELECT *, {TIME_SPLIT_SQL} AS split FROM prepared)
 """
 
 
+def out_of_fold_risk_scores(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
+    """Give each transaction risk scores from the other cross-validation folds, free of its own label."""
+    scored = add_out_of_fold_risk_scores(add_folds(_keyed_history(spark, data_dir), n_folds))
+    return scored.select("event_id", "fold", *RISK_KEYS.values())
+
+
+_OTHER_FOLDS = "ORDER BY fold RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
+
+OUT_OF_FOLD_RISK_SCORES_SQL = f"""
+WITH {PREPARED_SQL}
+SELECT event_id, fold,
+    coalesce(avg(is_fraud) OVER (PARTITION BY merchant_id {_OTHER_FOLDS}), 0) AS merchant_risk_score,
+    coalesce(avg(is_fraud) OVER (PARTITION BY merchant_zip_imputed {_OTHER_FOLDS}), 0) AS zip_code_risk_score,
+    coalesce(avg(is_fraud) OVER (PARTITION BY merchant_country {_OTHER_FOLDS}), 0) AS country_risk_score
+FROM (SELECT *, {FOLD_SQL} AS fold FROM prepared)
+"""
+
+
 def point_in_time_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transaction the risk scores known when it was made, allowing for how late reports arrive."""
     return risk_known_at_payment(_keyed_history(spark, data_dir)).select(

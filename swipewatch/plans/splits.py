@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import SEED
 from swipewatch.operators import splits
-from swipewatch.plans.inputs import HISTORY_SQL, LABELLED_SQL, TIME_SPLIT_SQL, load_history, load_labelled
+from swipewatch.plans.inputs import FOLD_SQL, HISTORY_SQL, LABELLED_SQL, TIME_SPLIT_SQL, load_history, load_labelled
 from swipewatch.sources.scratch import materialize
 
 
@@ -51,9 +51,4 @@ def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = splits.N
     return splits.add_folds(rows, n_folds).drop("transaction_time")
 
 
-STRATIFIED_FOLDS_SQL = f"""
-WITH {LABELLED_SQL}
-SELECT event_id, is_fraud,
-    (ntile(5) OVER (PARTITION BY is_fraud ORDER BY transaction_time, event_id) - 1)::INT AS fold
-FROM labelled
-"""
+STRATIFIED_FOLDS_SQL = f"WITH {LABELLED_SQL} SELECT event_id, is_fraud, {FOLD_SQL} AS fold FROM labelled"

@@ -15,7 +15,7 @@ from swipewatch.operators.skew import restrict, unknown_events
 from swipewatch.session import map_concurrently
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Change, Store
-from swipewatch.streaming.feeds import FEED_DISORDER
+from swipewatch.streaming.feeds import drop_copies
 from swipewatch.streaming.sink import write_batches
 
 REPORTING_PERIOD = timedelta(days=30)
@@ -38,17 +38,9 @@ def start_confirmations(
     reports, whose payments may yet turn up.
     """
     reported, paid = F.col("reported_time"), F.col("transaction_time")
-    waiting = (
-        payments.select(*_CONFIRMED, paid, F.greatest(paid, "received_time").alias("_known"))
-        .withWatermark("_known", FEED_DISORDER)
-        .dropDuplicates(["event_id", "_known"])
-    )
-    dated = (
-        reports.where(reported.isNotNull())
-        .select(F.col("event_id").alias("_reported_id"), reported)
-        .withWatermark("reported_time", FEED_DISORDER)
-        .dropDuplicates()
-    )
+    made = payments.select(*_CONFIRMED, paid, F.greatest(paid, "received_time").alias("_known"))
+    timed = reports.where(reported.isNotNull()).withColumnRenamed("event_id", "_reported_id")
+    waiting, dated = drop_copies(made, "event_id", "_known"), drop_copies(timed, "_reported_id", "reported_time")
     in_time = reported.between(paid, paid + period) & (reported <= F.col("_known") + period)
     matches = waiting.join(dated, (F.col("event_id") == F.col("_reported_id")) & in_time).select(
         *_CONFIRMED, reported, minutes_between(paid, reported).alias("delay_minutes")

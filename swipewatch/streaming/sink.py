@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from swipewatch.session import session_setting
 from swipewatch.sources.scratch import materialize, scratch_scope
 from swipewatch.sources.store import Change, Store
 
@@ -32,4 +33,7 @@ def write_batches(
                     change.put("last_batch", batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.path}/checkpoint")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    # No output here waits for a watermark, so state can be let go with the next real batch.
+    with session_setting(stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        return writer.start()

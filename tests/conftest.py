@@ -47,7 +47,7 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def tiny_slices(spark):
     """Treat any key with more than a few rows as heavy, so that small tables take the paths of huge ones."""
-    with session_setting(spark, SLICE_ROWS_SETTING, "12"):
+    with session_setting(spark, SLICE_ROWS_SETTING, "3"):
         yield
 
 

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from swipewatch.operators.features import add_merchant_features, add_time_features
+from swipewatch.operators.cleaning import fill_zips
+from swipewatch.operators.features import add_merchant_features, add_payment_features, add_time_features
 from swipewatch.plans import evaluation, features, preparation, raw_files, reports, splits
-from swipewatch.plans.inputs import load_labelled
+from swipewatch.plans.inputs import load_history, load_labelled
 from swipewatch.session import session_setting
 from swipewatch.sources.tables import read_table
 
@@ -58,6 +59,12 @@ def test_heavy_keys_are_shuffled_by_band(spark, awkward_dir, tiny_slices, plan,
     assert re.search(r"Exchange hashpartitioning\(.*_band#\d+, _lane#", plan(job(spark, awkward_dir)))
 
 
+def test_split_windows_do_not_multiply_scans(spark, awkward_dir, tiny_slices, plan):
+    featured = add_payment_features(fill_zips(load_history(spark, awkward_dir)))
+    assert plan(featured).count("FileScan") == 4
+    assert plan(featured.select("event_id", "transaction_hour")).count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     "job", [raw_files.read_report_csv, evaluation.compare_scorers, evaluation.threshold_curve, reports.entity_rollups]
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.moments import sample_std
 from swipewatch.operators.behaviour import add_amount_volatility, add_velocity, recent_merchant_counts
-from swipewatch.operators.skew import Groups, band_number, lookup, salted
+from swipewatch.operators.skew import Groups, lookup, salted, with_bands
 from swipewatch.operators.windows import Frame, Max, Min, Moments, Sum, running
 from swipewatch.sources.tables import small_table
 from tests.compare import by_id
@@ -70,16 +70,16 @@ def test_a_key_with_a_third_of_the_rows_is_split_by_default(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
     rows = spark.range(9_000_000).select(F.col("id").alias("event_id"), key.alias("key"))
     groups = Groups.of(rows, "key")
-    sizes = rows.where("key = -1").groupBy(band_number(rows, groups, ["event_id"])).count()
+    sizes = with_bands(rows, groups, ["event_id"]).where("key = -1").groupBy("_band").count()
     assert len(groups.heavy) == 1
     assert sizes.agg(F.max("count")).first()[0] < min(3_000_000, 2 * groups.slice_rows)
 
 
 def test_bands_follow_the_order_and_stay_small(rows, tiny_slices):
-    banded = rows.where("key = 'hot'").select("step", band_number(rows, Groups.of(rows, "key"), ["step"]))
+    banded = with_bands(rows, Groups.of(rows, "key"), ["step"]).where("key = 'hot'").select("step", "_band")
     steps, bands = zip(*sorted(banded.collect()))
     assert list(bands) == sorted(bands)
-    assert max(size for band, size in Counter(bands).items() if band % 2 == 0) <= 12
+    assert max(size for band, size in Counter(bands).items() if band % 2 == 0) <= 3
     assert bands[steps.index(7)] % 2 == 1
 
 
