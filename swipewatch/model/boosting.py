@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from math import ceil
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import SEED
 from swipewatch.functions.metrics import is_fraud, predicted_label
 from swipewatch.model.preprocessing import FeatureSet
+from swipewatch.model.vectors import Vectorizer
 from swipewatch.operators.oversampling import oversample
 from swipewatch.operators.scaling import Scaler
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Change, Store
 
 FRAUD_WEIGHT = 10.0
-# Trees choose among this many split points per feature, and so can tell this many levels apart.
-MAX_BINS = 128
-# A level seen less often than this teaches a tree little but noise.
-MIN_LEVEL_ROWS = 20
+SPLIT_POINTS = 64
+# Each split sees a random part of the features, which keeps the trees from all fitting the same noise.
+FEATURES_PER_SPLIT = "onethird"
 TREES_PER_CHECKPOINT = 50
 MIN_TASK_ROWS = 40_000
 MAX_TASK_ROWS = 2_000_000
@@ -60,57 +58,6 @@ REMEDIES = {
 }
 
 
-@dataclass(frozen=True)
-class Vectorizer:
-    """Turns feature columns into MLlib's vector.
-
-    A categorical feature's frequent levels are numbered from 1. Rare, unseen and null values share level 0,
-    and a null number counts as 0, so that every row can be scored.
-    """
-
-    names: Sequence[str]
-    vocabularies: Mapping[str, Sequence[str]]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet) -> Vectorizer:
-        """Find the frequent levels of all categorical features in one pass."""
-        if not features.categorical:
-            return cls(features.names, {})
-        texts = rows.select(*(F.col(name).cast("string") for name in features.categorical))
-        counts = texts.unpivot([], None, "feature", "level").dropna().groupBy("feature", "level").count()
-        rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "level"))
-        ranked = counts.where(F.col("count") >= MIN_LEVEL_ROWS).select("feature", rank.alias("rank"), "level")
-        vocabularies = {name: [] for name in features.categorical}
-        for feature, _, level in sorted(ranked.where(F.col("rank") < MAX_BINS).collect()):
-            vocabularies[feature].append(level)
-        return cls(features.names, vocabularies)
-
-    def apply(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
-        """Add the vector column ``features``, with the metadata that tells MLlib which slots are categories.
-
-        A ``scaler`` is applied on the way into the vector; the columns of ``rows`` stay as they are.
-        """
-        values = {name: F.col(name) for name in self.names} | (scaler.columns() if scaler else {})
-        nominal = [
-            {"idx": slot, "name": name, "num_vals": len(self.vocabularies[name]) + 1}
-            for slot, name in enumerate(self.names)
-            if name in self.vocabularies
-        ]
-        slots = {"num_attrs": len(self.names), **({"attrs": {"nominal": nominal}} if nominal else {})}
-        numbers = F.array(*(self._number(name, values[name]) for name in self.names))
-        # As a plain projection the vector would become an optimizer constraint on every feature, which doubles
-        # with each feature that is later renamed. A generator of one element leaves no constraint behind.
-        packed = rows.withColumn("_numbers", F.explode(F.array(numbers)))
-        vector = array_to_vector(F.col("_numbers")).alias("features", metadata={"ml_attr": slots})
-        return packed.select(*rows.columns, vector)
-
-    def _number(self, name: str, value: Column) -> Column:
-        if name in self.vocabularies:
-            levels = F.from_json(F.lit(json.dumps(self.vocabularies[name])), "array<string>")
-            value = F.array_position(levels, value.cast("string"))
-        return F.coalesce(value.cast("double"), F.lit(0.0))
-
-
 def _weight(fraud_weight: float) -> Column:
     return F.when(is_fraud(), fraud_weight).otherwise(1.0).alias("weight")
 
@@ -184,7 +131,8 @@ class TrainingSet:
             stepSize=settings.learning_rate,
             maxDepth=settings.depth,
             minInstancesPerNode=settings.leaf_regularisation,
-            maxBins=MAX_BINS,
+            maxBins=SPLIT_POINTS,
+            featureSubsetStrategy=FEATURES_PER_SPLIT,
             checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )

@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from swipewatch.functions.payments import amount_band
 from swipewatch.operators import encoding

@@ -98,7 +98,8 @@ def test_risk_scores_skip_absent_keys_and_give_unseen_values_zero(prepared):
 
 
 def test_classification_report(predictions):
-    assert tuple(classification_report(predictions).first()) == pytest.approx((3, 2, 1, 1, 1 / 3, 0.5, 0.4, 8 / 15, 0.55))
+    counts_and_measures = tuple(classification_report(predictions).first())
+    assert counts_and_measures == pytest.approx((3, 2, 1, 1, 1 / 3, 0.5, 0.4, 8 / 15, 0.55))
     one_class = classification_report(predictions.where("event_id = 'e01'")).first()
     assert (one_class.precision, one_class.roc_auc) == (0, None)
 

@@ -110,7 +110,8 @@ def test_a_copy_delivered_months_later_counts_once_and_state_is_let_go(spark, tm
             start(deliver(spark, Path(store.path), records), store).awaitTermination()
         return store
 
-    starts = (ingest.start_ingest, scoring.start_features, velocity.start_account_velocity, velocity.start_merchant_windows)
+    starts = [ingest.start_ingest, scoring.start_features]
+    starts += [velocity.start_account_velocity, velocity.start_merchant_windows]
     finished = run_together({start: partial(run, start) for start in starts})
     landed, featured, accounts, merchants = (future.result() for future in finished.values())
 

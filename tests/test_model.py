@@ -16,12 +16,14 @@ from swipewatch.model.fraud_model import FraudModel
 from swipewatch.model.preprocessing import MODEL_FEATURES, SCALED_COLUMNS, FeatureSet, ModelingTable, Preprocessor
 from swipewatch.model.retraining import RetrainingPolicy
 from swipewatch.model.tuning import FULL_GRID, TRIAL_GRID, settings_grid
+from swipewatch.model.vectors import Vectorizer
 from swipewatch.operators.splits import chronological_split
 from swipewatch.plans import modeling, scoring, splits, streams, training
 from swipewatch.plans.features import EXTRACT_FEATURES_SQL
 from swipewatch.plans.inputs import load_featured
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Store
+from swipewatch.sources.tables import small_table
 from tests.compare import assert_same, by_id, frame, pairwise_auc, run_sql, run_together
 from tests.samples import at, payment, report, write_tables
 
@@ -48,8 +50,7 @@ def results(spark, medium_dir, output_dir):
     }
     saving[scoring.score_incoming_batch] = saving[streams.stream_score]
     jobs = {job: {**options, "output_dir": str(output_dir / job.__name__)} for job, options in saving.items()}
-    for job in (training.compare_imbalance_remedies, training.rolling_backtest, training.boosting_loss_curve):
-        jobs[job] = {"settings": QUICK}
+    jobs[training.compare_imbalance_remedies] = jobs[training.rolling_backtest] = {"settings": QUICK}
     jobs[training.boosting_loss_curve] = {}
 
     def run(job):
@@ -113,6 +114,15 @@ def test_test_rows_and_row_layout_have_no_effect_on_the_model(featured):
     assert_same(scores["tampered"].result(), scores["given"].result())
 
 
+def test_levels_are_pooled_by_their_evidence_of_fraud(spark):
+    outcomes = {"safe": (1000, 0), "risky": (100, 60), None: (100, 40), "rare": (1, 1)}
+    records = [(level, int(n < frauds)) for level, (size, frauds) in outcomes.items() for n in range(size)]
+    vectorizer = Vectorizer.fit(small_table(spark, records, "mcc string, is_fraud int"), FeatureSet(["mcc"]))
+    levels = small_table(spark, [(level,) for level in [*outcomes, "unseen"]], "mcc string")
+    tiers = {row.mcc: row.features[0] for row in vectorizer.apply(levels).collect()}
+    assert tiers == {"safe": -5, "risky": 2, None: 2, "rare": 0, "unseen": 0}
+
+
 def test_the_label_cannot_be_a_feature():
     with pytest.raises(ValueError, match="is_fraud"):
         FeatureSet(("mcc", "is_fraud"))
@@ -194,8 +204,9 @@ def test_remedies_are_judged_on_the_same_rows(results):
     sizes = Counter(map(tuple, results("leak_free_modeling_table")[["split", "is_fraud"]].to_numpy()))
     n_real, n_balanced = sizes["dev", 0] + sizes["dev", 1], 2 * sizes["dev", 0]
     found = results("compare_imbalance_remedies").set_index("remedy")
-    assert found["n_train"].to_dict() == {"none": n_real, "weights": n_real, "oversample": n_balanced, "both": n_balanced}
-    assert set(zip(found["n_test"], found["n_test_frauds"])) == {(sizes["test", 0] + sizes["test", 1], sizes["test", 1])}
+    assert list(found["n_train"][["none", "weights", "oversample", "both"]]) == [n_real] * 2 + [n_balanced] * 2
+    assert set(found["n_test"]) == {sizes["test", 0] + sizes["test", 1]}
+    assert set(found["n_test_frauds"]) == {sizes["test", 1]}
     assert found["fp"]["both"] > found["fp"]["none"] and (found["score_auc"] > 0.6).all()
 
 

@@ -162,8 +162,8 @@ def test_a_data_folder_is_prepared_and_every_line_accounted_for(spark, tmp_path)
     for name, texts in files.items():
         (tmp_path / "raw" / name).write_bytes("\r\n".join(texts).encode())
 
-    prepared = raw_files.prepare_csv_export(spark, str(tmp_path))
-    assert by_id(prepared, "is_fraud", "merchant_zip_imputed", "mcc") == {"e1": (0, "E1", "0742"), "e2": (1, "E1", None)}
+    prepared = by_id(raw_files.prepare_csv_export(spark, str(tmp_path)), "is_fraud", "merchant_zip_imputed", "mcc")
+    assert prepared == {"e1": (0, "E1", "0742"), "e2": (1, "E1", None)}
     saved = Store(spark, str(tmp_path / "processed"))
     assert {(r.file_name.split("/")[-1], r.line_no, r.reason) for r in saved.read("quarantine").collect()} == {
         ("transactions_1.csv", 3, "conflicting_id"),
