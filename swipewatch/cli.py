@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -77,10 +78,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or write what it returns."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("swipewatch").setLevel(logging.INFO)
     result = job(build_session(), **options)
-    if not isinstance(result, DataFrame):
-        print(f"saved in {result.path}")
-    elif result_dir:
+    if isinstance(result, DataFrame) and result_dir:
         result.write.parquet(result_dir)
-    else:
+    elif isinstance(result, DataFrame):
         result.show(truncate=40)

@@ -24,7 +24,7 @@ SPLIT_POINTS = 64
 # Each split sees a random part of the features, which keeps the trees from all fitting the same noise.
 FEATURES_PER_SPLIT = "onethird"
 TREES_PER_CHECKPOINT = 50
-MIN_TASK_ROWS = 40_000
+MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 2_000_000
 
 

@@ -55,7 +55,8 @@ class Groups:
         every = max(1, light // SAMPLES_PER_SLICE)
         sample = rows.where(one_in(every, *identity)).select(F.expr(_token_sql(keys)).alias("token"))
         estimates = sample.rollup("token").agg((F.count("*") * every).alias("size"))
-        sizes = dict(estimates.where(F.col("size") > light).orderBy(F.desc("size")).take(MAX_SLICES // SLICES_PER_TASK))
+        largest = estimates.where(F.col("size") > light).orderBy(F.desc("size")).limit(MAX_SLICES // SLICES_PER_TASK)
+        sizes = dict(largest.agg(F.collect_list(F.struct("token", "size"))).first()[0])
         total = sizes.pop(None, 0)
         fair_slice = total // (SLICES_PER_TASK * spark.sparkContext.defaultParallelism)
         slice_rows = max(least, min(fair_slice, most), ceil(total / MAX_SLICES))
@@ -158,10 +159,19 @@ def _cuts(rows: DataFrame, groups: Groups, point: Column) -> tuple[Column, int]:
 
 
 def restrict(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-    """The part of a large stored ``table`` that ``rows`` refer to. Few rows cost a scan but no shuffle."""
+    """The part of a large ``table``, with one row per key, that ``rows`` refer to.
+
+    When those are few, this costs a scan of ``table`` but no shuffle.
+    """
     return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def restrict_groups(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """:func:`restrict` for a ``table`` in which a key may have any number of rows."""
+    spread, wanted, on = salted(table, rows.select(*keys).distinct(), Groups.of(table, *keys))
+    return spread.join(wanted, on, "left_semi").select(*table.columns)
+
+
 def unknown_events(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows, one per ``event_id``, whose id is not in the much larger table ``known``."""
-    return rows.join(restrict(known.select("event_id"), rows, "event_id").distinct(), "event_id", "left_anti")
+    """The rows whose ``event_id`` is not in the much larger table ``known``. Both hold each id once."""
+    return rows.join(restrict(known.select("event_id"), rows, "event_id"), "event_id", "left_anti")

@@ -18,7 +18,7 @@ from swipewatch.session import map_concurrently
 from swipewatch.sources.csv_files import parse_lines, read_lines
 from swipewatch.sources.scratch import materialize, scratch_scope
 from swipewatch.sources.store import Store
-from swipewatch.sources.tables import read_table
+from swipewatch.sources.tables import PROCESSED_FOLDER, read_table
 
 
 def read_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,24 +57,25 @@ def prepare_csv_export(
     """Turn the CSV files in ``<data_dir>/raw`` into labelled, cleaned transactions.
 
     The two patterns match files or folders there. The store, by default ``<data_dir>/processed``, gets
-    ``prepared_transactions``, a ``quarantine`` of rejected lines with their reason, and ``line_outcomes``,
-    which accounts for every line of every file.
+    ``prepared_transactions``, the usable ``fraud_reports``, a ``quarantine`` of rejected lines with their
+    reason, and ``line_outcomes``, which accounts for every line of every file.
     """
-    store = Store(spark, output_dir or f"{data_dir}/processed")
+    store = Store(spark, output_dir or f"{data_dir}/{PROCESSED_FOLDER}")
     schemas = {transaction_files: TRANSACTION_SCHEMA, report_files: REPORT_SCHEMA}
 
     def parse(files: str) -> DataFrame:
-        lines = materialize(read_lines(spark, f"{data_dir}/raw/{files}"))
-        return materialize(parse_lines(lines, schemas[files]))
+        return materialize(parse_lines(read_lines(spark, f"{data_dir}/raw/{files}"), schemas[files]))
 
     with scratch_scope(spark), store.change() as change:
         parsed_payments, parsed_reports = map_concurrently(spark, parse, schemas)
         payments = materialize(triage_transaction_lines(parsed_payments))
         reports = triage_report_lines(parsed_reports)
         is_kept = F.col("outcome") == "kept"
-        labelled = label_transactions(payments.where(is_kept).select(*TRANSACTION_COLUMNS), reports.where(is_kept))
+        counted = reports.where(is_kept).select(*REPORT_SCHEMA.names)
+        labelled = label_transactions(payments.where(is_kept).select(*TRANSACTION_COLUMNS), counted)
         lines = payments.unionByName(reports, allowMissingColumns=True)
         change.replace("prepared_transactions", complete_transactions(labelled))
+        change.replace("fraud_reports", counted)
         change.replace("quarantine", rejected_lines(lines))
         change.replace("line_outcomes", lines.groupBy("file_name", "outcome").agg(F.count("*").alias("n_lines")))
     return store.read("prepared_transactions")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 from swipewatch.functions.text import is_well_quoted, parse_as, split_fields, unquote
 from swipewatch.operators.skew import Groups, lookup
 from swipewatch.schema import LINE_KEY, SOURCE_NAMES
+from swipewatch.sources.scratch import materialize
 
 _EXPORT_FORMAT = {
     "header": True,
@@ -26,18 +27,20 @@ _EXPORT_FORMAT = {
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of all files under ``path``, which may be a glob.
 
-    A large file is read in blocks by many tasks. A first pass counts the lines of every block, which is all
-    that is needed to number the lines where they lie.
+    A large file is read in blocks by many tasks, and the line counts of its blocks are all that is needed to
+    number the lines where they lie. The files are read once, as a second scan might cut them differently.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    text = materialize(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        )
     )
     blocks = text.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift"))
+    shifts = materialize(blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift")))
     return text.join(shifts, ["file_name", "block"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -10,6 +10,7 @@ A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -25,8 +26,10 @@ from swipewatch.session import map_concurrently
 from swipewatch.sources.filesystem import list_names, publish_text, read_text
 from swipewatch.sources.scratch import output_folder
 
-# Upserts beyond this many are folded into one, which keeps reading cheap.
-MAX_PENDING_UPSERTS = 8
+# Every so many appends or upserts are merged into one folder, every so many of those again, and so on.
+MERGE_FACTOR = 8
+
+_log = logging.getLogger(__name__)
 
 
 class Store:
@@ -71,7 +74,7 @@ class Store:
         key = self._manifest["entries"][name]["key"]
         if not key or not later:
             return self._scan(name, first, *later)
-        updates = _latest([self._scan(name, folder) for folder in later], key)
+        updates = _combine([self._scan(name, folder) for folder in later], key)
         original = self._scan(name, first)
         kept = original.join(self._scan(name, *later).select(*key), key, "left_anti")
         return kept.select(*original.columns).unionByName(updates)
@@ -97,6 +100,7 @@ class Store:
         manifest["loads"] += [load_id] if load_id else []
         publish_text(self.spark, f"{self.path}/commits/{manifest['version']:012d}.json", json.dumps(manifest))
         self._manifest = manifest
+        _log.info("published version %d of %s", manifest["version"], self.path)
 
     def _scan(self, name: str, *folders: str) -> DataFrame:
         schema = StructType.fromJson(self._manifest["entries"][name]["schema"])
@@ -121,27 +125,30 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._add(name, rows, kept=[], key=[])
+        self.export(name, rows.write.parquet)
+        self.manifest["entries"][name].update(schema=rows.schema.jsonValue(), key=[], n_extensions=0)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        entry = self._entry(name)
-        self._add(name, rows, entry["folders"], entry["key"])
+        self._extend(name, rows, key=[])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the rows that have these non-null keys and add the rest. Only ``rows`` are written."""
-        kept = self._entry(name)["folders"]
-        if len(kept) > MAX_PENDING_UPSERTS:
-            pending = [self.store._scan(name, folder) for folder in self.store.folders(name)[1:]]
-            rows, kept = _latest([*pending, rows], key), kept[:1]
-        self._add(name, rows, kept, list(key))
-
-    def _entry(self, name: str) -> dict:
-        return self.manifest["entries"].get(name, {"folders": [], "key": []})
-
-    def _add(self, name: str, rows: DataFrame, kept: list[str], key: list[str]) -> None:
-        folders = [*kept, self._new_folder(name, rows.write.parquet)]
-        self.manifest["entries"][name] = {"folders": folders, "key": key, "schema": rows.schema.jsonValue()}
+        """Replace the rows that have these non-null keys and add the rest, without rewriting the table."""
+        self._extend(name, rows, list(key))
+
+    def _extend(self, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Keep the folders of a table, and the times a row is rewritten, logarithmic in its changes."""
+        if name not in self.store:
+            self.replace(name, rows)
+            return
+        entry = self.manifest["entries"][name]
+        entry.update(key=key or entry["key"], n_extensions=entry["n_extensions"] + 1)
+        count, n_kept = entry["n_extensions"], len(entry["folders"])
+        while count % MERGE_FACTOR == 0:
+            count, n_kept = count // MERGE_FACTOR, n_kept - (MERGE_FACTOR - 1)
+        recent = [self.store._scan(name, folder) for folder in self.store.folders(name)[n_kept:]]
+        merged = _combine([*recent, rows], entry["key"])
+        entry["folders"][n_kept:] = [self._new_folder(name, merged.write.parquet)]
 
     def _new_folder(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{name}-{uuid4().hex}"
@@ -149,10 +156,10 @@ class Change:
         return folder
 
 
-def _latest(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For every key, its row from the last of ``versions`` that has one."""
-    if len(versions) == 1:
-        return versions[0]
+def _combine(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For every key, its row from the last of ``versions`` that has one. Without a key, all rows."""
+    if not key or len(versions) == 1:
+        return reduce(DataFrame.unionByName, versions)
     numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
     stacked = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)

@@ -10,14 +10,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from swipewatch.schema import TABLE_SCHEMAS, require_columns
+from swipewatch.sources.filesystem import list_names
+from swipewatch.sources.store import Store
+
+PROCESSED_FOLDER = "processed"
+_PREPARED_FROM_CSV = {"card_transactions": "prepared_transactions", "fraud_reports": "fraud_reports"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, and fail if a declared column is absent.
 
-    Left to itself, Spark would fill an absent column with nulls.
+    Left to itself, Spark would fill an absent column with nulls. In a data folder that started from CSV
+    files, the history and its reports come from what was prepared there instead.
     """
     path, schema = f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name]
+    present = list_names(spark, data_dir)
+    if name in _PREPARED_FROM_CSV and PROCESSED_FOLDER in present and f"{name}.parquet" not in present:
+        return Store(spark, f"{data_dir}/{PROCESSED_FOLDER}").read(_PREPARED_FROM_CSV[name]).select(*schema.names)
     require_columns(spark.read.parquet(path), schema.names, path)
     return spark.read.schema(schema).parquet(path)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions.clock import MICROS_PER_HOUR, micros, utc_hour_start
 from swipewatch.operators.behaviour import ONE_DAY, width_label
-from swipewatch.operators.skew import Groups, restrict
+from swipewatch.operators.skew import Groups, restrict_groups
 from swipewatch.operators.windows import Frame, Sum, count_rows, running, trailing
 from swipewatch.schema import ARRIVAL_ORDER
 from swipewatch.sources.scratch import materialize
@@ -38,7 +38,7 @@ def velocity_on_arrival(batch: DataFrame, earlier: DataFrame, width: timedelta =
     run = F.call_function("shiftright", F.col("_number"), level)
     paired = numbered.withColumn("_level", F.explode(F.sequence(F.lit(-1), F.length(F.bin(F.col("_n") - 1)) - 1)))
     arrivals = paired.select(*_PAYMENT, level, F.when(level < 0, 1).otherwise(run).alias("_run"))
-    past = restrict(earlier, batch, "account_number").withColumns({"_level": F.lit(-1), "_run": F.lit(0)})
+    past = restrict_groups(earlier, batch, "account_number").withColumns({"_level": F.lit(-1), "_run": F.lit(0)})
 
     is_left = F.col("_run") % 2 == 0
     met = trailing(

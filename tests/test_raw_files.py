@@ -11,6 +11,7 @@ import pytest
 from swipewatch.operators.cleaning import conform
 from swipewatch.operators.validation import validate_rows
 from swipewatch.plans import raw_files
+from swipewatch.plans.reports import dataset_summary
 from swipewatch.schema import REPORT_SCHEMA, SOURCE_NAMES, TRANSACTION_COLUMNS
 from swipewatch.session import session_setting
 from swipewatch.sources.csv_files import read_csv, read_lines, write_csv
@@ -55,6 +56,8 @@ def parse_plainly(path, columns):
     """Each data line's status, values and empty columns, by Python's own CSV reader."""
 
     def fields(text):
+        if '"' not in text:
+            return text.split(",")
         return next(csv.reader([text]), []) if re.fullmatch(rf"{FIELD}(,{FIELD})*", text) else []
 
     lines = {(r["file_name"], r["line_no"]): r["line_text"] for r in pq.read_table(path).to_pylist()}
@@ -174,6 +177,7 @@ def test_a_data_folder_is_prepared_and_every_line_accounted_for(spark, tmp_path)
         ("labels.csv", 4, "missing_value"),
     }
     assert sum(row.n_lines for row in saved.read("line_outcomes").collect()) == 10
+    assert dataset_summary(spark, str(tmp_path)).first()[:3] == (2, 1, 1)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.plans.preparation import prepare_transactions
 from swipewatch.sources.scratch import materialize, scratch_scope, shared_folder
-from swipewatch.sources.store import MAX_PENDING_UPSERTS, Store
+from swipewatch.sources.store import Store
 from swipewatch.sources.tables import read_table, small_table
 from tests.compare import by_id
 from tests.samples import arrow_table, payment, write_tables
@@ -52,17 +52,20 @@ def test_a_second_writer_is_refused(spark, store):
         rival.save("rows", versions(spark, a=2))
 
 
-def test_upserts_keep_the_latest_row_through_folding_and_compaction(spark, store):
+def test_appends_and_upserts_survive_merging_and_compaction(spark, store, monkeypatch):
+    monkeypatch.setattr("swipewatch.sources.store.MERGE_FACTOR", 3)
     expected = {"untouched": 0, "k0": 0}
     store.save("rows", versions(spark, **expected))
-    for version in range(1, MAX_PENDING_UPSERTS + 3):
+    for version in range(1, 12):
         update = {f"k{version % 3}": version, f"new{version}": version}
         expected |= update
         with store.change() as change:
             change.upsert("rows", versions(spark, **update), ["event_id"])
+            change.append("log", versions(spark, entry=version))
 
     assert by_id(store.read("rows"), "version") == expected
-    assert len(store.folders("rows")) <= MAX_PENDING_UPSERTS
+    assert sorted(row.version for row in store.read("log").collect()) == list(range(1, 12))
+    assert (len(store.folders("rows")), len(store.folders("log"))) == (4, 3)
     store.compact("rows")
     assert by_id(store.read("rows"), "version") == expected and len(store.folders("rows")) == 1
 
