@@ -1,4 +1,4 @@
-"""The NumPy helpers that tasks of the nearest-neighbour join call: a k-d partition and a distance block."""
+"""The NumPy helpers that tasks of the nearest-neighbour join call: a k-d partition, and search in one cell."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ import numpy as np
 # Distances that agree to nine decimals count as tied.
 TIE_SCALE = 1e9
 _BITS_PER_CATEGORY = 8
-_PAIRS_PER_BLOCK = 1_000_000
+_LEAF_POINTS = 64
+_PAIRS_PER_BLOCK = 50_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,15 @@ class Points:
         n_bits = self.categories.shape[1] * _BITS_PER_CATEGORY
         return np.hstack([self.numbers, bits.reshape(len(self), n_bits) * np.sqrt(self.penalty)])
 
+    def squared_distances(self, who: np.ndarray, others: Points, among: np.ndarray) -> np.ndarray:
+        """A row for each of the points ``who``, with a column for each of the ``others`` in ``among``."""
+        squared = np.zeros((len(who), len(among)))
+        for ours, theirs in zip(self.numbers[who].T, others.numbers[among].T, strict=True):
+            squared += (ours[:, None] - theirs) ** 2
+        for ours, theirs in zip(self.categories[who].T, others.categories[among].T, strict=True):
+            squared += (ours[:, None] != theirs) * self.penalty
+        return squared
+
     def crossing(self, axis: int, offsets: np.ndarray) -> tuple[int, np.ndarray]:
         """The feature behind ``axis``, and the least it adds to the distance to anything across a cut."""
         n_numbers = self.numbers.shape[1]
@@ -55,8 +65,14 @@ class Cells:
                 low = axes[:, axis] <= threshold
                 pending += [(child, axes[low]), (child + 1, axes[~low])]
 
-    def within_reach(self, points: Points, reach: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell, with the indices of the points in it or no further than their squared ``reach``."""
+    def within_reach(
+        self, points: Points, reach: np.ndarray | None = None, slack: float = 0.0
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell, with the indices of the points in it or no further than their squared ``reach``.
+
+        ``slack`` makes numeric cuts seem further away, as few points lie right behind one. Cuts on categories
+        get none: everything behind those may be at exactly the penalty.
+        """
         reach = np.full(len(points), -1.0) if reach is None else reach
         n_features = points.numbers.shape[1] + points.categories.shape[1]
         pending = [(0, np.arange(len(points)), np.zeros((len(points), n_features)))]
@@ -67,7 +83,7 @@ class Cells:
                 continue
             axis, threshold, child = self.cuts[node]
             offsets = points.axes[members, axis] - threshold
-            feature, cost = points.crossing(axis, offsets)
+            feature, cost = points.crossing(axis, offsets * (1 + slack))
             crossed = gaps.copy()
             crossed[:, feature] = np.maximum(gaps[:, feature], cost)
             may_cross = crossed.sum(axis=1) <= reach[members]
@@ -89,21 +105,30 @@ def _best_cut(axes: np.ndarray, least: int) -> tuple[int, float] | None:
     return (axis, float(thresholds[axis])) if merit[axis] >= 0 else None
 
 
-def closest(
-    seekers: Points, who: np.ndarray, residents: Points, among: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For the seekers ``who``: their ``count`` nearest of the residents ``among``, and the squared distances.
+def nearest(
+    residents: Points, seekers: Points, reach: np.ndarray, count: int, slack: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each seeker's ``count`` nearest residents, their squared distances, and its ``reach`` shrunk to them.
 
-    Ties go to the resident that comes first.
+    Ties go to the resident that comes first. A place that stays empty has an infinite distance.
     """
-    found, distances = [], []
-    for block in np.array_split(who, 1 + len(who) * len(among) // _PAIRS_PER_BLOCK):
-        squared = np.zeros((len(block), len(among)))
-        for ours, theirs in zip(seekers.numbers[block].T, residents.numbers[among].T, strict=True):
-            squared += (ours[:, None] - theirs) ** 2
-        for ours, theirs in zip(seekers.categories[block].T, residents.categories[among].T, strict=True):
-            squared += (ours[:, None] != theirs) * seekers.penalty
-        nearest = np.argsort(np.rint(squared * TIE_SCALE), axis=1, kind="stable")[:, :count]
-        found.append(among[nearest])
-        distances.append(np.take_along_axis(squared, nearest, axis=1))
-    return np.vstack(found), np.vstack(distances)
+    leaves = Cells(residents, count, _LEAF_POINTS)
+    members, reach = dict(leaves.within_reach(residents)), reach.copy()
+    found, distances = np.zeros((len(seekers), count), int), np.full((len(seekers), count), np.inf)
+
+    def compare(leaf: int, visitors: np.ndarray) -> None:
+        among = members[leaf]
+        for who in np.array_split(visitors, 1 + len(visitors) * len(among) // _PAIRS_PER_BLOCK):
+            candidates = np.hstack([found[who], np.broadcast_to(among, (len(who), len(among)))])
+            squared = np.hstack([distances[who], seekers.squared_distances(who, residents, among)])
+            best = np.lexsort((candidates, np.rint(squared * TIE_SCALE)))[:, :count]
+            found[who], distances[who] = (np.take_along_axis(both, best, axis=1) for both in (candidates, squared))
+            reach[who] = np.minimum(reach[who], distances[who, -1] * (1 + 1 / TIE_SCALE) + 2 / TIE_SCALE)
+
+    own_leaf = np.empty(len(seekers), int)
+    for leaf, visitors in leaves.within_reach(seekers):
+        own_leaf[visitors] = leaf
+        compare(leaf, visitors)
+    for leaf, visitors in leaves.within_reach(seekers, reach, slack):
+        compare(leaf, visitors[own_leaf[visitors] != leaf])
+    return found, distances, reach

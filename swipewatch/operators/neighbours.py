@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from swipewatch.functions.draws import one_in
 from swipewatch.operators import cells
-from swipewatch.operators.cells import TIE_SCALE, Cells, Points, closest
+from swipewatch.operators.cells import TIE_SCALE, Cells, Points, nearest
 from swipewatch.operators.skew import Groups, lookup, salted
 from swipewatch.sources.scratch import materialize
 
@@ -37,18 +37,17 @@ MIN_CELL_POINTS = 256
 # Together these bound the sample from which the cells are drawn.
 MAX_CELLS = 16_384
 SAMPLES_PER_CELL = 32
-LEAF_POINTS = 128
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The three steps that run in tasks. ``count`` includes the seeking point itself."""
+    """The steps that run in tasks. ``count`` includes the seeking point itself."""
 
     numeric: list[str]
     categorical: list[str]
     penalty: float
     count: int
-    reach_factor: float
+    slack: float
 
     def points(self, frame: pd.DataFrame) -> Points:
         numbers, categories = frame[self.numeric].to_numpy(np.float64), frame[self.categorical].to_numpy(np.int64)
@@ -56,45 +55,20 @@ class _Search:
 
     def send(self, frame: pd.DataFrame, space: Cells, reach: np.ndarray | None = None) -> pd.DataFrame:
         """Each row once for its own ``cell`` and once for every other within ``reach``."""
-        numbers, members = zip(*space.within_reach(self.points(frame), reach), strict=True)
+        numbers, members = zip(*space.within_reach(self.points(frame), reach, self.slack), strict=True)
         return frame.iloc[np.concatenate(members)].assign(cell=np.repeat(numbers, list(map(len, members))))
 
-    def set_out(self, residents: pd.DataFrame, space: Cells) -> pd.DataFrame:
-        """Give every site of a cell its ``radius`` and send it to the cells that it has to search."""
-        residents, points, leaves = self._subdivide(residents)
-        radius = np.full(len(points), np.inf)
-        for _, members in leaves.within_reach(points):
-            if len(members) >= self.count:
-                radius[members] = closest(points, members, points, members, self.count)[1].max(axis=1)
-        with_ties = radius * (1 + 1 / TIE_SCALE) + 2 / TIE_SCALE
-        seekers = residents.assign(radius=with_ties).drop_duplicates("site").drop(columns="event_id")
-        return self.send(seekers, space, seekers["radius"].to_numpy() * self.reach_factor)
-
-    def meet(self, visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        """The nearest residents of one cell for each site that visits it."""
-        if visitors.empty or residents.empty:
-            return pd.DataFrame()
-        residents, points, leaves = self._subdivide(residents)
-        homes = dict(leaves.within_reach(points))
-        seekers, radius = self.points(visitors), visitors["radius"].to_numpy()
-        matches = []
-        for leaf, who in leaves.within_reach(seekers, radius * self.reach_factor):
-            found, distances = closest(seekers, who, points, homes[leaf], self.count)
-            near = distances <= radius[who, None]
-            matches.append((np.repeat(who, near.sum(axis=1)), found[near], distances[near]))
-        who, found, distances = map(np.concatenate, zip(*matches, strict=True))
-        return pd.DataFrame(
-            {
-                "site": visitors["site"].to_numpy()[who],
-                "neighbour_id": residents["event_id"].to_numpy()[found],
-                "squared_distance": distances,
-            }
-        )
+    def look_around(self, seekers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        """Add lists of each seeker's nearest residents within its ``radius``, which shrinks to fit them."""
+        residents, radius = residents.sort_values("event_id"), seekers["radius"].to_numpy()
+        found, distances, radius = nearest(self.points(residents), self.points(seekers), radius, self.count, self.slack)
+        lengths = (np.isfinite(distances) & (distances <= radius[:, None])).sum(axis=1)
 
-    def _subdivide(self, residents: pd.DataFrame) -> tuple[pd.DataFrame, Points, Cells]:
-        residents = residents.sort_values("event_id", ignore_index=True)
-        points = self.points(residents)
-        return residents, points, Cells(points, self.count, LEAF_POINTS)
+        def trimmed(rows: np.ndarray) -> list[list]:
+            return [row[:length] for row, length in zip(rows.tolist(), lengths, strict=True)]
+
+        ids = residents["event_id"].to_numpy()[found]
+        return seekers.assign(radius=radius, neighbour_id=trimmed(ids), squared_distance=trimmed(distances))
 
 
 def nearest_neighbours(
@@ -117,7 +91,7 @@ def nearest_neighbours(
     n_points, *deviations = rows.agg(F.count("*"), *map(F.stddev_pop, numbers.values())).first()
     penalty = median(deviation or 0.0 for deviation in deviations) ** 2
     categories = {name: F.xxhash64(F.col(name).isNull(), name) for name in categorical if penalty > 0}
-    search = _Search(list(numbers), list(categories), penalty, k + 1, (1 + slack) ** -2)
+    search = _Search(list(numbers), list(categories), penalty, k + 1, slack)
 
     # Rows with equal features share a site. It searches once, and only its least ids can be neighbours.
     features = {**numbers, **categories}
@@ -129,10 +103,10 @@ def nearest_neighbours(
     ranked = matches.withColumn("_distance", F.rint(F.col("squared_distance") * TIE_SCALE))
     in_order = F.sort_array(F.collect_list(F.struct("_distance", "neighbour_id", "squared_distance")))
     best = _first_per_site(ranked, ["_distance", "neighbour_id"], search.count)
-    nearest = best.groupBy("site").agg(in_order.alias("_nearest"))
+    per_site = best.groupBy("site").agg(in_order.alias("_nearest"))
     others = F.slice(F.filter("_nearest", lambda other: other.neighbour_id != F.col("event_id")), 1, k)
     return (
-        lookup(points.select("event_id", "site"), nearest, Groups.of(points, "site"))
+        lookup(points.select("event_id", "site"), per_site, Groups.of(points, "site"))
         .select("event_id", F.posexplode(others).alias("_index", "_other"))
         .select(
             "event_id",
@@ -150,6 +124,7 @@ def _first_per_site(rows: DataFrame, order: Sequence[str], count: int) -> DataFr
 
 
 def _search_cells(residents: DataFrame, n_points: int, search: _Search) -> DataFrame:
+    """``site``, ``neighbour_id`` and ``squared_distance`` of the best candidates from every cell in reach."""
     cell_points = max(MIN_CELL_POINTS, 4 * isqrt(n_points), ceil(n_points / MAX_CELLS))
     sample = residents.where(one_in(cell_points // SAMPLES_PER_CELL, "site"))
     sampled = sample.select(*search.numeric, *search.categorical).toArrow().to_pandas()
@@ -158,15 +133,25 @@ def _search_cells(residents: DataFrame, n_points: int, search: _Search) -> DataF
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (search.send(batch, space) for batch in batches if not batch.empty)
 
-    def set_out(cell: pd.DataFrame) -> pd.DataFrame:
-        return search.set_out(cell, space)
+    def search_own(cell: pd.DataFrame) -> pd.DataFrame:
+        sites = cell.drop_duplicates("site")
+        searched = search.look_around(sites.assign(home=sites["cell"], radius=np.inf), cell)
+        return search.send(searched, space, searched["radius"].to_numpy())
 
-    def meet(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        return search.meet(visitors, cell)
+    def search_other(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        if visitors.empty or cell.empty:
+            return pd.DataFrame()
+        return search.look_around(visitors, cell)[["site", *found.names]]
 
+    found = StructType.fromDDL("neighbour_id array<string>, squared_distance array<double>")
     settled = residents.mapInPandas(settle, StructType(list(residents.schema)).add("cell", "long"))
-    visit_schema = StructType(list(settled.drop("event_id").schema)).add("radius", "double")
-    visits = materialize(settled.groupBy("cell").applyInPandas(set_out, visit_schema))
-    visits, settled, keys = salted(visits, settled, Groups.of(visits, "cell", identity=["site"]))
-    meetings = visits.groupBy(*keys).cogroup(settled.groupBy(*keys))
-    return meetings.applyInPandas(meet, "site string, neighbour_id string, squared_distance double")
+    sent_schema = StructType([*settled.schema, *found]).add("home", "long").add("radius", "double")
+    sent = materialize(settled.groupBy("cell").applyInPandas(search_own, sent_schema))
+
+    at_home = F.col("cell") == F.col("home")
+    away = sent.where(~at_home).drop(*found.names)
+    away, hosts, keys = salted(away, settled, Groups.of(away, "cell"))
+    meetings = away.groupBy(*keys).cogroup(hosts.groupBy(*keys))
+    elsewhere = meetings.applyInPandas(search_other, StructType([sent.schema["site"], *found]))
+    everywhere = elsewhere.union(sent.where(at_home).select(*elsewhere.columns))
+    return everywhere.select("site", F.inline(F.arrays_zip(*found.names)))

@@ -59,7 +59,7 @@ def test_exact_neighbours_match_brute_force(spark, points, tiny_slices):
 
 
 def test_approximate_neighbours_are_mostly_exact_and_never_far_off(spark):
-    points = invent_points(3000)
+    points = invent_points(6000)
     found = frame(nearest_neighbours(as_table(spark, points), NUMERIC, CATEGORICAL, slack=APPROXIMATE_SLACK))
     both = brute_force(points).merge(found, on=["event_id", "neighbour_rank"], suffixes=("_true", ""))
     assert len(both) == len(found) == 5 * len(points)
