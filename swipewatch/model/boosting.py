@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from math import ceil
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +15,7 @@ from swipewatch.model.preprocessing import FeatureSet
 from swipewatch.model.vectors import Vectorizer
 from swipewatch.operators.oversampling import oversample
 from swipewatch.operators.scaling import Scaler
+from swipewatch.session import task_count
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Change, Store
 
@@ -24,8 +24,6 @@ SPLIT_POINTS = 64
 # Each split sees a random part of the features, which keeps the trees from all fitting the same noise.
 FEATURES_PER_SPLIT = "onethird"
 TREES_PER_CHECKPOINT = 50
-MIN_TASK_ROWS = 25_000
-MAX_TASK_ROWS = 2_000_000
 
 
 @dataclass(frozen=True, order=True)
@@ -121,8 +119,7 @@ class TrainingSet:
             raise ValueError("there are no rows to learn from")
         # Every tree level is a job, so few full tasks beat many small ones. MLlib also samples its split
         # points per partition; a layout that does not depend on the input's makes the fit repeatable.
-        cores = ceil(self._rows.sparkSession.sparkContext.defaultParallelism / n_concurrent)
-        n_tasks = max(1, min(cores, self.size // MIN_TASK_ROWS), ceil(self.size / MAX_TASK_ROWS))
+        n_tasks = task_count(self._rows.sparkSession, self.size, n_concurrent)
         arranged = self._rows.repartition(n_tasks, *self._identity).sortWithinPartitions(*self._identity)
         learner = GBTClassifier(
             labelCol="is_fraud",

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from math import ceil
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 CONCURRENT_JOBS = 10
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 2_000_000
+
+_setting_locks: dict[str, RLock] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,16 +43,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+    """Change one SQL setting for the length of a block. Threads that change the same one take turns."""
+    with _setting_locks.setdefault(name, RLock()):
+        previous = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if previous is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, previous)
+
+
+def task_count(spark: SparkSession, n_rows: int, n_concurrent: int = 1) -> int:
+    """How many tasks suit work that adaptive execution cannot size, as one of ``n_concurrent`` such jobs.
+
+    That is its share of the cores, unless the tasks would be too small to be worth starting or too large.
+    """
+    cores = ceil(spark.sparkContext.defaultParallelism / n_concurrent)
+    return max(2, min(cores, ceil(n_rows / MIN_TASK_ROWS)), ceil(n_rows / MAX_TASK_ROWS))
 
 
 def map_concurrently(
