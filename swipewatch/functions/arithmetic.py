@@ -36,6 +36,11 @@ def share_of(total: Column, share: float) -> Column:
     return floor_div(total * fraction.numerator, fraction.denominator)
 
 
+def number_or_zero(value: Column | str) -> Column:
+    """A numeric or boolean feature as a double, with true as 1 and null as 0."""
+    return F.coalesce(column(value).cast("double"), F.lit(0.0))
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or 0 when the denominator is zero or either side is null."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

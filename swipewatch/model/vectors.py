@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.functions.arithmetic import number_or_zero
 from swipewatch.functions.metrics import fraud_counts
 from swipewatch.model.preprocessing import FeatureSet
 from swipewatch.operators.scaling import Scaler
@@ -65,7 +66,7 @@ class Vectorizer:
     def apply(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
         """Add the vector column ``features``. A ``scaler`` acts on the vector only, not on the columns."""
         values = {name: F.col(name) for name in self.names} | (scaler.columns() if scaler else {}) | self._tiers
-        numbers = F.array(*(F.coalesce(values[name].cast("double"), F.lit(0.0)) for name in self.names))
+        numbers = F.array(*(number_or_zero(values[name]) for name in self.names))
         # As a plain projection the vector would become an optimizer constraint on every feature, which doubles
         # with each feature that is later renamed. A generator of one element leaves no constraint behind.
         packed = rows.withColumn("_numbers", F.explode(F.array(numbers)))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipewatch.functions.arithmetic import number_or_zero
 from swipewatch.functions.draws import one_in
 from swipewatch.operators import cells
 from swipewatch.operators.cells import TIE_SCALE, Cells, Points, nearest
@@ -87,10 +88,10 @@ def nearest_neighbours(
     """
     if not numeric:
         raise ValueError("the distance between rows needs at least one numeric feature")
-    numbers = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in numeric}
+    numbers = {f"_number_{name}": number_or_zero(name) for name in numeric}
     n_points, *deviations = rows.agg(F.count("*"), *map(F.stddev_pop, numbers.values())).first()
     penalty = median(deviation or 0.0 for deviation in deviations) ** 2
-    categories = {name: F.xxhash64(F.col(name).isNull(), name) for name in categorical if penalty > 0}
+    categories = {f"_category_{name}": F.xxhash64(F.col(name).isNull(), name) for name in categorical if penalty > 0}
     search = _Search(list(numbers), list(categories), penalty, k + 1, slack)
 
     # Rows with equal features share a site. It searches once, and only its least ids can be neighbours.

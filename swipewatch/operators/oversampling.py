@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.arithmetic import number_or_zero
 from swipewatch.functions.draws import SEED, random_below, random_fraction
 from swipewatch.functions.metrics import is_fraud
 from swipewatch.operators.neighbours import N_NEIGHBOURS, nearest_neighbours
@@ -32,7 +33,7 @@ def oversample(
     nearest minority rows, and takes each category by their majority. It keeps its parent's ``event_id`` and
     has a ``child_no`` from 1; given rows have 0. Numeric features become doubles, with null as 0.
     """
-    numbers = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in numeric]
+    numbers = [number_or_zero(name).alias(name) for name in numeric]
     given = labelled.select("event_id", "is_fraud", *numbers, *categorical)
     n_legitimate, n_frauds = given.agg(F.count_if(~is_fraud()), F.count_if(is_fraud())).first()
     if min(n_legitimate, n_frauds) <= k:

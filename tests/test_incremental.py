@@ -16,7 +16,7 @@ from swipewatch.sources.store import Store
 from swipewatch.streaming import ingest, labels, scoring, velocity
 from swipewatch.streaming.feeds import read_feed
 from tests.compare import assert_same, by_id, frame, run_sql, run_together
-from tests.samples import arrow_table, at, payment, report, table
+from tests.samples import arrow_table, at, payment, report, table, write_tables
 
 RESUMABLE = {
     name: (partial(getattr(module, name), **options), getattr(module, f"{name.upper()}_SQL"))
@@ -123,6 +123,16 @@ def test_a_copy_delivered_months_later_counts_once_and_state_is_let_go(spark, tm
     assert merchants.read("open_windows").count() == 1
 
 
+def test_a_feed_that_has_grown_is_carried_on(spark, tmp_path):
+    feed = [payment(f"e{n}", at(n)) for n in range(3)]
+    for size in (2, 3):
+        data_dir = write_tables(tmp_path / f"data{size}", incoming_transactions=feed[:size])
+        counts = streams.stream_account_velocity(spark, data_dir, str(tmp_path / "stream"), n_deliveries=1)
+        totals = maintenance.refresh_account_profiles(spark, data_dir, str(tmp_path / "loads"))
+    assert by_id(counts, "count_24h") == {"e0": 1, "e1": 2, "e2": 3}
+    assert totals.first().n_added == 3
+
+
 def test_a_report_waits_for_a_payment_that_arrives_months_late(spark, tmp_path, store):
     def traffic(days):
         return payment(f"day{days}", at(days=days)), report("orphan", at(days=days))

@@ -237,6 +237,15 @@ def test_new_payments_are_scored_from_the_saved_model(medium_dir, results):
     assert pairwise_auc(rows["event_id"].isin(reported["event_id"]), rows["fraud_score"]) > 0.7
 
 
+def test_a_tuned_model_scores_once_profiles_are_saved_beside_it(spark, medium_dir, results, output_dir, store):
+    model_dir = str(output_dir / "train_fraud_model")
+    scoring.build_account_profiles(spark, medium_dir, model_dir)
+    for _ in range(2):
+        rows = frame(scoring.score_incoming_batch(spark, medium_dir, store.path, model_dir))
+    assert_sound_scores(rows)
+    assert len(rows) == len(results("score_incoming_batch"))
+
+
 def test_stream_scores_equal_batch_scores_and_raise_each_alert_once(spark, medium_dir, results, output_dir):
     rows, store = results("stream_score"), Store(spark, str(output_dir / "stream_score"))
     assert_sound_scores(rows)
