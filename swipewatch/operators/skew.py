@@ -20,8 +20,9 @@ from swipewatch.functions.draws import SEED, one_in, random_below
 SLICE_ROWS_SETTING = "spark.swipewatch.sliceRows"
 MIN_SLICE_ROWS = 1_024
 MAX_SLICE_ROWS = 500_000
-# Slices grow until there are no more than this many, which bounds all that is collected or broadcast.
-MAX_SLICES = 100_000
+# Slices grow until there are no more than this many, enough for 4,096 cores. That bounds all that is collected
+# or broadcast, and the cuts, which travel with every task.
+MAX_SLICES = 16_384
 # Slices are hashed to tasks, so several to a task even out the collisions. A key that fills more is heavy.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
