@@ -21,8 +21,8 @@ from swipewatch.sources.filesystem import hadoop_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
-# From so many uses of abusive terms on, a toxic text is of grade 2, and of grade 3.
-ABUSE_COUNTS = (5, 12)
+# With so many times the abuse that makes a text toxic at all, it is of grade 2, and of grade 3.
+ABUSE_MULTIPLES = (3, 6)
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 # Between these sizes, a table in fewer files than there are cores is worth dealing out before work on its texts.
 _SPREAD_BYTES = (2 << 20, 128 << 20)
@@ -47,7 +47,7 @@ def load_vocabulary(path: str | None = None) -> bpe.Vocabulary:
 def fit_toxicity(spark: SparkSession, data_dir: str) -> SeverityModel:
     """Learn from the ``toxic`` grades of ``labels``. If those are 0 and 1, the amount of abuse refines them."""
     grades = read_corpus(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return fit_severity_model(read_corpus(spark, data_dir, "documents"), grades, split_at=ABUSE_COUNTS)
+    return fit_severity_model(read_corpus(spark, data_dir, "documents"), grades, split_at=ABUSE_MULTIPLES)
 
 
 def pack_texts(documents: DataFrame, capacity: int = 2_048, tokenizer_file: str | None = None) -> DataFrame:

@@ -76,8 +76,8 @@ def fit_severity_model(
     At most ``max_rows`` graded documents are drawn and read whole, and the ``max_terms`` most telling terms
     become features. ``sparsity`` scales their L1 penalty, which is lighter the more telling a term is.
 
-    Labels that only say 0 or 1 can be refined: a first fit finds the abusive terms, and a toxic text rises by
-    one grade for each number in ``split_at`` that its uses of those terms reach.
+    Labels that only say 0 or 1 can be refined: a first fit weighs the abuse in each text, and a toxic text
+    rises by one grade for each multiple in ``split_at`` that it holds of the least amount that is toxic.
 
     Null ids, texts and grades are ignored, a document graded twice takes the worse grade, and copies count once.
     With one grade the model always predicts that grade; with none, 0.
@@ -98,8 +98,8 @@ def fit_severity_model(
 
     if split_at and set(sizes) == {0, 1}:
         weights, (threshold,) = fit_cumulative_link(rows, columns, values, labels, penalties)
-        uses = np.bincount(rows, np.exp(values - 1).round() * (weights[columns] >= threshold / 2), len(labels))
-        labels = labels * (1 + np.searchsorted(split_at, uses, side="right"))
+        abuse = np.bincount(rows, weights[columns] * values, len(labels))
+        labels = labels * (1 + np.searchsorted(np.multiply(split_at, abs(threshold)), abuse))
     levels, ranks = np.unique(labels, return_inverse=True)
     weights, thresholds = fit_cumulative_link(rows, columns, values, ranks, penalties)
     weighted = {term: weight for term, weight in zip(log_lifts, weights.tolist()) if weight}
