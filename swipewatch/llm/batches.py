@@ -20,15 +20,17 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def slices(values: pa.Array) -> Iterator[list[bytes]]:
-    """Non-null binary ``values`` in order, in lists that exceed ``SLICE_BYTES`` by one value at most."""
-    filled = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def slices(values: pa.Array, n_bytes: int) -> Iterator[list[bytes]]:
+    """Non-null binary ``values`` in order, in lists that exceed ``n_bytes`` by one value at most."""
+    filled = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // n_bytes
     starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end].to_pylist()
 
 
-def map_bytes(values: Column, result_type: str, compute: Callable[[list[bytes]], Sequence]) -> Column:
+def map_bytes(
+    values: Column, result_type: str, compute: Callable[[list[bytes]], Sequence], slice_bytes: int = SLICE_BYTES
+) -> Column:
     """Apply ``compute``, which gives one result per value, to a non-null binary column. Structs are tuples."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -36,7 +38,7 @@ def map_bytes(values: Column, result_type: str, compute: Callable[[list[bytes]],
     @F.arrow_udf(spark_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 yield pa.array(compute(part), arrow_type)
 
     return in_slices(values)

@@ -13,22 +13,22 @@ import codecs
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from swipewatch.llm.batches import map_bytes, utf8
-from swipewatch.llm.merges import ID, MergeList, byte_spellings
+from swipewatch.llm.merges import ID, MergeList, byte_spellings, concatenate
 
-CHUNK_BYTES = 1 << 18
-# An encoder remembers the ids of runs of non-blank text, about so many bytes of them.
-MEMO_BYTES = 5 << 20
-# Longer runs are encoded as they arrive.
+# Large chunks pay, as a word that repeats within one is encoded once.
+CHUNK_BYTES = 8 << 20
+# A run of non-blank text that outgrows this is encoded as it arrives.
 SHORT_RUN_BYTES = 1_024
 
 # The only kind of tokenizer file that is read: its normalisers, and the pattern that finds its words.
@@ -37,6 +37,8 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Unicode versions disagree on some characters, but not on Latin letters and common punctuation.
 _UNCOMMON = re.compile("[^\x00-\N{LATIN SMALL LETTER LONG S}\N{HYPHEN}-\N{HYPHENATION POINT}]")
 _HANGUL_VOWELS_AND_FINALS = range(0x1160, 0x1200)
+# Texts that share a stream are parted by a byte that UTF-8 never uses, which gets an id that no token has.
+_TEXT_END, _TEXT_END_ID = b"\xff", b"\xff" * ID.itemsize
 
 
 class Vocabulary:
@@ -80,61 +82,55 @@ class Vocabulary:
 class StreamEncoder:
     """UTF-8 in, packed ids out. After :meth:`finish` it is ready for the next text.
 
-    ASCII white space makes all tokens before it final. The short runs between such places are encoded many at
-    a time and remembered; a long run goes through a :class:`RunEncoder` as it arrives.
+    ASCII white space makes all tokens before it final. The distinct short runs between such places are encoded
+    together; a long run goes through a :class:`RunEncoder` as it arrives.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
         self._tail = b""
         self._long_run: RunEncoder | None = None
 
     def feed(self, chunk: bytes) -> bytes:
         """The ids that this chunk makes final."""
-        data = self._tail + chunk
-        runs = data.split()
-        self._tail = runs.pop() if runs and not data[-1:].isspace() else b""
-        packed = b""
-        if self._long_run and runs:
-            packed, self._long_run = self._long_run.feed(runs.pop(0), last=True), None
-        try:
-            packed += b"".join(map(self._memo.__getitem__, runs))
-        except KeyError:
-            self._learn(runs)
-            packed += b"".join(map(self._memo.__getitem__, runs))
+        return self._advance(_without_text_ends(chunk))
+
+    def finish(self) -> bytes:
+        """The remaining ids of the text."""
+        return self._advance(b" ")
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of several texts, which pass through as one stream."""
+        stream = b"".join(b"%b %b " % (_without_text_ends(text), _TEXT_END) for text in texts)
+        return b"".join(map(self._advance, _chunks(stream))).split(_TEXT_END_ID)[:-1]
+
+    def _advance(self, chunk: bytes) -> bytes:
+        runs = pc.ascii_split_whitespace(pa.array([self._tail + chunk]).view(pa.string())).values.view(pa.binary())
+        runs, self._tail, packed = runs[:-1], runs[-1].as_py(), b""
+        if self._long_run and len(runs):
+            packed, runs, self._long_run = self._long_run.feed(runs[0].as_py(), last=True), runs[1:], None
+        distinct = runs.dictionary_encode()
+        packed += concatenate(self._encode(distinct.dictionary.to_pylist()).take(distinct.indices))
         if len(self._tail) > SHORT_RUN_BYTES:
             self._long_run = self._long_run or RunEncoder(self._vocabulary)
             packed += self._long_run.feed(self._tail[:-1], last=False)
             self._tail = self._tail[-1:]
         return packed
 
-    def finish(self) -> bytes:
-        """The remaining ids of the text."""
-        return self.feed(b" ")
-
-    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of several texts. Short ones share the passes of the merge list over their new words."""
-        self._learn(b" ".join(text for text in texts if len(text) < CHUNK_BYTES).split())
-        return [b"".join([*map(self.feed, _chunks(text)), self.finish()]) for text in texts]
-
-    def _learn(self, runs: Iterable[bytes]) -> None:
-        if self._memo_bytes > MEMO_BYTES:
-            # Frequent runs were met early, so the older half is the one worth keeping.
-            self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
-            self._memo_bytes = sum(map(len, self._memo))
-        vocabulary, words = self._vocabulary, {}
-        for run in set(runs).difference(self._memo):
-            self._memo_bytes += len(run)
+    def _encode(self, runs: Sequence[bytes]) -> pa.BinaryArray:
+        vocabulary, words, ends, apart = self._vocabulary, [], [0], [None] * len(runs)
+        for at, run in enumerate(runs):
             text = run.decode(errors="replace")
-            if len(run) > SHORT_RUN_BYTES or vocabulary.special_pattern.search(text):
-                self._memo[run] = RunEncoder(vocabulary).feed(run, last=True)
+            if run == _TEXT_END:
+                apart[at] = _TEXT_END_ID
+            elif len(run) > SHORT_RUN_BYTES or vocabulary.special_pattern.search(text):
+                apart[at] = RunEncoder(vocabulary).feed(run, last=True)
             else:
-                words[run] = vocabulary.words(vocabulary.normalise(text))
-        distinct = list(set().union(*words.values()))
-        packed = dict(zip(distinct, vocabulary.merges.whole([word.encode() for word in distinct])))
-        self._memo.update((run, b"".join(map(packed.__getitem__, parts))) for run, parts in words.items())
+                words += [text.lower()] if run.isalpha() else vocabulary.words(vocabulary.normalise(text))
+            ends.append(len(words))
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        by_run = pa.ListArray.from_arrays(ends, vocabulary.merges.whole(coded.dictionary).take(coded.indices))
+        return pc.coalesce(pa.array(apart, pa.binary()), pc.binary_join(by_run, b""))
 
 
 class RunEncoder:
@@ -178,7 +174,7 @@ class RunEncoder:
         if words:
             words[0], self._unmerged = self._unmerged + words[0], b""
         parts = [merges.stable(word) for word in words]
-        endings = merges.whole([rest for _, rest in parts])
+        endings = merges.whole(pa.array([rest for _, rest in parts], pa.binary())).to_pylist()
         begun, self._unmerged = merges.stable(self._unmerged + going_on)
         return b"".join([*(start + ending for (start, _), ending in zip(parts, endings)), begun])
 
@@ -192,19 +188,20 @@ class StreamDecoder:
 
     def __init__(self, vocabulary: Vocabulary, spelled: bool = False) -> None:
         to_byte = {ord(spelling): byte for byte, spelling in enumerate(byte_spellings())}
-        self._bytes = np.full(max(vocabulary.tokens) + 2, b"", object)
+        table = [b""] * (max(vocabulary.tokens) + 2)
         for number, token in vocabulary.tokens.items():
             if spelled or token in vocabulary.special:
-                self._bytes[number] = f"{token} ".encode()
+                table[number] = f"{token} ".encode()
             else:
                 stem = token.removesuffix(vocabulary.suffix)
-                self._bytes[number] = stem.translate(to_byte).encode("latin-1") + b" " * (stem != token)
+                table[number] = stem.translate(to_byte).encode("latin-1") + b" " * (stem != token)
+        self._bytes = pa.array(table)
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
         self._space = ""
 
     def feed(self, packed: bytes) -> str:
         """The characters that these ids complete."""
-        data = b"".join(self._bytes.take(np.frombuffer(packed, ID), mode="clip").tolist())
+        data = concatenate(self._bytes.take(np.frombuffer(packed, ID).clip(max=len(self._bytes) - 1)))
         text = self._space + self._characters.decode(data)
         self._space = " " * text.endswith(" ")
         return text.removesuffix(" ")
@@ -224,7 +221,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     No special token is added, but one that the text spells out gets its id. Broken UTF-8 reads as U+FFFD.
     """
-    return map_bytes(utf8(text), "binary", StreamEncoder(vocabulary).encode_all)
+    return map_bytes(utf8(text), "binary", StreamEncoder(vocabulary).encode_all, CHUNK_BYTES)
 
 
 def decode(packed: Column | str, vocabulary: Vocabulary, spelled: bool = False) -> Column:
@@ -237,6 +234,11 @@ def token_count(packed: Column | str) -> Column:
     return (F.octet_length(packed) / ID.itemsize).cast("long")
 
 
+def _without_text_ends(data: bytes) -> bytes:
+    """Swap that byte for another that is just as invalid."""
+    return data.replace(_TEXT_END, b"\xfe")
+
+
 def _chunks(data: bytes) -> Iterator[bytes]:
     return (data[at : at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES))
 

@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 ID = np.dtype("<u4")
 _GAP = 2**31 - 1
@@ -18,6 +20,13 @@ def byte_spellings() -> list[str]:
     return [chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256)]
 
 
+def concatenate(values: pa.BinaryArray) -> bytes:
+    """All values, none of them null, one after another."""
+    _, offsets, data = values.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]].tolist()
+    return data[start:end].to_pybytes()
+
+
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     """A number of bytes such that nothing further to the right of a token's end can change the token.
 
@@ -57,22 +66,22 @@ class MergeList:
         self._inner_sizes[list(ids.values())] = [len(token) for token in ids]
         self._margin = self.lookahead + int(self._inner_sizes.max())
 
-    def whole(self, words: Sequence[bytes]) -> list[bytes]:
+    def whole(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The packed ids of complete, non-empty words."""
-        sizes = np.array([len(word) for word in words])
+        sizes = pc.binary_length(words).to_numpy()
         # Words of like size go together, as all take as many passes as the longest among them.
-        size_class = np.ceil(np.log2(sizes.clip(min=8)))
-        packed = [b""] * len(words)
+        size_class = np.ceil(2 * np.log2(sizes.clip(min=8)))
+        packed = [pa.array([], pa.binary())]
         for value in np.unique(size_class):
-            chosen = np.flatnonzero(size_class == value).tolist()
-            data, ends = np.frombuffer(b"".join([words[at] for at in chosen]), np.uint8), np.cumsum(sizes[chosen])
-            symbols = self._byte_ids[0, data]
-            symbols[ends - 1] = self._byte_ids[1, data[ends - 1]]
+            chosen = size_class == value
+            data, ends = np.frombuffer(concatenate(words.filter(chosen)), np.uint8), np.cumsum(sizes[chosen])
+            symbols = self._byte_ids[0].take(data)
+            symbols[ends - 1] = self._byte_ids[1].take(data[ends - 1])
             merged = self._merge(np.insert(symbols, np.append(0, ends), _GAP))
-            flat, gaps = merged.astype(ID).tobytes(), (ID.itemsize * np.flatnonzero(merged == _GAP)).tolist()
-            for at, start, end in zip(chosen, gaps, gaps[1:]):
-                packed[at] = flat[start + ID.itemsize : end]
-        return packed
+            offsets = ID.itemsize * (np.flatnonzero(merged == _GAP) - np.arange(len(ends) + 1))
+            buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(merged[merged != _GAP].astype(ID))]
+            packed.append(pa.Array.from_buffers(pa.binary(), len(ends), buffers))
+        return pa.concat_arrays(packed).take(np.argsort(np.argsort(size_class, kind="stable")))
 
     def stable(self, beginning: bytes) -> tuple[bytes, bytes]:
         """The packed ids with which every word of this beginning starts, and the bytes that are still open.
