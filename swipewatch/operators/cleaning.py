@@ -79,13 +79,16 @@ def last_zips(rows: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
 
 
 def fill_zips(
-    rows: DataFrame, order: Sequence[str] = TIME_ORDER, earlier_zips: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str] = TIME_ORDER,
+    earlier_zips: DataFrame | None = None,
+    merchants: Groups | None = None,
 ) -> DataFrame:
     """Add ``merchant_zip_imputed``: the row's zip, else its merchant's latest one, else ``missing_zip``.
 
     ``earlier_zips`` is :func:`last_zips` of whatever precedes ``rows``. Only null counts as missing.
     """
-    merchants = Groups.of(rows, "merchant_id")
+    merchants = merchants or Groups.of(rows, "merchant_id")
     filled = running(rows, merchants, order, _donor=Max(_zip_sighting(order)))
     sources = ["_donor.merchant_zip"]
     if earlier_zips is not None:
@@ -107,9 +110,9 @@ def trace_zips(rows: DataFrame) -> DataFrame:
     )
 
 
-def complete_transactions(rows: DataFrame) -> DataFrame:
+def complete_transactions(rows: DataFrame, merchants: Groups | None = None) -> DataFrame:
     """Add the entry mode in words and the filled zip to distinct transactions."""
-    filled = fill_zips(rows).withColumn("pos_entry_mode_description", entry_mode_description())
+    filled = fill_zips(rows, merchants=merchants).withColumn("pos_entry_mode_description", entry_mode_description())
     return filled.select(*rows.columns, "pos_entry_mode_description", "merchant_zip_imputed")
 
 

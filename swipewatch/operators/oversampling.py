@@ -47,7 +47,7 @@ def oversample(
     child = ("event_id", "child_no")
     gap, neighbour = F.col("gap"), F.col("_neighbour")
     children = (
-        _one_row_per_child(parents, Ranking(minority, F.lit(0)), abs(n_legitimate - n_frauds))
+        _one_row_per_child(parents, Ranking(minority.select("event_id"), F.lit(0)), abs(n_legitimate - n_frauds))
         .withColumn("gap", random_fraction(seed, "gap", *child))
         .withColumn("_neighbour", F.get("_neighbours", random_below(k, seed, "neighbour", *child).cast("int")))
         .select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from swipewatch.schema import require_columns
@@ -36,16 +36,23 @@ class Scaler:
         """Learn all columns in one pass, skipping nulls."""
         require_scaling_method(method)
         require_columns(rows, columns, "scaling")
-        if not columns:
-            return cls(method, {})
+        return cls.of(columns, rows.agg(F.array(*cls.summaries(columns))).first()[0] if columns else [], method)
+
+    @staticmethod
+    def summaries(columns: Sequence[str], where: Column | None = None) -> list[Column]:
+        """Aggregates: what is learned of each column, from the rows that meet ``where``."""
         aggregates = {"low": F.min, "high": F.max, "mean": F.avg, "deviation": F.stddev_pop}
 
         def summary(name: str) -> Column:
-            value = F.col(name).cast("double")
+            value = (F.col(name) if where is None else F.when(where, F.col(name))).cast("double")
             return F.struct(*(aggregate(value).alias(field) for field, aggregate in aggregates.items()))
 
-        fitted = rows.agg(*(summary(name).alias(name) for name in columns)).first()
-        return cls(method, fitted.asDict(recursive=True))
+        return [summary(name) for name in columns]
+
+    @classmethod
+    def of(cls, columns: Sequence[str], summaries: Sequence[Row], method: str = "minmax") -> Scaler:
+        """From the values of :meth:`summaries`."""
+        return cls(method, {name: summary.asDict() for name, summary in zip(columns, summaries, strict=True)})
 
     def scaled(self, name: str) -> Column:
         """One column rescaled, without clipping."""

@@ -6,11 +6,12 @@ which keys were found heavy or where they were cut.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -42,32 +43,43 @@ class Groups:
     heavy: tuple[int, ...]
     slice_rows: int
     largest: int
+    sample: Sample | None = field(default=None, compare=False)
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, identity: Sequence[str] = ("event_id",)) -> Groups:
+    def of(
+        cls, rows: DataFrame, *keys: str, identity: Sequence[str] = ("event_id",), n_rows: int | None = None
+    ) -> Groups:
         """Estimate group sizes with one small job. Without keys the whole table is one group.
 
-        A group is heavy when it exceeds one core's share of the table, or what one task should hold.
+        A group is heavy when it exceeds one core's share of the table, or what one task should hold. So the job
+        is spared where ``n_rows`` is known to be small.
         """
         spark = rows.sparkSession
-        fixed = int(spark.conf.get(SLICE_ROWS_SETTING, "0"))
-        least, most = fixed or MIN_SLICE_ROWS, fixed or MAX_SLICE_ROWS
-        light = SLICES_PER_TASK * least
+        light = SLICES_PER_TASK * slice_size(spark, 0)
+        if n_rows is not None and n_rows <= light:
+            return cls.sized(keys, identity, {}, slice_size(spark, n_rows))
         every = max(1, light // SAMPLES_PER_SLICE)
         sample = rows.where(one_in(every, *identity)).select(F.expr(_token_sql(keys)).alias("token"))
         estimates = sample.rollup("token").agg((F.count("*") * every).alias("size"))
         largest = estimates.where(F.col("size") > light).orderBy(F.desc("size")).limit(MAX_SLICES // SLICES_PER_TASK)
         sizes = dict(largest.agg(F.collect_list(F.struct("token", "size"))).first()[0])
-        total = sizes.pop(None, 0)
-        fair_slice = total // (SLICES_PER_TASK * spark.sparkContext.defaultParallelism)
-        slice_rows = max(least, min(fair_slice, most), ceil(total / MAX_SLICES))
+        slice_rows = slice_size(spark, sizes.pop(None, 0))
+        return cls.sized(keys, identity, sizes, slice_rows)
+
+    @classmethod
+    def sized(cls, keys: Sequence[str], identity: Sequence[str], sizes: Mapping[int, int], slice_rows: int) -> Groups:
+        """From estimates of the sizes of the larger groups, by the hashes of their keys."""
         heavy = tuple(sorted(token for token, size in sizes.items() if size > SLICES_PER_TASK * slice_rows))
-        return cls(keys, tuple(identity), heavy, slice_rows, max(sizes.values(), default=0))
+        return cls(tuple(keys), tuple(identity), heavy, slice_rows, max(sizes.values(), default=0))
 
     def subdivided(self, rows: DataFrame, *keys: str) -> Groups:
         """The finer groups that further keys give. Parts of light groups need no second look."""
         finer = (*self.keys, *keys)
-        return Groups.of(rows, *finer, identity=self.identity) if self.heavy else replace(self, keys=finer)
+        if not self.heavy:
+            return replace(self, keys=finer)
+        if self.sample and self.sample.has(finer):
+            return self.sample.groups(*finer)
+        return Groups.of(rows, *finer, identity=self.identity)
 
     @property
     def is_heavy(self) -> Column:
@@ -76,6 +88,57 @@ class Groups:
         return F.expr(f"{_token_sql(self.keys)} IN ({tokens})") if self.heavy else F.lit(False)
 
 
+@dataclass(frozen=True)
+class Sample:
+    """A few columns of about one in ``every`` of a table's ``n_rows`` transactions, held in the plan.
+
+    It is drawn in one scan and has about ``SAMPLES_PER_SLICE * MAX_SLICES`` rows at most. A whole pipeline can take
+    its heavy keys, cuts and split estimates from it without running another job.
+    """
+
+    rows: DataFrame
+    every: int
+    n_rows: int
+
+    @classmethod
+    def draw(cls, rows: DataFrame, n_rows: int, columns: Sequence[str]) -> Sample:
+        spark = rows.sparkSession
+        # The cube root balances a split's first estimate against the rows that it leaves to be looked at.
+        dense = max(int(n_rows ** (1 / 3)), ceil(n_rows / (SAMPLES_PER_SLICE * MAX_SLICES)))
+        every = max(1, min(dense, slice_size(spark, n_rows) // SAMPLES_PER_SLICE))
+        drawn = rows.where(one_in(every, "event_id")).select(*columns)
+        return cls(spark.createDataFrame(drawn.toArrow(), drawn.schema), every, n_rows)
+
+    def has(self, columns: Sequence[str]) -> bool:
+        return set(columns) <= set(self.rows.columns)
+
+    def where(self, condition: Column, n_rows: int) -> Sample:
+        """The sample of the ``n_rows`` rows that meet ``condition``."""
+        return Sample(self.rows.where(condition), self.every, n_rows)
+
+    def groups(self, *keys: str) -> Groups:
+        """What :meth:`Groups.of` would find."""
+        counts = Counter(token for (token,) in self.rows.select(F.expr(_token_sql(keys))).collect())
+        sizes = {token: count * self.every for token, count in counts.items()}
+        groups = Groups.sized(keys, ["event_id"], sizes, slice_size(self.rows.sparkSession, self.n_rows))
+        return replace(groups, sample=self)
+
+    def cuts(self, groups: Groups, point: Column) -> tuple[Column, int]:
+        """One ``point`` from each slice of the heavy groups, as a sorted constant array, and their number."""
+        points = self.rows.where(groups.is_heavy).select(point.alias("point"), F.to_json(point, _EXACT_JSON))
+        step = max(1, groups.slice_rows // self.every)
+        encoded = dict.fromkeys(text for _, text in sorted(points.collect())[step - 1 :: step])
+        cuts = F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(points.schema["point"].dataType), _EXACT_JSON)
+        return F.sort_array(cuts), len(encoded)
+
+
+def slice_size(spark: SparkSession, n_rows: int) -> int:
+    """The rows in each of the slices into which the heavy keys of a table are cut."""
+    fixed = int(spark.conf.get(SLICE_ROWS_SETTING, "0"))
+    fair = n_rows // (SLICES_PER_TASK * spark.sparkContext.defaultParallelism)
+    return max(fixed or min(max(fair, MIN_SLICE_ROWS), MAX_SLICE_ROWS), ceil(n_rows / MAX_SLICES))
+
+
 def _token_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 
@@ -130,7 +193,7 @@ def with_bands(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFra
     that equal a cut in all of ``order``, however many those are. Light groups are band 0 throughout.
     """
     located = F.struct(F.expr(_token_sql(groups.keys)).alias("_token"), *order)
-    cuts, n_cuts = _cuts(rows, groups, located) if groups.heavy else (None, 0)
+    cuts, n_cuts = _cuts(rows, groups, order, located) if groups.heavy else (None, 0)
     if not n_cuts:
         return rows.withColumn("_band", F.lit(0))
     point = F.col("_point")
@@ -146,8 +209,10 @@ def with_bands(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFra
     return rows.withColumn("_point", F.when(groups.is_heavy, located)).withColumn("_band", band).drop("_point")
 
 
-def _cuts(rows: DataFrame, groups: Groups, point: Column) -> tuple[Column, int]:
+def _cuts(rows: DataFrame, groups: Groups, order: Sequence[str], point: Column) -> tuple[Column, int]:
     """One point from each slice of the heavy groups, as a sorted constant array, and their number."""
+    if groups.sample and groups.sample.has(order):
+        return groups.sample.cuts(groups, point)
     every = max(1, groups.slice_rows // SAMPLES_PER_SLICE)
     sample = rows.where(one_in(every, *groups.identity) & groups.is_heavy).select(point.alias("point"))
     position = F.row_number().over(Window.partitionBy("point._token").orderBy("point"))

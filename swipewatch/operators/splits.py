@@ -6,18 +6,17 @@ shuffled for it. It is scanned a few times; pass one that is cheap to scan.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate
-from math import ceil, floor
+from itertools import count
+from math import ceil, floor, isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from swipewatch.functions.arithmetic import exact_share, share_of
-from swipewatch.functions.draws import SEED, random_long
+from swipewatch.functions.draws import SEED, random_below, random_long
 from swipewatch.functions.metrics import is_fraud
-from swipewatch.operators.skew import Groups, with_bands
+from swipewatch.operators.skew import Groups, Sample
 from swipewatch.operators.windows import Frame, count_rows, running
 from swipewatch.schema import TIME_ORDER
 from swipewatch.session import map_concurrently
@@ -27,56 +26,65 @@ TEST_SHARE = 0.05
 POOL_START = 0.3
 VALIDATION_SHARE = 0.1
 N_FOLDS = 5
+# The search for a boundary collects at most about so many keys at a time.
+MAX_COLLECTED_KEYS = 32_768
+
+_Key = tuple[int, str]
 
 
 class Ranking:
     """The order of a table by a whole number and then ``event_id``, known well enough to cut it anywhere.
 
-    Rows are counted per band of the order, and only the bands in which a cut falls are ever sorted.
+    A boundary is found by selection (Floyd and Rivest 1975). A sample brackets it; one scan counts the rows below
+    the bracket and samples those inside; and so on until the bracket is small enough to read. Nothing is shuffled.
     """
 
-    def __init__(self, rows: DataFrame, number: Column) -> None:
-        self._number = number
-        points = rows.select(number.alias("_number"), "event_id")
-        self._points = with_bands(points, Groups.of(points), points.columns)
-        sizes = sorted(self._points.groupBy("_band").count().collect())
-        self._bands = [band for band, _ in sizes]
-        self._rows_before = [0, *accumulate(size for _, size in sizes)]
-        self.size = self._rows_before[-1]
-
-    def among_first(self, count: int) -> Column:
-        """True on the first ``count`` rows."""
-        return self.prefixes([count])[0]
-
-    def prefixes(self, counts: Sequence[int]) -> list[Column]:
-        """:meth:`among_first` for several counts, found in one job."""
-        places = {count: self._place(count) for count in counts if 0 < count < self.size}
-        boundaries = self._rows_at(set(places.values()))
-
-        def prefix(count: int) -> Column:
-            if count not in places:
-                return F.lit(count > 0)
-            number, event_id = boundaries[places[count]]
-            return (self._number < number) | ((self._number == number) & (F.col("event_id") <= event_id))
-
-        return [prefix(count) for count in counts]
-
-    def _place(self, position: int) -> tuple[int, int]:
-        index = bisect_left(self._rows_before, position) - 1
-        return self._bands[index], position - self._rows_before[index]
-
-    def _rows_at(self, places: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, str]]:
-        if not places:
-            return {}
-        bands, offsets = zip(*places, strict=True)
-        offset = F.row_number().over(Window.partitionBy("_band").orderBy("_number", "event_id"))
-        numbered = self._points.where(F.col("_band").isin(*bands)).withColumn("_offset", offset)
-        found = numbered.where(F.col("_offset").isin(*offsets)).collect()
-        return {(row["_band"], row["_offset"]): (row["_number"], row["event_id"]) for row in found}
-
-
-def _by_time(rows: DataFrame) -> Ranking:
-    return Ranking(rows, F.unix_micros("transaction_time"))
+    def __init__(self, rows: DataFrame, number: Column, sample: Sample | None = None) -> None:
+        self._rows, self._number = rows, number
+        self.size = sample.n_rows if sample else rows.count()
+        if sample:
+            self._sampled = sorted(map(tuple, sample.rows.select(number, "event_id").collect()))
+        else:
+            self._sampled = self._draw(rows, self.size, attempt=0)
+
+    def among_first(self, n_rows: int) -> Column:
+        """True on the first ``n_rows`` rows."""
+        return self._up_to(self._key_at(n_rows)) if 0 < n_rows < self.size else F.lit(n_rows > 0)
+
+    def _up_to(self, key: _Key) -> Column:
+        number, event_id = key
+        return (self._number < number) | ((self._number == number) & (F.col("event_id") <= event_id))
+
+    def _key_at(self, position: int) -> _Key:
+        rows, size, keys = self._rows, self.size, self._sampled
+        for attempt in count(1):
+            if len(keys) == size:
+                return keys[position - 1]
+            # Four standard deviations either way. Should the boundary lie outside, the counts say on which side.
+            middle, margin = position * len(keys) // size, 2 * isqrt(len(keys)) + 1
+            below = self._up_to(keys[middle - margin]) if middle >= margin else F.lit(False)
+            above = ~self._up_to(keys[middle + margin]) if middle + margin < len(keys) else F.lit(False)
+            expected, sides = min(size, 2 * margin * size // max(1, len(keys))), Observation()
+            counted = rows.observe(sides, F.count_if(below).alias("below"), F.count_if(above).alias("above"))
+            keys = self._draw(counted.where(~below & ~above), expected, attempt)
+            n_below, n_above = sides.get["below"], sides.get["above"]
+            if position <= n_below:
+                rows, size, keys = rows.where(below), n_below, []
+            elif position > size - n_above:
+                rows, size, keys, position = rows.where(above), n_above, [], position - (size - n_above)
+            else:
+                rows, size, position = rows.where(~below & ~above), size - n_below - n_above, position - n_below
+
+    def _draw(self, rows: DataFrame, expected_size: int, attempt: int) -> list[_Key]:
+        """Sorted keys: of all rows if those are few, else of a sample."""
+        every = max(1, ceil(expected_size / MAX_COLLECTED_KEYS))
+        drawn = rows.where(random_below(every, SEED, f"selection {attempt}", "event_id") == 0)
+        keys = drawn.select(self._number.alias("number"), "event_id").toArrow()
+        return sorted(zip(*keys.to_pydict().values()))
+
+
+def _by_time(rows: DataFrame, sample: Sample | None = None) -> Ranking:
+    return Ranking(rows.select(*TIME_ORDER), F.unix_micros("transaction_time"), sample)
 
 
 def _classes(labelled: DataFrame) -> list[DataFrame]:
@@ -94,26 +102,31 @@ def in_earliest(share: float) -> Column:
     return F.col("time_rank") <= share_of(F.col("n_ranked"), share)
 
 
-def chronological_split(rows: DataFrame, dev_share: float = DEV_SHARE) -> DataFrame:
+def chronological_split(rows: DataFrame, dev_share: float = DEV_SHARE, sample: Sample | None = None) -> DataFrame:
     """Add ``split``: ``dev`` for the earliest ``dev_share`` of the rows and ``test`` for the rest."""
-    ranking = _by_time(rows)
+    ranking = _by_time(rows, sample)
     early = ranking.among_first(floor(exact_share(dev_share) * ranking.size))
     return rows.withColumn("split", F.when(early, "dev").otherwise("test"))
 
 
 def recent_holdout_split(
-    rows: DataFrame, test_share: float = TEST_SHARE, pool_start: float = POOL_START, seed: int = SEED
+    rows: DataFrame,
+    test_share: float = TEST_SHARE,
+    pool_start: float = POOL_START,
+    seed: int = SEED,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add ``in_pool`` and ``split``: ``test_share`` of all rows, drawn at random from the more recent ones.
 
     The pool is what follows the earliest ``pool_start`` of the rows. Everything not drawn is ``dev``.
     """
-    ranking = _by_time(rows)
+    ranking = _by_time(rows, sample)
     n_early, n_test = (floor(exact_share(share) * ranking.size) for share in (pool_start, test_share))
     if n_test > ranking.size - n_early:
         raise ValueError(f"cannot draw {n_test} test rows from a pool of {ranking.size - n_early}")
     in_pool = ~ranking.among_first(n_early)
-    drawn = Ranking(rows.where(in_pool), random_long(seed, "holdout", "event_id")).among_first(n_test)
+    pool, pool_sample = rows.where(in_pool).select("event_id"), sample and sample.where(in_pool, ranking.size - n_early)
+    drawn = Ranking(pool, random_long(seed, "holdout", "event_id"), pool_sample).among_first(n_test)
     return rows.withColumns({"in_pool": in_pool, "split": F.when(in_pool & drawn, "test").otherwise("dev")})
 
 
@@ -128,7 +141,7 @@ def class_quotas(sizes: Sequence[int], n_drawn: int) -> list[int]:
 def stratified_draw(labelled: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED) -> Column:
     """True on a random ``share`` of the rows, to the whole row above, with both classes in proportion."""
     spark, draw = labelled.sparkSession, random_long(seed, "validation", "event_id")
-    rankings = map_concurrently(spark, lambda rows: Ranking(rows, draw), _classes(labelled))
+    rankings = map_concurrently(spark, lambda rows: Ranking(rows.select("event_id"), draw), _classes(labelled))
     sizes = [ranking.size for ranking in rankings]
     quotas = class_quotas(sizes, ceil(exact_share(share) * sum(sizes)))
     legitimate, fraud = map_concurrently(spark, lambda label: rankings[label].among_first(quotas[label]), (0, 1))
@@ -152,7 +165,8 @@ def add_folds(labelled: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
         ranking = _by_time(rows)
         length, longer = divmod(ranking.size, n_folds)
         ends = [fold * length + min(fold, longer) for fold in range(1, n_folds)]
-        earlier_folds = (F.when(prefix, fold) for fold, prefix in enumerate(ranking.prefixes(ends)))
+        prefixes = map_concurrently(rows.sparkSession, ranking.among_first, ends)
+        earlier_folds = (F.when(prefix, fold) for fold, prefix in enumerate(prefixes))
         return F.coalesce(*earlier_folds, F.lit(n_folds - 1))
 
     legitimate, fraud = map_concurrently(labelled.sparkSession, fold_within, _classes(labelled))

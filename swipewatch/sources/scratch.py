@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from swipewatch.sources.filesystem import hadoop_path
 
@@ -72,3 +72,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of ``aggregates`` over all rows, which cost no further scan."""
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(aggregates))]
+    written = materialize(rows.observe(observation, *(value.alias(name) for name, value in zip(names, aggregates))))
+    measured = observation.get
+    return written, [measured[name] for name in names]

@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from swipewatch.operators.skew import Sample
 from swipewatch.operators.splits import add_folds, chronological_split, class_quotas, recent_holdout_split
-from swipewatch.plans.splits import split_recent_holdout, split_stratified
+from swipewatch.plans.splits import split_recent_holdout, split_stratified, stratified_folds
 from tests.compare import by_id
 from tests.samples import at, payment, report, table, write_tables
 
@@ -32,6 +33,12 @@ def test_the_earliest_share_is_development(spark, tiny_slices, share, n_dev):
     assert dev == [made["event_id"] for made in PAYMENTS[:n_dev]]
 
 
+@pytest.mark.parametrize("sampled", [PAYMENTS[:80], PAYMENTS[-80:], []], ids=["early", "late", "empty"])
+def test_a_misleading_sample_does_not_move_the_boundary(spark, tiny_slices, sampled):
+    rows = chronological_split(table(spark, PAYMENTS), 0.5, Sample(table(spark, sampled), 12, len(PAYMENTS)))
+    assert members(rows, "dev") == [made["event_id"] for made in PAYMENTS[:475]]
+
+
 def test_the_holdout_is_exact_recent_and_spread_over_the_pool(spark, data_dir):
     rows = split_recent_holdout(spark, data_dir)
     test = members(rows, "test")
@@ -58,6 +65,13 @@ def test_validation_keeps_the_class_shares(spark, data_dir, either_plan):
     assert sizes == {("validation", 0): 93, ("validation", 1): 2, ("train", 0): 837, ("train", 1): 18}
 
 
+def test_other_validation_shares_and_fold_counts(spark, data_dir):
+    sizes = Counter(by_id(split_stratified(spark, data_dir, validation_share=0.25), "split", "is_fraud").values())
+    assert (sizes["validation", 0], sizes["validation", 1]) == (233, 5)
+    sizes = Counter(by_id(stratified_folds(spark, data_dir, n_folds=3), "is_fraud", "fold").values())
+    assert [sizes[key] for key in sorted(sizes)] == [310, 310, 310, 7, 7, 6]
+
+
 def test_a_class_smaller_than_the_number_of_folds_fills_the_first_ones(spark):
     rows = table(spark, PAYMENTS[:9]).withColumn("is_fraud", (F.col("event_id") >= "e0007").cast("int"))
     folds = by_id(add_folds(rows, 3), "fold")
