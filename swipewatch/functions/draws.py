@@ -30,3 +30,10 @@ def random_fraction(seed: int, purpose: str, *identity: Column | str) -> Column:
 def one_in(every: int, *identity: Column | str) -> Column:
     """True for about one row in ``every``. As a filter it can be pushed down to the scan."""
     return random_below(every, SEED, "sample", *identity) == 0
+
+
+def content_digest(*columns: str) -> Column:
+    """Aggregate: a text that tells one collection of rows from another, whatever their order."""
+    # A hash skips nulls, so their places are hashed as well.
+    row = F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
+    return F.md5(F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(28, 0)"))))

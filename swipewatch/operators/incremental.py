@@ -11,7 +11,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import instant, utc_period_start
+from swipewatch.functions.clock import utc_period_start
+from swipewatch.functions.draws import content_digest
 from swipewatch.functions.moments import merge_moments, moments
 from swipewatch.operators.cleaning import (
     distinct_transactions,
@@ -21,7 +22,7 @@ from swipewatch.operators.cleaning import (
     last_zips,
 )
 from swipewatch.operators.features import per_account_columns
-from swipewatch.operators.skew import Groups, lookup, restrict, unknown_events
+from swipewatch.operators.skew import Groups, lookup, restrict, restrict_groups, unknown_events
 from swipewatch.schema import TRANSACTION_COLUMNS
 from swipewatch.sources.scratch import materialize, scratch_scope
 from swipewatch.sources.store import Change, Store
@@ -54,11 +55,11 @@ class IncrementalTable(ABC):
     def merge_by_period(self, rows: DataFrame, time: str, period: str) -> None:
         """Take in one load per UTC calendar ``period`` of the non-null column ``time``.
 
-        A load is known by its period and its size, so one that has grown since it was merged is merged again.
+        A load is known by a digest of its content, so only a true replay is skipped.
         """
         start = utc_period_start(time, period)
-        for day, size in sorted(rows.groupBy(start).count().collect()):
-            self.merge(rows.where(start == day), f"{self.name}:{period}:{day}:{size}")
+        for day, digest in sorted(rows.groupBy(start).agg(content_digest(*rows.columns)).collect()):
+            self.merge(rows.where(start == day), f"{self.name}:{day}:{digest}")
 
     @abstractmethod
     def _start(self, change: Change, *sources: DataFrame) -> None:
@@ -116,32 +117,36 @@ class TransactionLedger(IncrementalTable):
         change.replace(self.name, rows.withColumn("merge_action", F.lit("untouched")))
 
     def _merge(self, change: Change, load: DataFrame) -> None:
-        """Replace or insert by id. A zip is carried forward only, so refill from the earliest time touched."""
-        stored, old = self.read(), F.col("old")
+        """Replace or insert by id.
+
+        A zip is carried forward only, and only within a merchant. So zips are refilled for just the old and new
+        merchants of the rows that change, each from the earliest time at which it is touched.
+        """
+        stored, old, since = self.read(), F.col("old"), F.col("_since")
         arrivals = distinct_transactions(load.select(*TRANSACTION_COLUMNS))
         replaced = restrict(stored, load, "event_id").select("event_id", F.struct("*").alias("old"))
         unchanged = F.struct(*TRANSACTION_COLUMNS) == F.struct(*(old[name] for name in TRANSACTION_COLUMNS))
-        action = (
-            F.when(old.isNull(), "inserted")
-            .when(~unchanged, "updated")
-            .when(old.merge_action == "untouched", "resent")
-            .otherwise(old.merge_action)
-        )
-        touches = F.unix_micros(F.least("transaction_time", old.transaction_time))
-        matched = arrivals.join(replaced, "event_id", "left")
-        loaded = materialize(matched.withColumns({"merge_action": action, "_touches": touches}).drop("old"))
-        earliest = loaded.agg(F.min("_touches")).first()[0]
-        if earliest is None:
-            return
-
-        is_settled = F.col("transaction_time") < instant(earliest)
-        exposed = stored.where(~is_settled).join(loaded, "event_id", "left_anti")
-        refilled = fill_zips(
-            exposed.withColumnRenamed("merchant_zip_imputed", "_was").unionByName(loaded, allowMissingColumns=True),
-            earlier_zips=last_zips(stored.where(is_settled)),
+        action = F.when(old.isNull(), "inserted").when(unchanged, "resent").otherwise("updated")
+        matched = arrivals.join(replaced, "event_id", "left").where(~unchanged | (old.merge_action == "untouched"))
+        loaded = materialize(matched.withColumn("merge_action", action))
+
+        moved = loaded.where(F.col("merge_action") != "resent")
+        touches = moved.select("merchant_id", "transaction_time").union(
+            moved.where(old.isNotNull()).select(old.merchant_id, old.transaction_time)
         )
-        changed = refilled.where(~F.col("merchant_zip_imputed").eqNullSafe(F.col("_was")))
-        change.upsert(self.name, changed.select(*stored.columns), ["event_id"])
+        touched = materialize(touches.groupBy("merchant_id").agg(F.min("transaction_time").alias("_since")))
+        bystanders = restrict_groups(stored, touched, "merchant_id").join(loaded, "event_id", "left_anti")
+        newcomers = loaded.withColumns({"merchant_zip_imputed": old.merchant_zip_imputed, "_loaded": F.lit(True)})
+        concerned = materialize(bystanders.withColumn("_loaded", F.lit(False)).unionByName(newcomers.drop("old")))
+
+        merchants = Groups.of(concerned, "merchant_id")
+        timed = lookup(concerned, touched, merchants)
+        is_exposed = (F.col("transaction_time") >= since).eqNullSafe(True)
+        exposed = timed.where(is_exposed).withColumnRenamed("merchant_zip_imputed", "_was")
+        refilled = fill_zips(exposed, earlier_zips=last_zips(timed.where(~is_exposed)), merchants=merchants)
+        changed = refilled.where(F.col("_loaded") | (F.col("merchant_zip_imputed") != F.col("_was")))
+        resent = timed.where(F.col("_loaded") & ~is_exposed)
+        change.upsert(self.name, changed.select(*stored.columns).union(resent.select(*stored.columns)), ["event_id"])
 
 
 class LabelLedger(IncrementalTable):
