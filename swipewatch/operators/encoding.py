@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,13 @@ from swipewatch.operators.skew import Groups, lookup
 from swipewatch.operators.windows import Frame, count_rows, running
 from swipewatch.sources.scratch import materialize
 
-# A table with more columns than this is beyond what Spark plans well; hash or code such a column instead.
-MAX_INDICATORS = 20_000
+HASHED_COLUMNS = ("mcc", "pos_entry_mode", "merchant_zip3_country")
+N_HASH_BUCKETS = 20
+# Spark plans much wider tables badly, so further indicators go to further tables.
+INDICATORS_PER_TABLE = 1_000
 
 
-def add_hashed_features(rows: DataFrame, columns: Sequence[str], n_buckets: int = 20) -> DataFrame:
+def add_hashed_features(rows: DataFrame, columns: Sequence[str], n_buckets: int = N_HASH_BUCKETS) -> DataFrame:
     """Add ``hashed_0`` onwards: every non-null value adds +1 or -1 to one bucket (Weinberger et al., 2009).
 
     Bucket and sign depend on the column's name and the value alone, so nothing is fitted or stored.
@@ -75,28 +79,43 @@ def add_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) ->
     return coded
 
 
-def indicator_levels(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Per column, the levels that get an indicator: all but the first, which the others imply.
+class Indicator(NamedTuple):
+    """The boolean column of one level of one feature."""
 
-    Raises ``ValueError`` rather than leave a level out when they are too many to be columns.
-    """
-    indicated = vocabulary.where(F.col("feature").isin(*columns) & (F.col("code") > 0))
-    found = indicated.orderBy("feature", "code").take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"one-hot encoding {list(columns)} needs more than {MAX_INDICATORS} columns")
-    return {name: [row.level for row in found if row.feature == name] for name in columns}
+    feature: str
+    level: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.feature}_{self.level}"
+
+    @property
+    def column(self) -> str:
+        """The name under which it is stored. Spark ignores case, so all but ``a-z0-9`` is written as ``%xx``."""
+        escaped = re.sub(rb"[^a-z0-9]", lambda byte: b"%%%02x" % ord(byte[0]), self.level.encode())
+        return f"{self.feature}_{escaped.decode()}"
+
+
+def indicator_groups(vocabulary: DataFrame, columns: Sequence[str]) -> Iterator[list[Indicator]]:
+    """The indicators, a table's worth at a time: one for each level but the first, which the others imply."""
+    sizes = dict(vocabulary.groupBy("feature").agg(F.max("code")).collect())
+    place, n_indicators = F.lit(None), 0
+    for name in columns:
+        place = F.when(F.col("feature") == name, F.col("code") - 1 + n_indicators).otherwise(place)
+        n_indicators += sizes.get(name, 0)
+    placed = vocabulary.where(F.col("code") > 0).select(place.alias("place"), "feature", "level")
+    for first in range(0, max(1, n_indicators), INDICATORS_PER_TABLE):
+        group = placed.where(F.col("place").between(first, first + INDICATORS_PER_TABLE - 1))
+        yield [Indicator(feature, level) for _, feature, level in sorted(group.collect())]
 
 
-def one_hot(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace each column by boolean columns ``<column>_<level>``. Null or any other value sets none."""
-    texts = {name: F.col(name).cast("string") for name in levels}
-    indicators = [
-        texts[name].eqNullSafe(level).alias(f"{name}_{level}") for name in levels for level in levels[name]
-    ]
-    return rows.select(*(name for name in rows.columns if name not in levels), *indicators)
+def one_hot(rows: DataFrame, indicators: Sequence[Indicator], kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns and the indicators. Null, like a value without an indicator, sets none."""
+    flags = (F.col(one.feature).cast("string").eqNullSafe(one.level).alias(one.column) for one in indicators)
+    return rows.select(*kept, *flags)
 
 
-def true_indicator(name: str, levels: Sequence[str]) -> Column:
-    """The name of the one indicator that :func:`one_hot` sets for a column, or null if it sets none."""
+def true_indicator(name: str, first_level: str | None) -> Column:
+    """For the rows that a vocabulary was fitted on: the name of the indicator that a column sets, or null."""
     text = F.col(name).cast("string")
-    return F.when(text.isin(list(levels)), F.concat(F.lit(f"{name}_"), text))
+    return F.when(text != F.lit(first_level), F.concat(F.lit(f"{name}_"), text))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from swipewatch.functions.payments import zip_area
 from swipewatch.model.preprocessing import SCALED_COLUMNS
 from swipewatch.operators import encoding, quantiles
 from swipewatch.operators.cleaning import fill_zips
+from swipewatch.operators.encoding import HASHED_COLUMNS
 from swipewatch.operators.features import add_account_features, add_time_features
 from swipewatch.operators.scaling import Scaler, require_scaling_method
 from swipewatch.operators.skew import Groups
@@ -24,14 +26,12 @@ from swipewatch.plans.inputs import (
     load_labelled,
 )
 from swipewatch.schema import TIME_ORDER
-from swipewatch.session import session_setting
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Store
-from swipewatch.sources.tables import read_table
+from swipewatch.sources.tables import read_table, small_table
 
 MONEY_COLUMNS = ("transaction_amount", "available_cash")
 CODE_COLUMNS = ("pos_entry_mode", "mcc", "merchant_country")
-HASHED_COLUMNS = ("mcc", "pos_entry_mode", "merchant_zip3_country")
 
 
 def scale_minmax(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,17 +143,25 @@ def one_hot_encode(
 ) -> DataFrame:
     """Replace categories by indicator columns, leaving out the first level of each.
 
-    Saves the wide table as ``one_hot`` and returns, more compactly, which indicators each row sets.
+    Saves the wide table as ``one_hot``. Beyond a thousand indicators it goes on in ``one_hot_2`` and so on, by
+    ``event_id``; ``one_hot_columns`` lists each indicator's table and column. Returns, more compactly, which
+    indicators each row sets.
     """
-    vocabulary = encoding.fit_vocabulary(read_table(spark, data_dir, "card_transactions"), columns)
-    levels, history = encoding.indicator_levels(vocabulary, columns), load_history(spark, data_dir)
-    # Levels that differ only in case are different columns.
-    with session_setting(spark, "spark.sql.caseSensitive", "true"), Store(spark, output_dir).change() as change:
-        change.replace("one_hot", encoding.one_hot(history, levels))
+    history = materialize(load_history(spark, data_dir))
+    vocabulary = materialize(encoding.fit_vocabulary(history, columns))
+    with Store(spark, output_dir).change() as change:
+        kept, listings = [name for name in history.columns if name not in columns], []
+        for number, group in enumerate(encoding.indicator_groups(vocabulary, columns), start=1):
+            table = "one_hot" if number == 1 else f"one_hot_{number}"
+            change.replace(table, encoding.one_hot(history, group, kept if number == 1 else ["event_id"]))
+            listed = [(indicator.name, table, indicator.column) for indicator in group]
+            listings.append(small_table(spark, listed, "indicator string, table_name string, column_name string"))
+        change.replace("one_hot_columns", reduce(DataFrame.union, listings))
+    first_levels = dict(vocabulary.where(F.col("code") == 0).select("feature", "level").collect())
     return history.select(
         "event_id",
-        *(encoding.true_indicator(name, levels[name]).alias(f"{name}_indicator") for name in columns),
-        F.lit(sum(map(len, levels.values()))).alias("n_indicators"),
+        *(encoding.true_indicator(name, first_levels.get(name)).alias(f"{name}_indicator") for name in columns),
+        F.lit(vocabulary.count() - len(first_levels)).alias("n_indicators"),
     )
 
 

@@ -9,10 +9,12 @@ from swipewatch.functions.payments import amount_band
 from swipewatch.operators import encoding
 from swipewatch.operators.quantiles import bin_at_edges, exact_quantiles
 from swipewatch.operators.scaling import Scaler
-from swipewatch.plans.encoding import HASHED_COLUMNS, hash_features
+from swipewatch.plans.encoding import HASHED_COLUMNS, hash_features, one_hot_encode
 from swipewatch.plans.features import EXTRACT_FEATURES_SQL
+from swipewatch.sources.store import Store
 from swipewatch.sources.tables import small_table
 from tests.compare import assert_same, frame, run_sql
+from tests.samples import payment, write_tables
 
 
 def numbers(spark, values):
@@ -45,16 +47,23 @@ def test_quartiles_match_numpy(spark, tiny_slices):
     assert [row.quantile_value for row in found] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
 
 
-def test_one_hot_drops_the_first_level_and_the_originals(spark, monkeypatch):
-    rows = small_table(spark, [(1, "b", 100), (2, "a", 9), (3, "c.d", 81), (4, None, 9)], "id int, c string, n int")
-    vocabulary = encoding.fit_vocabulary(rows, ["c", "n"])
-    wide = encoding.one_hot(rows, encoding.indicator_levels(vocabulary, ["c", "n"]))
-    assert wide.columns == ["id", "c_b", "c_c.d", "n_81", "n_100"]
-    assert sorted(map(tuple, wide.collect())) == [(1, 1, 0, 0, 1), (2, 0, 0, 0, 0), (3, 0, 1, 1, 0), (4, 0, 0, 0, 0)]
-
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 3)
-    with pytest.raises(ValueError, match="more than 3 columns"):
-        encoding.indicator_levels(vocabulary, ["c", "n"])
+def test_the_stored_one_hot_tables_hold_every_level_but_the_first(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(encoding, "INDICATORS_PER_TABLE", 3)
+    values = [("ab", 100), ("0", 9), ("AB", 81), (None, 9), ("c.d", 9)]
+    payments = [payment(f"e{n}", mcc=mcc, pos_entry_mode=mode) for n, (mcc, mode) in enumerate(values)]
+    one_hot_encode(spark, write_tables(tmp_path / "data", card_transactions=payments), store.path)
+
+    listed = {row.indicator: row[1:] for row in Store(spark, store.path).read("one_hot_columns").collect()}
+    assert {table for table, _ in listed.values()} == {"one_hot", "one_hot_2"}
+    tables = {name: frame(Store(spark, store.path).read(name)).set_index("event_id") for name, _ in listed.values()}
+    assert {name: list(tables[table].index[tables[table][column]]) for name, (table, column) in listed.items()} == {
+        "pos_entry_mode_81": ["e2"],
+        "pos_entry_mode_100": ["e0"],
+        "mcc_AB": ["e2"],
+        "mcc_ab": ["e0"],
+        "mcc_c.d": ["e4"],
+    }
+    assert "transaction_amount" in tables["one_hot"] and not {"mcc", "pos_entry_mode"} & set(tables["one_hot"])
 
 
 def test_hashing_spreads_values_over_buckets_and_signs(spark):
