@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from math import log, log1p
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import SEED
 from swipewatch.functions.metrics import is_fraud, predicted_label
+from swipewatch.model.paths import TreePaths
 from swipewatch.model.preprocessing import FeatureSet
-from swipewatch.model.vectors import Vectorizer
+from swipewatch.model.vectors import MAX_BINS, Vectorizer
 from swipewatch.operators.oversampling import oversample
 from swipewatch.operators.scaling import Scaler
 from swipewatch.session import task_count
-from swipewatch.sources.scratch import materialize
+from swipewatch.sources.scratch import materialize, scratch_folder
 from swipewatch.sources.store import Change, Store
 
 FRAUD_WEIGHT = 10.0
-SPLIT_POINTS = 64
-# Each split sees a random part of the features, which keeps the trees from all fitting the same noise.
-FEATURES_PER_SPLIT = "onethird"
+# A loss counts a score as if it kept this far from 0 and 1.
+SCORE_MARGIN = 1e-15
 TREES_PER_CHECKPOINT = 50
 
 
@@ -31,20 +32,26 @@ class TreeSettings:
     """One way to grow the trees.
 
     MLlib has no penalty on leaf values, so ``leaf_regularisation`` is the least number of rows in a leaf.
+    Each split sees the random part ``split_share`` of the features, so that trees do not all fit the same noise.
     """
 
     trees: int = 25
     learning_rate: float = 0.1
     depth: int = 6
     leaf_regularisation: int = 1
+    split_share: float = 1 / 3
 
 
 @dataclass(frozen=True)
 class Remedy:
-    """What is done about the rarity of fraud: weighting it, synthesising more of it, or both."""
+    """What is done about the rarity of fraud: weighting it, synthesising more of it, or both.
+
+    A ``neighbour_slack`` above 0 makes the search behind the synthesis approximate, and faster.
+    """
 
     fraud_weight: float = 1.0
     oversample: bool = False
+    neighbour_slack: float = 0.0
 
 
 DEFAULT_TREES = TreeSettings()
@@ -60,6 +67,14 @@ def _weight(fraud_weight: float) -> Column:
     return F.when(is_fraud(), fraud_weight).otherwise(1.0).alias("weight")
 
 
+def _fraud_score() -> Column:
+    return vector_to_array(F.col("probability"))[1].alias("fraud_score")
+
+
+def _reason(move: Column, name: Column) -> Column:
+    return F.struct((-move).alias("order"), name.alias("feature"), move.alias("contribution"))
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """A fitted ensemble, together with the encoding of its features."""
@@ -70,32 +85,62 @@ class BoostedTrees:
 
     def predict(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
         """Add ``fraud_score``, from 0 to 1, and ``predicted_label``. Unscaled rows need their ``scaler``."""
-        score = vector_to_array(F.col("probability"))[1].alias("fraud_score")
-        scored = self.ensemble.transform(self.vectorizer.apply(rows, scaler)).select(*rows.columns, score)
+        scored = self.ensemble.transform(self.vectorizer.apply(rows, scaler)).select(*rows.columns, _fraud_score())
         return scored.withColumn("predicted_label", predicted_label("fraud_score"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's percentage of the impurity that all splits remove."""
-        shares = self.ensemble.featureImportances.toArray()
-        return {name: 100 * float(share) for name, share in zip(self.vectorizer.names, shares, strict=True)}
+        shares = dict.fromkeys(self.vectorizer.names, 0.0)
+        for name, share in zip(self.vectorizer.slots, self.ensemble.featureImportances.toArray(), strict=True):
+            shares[name] += 100 * float(share)
+        return shares
+
+    def explain(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
+        """Per ``event_id`` and ``feature``: its ``contribution`` to the log-odds, and its ``reason_rank`` by that.
+
+        On a row's way through a tree, each split is credited with the change in the mean prediction. So the
+        contributions add up exactly from ``base_log_odds`` to the log-odds of ``fraud_score``.
+        """
+        names, paths = self.vectorizer.names, self._paths(rows.sparkSession)
+        encoded = self.vectorizer.encode(rows, scaler).select("event_id", "numbers", self.vectorizer.vector())
+        moves = paths.by_feature("numbers", [names.index(name) for name in self.vectorizer.slots])
+        scored = self.ensemble.transform(encoded).select("event_id", _fraud_score(), moves.alias("moves"))
+        reasons = F.zip_with("moves", F.lit(list(names)), _reason)
+        return scored.select("*", F.posexplode_outer(F.sort_array(reasons)).alias("place", "reason")).select(
+            "event_id",
+            "reason.feature",
+            "reason.contribution",
+            (F.col("place") + 1).alias("reason_rank"),
+            F.lit(paths.base_log_odds).alias("base_log_odds"),
+            "fraud_score",
+        )
 
     def losses(self, rows: DataFrame, fraud_weight: float = FRAUD_WEIGHT) -> list[float]:
         """The weighted mean log loss after the first tree, the first two, and so on, in one pass."""
-        examples = self.vectorizer.apply(rows).select("features", "is_fraud", _weight(fraud_weight))
-        # MLlib reports the deviance, which is twice the log loss.
-        return [deviance / 2 for deviance in self.ensemble.evaluateEachIteration(examples)]
+        stages = F.posexplode_outer(self._paths(rows.sparkSession).by_tree("numbers")).alias("tree", "log_odds")
+        staged = self.vectorizer.encode(rows).select("is_fraud", _weight(fraud_weight), stages)
+        loss = F.log1p(F.exp(F.when(is_fraud(), -1).otherwise(1) * F.col("log_odds")))
+        clipped = F.least(F.greatest(loss, F.lit(-log1p(-SCORE_MARGIN))), F.lit(-log(SCORE_MARGIN)))
+        means = staged.groupBy("tree").agg(F.sum(F.col("weight") * clipped) / F.sum("weight"))
+        return [mean for _, mean in sorted(means.collect())]
+
+    def _paths(self, spark: SparkSession) -> TreePaths:
+        """MLlib shows its nodes only in the table that it saves."""
+        folder = f"{scratch_folder(spark)}/ensemble"
+        self.ensemble.write().save(folder)
+        return TreePaths(spark.read.parquet(f"{folder}/data"), self.ensemble.treeWeights)
 
     def save(self, change: Change) -> None:
         """Save as part of ``change``."""
         change.export("ensemble", self.ensemble.write().save)
         change.put("tree_settings", asdict(self.settings))
-        change.put("vectorizer", asdict(self.vectorizer))
+        self.vectorizer.save(change)
 
     @classmethod
     def load(cls, store: Store) -> BoostedTrees:
         """The trees saved in ``store``."""
         ensemble = GBTClassificationModel.load(*store.folders("ensemble"))
-        return cls(TreeSettings(**store.value("tree_settings")), Vectorizer(**store.value("vectorizer")), ensemble)
+        return cls(TreeSettings(**store.value("tree_settings")), Vectorizer.load(store), ensemble)
 
 
 class TrainingSet:
@@ -108,9 +153,11 @@ class TrainingSet:
         self.vectorizer = Vectorizer.fit(rows, features)
         self._identity = ["event_id"]
         if remedy.oversample:
-            rows = materialize(oversample(rows, features.numeric, features.categorical, seed=seed))
+            balanced = oversample(rows, features.numeric, features.categorical, seed=seed, slack=remedy.neighbour_slack)
+            rows = materialize(balanced)
             self._identity.append("child_no")
-        self._rows = rows.select(*self._identity, *features.names, "is_fraud", _weight(remedy.fraud_weight))
+        encoded = self.vectorizer.encode(rows)
+        self._rows = encoded.select(*self._identity, "numbers", "is_fraud", _weight(remedy.fraud_weight))
         self.size = rows.count()
 
     def fit(self, settings: TreeSettings = DEFAULT_TREES, n_concurrent: int = 1) -> BoostedTrees:
@@ -128,9 +175,10 @@ class TrainingSet:
             stepSize=settings.learning_rate,
             maxDepth=settings.depth,
             minInstancesPerNode=settings.leaf_regularisation,
-            maxBins=SPLIT_POINTS,
-            featureSubsetStrategy=FEATURES_PER_SPLIT,
+            maxBins=MAX_BINS,
+            featureSubsetStrategy=str(float(settings.split_share)),
             checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
-        return BoostedTrees(settings, self.vectorizer, learner.fit(self.vectorizer.apply(arranged)))
+        examples = arranged.select("is_fraud", "weight", self.vectorizer.vector())
+        return BoostedTrees(settings, self.vectorizer, learner.fit(examples))

@@ -41,6 +41,10 @@ class FraudModel:
         """Score rows that have all features already. They come back unscaled, so amounts remain money."""
         return self.trees.predict(unscaled, self.preprocessor.scaler)
 
+    def explain(self, featured: DataFrame) -> DataFrame:
+        """What each feature adds to each row's score; see :meth:`BoostedTrees.explain`."""
+        return self.trees.explain(self.preprocessor.enrich(featured), self.preprocessor.scaler)
+
     def save(self, change: Change) -> None:
         """Save as part of ``change``."""
         self.preprocessor.save(change)

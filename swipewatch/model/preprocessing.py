@@ -8,12 +8,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.model.blocks import blocks_for
 from swipewatch.operators.features import account_statistics, add_account_features
 from swipewatch.operators.risk import RISK_KEYS, add_risk_scores, fit_risk_scores
 from swipewatch.operators.scaling import Scaler
 from swipewatch.operators.skew import Groups
 from swipewatch.schema import require_columns
-from swipewatch.sources.scratch import materialize
+from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.store import Change, Store
 
 # The default model features; which features are categories; and which are rescaled.
@@ -84,6 +85,11 @@ class FeatureSet:
         """The key columns of the risk scores among the features."""
         return {key: name for key, name in RISK_KEYS.items() if name in self.names}
 
+    @property
+    def blocks(self) -> list[str]:
+        """The optional feature blocks that have to be computed."""
+        return blocks_for(self.names)
+
 
 DEFAULT_FEATURES = FeatureSet()
 
@@ -134,13 +140,14 @@ class ModelingTable:
         features: FeatureSet = DEFAULT_FEATURES,
         learn_from: Column | None = None,
         learn_risk_from: Column | None = None,
+        accounts: Groups | None = None,
     ) -> ModelingTable:
         """Complete rows that have their payment features, learning only from those that meet ``learn_from``.
 
         That defaults to all rows, and the rows that teach the risk scores default to the same ones.
         """
         learn_from = F.lit(True) if learn_from is None else learn_from
-        accounts = Groups.of(featured, "account_number")
+        accounts = accounts or Groups.of(featured, "account_number")
         statistics = materialize(account_statistics(featured.where(learn_from), accounts))
         rows, risk_scores = add_account_features(featured, accounts, statistics), None
         if features.risk_keys:
@@ -150,9 +157,9 @@ class ModelingTable:
             rows = add_risk_scores(rows, risk_scores, features.risk_keys)
         require_columns(rows, features.names, "model features")
         kept = [name for name in _BOOKKEEPING if name in rows.columns and name not in features.names]
-        unscaled = materialize(rows.select(*kept, *features.names))
-        scaler = Scaler.fit(unscaled.where(learn_from), features.scaled)
-        return cls(unscaled, Preprocessor(features, statistics, risk_scores, scaler))
+        measures = F.array(*Scaler.summaries(features.scaled, learn_from))
+        unscaled, (summaries,) = materialize_measured(rows.select(*kept, *features.names), measures)
+        return cls(unscaled, Preprocessor(features, statistics, risk_scores, Scaler.of(features.scaled, summaries)))
 
     @property
     def features(self) -> FeatureSet:

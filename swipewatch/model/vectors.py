@@ -1,86 +1,123 @@
 """From named feature columns to MLlib's vector.
 
-Left to search all subsets of a thousand postcodes, trees memorise the few frauds they are shown. So a category
-enters as a target statistic instead (Micci-Barreca, 2001): its levels are pooled into a handful of tiers by
-how much more or less fraud they had than average. Nothing depends on how the levels are spelled or sorted.
+Every level of a category gets a code of its own from a vocabulary table, which is joined to the rows and so may
+be of any size. MLlib splits a category by subsets of its levels, but only up to as many levels as it has bins.
+A longer code is therefore spelled in several digits, each an unordered category: no level is dropped or merged,
+and a tree can single out any of them. Codes follow frequency, so labels play no part in the encoding.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import count
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.arithmetic import number_or_zero
-from swipewatch.functions.metrics import fraud_counts
+from swipewatch.functions.arithmetic import floor_div, number_or_zero
 from swipewatch.model.preprocessing import FeatureSet
 from swipewatch.operators.scaling import Scaler
+from swipewatch.operators.skew import Groups, lookup
+from swipewatch.operators.windows import count_rows, running
+from swipewatch.sources.scratch import materialize, materialize_measured
+from swipewatch.sources.store import Change, Store
 
-# Added to the frauds a level had and to those expected of it, so that thin evidence leaves it in tier 0.
-PRIOR_FRAUDS = 3.0
-# The vocabulary travels with the model. Beyond this many levels of one feature, the rarest stay in tier 0.
-MAX_LEVELS = 20_000
-
-Tiers = Sequence[tuple[int, Sequence[str | None]]]
+MAX_BINS = 96
+MAX_BROADCAST_BYTES = 16 << 20
+_ROW_BYTES = 48
 
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """The feature names, and for each categorical one the levels of every tier but 0.
+    """The feature names, the ``vocabulary`` (feature, level, code), and each category's base and number of digits.
 
-    A level in tier ``t`` had about ``2 ** t`` times the average fraud rate. Null is a level like any other,
-    unseen levels are in tier 0, and a null number counts as 0, so that every row can be scored.
+    Null is a level like any other, unseen levels share code 0, and a null number counts as 0, so that every row
+    can be scored.
     """
 
     names: Sequence[str]
-    vocabularies: Mapping[str, Tiers]
+    digits: Mapping[str, Sequence[int]]
+    vocabulary_bytes: int = 0
+    vocabulary: DataFrame | None = None
 
     @classmethod
-    def fit(cls, labelled: DataFrame, features: FeatureSet) -> Vectorizer:
-        """Sort the levels of all categorical features into tiers, from real training rows."""
+    def fit(cls, rows: DataFrame, features: FeatureSet) -> Vectorizer:
+        """Number the levels of all categorical features from 1, the commonest first."""
         if not features.categorical:
             return cls(features.names, {})
-        texts = labelled.select("is_fraud", *(F.col(name).cast("string") for name in features.categorical))
-        expected = F.col("n_transactions") * (labelled.agg(F.avg("is_fraud")).first()[0] or 0.0)
-        tier = F.rint(F.log2((F.col("n_frauds") + PRIOR_FRAUDS) / (expected + PRIOR_FRAUDS))).cast("int")
-        by_frequency = Window.partitionBy("feature").orderBy(F.desc("n_transactions"), "level")
-        pooled = (
-            texts.unpivot("is_fraud", None, "feature", "level")
-            .groupBy("feature", "level")
-            .agg(*fraud_counts())
-            .where(tier != 0)
-            .withColumn("rank", F.row_number().over(by_frequency))
-            .where(F.col("rank") <= MAX_LEVELS)
-            .groupBy("feature", tier.alias("tier"))
-            .agg(F.sort_array(F.collect_list(F.struct("level"))).level)
+        levels = rows.select(*(_level(name).alias(name) for name in features.categorical))
+        counted = levels.unpivot([], None, "feature", "level").groupBy("feature", "level").count()
+        counts, (n_bytes, n_values, *sizes) = materialize_measured(
+            counted.withColumn("rarity", -F.col("count")),
+            F.sum(F.octet_length("level") + _ROW_BYTES),
+            F.sum("count"),
+            *(F.count_if(F.col("feature") == name) for name in features.categorical),
         )
-        vocabularies = {name: [] for name in features.categorical}
-        for name, number, levels in sorted(pooled.collect()):
-            vocabularies[name].append((number, levels))
-        return cls(features.names, vocabularies)
+        by_feature = Groups.of(counts, "feature", identity=["level"], n_rows=sum(sizes))
+        coded = running(counts, by_feature, ["rarity", "level"], code=count_rows())
+        # MLlib never has more bins than rows.
+        max_base = max(2, min(MAX_BINS, (n_values or 0) // len(sizes)))
+        digits = {name: _spelling(size + 1, max_base) for name, size in zip(features.categorical, sizes, strict=True)}
+        return cls(features.names, digits, n_bytes or 0, materialize(coded.select("feature", "level", "code")))
+
+    @property
+    def slots(self) -> list[str]:
+        """The feature behind each place of the vector."""
+        return [name for name in self.names for _ in range(self.digits[name][1] if name in self.digits else 1)]
 
     def apply(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
         """Add the vector column ``features``. A ``scaler`` acts on the vector only, not on the columns."""
-        values = {name: F.col(name) for name in self.names} | (scaler.columns() if scaler else {}) | self._tiers
-        numbers = F.array(*(number_or_zero(values[name]) for name in self.names))
+        return self.encode(rows, scaler).select(*rows.columns, self.vector())
+
+    def encode(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
+        """Add the places of the vector as the plain array ``numbers``."""
+        values = {name: F.col(name) for name in self.names} | (scaler.columns() if scaler else {})
+        coded, numbers = rows, []
+        for name in self.names:
+            if name in self.digits:
+                coded, (base, n_digits) = self._add_code(coded, name), self.digits[name]
+                numbers += [floor_div(F.col(f"_{name}_code"), base**place) % base for place in range(n_digits)]
+            else:
+                numbers.append(values[name])
         # As a plain projection the vector would become an optimizer constraint on every feature, which doubles
         # with each feature that is later renamed. A generator of one element leaves no constraint behind.
-        packed = rows.withColumn("_numbers", F.explode(F.array(numbers)))
-        size = {"ml_attr": {"num_attrs": len(self.names)}}
-        return packed.select(*rows.columns, array_to_vector(F.col("_numbers")).alias("features", metadata=size))
+        return coded.select(*rows.columns, F.explode(F.array(F.array(*map(number_or_zero, numbers)))).alias("numbers"))
+
+    def vector(self) -> Column:
+        """After :meth:`encode`: the column ``features``, which tells MLlib which places are categories."""
+        bases = {at: self.digits[name][0] for at, name in enumerate(self.slots) if name in self.digits}
+        nominal = [{"idx": at, "num_vals": base} for at, base in bases.items() if base > 2]
+        described = {"num_attrs": len(self.slots)} | ({"attrs": {"nominal": nominal}} if nominal else {})
+        return array_to_vector(F.col("numbers")).alias("features", metadata={"ml_attr": described})
+
+    def save(self, change: Change) -> None:
+        """Save as part of ``change``."""
+        change.put("vectorizer", {"names": self.names, "digits": self.digits, "vocabulary_bytes": self.vocabulary_bytes})
+        if self.digits:
+            change.replace("model_vocabulary", self.vocabulary)
+
+    @classmethod
+    def load(cls, store: Store) -> Vectorizer:
+        """The vectorizer saved in ``store``."""
+        saved = store.value("vectorizer")
+        return cls(**saved, vocabulary=store.read("model_vocabulary") if saved["digits"] else None)
+
+    def _add_code(self, rows: DataFrame, name: str) -> DataFrame:
+        keyed = rows.withColumn("_level", _level(name))
+        codes = self.vocabulary.where(F.col("feature") == name).select("level", "code").toDF("_level", f"_{name}_code")
+        if self.vocabulary_bytes <= MAX_BROADCAST_BYTES:
+            return keyed.join(F.broadcast(codes), "_level", "left")
+        return lookup(keyed, codes, Groups.of(keyed, "_level"))
 
-    @cached_property
-    def _tiers(self) -> dict[str, Column]:
-        return {name: _tier_of(F.col(name).cast("string"), tiers) for name, tiers in self.vocabularies.items()}
 
+def _level(name: str) -> Column:
+    """A value as a join key that is never null: empty for null, else its text after an equals sign."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
 
-def _tier_of(text: Column, tiers: Tiers) -> Column:
-    def is_among(levels: Sequence[str | None]) -> Column:
-        listed = text.isin([level for level in levels if level is not None])
-        return listed | text.isNull() if None in levels else listed
 
-    return F.coalesce(*(F.when(is_among(levels), number) for number, levels in tiers), F.lit(0))
+def _spelling(n_codes: int, max_base: int) -> tuple[int, int]:
+    """The least base with which the fewest digits can spell ``n_codes`` codes, and that number of digits."""
+    n_digits = next(n for n in count(1) if max_base**n >= n_codes)
+    return next(base for base in count(2) if base**n_digits >= n_codes), n_digits

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.payments import ENTRY_MODES
+from swipewatch.model.blocks import add_blocks
 from swipewatch.model.preprocessing import DEFAULT_FEATURES, FeatureSet, ModelingTable
 from swipewatch.operators.cleaning import complete_transactions, distinct_transactions, label_transactions
 from swipewatch.operators.evaluation import judged_scores
 from swipewatch.operators.features import add_payment_features
+from swipewatch.operators.skew import Sample
 from swipewatch.operators.splits import chronological_split
-from swipewatch.sources.scratch import materialize
+from swipewatch.schema import PAIR_KEY, TIME_ORDER
+from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.tables import read_table
 
 
@@ -30,20 +33,38 @@ def load_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_transactions(load_history(spark, data_dir), read_table(spark, data_dir, "fraud_reports"))
 
 
-def load_featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared history with the features that need no fitting.
+def load_centroids(spark: SparkSession, data_dir: str, features: FeatureSet) -> DataFrame | None:
+    """The zip centroids, if these features need them."""
+    return read_table(spark, data_dir, "zip_centroids") if "distance" in features.blocks else None
+
+
+def load_sampled(spark: SparkSession, data_dir: str, features: FeatureSet) -> tuple[DataFrame, Sample]:
+    """The prepared history with the features that need no fitting, and the sample that steers all work on it.
 
     Model building passes over it several times, so repeats are dropped and labels joined only once.
     """
-    return add_payment_features(complete_transactions(materialize(load_labelled(spark, data_dir))))
+    labelled, (n_rows,) = materialize_measured(load_labelled(spark, data_dir), F.count("*"))
+    sample = Sample.draw(labelled, n_rows, [*TIME_ORDER, *PAIR_KEY, "transaction_amount"])
+    prepared = complete_transactions(labelled, sample.groups("merchant_id"))
+    featured = add_payment_features(prepared, sample.groups("account_number"))
+    if features.blocks:
+        centroids = load_centroids(spark, data_dir, features)
+        featured = materialize(add_blocks(materialize(featured), features.blocks, centroids))
+    return featured, sample
+
+
+def load_featured(spark: SparkSession, data_dir: str, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
+    """The rows of :func:`load_sampled`."""
+    return load_sampled(spark, data_dir, features)[0]
 
 
 def load_leak_free_table(
     spark: SparkSession, data_dir: str, features: FeatureSet = DEFAULT_FEATURES
 ) -> ModelingTable:
     """The history split by time, with everything that is learned taken from its ``dev`` rows alone."""
-    rows = chronological_split(load_featured(spark, data_dir))
-    return ModelingTable.build(rows, features, learn_from=F.col("split") == "dev")
+    featured, sample = load_sampled(spark, data_dir, features)
+    rows = chronological_split(featured, sample=sample)
+    return ModelingTable.build(rows, features, F.col("split") == "dev", accounts=sample.groups("account_number"))
 
 
 def load_judged(spark: SparkSession, data_dir: str) -> DataFrame:

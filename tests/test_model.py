@@ -11,7 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.model.boosting import TrainingSet, TreeSettings
+from swipewatch.model import vectors
+from swipewatch.model.boosting import BoostedTrees, TrainingSet, TreeSettings
 from swipewatch.model.fraud_model import FraudModel
 from swipewatch.model.preprocessing import MODEL_FEATURES, SCALED_COLUMNS, FeatureSet, ModelingTable, Preprocessor
 from swipewatch.model.retraining import RetrainingPolicy
@@ -51,7 +52,7 @@ def results(spark, medium_dir, output_dir):
     saving[scoring.score_incoming_batch] = saving[streams.stream_score]
     jobs = {job: {**options, "output_dir": str(output_dir / job.__name__)} for job, options in saving.items()}
     jobs[training.compare_imbalance_remedies] = jobs[training.rolling_backtest] = {"settings": QUICK}
-    jobs[training.boosting_loss_curve] = {}
+    jobs[training.boosting_loss_curve], jobs[scoring.explain_scores] = {}, saving[streams.stream_score]
 
     def run(job):
         return frame(job(spark, medium_dir, **jobs[job]))
@@ -114,13 +115,44 @@ def test_test_rows_and_row_layout_have_no_effect_on_the_model(featured):
     assert_same(scores["tampered"].result(), scores["given"].result())
 
 
-def test_levels_are_pooled_by_their_evidence_of_fraud(spark):
-    outcomes = {"safe": (1000, 0), "risky": (100, 60), None: (100, 40), "rare": (1, 1)}
-    records = [(level, int(n < frauds)) for level, (size, frauds) in outcomes.items() for n in range(size)]
-    vectorizer = Vectorizer.fit(small_table(spark, records, "mcc string, is_fraud int"), FeatureSet(["mcc"]))
-    levels = small_table(spark, [(level,) for level in [*outcomes, "unseen"]], "mcc string")
-    tiers = {row.mcc: row.features[0] for row in vectorizer.apply(levels).collect()}
-    assert tiers == {"safe": -5, "risky": 2, None: 2, "rare": 0, "unseen": 0}
+@pytest.mark.parametrize("max_broadcast_bytes", [vectors.MAX_BROADCAST_BYTES, 0])
+def test_every_level_keeps_its_identity(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(vectors, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    levels = [None, "", *map(str, range(25_000)), "unseen", "unseen too"]
+    rows = small_table(spark, enumerate(levels), "event_id int, mcc string")
+    vectorizer = Vectorizer.fit(rows.where(F.col("event_id") < len(levels) - 2), FeatureSet(["mcc"]))
+    spelled = [tuple(numbers) for _, numbers in sorted(by_id(vectorizer.encode(rows), "numbers").items())]
+    assert len(set(spelled)) == len(levels) - 1 and spelled[-1] == spelled[-2] == (0, 0, 0)
+
+
+def test_a_rule_on_categories_of_equal_fraud_rates_is_learned(spark):
+    def invent(n):
+        mcc, is_large = n % 6, n // 6 % 3
+        return str(n), f"mcc{mcc}", 100.0 * is_large, int(is_large == (2 if mcc in (0, 2, 3, 5) else 0))
+
+    schema = "event_id string, mcc string, transaction_amount double, is_fraud int"
+    rows, features = small_table(spark, map(invent, range(360)), schema), FeatureSet(["mcc", "transaction_amount"])
+    scored = frame(TrainingSet(rows, features).fit(TreeSettings(trees=3, depth=3, split_share=1.0)).predict(rows))
+    assert scored.groupby("mcc")["is_fraud"].mean().nunique() == 1
+    assert (scored["predicted_label"] == scored["is_fraud"]).all()
+
+
+def test_many_deep_trees_survive_checkpoints_and_saving(spark, store):
+    records = [(str(n), n % 24, int(n % 24 in (3, 17))) for n in range(96)]
+    rows = small_table(spark, records, "event_id string, transaction_hour int, is_fraud int")
+    trees = TrainingSet(rows, FeatureSet(["transaction_hour"])).fit(TreeSettings(trees=52, depth=8))
+    with store.change() as change:
+        trees.save(change)
+    reloaded = BoostedTrees.load(store)
+    assert reloaded.ensemble.getNumTrees == 52
+    assert by_id(reloaded.predict(rows), "predicted_label") == by_id(rows, "is_fraud")
+
+
+def test_accuracy_and_reasons_with_enough_frauds(spark, large_dir, store):
+    test = frame(training.train_boosted_trees(spark, large_dir, store.path).where("split = 'test'"))
+    assert test["is_fraud"].sum() >= 80 and pairwise_auc(test["is_fraud"], test["fraud_score"]) >= 0.9
+    importances = BoostedTrees.load(Store(spark, store.path)).importances()
+    assert min(importances["transaction_hour"], importances["pos_entry_mode"]) > importances["transaction_day"]
 
 
 def test_the_label_cannot_be_a_feature():
@@ -237,6 +269,17 @@ def test_new_payments_are_scored_from_the_saved_model(medium_dir, results):
     assert pairwise_auc(rows["event_id"].isin(reported["event_id"]), rows["fraud_score"]) > 0.7
 
 
+def test_reasons_add_up_to_the_scores(results):
+    reasons, scores = results("explain_scores"), results("score_incoming_batch").set_index("event_id")["fraud_score"]
+    contributions = reasons.pivot(index="event_id", columns="feature", values="contribution").loc[scores.index]
+    (base,) = reasons["base_log_odds"].unique()
+    assert sorted(contributions) == sorted(MODEL_FEATURES) and len(reasons) == contributions.size
+    np.testing.assert_allclose(1 / (1 + np.exp(-base - contributions.sum(axis=1, skipna=False))), scores, atol=1e-9)
+    assert (reasons["fraud_score"] == reasons["event_id"].map(scores)).all()
+    ordered = reasons.sort_values(["event_id", "contribution", "feature"], ascending=[True, False, True])
+    assert (ordered["reason_rank"] == ordered.groupby("event_id").cumcount() + 1).all()
+
+
 def test_a_tuned_model_scores_once_profiles_are_saved_beside_it(spark, medium_dir, results, output_dir, store):
     model_dir = str(output_dir / "train_fraud_model")
     scoring.build_account_profiles(spark, medium_dir, model_dir)
