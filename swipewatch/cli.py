@@ -32,6 +32,7 @@ def tree_grid(text: str) -> Sequence[TreeSettings]:
 # How an option is read, by its parameter's annotation. Other parameters can be set from Python only.
 _OPTION_TYPES = {
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "str": {},
     "str | None": {},

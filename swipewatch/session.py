@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from math import ceil
-from threading import RLock
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,17 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
 }
 CONCURRENT_JOBS = 10
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 
-_setting_locks: dict[str, RLock] = {}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Under ``spark-submit`` leave ``master`` unset."""
@@ -41,19 +35,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a block. Threads that change the same one take turns."""
-    with _setting_locks.setdefault(name, RLock()):
-        previous = spark.conf.get(name, None)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            if previous is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, previous)
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a copy of its session that has other settings. No other job is affected."""
+    spark, view = rows.sparkSession, f"swipewatch_{uuid4().hex}"
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def task_count(spark: SparkSession, n_rows: int, n_concurrent: int = 1) -> int:

@@ -1 +1,4 @@
-"""Structured Streaming jobs that keep stored tables current as payments and reports arrive."""
+"""Structured Streaming jobs that keep stored tables current as payments and reports arrive.
+
+The ``options`` of every ``start_*`` function are ``interval`` and ``state_partitions``; see :mod:`.sink`.
+"""

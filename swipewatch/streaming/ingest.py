@@ -10,28 +10,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.operators.validation import validate_rows
 from swipewatch.sources.store import Change, Store
-from swipewatch.streaming.feeds import is_late, thin_out_copies
+from swipewatch.streaming.feeds import is_late, thinned_payments
 from swipewatch.streaming.sink import write_batches
 
 ROUTES = ("accepted", "invalid", "late")
 
 
-def start_ingest(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_ingest(feed: DataFrame, store: Store, **options) -> StreamingQuery:
     """Append every payment, once, to the table named after its ``route``.
 
     This is the system of record, so no time in the data has a watermark: a first delivery is never lost for
-    being out of order. In return Spark's state store keeps every id; use its RocksDB provider for a large feed.
+    being out of order. In return Spark's state store keeps every id, on disk.
     """
     route = F.when(~F.col("is_valid"), "invalid").when(is_late(), "late").otherwise("accepted")
-    clocked = feed.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", "1 hour")
-    thinned = thin_out_copies(clocked, ["event_id", "_read_at"]).drop("_read_at")
-    routed = validate_rows(thinned.dropDuplicates(["event_id"])).select(*feed.columns, route.alias("route"))
+    payments = thinned_payments(feed).dropDuplicates(["event_id"])
+    routed = validate_rows(payments).select(*feed.columns, route.alias("route"))
 
     def land(batch: DataFrame, change: Change) -> None:
         for name in ROUTES:
             change.append(name, batch.where(F.col("route") == name))
 
-    return write_batches(routed, store, land, interval)
+    return write_batches(routed, store, land, **options)
 
 
 def ingested(store: Store) -> DataFrame:

@@ -10,15 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions.clock import minutes_between
 from swipewatch.functions.metrics import fraud_rate
-from swipewatch.operators.cleaning import distinct_transactions
-from swipewatch.operators.skew import restrict, unknown_events
-from swipewatch.session import map_concurrently
+from swipewatch.operators.skew import restrict
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Change, Store
-from swipewatch.streaming.feeds import drop_copies
+from swipewatch.streaming.feeds import drop_copies, read_seed, with_read_time
 from swipewatch.streaming.sink import write_batches
 
 REPORTING_PERIOD = timedelta(days=30)
+PATIENCE = timedelta(days=90)
 
 _CONFIRMED = ("event_id", "account_number", "transaction_amount")
 _TALLIES = ("n_transactions", "n_frauds")
@@ -29,33 +28,31 @@ def start_confirmations(
     reports: DataFrame,
     store: Store,
     period: timedelta = REPORTING_PERIOD,
-    interval: str | None = None,
+    patience: timedelta = PATIENCE,
+    **options,
 ) -> StreamingQuery:
     """Keep ``confirmed_frauds``: each payment with its earliest report within ``period`` after it was made.
 
-    A payment's watermark column is the later of its two times, so that one which arrives weeks late is still
-    matched. Spark lets go of a payment when no report can match it any more, and holds on to the far fewer
-    reports, whose payments may yet turn up.
+    No time in the data has a watermark, so neither the order of the feeds nor a wrongly dated row can make Spark
+    drop anything. A payment stays in state for ``period`` plus ``patience`` on the wall clock after it was read.
+    The far fewer reports stay for good, as their payments may yet turn up.
     """
     reported, paid = F.col("reported_time"), F.col("transaction_time")
-    made = payments.select(*_CONFIRMED, paid, F.greatest(paid, "received_time").alias("_known"))
-    timed = reports.where(reported.isNotNull()).withColumnRenamed("event_id", "_reported_id")
-    waiting, dated = drop_copies(made, "event_id", "_known"), drop_copies(timed, "_reported_id", "reported_time")
-    in_time = reported.between(paid, paid + period) & (reported <= F.col("_known") + period)
-    matches = waiting.join(dated, (F.col("event_id") == F.col("_reported_id")) & in_time).select(
-        *_CONFIRMED, reported, minutes_between(paid, reported).alias("delay_minutes")
+    made = with_read_time(payments.select(*_CONFIRMED, paid), "_read_at")
+    dated = with_read_time(reports.select(F.col("event_id").alias("_reported_id"), reported).dropna(), "_heard_at")
+    awaited = F.col("_heard_at") <= F.col("_read_at") + (period + patience)
+    meetings = drop_copies(made, ["event_id", "_read_at"]).join(
+        drop_copies(dated, dated.columns), (F.col("event_id") == F.col("_reported_id")) & awaited
     )
 
     def confirm(batch: DataFrame, change: Change) -> None:
-        known = restrict(store.read("confirmed_frauds", like=batch), batch, "event_id")
+        delay = minutes_between(paid, reported).alias("delay_minutes")
+        matches = batch.where(reported.between(paid, paid + period)).select(*_CONFIRMED, reported, delay)
+        known = restrict(store.read("confirmed_frauds", like=matches), matches, "event_id")
         earliest = [F.min(name).alias(name) for name in ("reported_time", "delay_minutes")]
-        change.upsert("confirmed_frauds", batch.unionByName(known).groupBy(*_CONFIRMED).agg(*earliest), ["event_id"])
+        change.upsert("confirmed_frauds", matches.unionByName(known).groupBy(*_CONFIRMED).agg(*earliest), ["event_id"])
 
-    return write_batches(matches, store, confirm, interval)
-
-
-def _tally(payments: DataFrame, counter: str) -> DataFrame:
-    return payments.select("merchant_id", *(F.lit(int(name == counter)).alias(name) for name in _TALLIES))
+    return write_batches(meetings.select(*_CONFIRMED, paid, reported), store, confirm, **options)
 
 
 def _merchant_risk(tallies: DataFrame) -> DataFrame:
@@ -68,34 +65,39 @@ def seed_merchant_risk(store: Store, transactions: DataFrame) -> None:
     if "merchant_risk" not in store:
         with store.change() as change:
             change.replace("payments", transactions.select("event_id", "merchant_id"))
-            change.replace("merchant_risk", _merchant_risk(_tally(transactions, "n_transactions")))
+            tallies = transactions.withColumns({"n_transactions": F.lit(1), "n_frauds": F.lit(0)})
+            change.replace("merchant_risk", _merchant_risk(tallies))
 
 
-def start_merchant_risk(
-    payments: DataFrame, reports: DataFrame, store: Store, interval: str | None = None
-) -> StreamingQuery:
+def start_merchant_risk(payments: DataFrame, reports: DataFrame, store: Store, **options) -> StreamingQuery:
     """Upsert the merchants that each batch changes into ``merchant_risk``.
 
-    The tables ``payments`` and ``reported_events`` remember every id, so a fraud counts exactly once: in the
-    batch that brings the second of its payment and its first report, however far apart those are.
+    Spark's state remembers in which batch each event was first paid and first reported. So a fraud counts exactly
+    once: in the batch that brings the second of the two, however far apart those are.
     """
-    dated = reports.where(F.col("reported_time").isNotNull()).select("event_id", F.lit(True).alias("is_report"))
-    made = payments.select("event_id", "merchant_id", F.lit(False).alias("is_report"))
+    past = read_seed(store, "payments").withColumn("is_new", F.lit(False))
+    made = payments.select("event_id", "merchant_id", F.lit(True).alias("is_new"))
+    dated = reports.where(F.col("reported_time").isNotNull()).select("event_id")
+    sightings = past.unionByName(made).unionByName(dated, allowMissingColumns=True)
+
+    is_report, paid, reported, now = F.isnull("is_new"), F.col("paid"), F.col("reported"), F.col("now")
+    events = (
+        sightings.withColumn("batch", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(
+            F.min(F.when(~is_report, F.struct("batch", "is_new", "merchant_id"))).alias("paid"),
+            F.min(F.when(is_report, F.col("batch"))).alias("reported"),
+            F.max("batch").alias("now"),
+        )
+    )
+    just_paid = paid.is_new & (paid.batch == now)
+    just_marked = paid.isNotNull() & reported.isNotNull() & (F.greatest(paid.batch, reported) == now)
+    news = events.where(just_paid | just_marked)
+    tallies = news.select(paid.merchant_id, just_paid.cast("int"), just_marked.cast("int"))
 
     def update(batch: DataFrame, change: Change) -> None:
-        paid = distinct_transactions(batch.where(~F.col("is_report")).drop("is_report"))
-        reported = batch.where("is_report").select("event_id").distinct()
-        old_payments, old_reports = store.read("payments"), store.read("reported_events", like=reported)
-        new_payments, new_reports = map_concurrently(
-            store.spark, materialize, (unknown_events(paid, old_payments), unknown_events(reported, old_reports))
-        )
-        awaited = new_payments.join(restrict(old_reports, new_payments, "event_id"), "event_id")
-        revealed = restrict(old_payments.unionByName(new_payments), new_reports, "event_id")
-        tallies = _tally(new_payments, "n_transactions").union(_tally(awaited.union(revealed), "n_frauds"))
-        gains = materialize(_merchant_risk(tallies))
+        gains = materialize(_merchant_risk(batch))
         stored = restrict(store.read("merchant_risk"), gains, "merchant_id")
         change.upsert("merchant_risk", _merchant_risk(gains.unionByName(stored)), ["merchant_id"])
-        change.append("payments", new_payments)
-        change.append("reported_events", new_reports)
 
-    return write_batches(made.unionByName(dated, allowMissingColumns=True), store, update, interval)
+    return write_batches(tallies.toDF("merchant_id", *_TALLIES), store, update, output_mode="update", **options)

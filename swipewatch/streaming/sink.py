@@ -7,19 +7,38 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.session import session_setting
+from swipewatch.session import with_settings
+from swipewatch.sources.filesystem import list_names
 from swipewatch.sources.scratch import materialize, scratch_scope
 from swipewatch.sources.store import Change, Store
 
+_STREAM_SETTINGS = {
+    # State lies on disk, and a batch saves only what it changed of it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output here waits for a watermark, so state can be let go with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def write_batches(
-    stream: DataFrame, store: Store, apply: Callable[[DataFrame, Change], None], interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    apply: Callable[[DataFrame, Change], None] | None,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start ``stream``, turning each batch into one change of ``store`` through ``apply``.
+    """Start ``stream`` in a session of its own, turning each batch into one change of ``store`` through ``apply``.
 
-    Results, state and the batch's number are published together. When Spark repeats a batch after a stop,
-    it has therefore been applied either wholly, and is skipped, or not at all. Without an ``interval`` such
-    as ``"5 minutes"``, the query ends once it has caught up.
+    Results and the batch's number are published together. When Spark repeats a batch after a stop, it has
+    therefore been applied either wholly, and is skipped, or not at all. Without ``apply``, batches only build up
+    Spark's state. Without an ``interval`` such as ``"5 minutes"``, the query ends once it has caught up.
+
+    The first start fixes ``state_partitions`` for good, by default at one per core. Choose it for the size that
+    the feed will reach.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -27,13 +46,21 @@ def write_batches(
             # Even a batch that is skipped has to be read in full, or Spark does not commit its own state.
             rows = materialize(batch, store.spark)
             last_batch = store.value("last_batch")
-            if last_batch is None or (batch_id > last_batch and not rows.isEmpty()):
+            if apply and (last_batch is None or (batch_id > last_batch and not rows.isEmpty())):
                 with store.change() as change:
                     apply(rows, change)
                     change.put("last_batch", batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.path}/checkpoint")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    # No output here waits for a watermark, so state can be let go with the next real batch.
-    with session_setting(stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        return writer.start()
+    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
+    writer = with_settings(stream, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}).writeStream
+    writer = writer.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", _checkpoint(store))
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def has_run(store: Store) -> bool:
+    """Whether a stream into ``store`` has finished a batch."""
+    return any(name.isdigit() for name in list_names(store.spark, f"{_checkpoint(store)}/commits"))
+
+
+def _checkpoint(store: Store) -> str:
+    return f"{store.path}/checkpoint"

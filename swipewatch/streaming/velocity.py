@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.functions.clock import MICROS_PER_HOUR, micros, utc_hour_start
+from swipewatch.functions.clock import micros, utc_hour_start
 from swipewatch.operators.behaviour import ONE_DAY, width_label
-from swipewatch.operators.skew import Groups, restrict_groups
+from swipewatch.operators.cleaning import distinct_transactions
+from swipewatch.operators.skew import Groups, restrict, restrict_groups
 from swipewatch.operators.windows import Frame, Sum, count_rows, running, trailing
 from swipewatch.schema import ARRIVAL_ORDER
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Change, Store
-from swipewatch.streaming.feeds import earliest_open_time, timely_payments
+from swipewatch.streaming.feeds import drop_copies, is_late
 from swipewatch.streaming.sink import write_batches
 
+# How far a feed may stray from the order of its received_time.
+FEED_DISORDER = timedelta(hours=24)
+
+_WINDOW = ("merchant_id", "start_micros")
 _PAYMENT = ("event_id", "account_number", "transaction_time", "transaction_amount")
 
 
@@ -57,56 +63,80 @@ def velocity_on_arrival(batch: DataFrame, earlier: DataFrame, width: timedelta =
 
 
 def start_account_velocity(
-    feed: DataFrame, store: Store, width: timedelta = ONE_DAY, interval: str | None = None
+    feed: DataFrame, store: Store, width: timedelta = ONE_DAY, disorder: timedelta = FEED_DISORDER, **options
 ) -> StreamingQuery:
-    """Append :func:`velocity_on_arrival` to ``account_velocity``; late payments are ignored.
+    """Append :func:`velocity_on_arrival` to ``account_velocity``; see :func:`write_timely` for what counts.
 
-    The state, ``recent_payments``, holds only what the window of a payment still to come can reach.
+    Payments are also appended to ``counted_payments``. A batch reads only those that its own windows reach, as
+    Parquet's statistics let it skip the files of all earlier ones.
     """
 
     def update(batch: DataFrame, change: Change) -> None:
-        payments = batch.select(*_PAYMENT)
-        recent = store.read("recent_payments", like=payments)
-        reachable = F.unix_micros("transaction_time") + micros(width) >= earliest_open_time(batch)
-        change.append("account_velocity", velocity_on_arrival(batch, recent, width))
-        change.replace("recent_payments", recent.unionByName(payments).where(reachable))
+        payments = batch.select(*_PAYMENT, F.unix_micros("transaction_time").alias("paid_micros"))
+        reach = payments.agg(F.min("paid_micros") - micros(width)).first()[0]
+        recent = store.read("counted_payments", like=payments).where(F.col("paid_micros") >= F.lit(reach))
+        change.append("account_velocity", velocity_on_arrival(batch, recent.select(*_PAYMENT), width))
+        change.append("counted_payments", payments)
 
-    return write_batches(timely_payments(feed.select(*_PAYMENT, "received_time")), store, update, interval)
+    return write_timely(feed.select(*_PAYMENT, "received_time"), store, update, disorder, **options)
 
 
-def start_merchant_windows(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep hourly totals per merchant, by payment time; late payments are ignored.
+def start_merchant_windows(
+    feed: DataFrame, store: Store, disorder: timedelta = FEED_DISORDER, **options
+) -> StreamingQuery:
+    """Keep hourly totals per merchant, by payment time; see :func:`write_timely` for what counts.
 
-    Each batch is upserted into ``open_windows``, and an hour moves on to ``closed_windows`` once any further
-    payment in it would be late. Arrival time decides that: a watermark on payment time would let a single
-    payment dated in the future close every window early.
+    A batch reads only the hours that it spans, and upserts into ``hourly_totals`` only the windows that it changes.
+    No window is held in state, so a payment dated in the future cannot close any early.
     """
 
     def update(batch: DataFrame, change: Change) -> None:
         singles = batch.select(
             "merchant_id",
-            utc_hour_start("transaction_time").alias("window_start"),
+            F.unix_micros(utc_hour_start("transaction_time")).alias("start_micros"),
             F.lit(1).cast("long").alias("n_transactions"),
             F.col("transaction_amount").alias("total_amount"),
             F.col("transaction_amount").alias("max_amount"),
         )
-        windows = materialize(
-            singles.unionByName(store.read("open_windows", like=singles))
-            .groupBy("merchant_id", "window_start")
-            .agg(
-                F.sum("n_transactions").alias("n_transactions"),
-                F.sum("total_amount").alias("total_amount"),
-                F.max("max_amount").alias("max_amount"),
-            )
+        first, last = map(F.lit, singles.agg(F.min("start_micros"), F.max("start_micros")).first())
+        spanned = store.read("hourly_totals", like=singles).where(F.col("start_micros").between(first, last))
+        windows = singles.unionByName(restrict(spanned, singles, *_WINDOW)).groupBy(*_WINDOW)
+        totals = windows.agg(
+            F.sum("n_transactions").alias("n_transactions"),
+            F.sum("total_amount").alias("total_amount"),
+            F.max("max_amount").alias("max_amount"),
         )
-        is_open = F.unix_micros("window_start") + MICROS_PER_HOUR > earliest_open_time(batch)
-        change.replace("open_windows", windows.where(is_open))
-        change.append("closed_windows", windows.where(~is_open))
+        change.upsert("hourly_totals", totals, _WINDOW)
 
     payments = feed.select("event_id", "merchant_id", "transaction_time", "transaction_amount", "received_time")
-    return write_batches(timely_payments(payments), store, update, interval)
+    return write_timely(payments, store, update, disorder, **options)
 
 
 def merchant_windows(store: Store) -> DataFrame:
-    """All hourly totals so far, of closed and open hours."""
-    return store.read("closed_windows").unionByName(store.read("open_windows"))
+    """All hourly totals so far."""
+    totals = store.read("hourly_totals").withColumnRenamed("start_micros", "window_start")
+    return totals.withColumn("window_start", F.timestamp_micros("window_start"))
+
+
+def write_timely(
+    feed: DataFrame, store: Store, apply: Callable[[DataFrame, Change], None], disorder: timedelta, **options
+) -> StreamingQuery:
+    """:func:`write_batches` for the payments that are not late, once each.
+
+    A payment that is delivered again keeps its first ``received_time``, so ids are remembered only for
+    ``disorder`` behind the latest of those. A row from further back may be a copy or a first delivery. Unless it
+    can still be counted it goes to the table ``stragglers``, so none is lost unseen.
+    """
+    timely = feed.where(~is_late())
+    clocked = timely.withWatermark("received_time", f"{int(disorder.total_seconds())} seconds")
+    firsts = drop_copies(clocked, ["event_id", "received_time"]).withColumn("_counts", F.lit(True))
+
+    def sort_out(batch: DataFrame, change: Change) -> None:
+        horizon, received = F.lit(store.value("horizon")).cast("long"), F.unix_micros("received_time")
+        counted, behind = batch.where("_counts").drop("_counts"), batch.where(received <= horizon).drop("_counts")
+        apply(counted, change)
+        uncounted = distinct_transactions(behind).join(counted.where(received <= horizon), "event_id", "left_anti")
+        change.append("stragglers", uncounted)
+        change.put("horizon", batch.agg(F.greatest(F.max(received) - micros(disorder), horizon)).first()[0])
+
+    return write_batches(firsts.union(timely.withColumn("_counts", F.lit(False))), store, sort_out, **options)

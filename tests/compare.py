@@ -1,6 +1,7 @@
 """Comparing results with DuckDB and with brute force."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -47,3 +48,12 @@ def pairwise_auc(labels, scores):
     labels, scores = np.asarray(labels), np.asarray(scores)
     frauds, legitimate = scores[labels == 1, None], scores[labels == 0]
     return np.mean((frauds > legitimate) + 0.5 * (frauds == legitimate))
+
+
+@contextmanager
+def session_setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -1,12 +1,13 @@
-"""Shared fixtures. ``TEST_DATA_DIR`` must name the folder that holds ``sf0.001`` and ``sf0.01``."""
+"""Shared fixtures. ``TEST_DATA_DIR`` must name the folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
 
 import os
 
 import pytest
 
 from swipewatch.operators.skew import SLICE_ROWS_SETTING
-from swipewatch.session import build_session, session_setting
+from swipewatch.session import build_session
 from swipewatch.sources.store import Store
+from tests.compare import session_setting
 from tests.samples import awkward_tables, write_tables
 
 # The time zone is deliberately not UTC: no result may depend on it. The rest makes tiny jobs start quickly.
@@ -29,14 +30,25 @@ def spark():
     return session
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +57,9 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def tiny_slices(spark):
+def tiny_slices(spark, monkeypatch):
     """Treat any key with more than a few rows as heavy, so that small tables take the paths of huge ones."""
+    monkeypatch.setattr("swipewatch.operators.splits.MAX_COLLECTED_KEYS", 100)
     with session_setting(spark, SLICE_ROWS_SETTING, "3"):
         yield
 

@@ -8,8 +8,8 @@ from swipewatch.operators.cleaning import fill_zips
 from swipewatch.operators.features import add_merchant_features, add_payment_features, add_time_features
 from swipewatch.plans import evaluation, features, preparation, raw_files, reports, splits
 from swipewatch.plans.inputs import load_history, load_labelled
-from swipewatch.session import session_setting
 from swipewatch.sources.tables import read_table
+from tests.compare import session_setting
 
 
 @pytest.fixture(autouse=True)

@@ -8,9 +8,14 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from swipewatch.model.boosting import TreeSettings
+from swipewatch.model.fraud_model import FraudModel
+from swipewatch.operators import incremental
+from swipewatch.operators.cleaning import fill_zips
 from swipewatch.operators.history import History
 from swipewatch.operators.incremental import AccountTotals, LabelLedger, TransactionLedger
 from swipewatch.plans import maintenance, streams
+from swipewatch.plans.scoring import publish_model
 from swipewatch.sources import store as store_module
 from swipewatch.sources.store import Store
 from swipewatch.streaming import ingest, labels, scoring, velocity
@@ -18,21 +23,34 @@ from swipewatch.streaming.feeds import read_feed
 from tests.compare import assert_same, by_id, frame, run_sql, run_together
 from tests.samples import arrow_table, at, payment, report, table, write_tables
 
+TWO_PARTS = {"n_deliveries": 2, "state_partitions": 2}
 RESUMABLE = {
     name: (partial(getattr(module, name), **options), getattr(module, f"{name.upper()}_SQL"))
     for module, options, names in (
         (maintenance, {}, ["refresh_account_profiles", "upsert_transactions", "upsert_late_reports"]),
-        (streams, {"n_deliveries": 2}, ["stream_ingest", "stream_features", "stream_risk_scores", "stream_label_join"]),
-        (streams, {"n_deliveries": 4}, ["stream_account_velocity", "stream_merchant_windows"]),
+        (streams, TWO_PARTS, ["stream_ingest", "stream_features", "stream_risk_scores", "stream_label_join"]),
+        (streams, {**TWO_PARTS, "n_deliveries": 4}, ["stream_account_velocity", "stream_merchant_windows"]),
     )
     for name in names
 }
 
 
 @pytest.fixture(scope="module")
-def resumed(spark, awkward_dir, tmp_path_factory):
+def published(spark, awkward_dir):
+    return publish_model(spark, awkward_dir, settings=TreeSettings(trees=2, depth=3))
+
+
+@pytest.fixture(scope="module")
+def resumed_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("resumed")
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, awkward_dir, published, resumed_dir):
     """Each job's result after two stops: just before its second change is published, and just after."""
     publish, attempted = store_module.publish_text, set()
+    jobs = {name: job for name, (job, _) in RESUMABLE.items()}
+    jobs["stream_score"] = partial(streams.stream_score, model_dir=published.path, **TWO_PARTS)
 
     def publish_unreliably(session, path, text):
         is_second = int(Path(path).stem) == 2
@@ -50,8 +68,7 @@ def resumed(spark, awkward_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(store_module, "publish_text", publish_unreliably)
-        folder = tmp_path_factory.mktemp("resumed")
-        return run_together({name: partial(run, job, str(folder / name)) for name, (job, _) in RESUMABLE.items()})
+        return run_together({name: partial(run, job, str(resumed_dir / name)) for name, job in reversed(jobs.items())})
 
 
 @pytest.mark.parametrize("name", RESUMABLE)
@@ -59,6 +76,32 @@ def test_a_stopped_job_loses_and_doubles_nothing(resumed, awkward_dir, name):
     assert_same(resumed[name].result(), run_sql(awkward_dir, RESUMABLE[name][1]))
 
 
+def test_stopped_scoring_scores_and_alerts_once(spark, resumed, resumed_dir, published, awkward_dir):
+    rows, store = resumed["stream_score"].result(), Store(spark, str(resumed_dir / "stream_score"))
+    sequence, scores = list(rows.columns[:3]), ["event_id", "fraud_score", "predicted_label"]
+    assert_same(rows[sequence], run_sql(awkward_dir, streams.STREAM_FEATURES_SQL)[sequence])
+    rescored = FraudModel.load(published).predict(store.read("scores").drop(*scores[1:]))
+    assert_same(rows[scores], frame(rescored.select(*scores)))
+    assert set(by_id(store.read("alerts"), "fraud_score")) == set(rows.query("predicted_label == 1")["event_id"])
+
+
+def test_a_correction_refills_only_its_merchants_later_rows_and_a_resend_none(spark, store, monkeypatch):
+    stored = [payment(f"e{n}", at(n), merchant=f"m{n % 10}") for n in range(100)]
+    ledger, refilled = TransactionLedger(store), []
+    ledger.start(table(spark, stored))
+
+    def watched(rows, **options):
+        refilled.append(sorted(by_id(rows, "event_id")))
+        return fill_zips(rows, **options)
+
+    monkeypatch.setattr(incremental, "fill_zips", watched)
+    ledger.merge(table(spark, stored[:1]))
+    ledger.merge(table(spark, [{**stored[73], "merchant_zip": "A"}]))
+    assert refilled == [[], ["e73", "e83", "e93"]]
+    found = by_id(ledger.read(), "merchant_zip_imputed", "merge_action")
+    assert (found["e0"], found["e93"]) == (("missing_zip", "resent"), ("A", "untouched"))
+
+
 def test_a_correction_repairs_zips_at_both_merchants_and_a_replay_changes_nothing(spark, store):
     ledger = TransactionLedger(store)
     stored = [payment("first", at(0), merchant_zip="A"), payment("moved", at(1), merchant_zip="B")]
@@ -107,20 +150,57 @@ def test_a_copy_delivered_months_later_counts_once_and_state_is_let_go(spark, tm
         if start is scoring.start_features:
             scoring.seed_state(store, History.of(table(spark, [])))
         for records in ([first], [second], [first, second, third]):
-            start(deliver(spark, Path(store.path), records), store).awaitTermination()
-        return store
+            query = start(deliver(spark, Path(store.path), records), store, state_partitions=3)
+            query.awaitTermination()
+        return store, query.lastProgress.stateOperators
 
     starts = [ingest.start_ingest, scoring.start_features]
     starts += [velocity.start_account_velocity, velocity.start_merchant_windows]
     finished = run_together({start: partial(run, start) for start in starts})
-    landed, featured, accounts, merchants = (future.result() for future in finished.values())
+    (landed, featured, accounts, merchants), states = zip(*(future.result() for future in finished.values()))
 
     assert by_id(ingest.ingested(landed), "route") == dict.fromkeys(["e0", "e1", "e2"], "accepted")
     assert by_id(featured.read("features"), "is_new_merchant") == {"e0": True, "e1": False, "e2": False}
     assert by_id(accounts.read("account_velocity"), "count_24h") == {"e0": 1, "e1": 1, "e2": 1}
-    assert list(by_id(accounts.read("recent_payments"), "event_id")) == ["e2"]
     assert [row.n_transactions for row in velocity.merchant_windows(merchants).collect()] == [1, 1, 1]
-    assert merchants.read("open_windows").count() == 1
+    assert {state.numRowsTotal for state in states[2] + states[3]} == {2}
+    assert all(state.numShufflePartitions == 3 and "rocksdbGetCount" in state.customMetrics for state in sum(states, []))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_first_deliveries_far_out_of_order_are_counted_or_set_aside(spark, tmp_path, store):
+    same_hour, later = [payment(f"e{n}", at(n / 4)) for n in range(3)], payment("later", at(days=9))
+    for made in (same_hour[0], later, *same_hour[1:]):
+        velocity.start_merchant_windows(deliver(spark, tmp_path, [made]), store, state_partitions=2).awaitTermination()
+    windows = velocity.merchant_windows(store).orderBy("window_start").collect()
+    assert [row.n_transactions for row in windows] == [2, 1]
+    assert list(by_id(store.read("stragglers"), "event_id")) == ["e2"]
+
+
+def test_inputs_of_equal_size_both_count_and_a_replay_changes_nothing(spark, tmp_path):
+    jobs = (streams.stream_ingest, maintenance.refresh_account_profiles, maintenance.upsert_late_reports)
+    folders = [
+        write_tables(
+            tmp_path / name,
+            card_transactions=[payment("old one"), payment("old other")],
+            incoming_transactions=[payment(name)],
+            fraud_reports=[report(f"old {name}", at(days=9))],
+        )
+        for name in ("one", "other")
+    ]
+
+    def run(job):
+        options = {"n_deliveries": 1} if job is streams.stream_ingest else {}
+        output_dir, n_commits = tmp_path / job.__name__, []
+        for data_dir in (*folders, folders[0]):
+            rows = frame(job(spark, data_dir, str(output_dir), **options))
+            n_commits.append(len(list(output_dir.glob("commits/*.json"))))
+        assert n_commits[0] < n_commits[1] == n_commits[2]
+        return rows
+
+    landed, totals, labelled = (result.result() for result in run_together({j: partial(run, j) for j in jobs}).values())
+    assert (sorted(landed["event_id"]), list(totals["n_added"])) == (["one", "other"], [2])
+    assert list(labelled["is_fraud"]) == [1, 1]
 
 
 def test_a_feed_that_has_grown_is_carried_on(spark, tmp_path):
@@ -142,3 +222,14 @@ def test_a_report_waits_for_a_payment_that_arrives_months_late(spark, tmp_path,
         feeds = deliver(spark, tmp_path, [made]), deliver(spark, tmp_path, [reported], "fraud_reports")
         labels.start_confirmations(*feeds, store).awaitTermination()
     assert by_id(store.read("confirmed_frauds"), "delay_minutes") == {"late": timedelta(days=1).total_seconds() / 60}
+
+
+@pytest.mark.parametrize("n_batches", [1, 3])
+def test_a_payment_dated_ahead_hides_no_later_fraud(spark, tmp_path, store, n_batches):
+    payments = [payment("ahead", at(days=20), received_time=at()), payment("plain", at(1)), payment("fraud", at(2))]
+    reports = [report("orphan", at(days=10)), report("orphan", at(days=11)), report("fraud", at(days=12))]
+    for batch in range(n_batches):
+        made = deliver(spark, tmp_path, payments[batch::n_batches])
+        reported = deliver(spark, tmp_path, reports[batch::n_batches], "fraud_reports")
+        labels.start_confirmations(made, reported, store, state_partitions=2).awaitTermination()
+    assert by_id(store.read("confirmed_frauds"), "reported_time") == {"fraud": at(days=12)}

@@ -13,11 +13,10 @@ from swipewatch.operators.validation import validate_rows
 from swipewatch.plans import raw_files
 from swipewatch.plans.reports import dataset_summary
 from swipewatch.schema import REPORT_SCHEMA, SOURCE_NAMES, TRANSACTION_COLUMNS
-from swipewatch.session import session_setting
 from swipewatch.sources.csv_files import read_csv, read_lines, write_csv
 from swipewatch.sources.store import Store
 from swipewatch.sources.tables import small_table
-from tests.compare import by_id
+from tests.compare import by_id, session_setting
 from tests.samples import TICK, at, payment, table, write_tables
 
 HEADER = ",".join(SOURCE_NAMES[name] for name in TRANSACTION_COLUMNS)
