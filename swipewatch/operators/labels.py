@@ -14,6 +14,8 @@ from swipewatch.operators.windows import Sum, running
 from swipewatch.sources.scratch import materialize
 
 MATURITY_HORIZONS = (1, 7, 30, 90)
+# Totals of larger amounts might not fit a decimal.
+_MAX_EXACT_AMOUNT = 1e15
 
 
 def audit_reports(reports: DataFrame, *transaction_tables: DataFrame) -> DataFrame:
@@ -46,14 +48,16 @@ def reporting_delays(labelled: DataFrame) -> DataFrame:
     """Per fraud: the minutes until it was reported, and the further fraud on its account in that time.
 
     The latter is the account's running total at the report less its running total at the payment, so frauds
-    are never paired up. The totals are decimals, in which that subtraction loses nothing.
+    are never paired up. The totals are decimals, in which that subtraction loses nothing; absurdly large amounts
+    are totalled apart.
     """
     frauds = materialize(
         labelled.where(is_fraud()).select(
             "event_id", "account_number", "transaction_time", "reported_time", "transaction_amount"
         )
     )
-    sign, at_payment = F.col("_sign"), F.col("_sign") == -1
+    sign, at_payment, amount = F.col("_sign"), F.col("_sign") == -1, F.col("transaction_amount")
+    is_huge = F.abs(amount) > _MAX_EXACT_AMOUNT
     ends = frauds.withColumn("_sign", F.explode(F.lit([-1, 1]))).withColumn(
         "_at", F.greatest("transaction_time", F.when(~at_payment, F.col("reported_time")))
     )
@@ -62,13 +66,14 @@ def reporting_delays(labelled: DataFrame) -> DataFrame:
         Groups.of(ends, "account_number"),
         ["_at"],
         _frauds=Sum(at_payment.cast("int")),
-        _amount=Sum(F.when(at_payment, F.col("transaction_amount").cast("decimal(38, 12)"))),
+        _amount=Sum(F.when(at_payment & ~is_huge, amount.cast("decimal(38, 12)"))),
+        _huge=Sum(F.when(at_payment & is_huge, amount)),
     )
     signed_amount = F.when(at_payment, -F.col("_amount")).otherwise(F.col("_amount"))
     delay = minutes_between("transaction_time", "reported_time").alias("delay_minutes")
     return swept.groupBy("event_id", "account_number", "transaction_time", "reported_time", delay).agg(
         F.sum(sign * F.col("_frauds")).alias("frauds_meanwhile"),
-        F.sum(signed_amount).cast("double").alias("amount_meanwhile"),
+        (F.sum(signed_amount).cast("double") + F.sum(sign * F.col("_huge"))).alias("amount_meanwhile"),
     )
 
 

@@ -145,7 +145,7 @@ def _search_cells(residents: DataFrame, n_points: int, search: _Search) -> DataF
         return search.look_around(visitors, cell)[["site", *found.names]]
 
     found = StructType.fromDDL("neighbour_id array<string>, squared_distance array<double>")
-    settled = residents.mapInPandas(settle, StructType(list(residents.schema)).add("cell", "long"))
+    settled = materialize(residents.mapInPandas(settle, StructType(list(residents.schema)).add("cell", "long")))
     sent_schema = StructType([*settled.schema, *found]).add("home", "long").add("radius", "double")
     sent = materialize(settled.groupBy("cell").applyInPandas(search_own, sent_schema))
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.payments import entry_mode_description
-from swipewatch.operators import sketches, summaries
+from swipewatch.operators import compromise, sketches, summaries
 from swipewatch.operators.cleaning import complete_transactions
 from swipewatch.operators.evaluation import FRAUD_COST_MULTIPLIER
 from swipewatch.operators.features import add_first_visit, add_payment_features
 from swipewatch.operators.links import fraud_groups
 from swipewatch.plans.inputs import FEATURED_SQL, LABELLED_SQL, load_history, load_labelled
+from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Store
+from swipewatch.sources.tables import read_table
 
 SCREENED_FEATURES = ("amount_binned", "transaction_hour", "mcc", "merchant_country", "merchant_zip3_country")
 
@@ -154,3 +157,39 @@ SELECT CASE node[1] WHEN 'a' THEN 'account' ELSE 'merchant' END AS entity_type,
     (sum(n_frauds) OVER whole)::BIGINT AS group_frauds
 FROM members WINDOW whole AS (PARTITION BY root)
 """
+
+
+def common_points_of_purchase(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = compromise.EXPOSURE_PERIOD.days,
+    min_victims: int = compromise.MIN_VICTIMS,
+    min_z_score: float = compromise.MIN_Z_SCORE,
+) -> DataFrame:
+    """Find the merchants and months that unusually many victims paid in the ``days`` before their first fraud."""
+    onsets = materialize(compromise.fraud_onsets(load_labelled(spark, data_dir)))
+    payments = read_table(spark, data_dir, "card_transactions")
+    return compromise.victim_concentration(payments, onsets, timedelta(days=days), min_victims, min_z_score)
+
+
+COMMON_POINTS_OF_PURCHASE_SQL = f"""
+WITH {LABELLED_SQL},
+counted AS (
+    SELECT *, min(transaction_time) FILTER (is_fraud = 1) OVER (PARTITION BY account_number) AS onset
+    FROM labelled QUALIFY onset IS NULL OR transaction_time < onset
+),
+visited AS (
+    SELECT merchant_id, date_trunc('month', transaction_time)::DATE AS month_start,
+        count(DISTINCT account_number) AS n_accounts,
+        count(DISTINCT account_number) FILTER (transaction_time >= onset - INTERVAL 720 HOURS) AS n_victims
+    FROM counted GROUP BY ALL
+),
+rated AS (
+    SELECT *, sum(n_victims) OVER period / sum(n_accounts) OVER period AS rate
+    FROM visited WINDOW period AS (PARTITION BY month_start)
+)
+SELECT merchant_id, month_start, n_accounts, n_victims, n_accounts * rate AS expected_victims,
+    CASE WHEN rate = 1 THEN 0 ELSE (n_victims - expected_victims) / sqrt(expected_victims * (1 - rate)) END AS z_score,
+    n_victims >= 3 AND round(z_score, 6) > 3 AS is_suspect
+FROM rated WHERE n_victims > 0
+"""
