@@ -106,8 +106,10 @@ def add_blocks(
             since = instant((earliest or 0) - micros(block.reach or timedelta(0)))
             reached = past if block.reach is None else past.where(F.col("transaction_time") >= since)
             payments = featured.unionByName(reached, allowMissingColumns=True)
-        tables = block.compute(payments, centroids)
-        return [table.select("event_id", *(name for name in block.columns if name in table.columns)) for table in tables]
+        return [
+            table.select("event_id", *(name for name in block.columns if name in table.columns))
+            for table in block.compute(payments, centroids)
+        ]
 
     rows = featured
     for tables in map_concurrently(featured.sparkSession, compute, [BLOCKS[name] for name in blocks]):

@@ -94,7 +94,7 @@ class Vectorizer:
 
     def save(self, change: Change) -> None:
         """Save as part of ``change``."""
-        change.put("vectorizer", {"names": self.names, "digits": self.digits, "vocabulary_bytes": self.vocabulary_bytes})
+        change.put("vectorizer", {name: value for name, value in vars(self).items() if name != "vocabulary"})
         if self.digits:
             change.replace("model_vocabulary", self.vocabulary)
 

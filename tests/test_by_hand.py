@@ -133,8 +133,9 @@ def test_category_drift_either_side_of_midnight_on_monday(spark, data_dir):
 
 
 def test_a_score_on_the_threshold_is_not_flagged(spark, data_dir):
+    curve = evaluation.threshold_curve(spark, data_dir, multiplier=2)
     assert_rows(
-        evaluation.threshold_curve(spark, data_dir, multiplier=2).where("scorer = 'x' AND threshold_pct IN (28, 29, 90)"),
+        curve.where("scorer = 'x' AND threshold_pct IN (28, 29, 90)"),
         ("x", 28, 1, 1, 0, 3, 3 / 4, 1, 0),
         ("x", 29, 1, 1, 1, 2, 2 / 3, 2 / 3, 160),
         ("x", 90, 2, 0, 3, 0, 0, 0, 220),

@@ -164,7 +164,8 @@ def test_a_copy_delivered_months_later_counts_once_and_state_is_let_go(spark, tm
     assert by_id(accounts.read("account_velocity"), "count_24h") == {"e0": 1, "e1": 1, "e2": 1}
     assert [row.n_transactions for row in velocity.merchant_windows(merchants).collect()] == [1, 1, 1]
     assert {state.numRowsTotal for state in states[2] + states[3]} == {2}
-    assert all(state.numShufflePartitions == 3 and "rocksdbGetCount" in state.customMetrics for state in sum(states, []))
+    for state in sum(states, []):
+        assert state.numShufflePartitions == 3 and "rocksdbGetCount" in state.customMetrics
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
