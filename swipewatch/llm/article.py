@@ -15,6 +15,8 @@ from swipewatch.llm.markup import CONTENT, HEADER, HEADINGS, Block, Element, Pag
 
 # A container may be the article if it has this share of the richest one's prose.
 MIN_PROSE_SHARE = 1 / 3
+# An unnamed container like the article's goes on with it if it has this much prose.
+MIN_SEQUEL_CHARS = 200
 # A container is a menu if this share of its text is links.
 MENU_LINK_SHARE = 0.6
 # The name or date beside a reader's comment has at most so many characters.
@@ -108,7 +110,7 @@ def _marked_article(page: Page, blocks: Sequence[Block]) -> list[Element]:
 def _richest_containers(
     page: Page, blocks: Sequence[Block], container: Mapping[Element, Element], roles: Mapping[int, Role]
 ) -> list[Element]:
-    """The first container from the headline on that is rich in prose, with its siblings of the same name."""
+    """The first container from the headline on that is rich in prose, and those like it in which the text goes on."""
     main = next((element for element in page.elements if element.tag == "main"), page.root)
     blocks = [block for block in blocks if main.holds(block.position)]
     headline = next((at for at, block in enumerate(blocks) if block.owner.tag == "h1"), 0)
@@ -121,7 +123,8 @@ def _richest_containers(
         weights[holder] += roles[token].mean_prose if token in roles and n_holders[token] == 1 else own
     least = MIN_PROSE_SHARE * max(weights.values(), default=0)
     best = next((holder for holder, weight in weights.items() if weight >= least), None)
-    return [holder for holder in weights if holder is best or (best.name and holder.token == best.token)]
+    alike = (holder for holder in weights if holder.token == best.token)
+    return [one for one in alike if one is best or best.name or weights[one] >= max(least, MIN_SEQUEL_CHARS)]
 
 
 def _headline_and_lead(before: Sequence[Block]) -> list[Block]:

@@ -170,3 +170,17 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_file: str |
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", vocabulary, spelled=True), 256).alias("decoded_sha256"),
     )
+
+
+JOBS = (
+    extract_articles,
+    grade_toxicity,
+    find_similar_embeddings,
+    filter_urls,
+    identify_languages,
+    pack_documents,
+    group_near_duplicates,
+    format_chats,
+    search_exact_top_k,
+    encode_and_decode,
+)

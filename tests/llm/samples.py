@@ -15,7 +15,11 @@ SCHEMAS = {
 # Every written table gets these columns too. The operators use the same names for their own.
 CLASHING = """blocked bucket component_id digest draw fingerprint found grade held_out host ids n_chars node offset
     part path position query_id rank rule score severity shard start task template vector verdict""".split()
-SYLLABLES = {"ka": "ka ki ro mu na shi to".split(), "ol": "öl üm ber na gor vän to".split(), "zh": "жи да но мир".split()}
+SYLLABLES = {
+    "ka": "ka ki ro mu na shi to".split(),
+    "ol": "öl üm ber na gor vän to".split(),
+    "zh": "жи да но мир".split(),
+}
 INSULTS = ("blorp", "snarg", "grubnik")
 
 

@@ -55,7 +55,8 @@ def test_characters_of_every_script_are_read_as_the_library_reads_them(vocabular
 
 def test_broken_utf8_stays_within_its_text(vocabulary, tokenizer):
     broken = [b"a \xff b", b"", b"\xe8\xaa", b"\x9e"]
-    assert StreamEncoder(vocabulary).encode_all(broken) == [packed(tokenizer, b.decode(errors="replace")) for b in broken]
+    expected = [packed(tokenizer, text.decode(errors="replace")) for text in broken]
+    assert StreamEncoder(vocabulary).encode_all(broken) == expected
 
 
 @pytest.mark.parametrize("alphabet", ["a", "acgt", "etaoinshr", "語言é", "!'-"])
@@ -110,7 +111,8 @@ def test_decoding_id_by_id_restores_split_characters(vocabulary, tokenizer):
 
 def test_the_job_matches_the_library(spark, small_dir, tmp_path, tokenizer):
     odd = [None, "", " \n", "It's <|endoftext|>É", prose("ol", 50_000, 0), "x" * 300_000]
-    documents = read(small_dir, "documents") + [(-n, text, None) for n, text in enumerate(odd, 1)] + [(None, "a", None)] * 2
+    documents = read(small_dir, "documents") + [(-n, text, None) for n, text in enumerate(odd, 1)]
+    documents += [(None, "a", None)] * 2
     expected = []
     for doc_id, text, _ in documents:
         ids = packed(tokenizer, text or "")

@@ -61,4 +61,5 @@ def test_the_job_matches_brute_force(spark, small_dir, tmp_path):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text, _ in documents}
     expected = [(doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in plain_components(prints).items()]
     data_dir = write_corpus(tmp_path, documents=[*documents, documents[0], (None, "", None)])
-    assert tuples(jobs.group_near_duplicates(spark, data_dir)) == tuples([*expected, expected[0], (None, "0" * 16, None)])
+    expected += [expected[0], (None, "0" * 16, None)]
+    assert tuples(jobs.group_near_duplicates(spark, data_dir)) == tuples(expected)

@@ -70,6 +70,12 @@ def test_a_page_without_a_template(layout):
     assert Template(None).main_text(source.encode()) == article
 
 
+def test_an_article_goes_on_after_an_advert():
+    first, second = prose("ol", 90, 1), prose("ol", 60, 2)
+    source = f"<div><p>{first}</p></div><div><p>Buy now.</p></div><div><p>{second}</p></div>"
+    assert Template(None).main_text(source.encode()) == f"{first} {second}"
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_only_the_template_reveals_an_unmarked_notice(spark, tiny_slices, max_broadcast_bytes):
     pages = [(layout, *build(layout, n, ending=NOTICE * (n % 4 > 0))) for layout in LAYOUTS for n in range(16)]
@@ -89,7 +95,8 @@ def test_copies_and_quoted_passages_are_no_template(spark):
 def test_the_host_shows_where_a_very_short_article_is(spark):
     articles = ["Brief.", *(prose("ol", 200, n) for n in range(5))]
     layout = '<div class="u"><p>{}</p></div><div class="v"><p>{}</p></div>'
-    assert extract(spark, [("host", layout.format(prose("zh", 9, n), text)) for n, text in enumerate(articles)]) == articles
+    pages = [("host", layout.format(prose("zh", 9, n), text)) for n, text in enumerate(articles)]
+    assert extract(spark, pages) == articles
 
 
 def test_classes_out_of_order_or_across_slots_are_invalid():

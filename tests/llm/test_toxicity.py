@@ -57,4 +57,5 @@ def test_the_job_grades_odd_rows(spark, tmp_path):
     labels = [(n, n % 2) for n in range(60)] + [(1, 0), (None, 1), (2, None), (100, 1)]
     odd = [(None, "blorp", None), (100, None, None), (101, "", None), *[(102, "Blorp, blorp!", None)] * 2]
     found = tuples(jobs.grade_toxicity(spark, write_corpus(tmp_path, documents=documents + odd, labels=labels)))
-    assert [(row[0], row[-1]) for row in found] == tuples([(n, "blorp" in (text or "")) for n, text, _ in documents + odd])
+    expected = [(n, "blorp" in (text or "")) for n, text, _ in documents + odd]
+    assert [(row[0], row[-1]) for row in found] == tuples(expected)

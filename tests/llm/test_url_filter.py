@@ -40,7 +40,7 @@ def test_hosts_paths_and_rules(spark, tmp_path):
 def test_the_model_learns_from_hosts_and_from_paths(spark, tmp_path):
     def url(n):
         name = prose("ka", 2, n).replace(" ", "")
-        return [f"http://{name}-casino.info/a", f"http://{name}.info/pills/{n}", f"http://{name}.info/casino/{n}"][n % 3]
+        return f"http://{name}" + ["-casino.info/a", f".info/pills/{n}", f".info/casino/{n}"][n % 3]
 
     labelled = pa.table({"url": [*map(url, range(150)), None], "blocked": [n % 3 < 2 for n in range(151)]})
     pq.write_table(labelled, tmp_path / "labelled.parquet")

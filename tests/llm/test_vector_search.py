@@ -59,14 +59,16 @@ def test_probing_starts_at_home_and_meets_near_vectors_first():
     random, hashes = np.random.default_rng(0), CrossPolytopes(100, 8, seed=1)
     vectors, noise = random.normal(size=(2, 200, 100))
     assert (hashes.probes_needed(vectors, 1e30 * vectors) == 1).all()
-    assert hashes.probes_needed(vectors, vectors + 0.5 * noise).max() < 20 < np.median(hashes.probes_needed(vectors, noise))
+    assert hashes.probes_needed(vectors, vectors + 0.5 * noise).max() < 20
+    assert np.median(hashes.probes_needed(vectors, noise)) > 20
 
 
 def test_recall_on_the_embeddings(spark, medium_dir):
     vectors = dict(read(medium_dir, "embeddings"))
     found, truth = tuples(jobs.find_similar_embeddings(spark, medium_dir)), brute_force(vectors)
     assert [row[:2] for row in found] == [row[:2] for row in truth] and recall(found, truth) >= 0.9
-    assert [row[3] for row in found] == pytest.approx([np.dot(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12)
+    exact = [np.dot(vectors[row[0]], vectors[row[2]]) for row in found]
+    assert [row[3] for row in found] == pytest.approx(exact, 1e-12)
 
 
 def test_recall_holds_beyond_the_sample_with_uneven_norms_and_a_crowd(spark):
