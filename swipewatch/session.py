@@ -39,7 +39,7 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same table or stream in a copy of its session that has other settings. No other job is affected."""
     spark, view = rows.sparkSession, f"swipewatch_{uuid4().hex}"
     session = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     for name, value in {**inherited, **settings}.items():
         session.conf.set(name, value)
     rows.createGlobalTempView(view)
