@@ -33,7 +33,7 @@ class ImpactIndex:
     """The posting segments of one shard. Zero components have no posting."""
 
     def __init__(self, rows: np.ndarray) -> None:
-        self.rows = rows
+        self.rows, self.n_postings = rows, np.count_nonzero(rows, axis=1)
         shift = max(0, int(np.abs(rows).max()).bit_length() - IMPACT_BITS)
         self.postings: list[np.ndarray] = []
         segments = []
@@ -49,8 +49,8 @@ class ImpactIndex:
         """Rows among which the best ``k`` and all their ties are proven to lie, and the postings it took.
 
         A segment adds the most that any of its rows can gain from it. So a row's score is at most its accumulator
-        plus, for each dimension, the greatest gain still unread. The exact scores of ``k`` leading rows give a
-        bar that the k-th best score cannot be under.
+        plus the greatest unread gains of as many dimensions as it has postings left. The exact scores of ``k``
+        leading rows give a bar that the k-th best score cannot be under.
         """
         weight = query[self.dimension]
         gain = weight * np.where(weight > 0, self.greatest, self.least)
@@ -59,18 +59,26 @@ class ImpactIndex:
             return np.arange(len(self.rows)), 0
         read = np.cumsum(self.size[order])
         pauses = np.unique(np.searchsorted(read, np.linspace(0, read[-1], PROOF_ATTEMPTS + 1)[1:])) + 1
-        accumulators = np.zeros(len(self.rows), np.int64)
+        # The low bits of an accumulator count the row's postings down, in the same addition. Gains too large to
+        # leave room for that are rounded up to coarser units, which keeps them bounds.
+        count_bits = len(query).bit_length()
+        unit_bits = max(0, int(abs(gain[order[0]])).bit_length() + 2 * count_bits - 62)
+        gain = -(-gain >> unit_bits)
+        accumulators, steps = self.n_postings.copy(), (gain << count_bits) - 1
         for start, end in zip([0, *pauses], pauses):
             taken, unread = order[start:end], order[end:]
             members = np.concatenate([self.postings[segment] for segment in taken.tolist()])
-            np.add.at(accumulators, members, np.repeat(gain[taken], self.size[taken]))
+            np.add.at(accumulators, members, np.repeat(steps[taken], self.size[taken]))
 
             headroom = np.zeros(len(query), np.int64)
             np.maximum.at(headroom, self.dimension[unread], gain[unread])
-            if len(unread) and headroom.sum() >= accumulators.max():
+            reach = np.append(0, np.sort(headroom)[::-1].cumsum())
+            # No proof is near while an average row could still gain more than the leader has.
+            if len(unread) and reach[(read[-1] - read[end - 1]) // len(self.rows)] >= accumulators.max() >> count_bits:
                 continue
+            ceilings = (accumulators >> count_bits) + reach.take(accumulators & (1 << count_bits) - 1)
             bar = inner_products(self.rows[np.argpartition(accumulators, -k)[-k:]], query).min()
-            possible = accumulators >= bar - headroom.sum()
+            possible = ceilings >= bar >> unit_bits
             if np.count_nonzero(possible) <= k + RESCORED_SHARE * len(self.rows):
                 break
         return np.flatnonzero(possible), int(read[end - 1])

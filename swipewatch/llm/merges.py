@@ -117,5 +117,5 @@ class MergeList:
             ranks[changed] = self._rank(symbols[changed], symbols[changed + 1])
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Each pair's place in the list; the -1 of an absent pair wraps round to ``_NEVER``."""
+        """Each pair's place in the list; the -1 of an absent pair wraps around to ``_NEVER``."""
         return self._pairs.get_indexer(left << 32 | right).astype(np.uint32)

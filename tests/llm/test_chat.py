@@ -51,3 +51,9 @@ def test_the_job_matches_comparing_whole_prefixes(spark, medium_dir, tmp_path, o
     with duckdb.connect() as database:
         database.read_parquet(f"{data_dir}/conversations.parquet").create_view("conversations")
         assert tuples(jobs.format_chats(spark, data_dir)) == tuples(database.sql(jobs.MAXIMAL_CHATS_SQL).fetchall())
+
+
+def test_texts_are_shuffled_once_and_no_python_runs(spark, small_dir):
+    plan = jobs.format_chats(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian"))
+    assert plan.count("Exchange hashpartitioning(conv_id") == 1

@@ -84,7 +84,7 @@ def test_approximate_search_over_few_odd_rows_finds_all(spark, tmp_path):
     assert tuples(jobs.find_similar_embeddings(spark, write_corpus(tmp_path, embeddings=ODD))) == expected
 
 
-@pytest.mark.parametrize("largest", [1, 40, 10**6])
+@pytest.mark.parametrize("largest", [1, 40, 10**6, 6 * 10**8])
 def test_no_member_or_tie_is_ruled_out(largest):
     rows = np.random.default_rng(largest).integers(-largest, largest + 1, (600, 10))
     index = ImpactIndex(rows)
