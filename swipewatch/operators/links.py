@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.metrics import is_fraud
 from swipewatch.operators.skew import Groups, lookup
 from swipewatch.operators.windows import Frame, Min, running
-from swipewatch.sources.scratch import materialize
+from swipewatch.sources.scratch import materialize, materialize_measured
 
 _EDGE = ("node", "other")
 
@@ -21,26 +21,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     downward = edges.select(F.greatest(*_EDGE).alias("node"), F.least(*_EDGE).alias("other"))
-    stars = downward.where(node != other)
-    while True:
-        both_ways = stars.select(*_EDGE).union(stars.select(*reversed(_EDGE)))
-        hubs = Groups.of(both_ways, "node", identity=_EDGE)
-        nearest_least = Min("other", Frame.WHOLE)
+    stars, n_edges, n_moved = downward.where(node != other), None, None
+    while n_moved != 0:
+        hubs, greater_ends = (Groups.of(stars, end, identity=_EDGE, n_rows=n_edges) for end in ("other", "node"))
         # Every node hands its greater neighbours to the least node that it knows.
-        large = (
-            running(both_ways, hubs, ["other"], least=nearest_least)
-            .where(other > node)
-            .select(other.alias("node"), F.least(node, least).alias("other"), (least < node).alias("moved"))
+        least_known = stars.groupBy("node").agg(F.min("other")).toDF("other", "least")
+        large = lookup(stars, least_known, hubs).select(
+            node, F.coalesce(least, other).alias("other"), least.isNotNull().alias("moved")
         )
         # Every node hands its lesser neighbours, and itself, to the least of them.
-        small = running(large, hubs, ["other"], least=nearest_least).select(
+        small = running(large, greater_ends, ["other"], least=Min("other", Frame.WHOLE)).select(
             F.when(other == least, node).otherwise(other).alias("node"),
             least.alias("other"),
             (F.col("moved") | (other != least)).alias("moved"),
         )
-        stars = materialize(small.groupBy(*_EDGE).agg(F.max("moved").alias("moved")))
-        if stars.where("moved").isEmpty():
-            break
+        distinct = small.groupBy(*_EDGE).agg(F.max("moved").alias("moved"))
+        stars, (n_edges, n_moved) = materialize_measured(distinct, F.count("*"), F.count_if("moved"))
     members = stars.select(*_EDGE).union(stars.select(other, other)).union(downward.where(node == other))
     return members.groupBy("node").agg(F.min("other").alias("root"))
 
