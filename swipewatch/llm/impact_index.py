@@ -30,18 +30,19 @@ def quantise(vector: Column | str, scale: float) -> Column:
 
 
 class ImpactIndex:
-    """The posting segments of one shard. Zero components have no posting."""
+    """The posting segments of one shard, each a packed list of rows. Zero components have no posting."""
 
     def __init__(self, rows: np.ndarray) -> None:
         self.rows, self.n_postings = rows, np.count_nonzero(rows, axis=1)
         shift = max(0, int(np.abs(rows).max()).bit_length() - IMPACT_BITS)
-        self.postings: list[np.ndarray] = []
+        self.postings: list[bytes] = []
+        self.row_type = np.min_scalar_type(len(rows))
         segments = []
         for dimension, values in enumerate(np.ascontiguousarray(rows.T)):
             posted = np.flatnonzero(values)
             posted = posted[np.argsort(values[posted], kind="stable")]
             for members in filter(len, np.split(posted, np.flatnonzero(np.diff(values[posted] >> shift)) + 1)):
-                self.postings.append(members)
+                self.postings.append(members.astype(self.row_type).tobytes())
                 segments.append((dimension, values[members[0]], values[members[-1]], len(members)))
         self.dimension, self.least, self.greatest, self.size = np.array(segments, np.int64).reshape(-1, 4).T.copy()
 
@@ -67,8 +68,8 @@ class ImpactIndex:
         accumulators, steps = self.n_postings.copy(), (gain << count_bits) - 1
         for start, end in zip([0, *pauses], pauses):
             taken, unread = order[start:end], order[end:]
-            members = np.concatenate([self.postings[segment] for segment in taken.tolist()])
-            np.add.at(accumulators, members, np.repeat(steps[taken], self.size[taken]))
+            members = np.frombuffer(b"".join([self.postings[segment] for segment in taken.tolist()]), self.row_type)
+            np.add.at(accumulators, members.astype(np.intp), np.repeat(steps[taken], self.size[taken]))
 
             headroom = np.zeros(len(query), np.int64)
             np.maximum.at(headroom, self.dimension[unread], gain[unread])
