@@ -5,7 +5,8 @@ cut that score into grades::
 
     P(grade > k) = logistic(score - threshold[k])
 
-Weights are sparse and never negative, so harmless text around abuse does not hide it.
+Weights are sparse and never negative, so harmless text around abuse does not hide it. Each is penalised in inverse
+proportion to the evidence for its term, so a rare word that two toxic texts share by chance gets next to none.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from math import log2
 
 import numpy as np
 import pyarrow.compute as pc
@@ -27,9 +28,13 @@ from swipewatch.sources.scratch import materialize, scratch_scope
 
 # The beginnings of a word that stand for its inflected forms.
 STEM_LENGTHS = (4, 5, 6, 7)
-# A term becomes a feature if so many toxic texts have it, at so many times its rate among harmless texts.
+# A term becomes a feature if so many toxic texts have it, at so many times its rate among harmless texts, with
+# so much evidence: the log of how much likelier its own split between the two makes its uses than chance does.
 MIN_TOXIC_TEXTS = 2
-MIN_LIFT = 4.0
+MIN_LIFT = 2.0
+MIN_EVIDENCE = 5.0
+# As evidence, a text uses a stem once for each different word that begins with it, up to so many times.
+MAX_USES = 3
 
 _WORD = re.compile(r"\w+")
 
@@ -57,7 +62,8 @@ class SeverityModel:
 def severity_of(text: Column | str, model: SeverityModel) -> Column:
     """A struct of ``expected_severity``, the median ``grade`` and ``toxic_probability``, from all words of a text.
 
-    Null and empty texts score as any text without a weighted term. An even chance takes the milder grade.
+    A line that a text repeats counts once. Null and empty texts score as any text without a weighted term. An even
+    chance takes the milder grade.
     """
     return map_bytes(utf8(text), "expected_severity double, grade int, toxic_probability double", model.predict)
 
@@ -67,14 +73,16 @@ def fit_severity_model(
     grades: DataFrame,
     max_rows: int = 20_000,
     max_terms: int = 20_000,
-    sparsity: float = 6.0,
+    sparsity: float = 1.0,
+    shrinkage: float = 3.0,
     split_at: Sequence[int] = (),
     seed: int = SEED,
 ) -> SeverityModel:
     """Learn from ``documents`` (doc_id, text) and their ``grades`` (doc_id, grade), where 0 is harmless.
 
     At most ``max_rows`` graded documents are drawn and read whole, and the ``max_terms`` most telling terms
-    become features. ``sparsity`` scales their L1 penalty, which is lighter the more telling a term is.
+    become features. ``sparsity`` and ``shrinkage`` scale their L1 and L2 penalties. The latter shares weight
+    between a word and its stems, which is what carries over to forms that no graded text has.
 
     Labels that only say 0 or 1 can be refined: a first fit weighs the abuse in each text, and a toxic text
     rises by one grade for each multiple in ``split_at`` that it holds of the least amount that is toxic.
@@ -92,17 +100,18 @@ def fit_severity_model(
         sizes = dict(sample.groupBy("grade").count().collect())
         if len(sizes) < 2:
             return SeverityModel(tuple(sizes) or (0,), (), {})
-        log_lifts = _telling_terms(sample, sizes, max_terms)
-        labels, (rows, columns, values) = _sparse_matrix(sample, list(log_lifts))
-    penalties = sparsity / np.array(list(log_lifts.values())) ** 2
+        evidence = _telling_terms(sample, sizes, max_terms)
+        labels, (rows, columns, values) = _sparse_matrix(sample, list(evidence))
+    doubt = 1 / np.array(list(evidence.values()))
+    penalties = sparsity * doubt, shrinkage * doubt
 
     if split_at and set(sizes) == {0, 1}:
-        weights, (threshold,) = fit_cumulative_link(rows, columns, values, labels, penalties)
+        weights, (threshold,) = fit_cumulative_link(rows, columns, values, labels, *penalties)
         abuse = np.bincount(rows, weights[columns] * values, len(labels))
         labels = labels * (1 + np.searchsorted(np.multiply(split_at, abs(threshold)), abuse))
     levels, ranks = np.unique(labels, return_inverse=True)
-    weights, thresholds = fit_cumulative_link(rows, columns, values, ranks, penalties)
-    weighted = {term: weight for term, weight in zip(log_lifts, weights.tolist()) if weight}
+    weights, thresholds = fit_cumulative_link(rows, columns, values, ranks, *penalties)
+    weighted = {term: weight for term, weight in zip(evidence, weights.tolist()) if weight}
     return SeverityModel(tuple(levels.tolist()), tuple(thresholds.tolist()), weighted)
 
 
@@ -111,16 +120,18 @@ def fit_cumulative_link(
     columns: np.ndarray,
     values: np.ndarray,
     ranks: np.ndarray,
-    penalties: np.ndarray,
+    l1: np.ndarray,
+    l2: np.ndarray | float = 0.0,
     n_steps: int = 600,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalised likelihood, by projected Adam.
 
     The first three arrays are the entries of a sparse matrix. ``ranks`` numbers each row's grade from 0, with
-    none skipped. Thresholds are fitted as the first one and the positive gaps after it, which keeps them ordered.
+    none skipped, and ``l1`` and ``l2`` are each weight's penalties. Thresholds are fitted as the first one and the
+    positive gaps after it, which keeps them ordered.
     """
     shares = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
-    n_features, n_bounds = len(penalties), len(shares) + 2
+    n_features, n_bounds = len(l1), len(shares) + 2
     point = np.concatenate([np.zeros(n_features), np.diff(np.log(shares / (1 - shares)), prepend=0)])
     floor = np.concatenate([np.zeros(n_features), [-np.inf], np.full(len(shares) - 1, 1e-3)])
     mean, square = np.zeros_like(point), np.zeros_like(point)
@@ -132,7 +143,7 @@ def fit_cumulative_link(
         squeeze = 1 / np.expm1(np.diff(bounds))[ranks]
         d_lower, d_upper = below + squeeze, above - 1 - squeeze
         d_bounds = np.bincount(ranks, d_lower, n_bounds) + np.bincount(ranks + 1, d_upper, n_bounds)
-        d_weights = np.bincount(columns, (1 - above - below)[rows] * values, n_features) + penalties
+        d_weights = np.bincount(columns, (1 - above - below)[rows] * values, n_features) + l1 + l2 * point[:n_features]
         gradient = np.concatenate([d_weights, np.cumsum(d_bounds[-2:0:-1])[::-1]])
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
@@ -142,20 +153,29 @@ def fit_cumulative_link(
 
 
 def _telling_terms(sample: DataFrame, sizes: Mapping[int, int], max_terms: int) -> dict[str, float]:
-    """The terms that best set the texts of higher grades apart from those of the lowest, with their log lift."""
-    n_mild = sizes[min(sizes)]
-    n_severe = sum(sizes.values()) - n_mild
-    distinct = map_bytes(utf8("text"), "array<string>", lambda texts: [_distinct_terms(text) for text in texts])
+    """The terms that best set the texts of higher grades apart from those of the lowest, with their evidence."""
+    n_texts, n_mild = sum(sizes.values()), sizes[min(sizes)]
+    n_severe = n_texts - n_mild
+    uses = map_bytes(utf8("text"), "array<struct<term: string, n: int>>", lambda texts: list(map(_uses, texts)))
     is_severe, severe, mild = F.col("grade") > min(sizes), F.col("severe"), F.col("mild")
     counts = (
-        sample.select("grade", F.explode_outer(distinct).alias("term"))
+        sample.select("grade", F.inline_outer(uses))
         .groupBy("term")
-        .agg(F.count_if(is_severe).alias("severe"), F.count_if(~is_severe).alias("mild"))
+        .agg(
+            F.count_if(is_severe).alias("severe_texts"),
+            F.sum(F.when(is_severe, F.col("n")).otherwise(0)).alias("severe"),
+            F.sum(F.when(~is_severe, F.col("n")).otherwise(0)).alias("mild"),
+        )
     )
+
+    def surprise(seen: Column, n_of_kind: int) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (severe + mild) * n_texts / n_of_kind)).otherwise(0.0)
+
     lift = (severe / n_severe) / ((mild + 0.5) / (n_mild + 0.5))
-    telling = counts.where((severe >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT)).dropna()
-    best = telling.orderBy(F.desc(severe * F.log(lift)), "term").limit(max_terms)
-    return dict(best.select("term", F.log(lift)).collect())
+    evidence = surprise(severe, n_severe) + surprise(mild, n_mild)
+    is_telling = (F.col("severe_texts") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE)
+    best = counts.where(is_telling).dropna().orderBy(F.desc(evidence), "term").limit(max_terms)
+    return dict(best.select("term", evidence).collect())
 
 
 def _sparse_matrix(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -173,24 +193,25 @@ def _sparse_matrix(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray,
 
 
 def _words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
+    distinct_lines = b"\n".join(dict.fromkeys(text.split(b"\n")))
+    return _WORD.findall(distinct_lines.decode(errors="replace").lower())
 
 
 def _terms(words: Collection[str]) -> list[str]:
     return [*words, *(f"{word[:length]}-" for length in STEM_LENGTHS for word in words if len(word) >= length)]
 
 
-def _distinct_terms(text: bytes) -> list[str]:
-    return list(set(_terms(set(_words(text)))))
+def _uses(text: bytes) -> list[tuple[str, int]]:
+    return [(term, min(n_forms, MAX_USES)) for term, n_forms in Counter(_terms(set(_words(text)))).items()]
 
 
 def _features(texts: Sequence[bytes], vocabulary: Collection[str]) -> Iterator[list[tuple[str, float]]]:
-    """For each text, the terms of ``vocabulary`` that it has, with 1 + log of how often."""
+    """For each text, the terms of ``vocabulary`` that it has, with log2 of one more than how often."""
     shortest = min(STEM_LENGTHS)
     beginnings = {term[:shortest] for term in vocabulary}
     for text in texts:
         counts = Counter(_terms([word for word in _words(text) if word[:shortest] in beginnings]))
-        yield [(term, 1 + log(count)) for term, count in counts.items() if term in vocabulary]
+        yield [(term, log2(1 + count)) for term, count in counts.items() if term in vocabulary]
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:

@@ -35,6 +35,20 @@ def test_unseen_texts_get_their_grade_wherever_the_abuse_stands(spark):
     assert [expected for expected, *_ in found] == pytest.approx([0, 1, 2, 3], abs=0.25)
 
 
+def test_a_repeated_line_counts_once():
+    model = SeverityModel((0, 1), (1.5,), {"blorp": 1.0})
+    once, pasted, twice = model.predict([b"a blorp", b"a blorp\n" * 9, b"a blorp\nthe blorp"])
+    assert once == pasted and (once[1], twice[1]) == (0, 1)
+
+
+def test_a_stem_carries_over_to_new_forms_and_a_coincidence_weighs_nothing(spark):
+    abuse = [f"blorp{prose('ol', 1, n)} blorp{prose('ol', 1, -n)}" + " teapot" * (n < 2) for n in range(12)]
+    documents = [(n, f"{prose('ka', 20, n)} {words}", None) for n, words in enumerate(abuse + [""] * 100)]
+    model = fit(spark, documents, [(n, int(n < len(abuse))) for n in range(len(documents))])
+    assert [grade for _, grade, _ in model.predict([b"blorpish blorpers", b"teapot " * 9])] == [1, 0]
+    assert "teapot" not in model.weights
+
+
 def test_held_out_accuracy(spark, medium_dir):
     documents, labels = read(medium_dir, "documents"), dict(read(medium_dir, "labels"))
     model = fit(spark, documents, [item for item in labels.items() if item[0] % 3], split_at=jobs.ABUSE_MULTIPLES)
