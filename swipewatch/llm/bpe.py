@@ -56,6 +56,7 @@ class Vocabulary:
         self.merges = MergeList(model["vocab"], pairs, self.suffix)
         self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self.tokens = {number: token for token, number in {**model["vocab"], **self.special}.items()}
+        self.narrowest_id = np.min_scalar_type(max(self.tokens)).newbyteorder("<")
         alternatives = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
         self.special_pattern = re.compile(f"({alternatives or '(?!)'})")
         self._words = regex.compile(_WORD_PATTERN)
@@ -216,12 +217,18 @@ class StreamDecoder:
         return ["".join([*map(self.feed, _chunks(packed)), self.finish()]) for packed in sequences]
 
 
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
+def encode(text: Column | str, vocabulary: Vocabulary, narrow: bool = False) -> Column:
     """The packed ids of a whole text; none for a null or blank one.
 
     No special token is added, but one that the text spells out gets its id. Broken UTF-8 reads as U+FFFD.
+    ``narrow`` ids are of the vocabulary's ``narrowest_id`` type, which suits ids that are about to be shuffled.
     """
-    return map_bytes(utf8(text), "binary", StreamEncoder(vocabulary).encode_all, CHUNK_BYTES)
+    encoder = StreamEncoder(vocabulary)
+
+    def narrowed(texts: Sequence[bytes]) -> list[bytes]:
+        return [repack(ids, ID, vocabulary.narrowest_id) for ids in encoder.encode_all(texts)]
+
+    return map_bytes(utf8(text), "binary", narrowed if narrow else encoder.encode_all, CHUNK_BYTES)
 
 
 def decode(packed: Column | str, vocabulary: Vocabulary, spelled: bool = False) -> Column:
@@ -229,9 +236,14 @@ def decode(packed: Column | str, vocabulary: Vocabulary, spelled: bool = False)
     return map_bytes(F.coalesce(packed, F.lit(b"")), "string", StreamDecoder(vocabulary, spelled).decode_all)
 
 
-def token_count(packed: Column | str) -> Column:
+def token_count(packed: Column | str, id_type: np.dtype = ID) -> Column:
     """The number of packed ids."""
-    return (F.octet_length(packed) / ID.itemsize).cast("long")
+    return (F.octet_length(packed) / id_type.itemsize).cast("long")
+
+
+def repack(packed: bytes, given: np.dtype, wanted: np.dtype) -> bytes:
+    """The same ids in another width."""
+    return np.frombuffer(packed, given).astype(wanted).tobytes()
 
 
 def _without_text_ends(data: bytes) -> bytes:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm import bpe, chat, cross_polytope, impact_index, packing, simhash, templates, url_filter
 from swipewatch.llm.language import fit_language_model, language_of
-from swipewatch.llm.merges import ID
 from swipewatch.llm.toxicity import SeverityModel, fit_severity_model, severity_of
 from swipewatch.sources.filesystem import hadoop_path
 
@@ -52,9 +51,10 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> SeverityModel:
 
 def pack_texts(documents: DataFrame, capacity: int = 2_048, tokenizer_file: str | None = None) -> DataFrame:
     """Encode each text, null as empty, end it with ``END_OF_DOCUMENT`` and pack it; see :func:`packing.pack`."""
-    ending = F.lit(END_OF_DOCUMENT.to_bytes(ID.itemsize, "little"))
-    ids = F.concat(bpe.encode("text", load_vocabulary(tokenizer_file)), ending)
-    pieces = packing.pack(documents.select("doc_id", ids.alias("ids")), capacity)
+    vocabulary = load_vocabulary(tokenizer_file)
+    ending = F.lit(END_OF_DOCUMENT.to_bytes(vocabulary.narrowest_id.itemsize, "little"))
+    ids = F.concat(bpe.encode("text", vocabulary, narrow=True), ending)
+    pieces = packing.pack(documents.select("doc_id", ids.alias("ids")), capacity, id_type=vocabulary.narrowest_id)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

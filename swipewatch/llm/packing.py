@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from swipewatch.functions.draws import SEED, random_long
-from swipewatch.llm.bpe import token_count
+from swipewatch.llm.bpe import repack, token_count
 from swipewatch.llm.merges import ID
 
 MAX_TASKS = 200_000
@@ -107,12 +107,13 @@ def pack(
     max_padding: float = 0.005,
     shard_documents: int = 8_192,
     seed: int = SEED,
+    id_type: np.dtype = ID,
 ) -> DataFrame:
-    """Pack ``encoded`` (doc_id, packed ``ids``) into sequences of at most ``capacity`` tokens.
+    """Pack ``encoded`` (doc_id, ``ids`` packed as ``id_type``) into sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: ``doc_id``, its ``start`` in the document, ``doc_tokens``, ``length``,
     ``sequence_id``, its ``offset`` there, gapless from 0, and its ``ids``. Every id lies in exactly one piece.
-    Sequence ids are unique, but not consecutive.
+    Sequence ids are unique, but not consecutive. Ids are shuffled as narrow as they come, and returned in 32 bits.
 
     A document longer than a window is cut into full windows and a rest. Others stay whole, unless a shard of
     about ``shard_documents`` ends with more than ``max_padding`` pad tokens per real one: then just enough of
@@ -123,18 +124,20 @@ def pack(
         raise ValueError(f"a window must hold a token, got {capacity}")
     n_shards = max(1, ceil(encoded.count() / shard_documents))
     start, doc_tokens = F.col("start"), F.col("doc_tokens")
+    width = id_type.itemsize
     starts = F.when(doc_tokens > 0, F.sequence(F.lit(0), doc_tokens - 1, F.lit(capacity)))
     pieces = (
-        encoded.select(F.col("doc_id").cast("long"), "ids", token_count("ids").alias("doc_tokens"))
+        encoded.select(F.col("doc_id").cast("long"), "ids", token_count("ids", id_type).alias("doc_tokens"))
         .withColumn("start", F.explode(starts))
-        .withColumn("ids", F.substring("ids", (start * ID.itemsize + 1).cast("int"), capacity * ID.itemsize))
+        .withColumn("ids", F.substring("ids", (start * width + 1).cast("int"), capacity * width))
         .withColumn("draw", random_long(seed, "packing", "doc_id", start, "ids"))
         .withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
     )
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(_read_rows(batches), key=lambda row: row[0]):
-            windows = pack_pieces((Piece(*row[1:]) for row in rows), capacity, max_padding)
+            arriving = (Piece(*place, repack(ids, id_type, ID)) for _, *place, ids in rows)
+            windows = pack_pieces(arriving, capacity, max_padding)
             placed = _lay_out(zip(count(shard, n_shards), windows))
             while done := list(islice(placed, _PIECES_AT_ONCE)):
                 yield pa.record_batch(list(zip(*done)), schema=_PLACED)

@@ -78,3 +78,12 @@ def test_the_job_packs_every_token_with_little_padding(spark, small_dir, tmp_pat
     documents = read(small_dir, "documents") + [(-n, text, None) for n, text in enumerate(odd, 1)]
     expected = {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text, _ in documents}
     assert assert_packed(jobs.pack_documents(spark, write_corpus(tmp_path, documents=documents)), expected) < 0.01
+
+
+def test_narrow_ids_come_back_in_32_bits(spark, vocabulary):
+    documents = {n: [65_535, 0, 256, 1][: n % 4 + 1] * n for n in range(1, 20)}
+    packed = [np.array(ids, vocabulary.narrowest_id).tobytes() for ids in documents.values()]
+    encoded = spark.createDataFrame(pa.table({"doc_id": list(documents), "ids": packed}))
+    pieces = pack(encoded, 16, id_type=vocabulary.narrowest_id)
+    assert vocabulary.narrowest_id.itemsize == 2
+    assert_packed(pieces.selectExpr("*", "crc32(ids) AS ids_crc32"), documents, 16)
