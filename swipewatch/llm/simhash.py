@@ -21,7 +21,7 @@ from swipewatch.functions.draws import one_in
 from swipewatch.llm.batches import map_bytes, utf8
 from swipewatch.operators.links import connected_components
 from swipewatch.operators.skew import Groups, lookup
-from swipewatch.sources.scratch import materialize
+from swipewatch.sources.scratch import materialize, materialize_measured
 
 BITS = 64
 HASH_SEED = 42
@@ -81,10 +81,17 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, block_rows: int
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Of each group the document with the least ``doc_id``, once, with all its columns. Rows without an id go."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of each group the document with the least ``doc_id``, once, with all its columns. Rows without an id go.
+
+    The ids that stay are stored, so Spark knows whether it may broadcast them and leave the texts where they are.
+    Rows that share an id collapse within each partition first, so that no id weighs on one task.
+    """
+    groups = near_duplicate_groups(documents, shingle_words, max_distance).dropna()
+    stays = F.max(F.col("doc_id") == F.col("component_id")).alias("stays")
+    decided = groups.groupBy("doc_id").agg(stays, (F.count("*") > 1).alias("repeats"))
+    decided, (n_repeating,) = materialize_measured(decided, F.count_if("repeats"))
+    distinct = documents.dropDuplicates(["doc_id"]) if n_repeating else documents
+    return distinct.join(decided.where("stays").select("doc_id"), "doc_id", "left_semi")
 
 
 def _spanning_links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from swipewatch.llm import jobs, simhash
-from tests.llm.samples import prose, read, tuples, write_corpus
+from tests.llm.samples import prose, read, table, tuples, write_corpus
 
 
 def plain_fingerprint(text):
@@ -63,3 +63,11 @@ def test_the_job_matches_brute_force(spark, small_dir, tmp_path):
     data_dir = write_corpus(tmp_path, documents=[*documents, documents[0], (None, "", None)])
     expected += [expected[0], (None, "0" * 16, None)]
     assert tuples(jobs.group_near_duplicates(spark, data_dir)) == tuples(expected)
+
+
+@pytest.mark.parametrize("n_repeats", [1, 50])
+def test_one_document_of_each_group_stays_once(spark, n_repeats):
+    first, other = (1, prose("ka", 50, 1), "ka"), (3, prose("ka", 50, 3), None)
+    copies = [(2, first[1].upper(), "ka"), (None, first[1], "ka"), (None, prose("ka", 50, 4), "ka")]
+    documents = table(spark, "documents", [first, *copies] * n_repeats + [other]).withColumnRenamed("lang", "stays")
+    assert tuples(simhash.drop_near_duplicates(documents)) == [first, other]
