@@ -2,6 +2,9 @@
 
 A batch of windows is an array of byte values, (position, window), filled up with ``PAD``. Both directions step
 together, so states are (direction, window, unit), and the gates are stacked in front: reset, update, candidate.
+
+Gates and candidates are squashed by the softsign, x / (1 + |x|) (Glorot and Bengio 2010). It is plain arithmetic,
+whereas tanh takes most of a step's time on processors for which NumPy has no fast form of it.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import numpy as np
 
 PAD = 256
 _SYMBOLS = 257
-_SHUT = -1e4
+_SHUT = -1e30
 
 
 @dataclass
@@ -48,7 +51,7 @@ class ByteGru:
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy per byte, for each of :attr:`weights`, by backpropagation through time."""
-        steps = list(self._steps(windows))
+        steps = [[values.copy() for values in step] for step in self._steps(windows)]
         states = np.stack([state for state, *_ in steps])
         real = windows != PAD
         d_logits = self._probabilities(windows, states)
@@ -64,9 +67,9 @@ class ByteGru:
             before = states[at - 1] if at else np.zeros_like(reset)
             d_state = d_state + d_states[at]
             d_gates = d_inputs[at]
-            d_gates[2] = d_state * update * (1 - candidate * candidate)
-            d_gates[1] = d_state * (candidate - before) * 2 * update * (1 - update)
-            d_gates[0] = d_gates[2] * recalled * 2 * reset * (1 - reset)
+            d_gates[2] = d_state * update * (1 - np.abs(candidate)) ** 2
+            d_gates[1] = d_state * (candidate - before) * 2 * np.minimum(update, 1 - update) ** 2
+            d_gates[0] = d_gates[2] * recalled * 2 * np.minimum(reset, 1 - reset) ** 2
             d_recalled = d_gates.copy()
             d_recalled[2] *= reset
             d_recurrent += before.swapaxes(1, 2) @ d_recalled
@@ -90,21 +93,26 @@ class ByteGru:
                 weight -= size * mean / (np.sqrt(square) + 1e-8)
 
     def _steps(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per position: the new state, the gates, and what the old state offered the candidate."""
+        """Per position: the new state, the gates, and what the old state offered the candidate.
+
+        Each step overwrites the arrays of the one before, which keeps them in the processor's cache.
+        """
         n_units = self.inputs.shape[-1]
         table = self.inputs.reshape(-1, n_units)
         state = np.zeros((2, windows.shape[1], n_units), table.dtype)
+        gates, recalled = np.empty((2, 3, *state.shape), table.dtype)
+        valves, (reset, update, candidate), spare = gates[:2], gates, recalled[0]
         for rows in _input_rows(windows):
-            gates, recalled = table.take(rows, axis=0), state @ self.recurrent
-            valves, (reset, update, candidate) = gates[:2], gates
-            # (1 + tanh) / 2 is a logistic function, and cheaper in NumPy than one built on exp.
+            table.take(rows, axis=0, out=gates, mode="clip")
+            np.matmul(state, self.recurrent, out=recalled)
             valves += recalled[:2]
-            np.tanh(valves, out=valves)
+            _softsign(valves, spare=recalled[:2])
             valves += 1
             valves *= 0.5
-            candidate += reset * recalled[2]
-            np.tanh(candidate, out=candidate)
-            state = state + update * (candidate - state)
+            candidate += np.multiply(reset, recalled[2], out=spare)
+            _softsign(candidate, spare)
+            np.subtract(candidate, state, out=spare)
+            state += np.multiply(update, spare, out=spare)
             yield state, gates, recalled[2]
 
     def _probabilities(self, windows: np.ndarray, states: Iterable[np.ndarray]) -> np.ndarray:
@@ -114,10 +122,16 @@ class ByteGru:
         return odds * ((windows != PAD)[:, None] / odds.sum(axis=1, keepdims=True))
 
 
+def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
+    np.abs(values, out=spare)
+    spare += 1
+    values /= spare
+
+
 def _input_rows(windows: np.ndarray) -> np.ndarray:
     """Rows of the flattened input table, as (position, gate, direction, window)."""
     both_ways = np.stack([windows, windows[::-1]], axis=1)
-    return both_ways[:, None] + _SYMBOLS * np.arange(6).reshape(3, 2, 1)
+    return both_ways[:, None] + _SYMBOLS * np.arange(6, dtype=np.int16).reshape(3, 2, 1)
 
 
 def cut_windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 64
 EXCERPT_CHARS = 256
 _TRAINING_WINDOWS = 64
-_LABELLING_WINDOWS = 512
+_LABELLING_WINDOWS = 256
 _LETTER = r"\p{L}"
 
 
