@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.functions.clock import minutes_between
+from swipewatch.functions.clock import micros, micros_between, minutes_between
 from swipewatch.functions.metrics import fraud_rate
-from swipewatch.operators.skew import restrict
-from swipewatch.sources.scratch import materialize
+from swipewatch.operators.skew import Groups, lookup, restrict
+from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.store import Change, Store
 from swipewatch.streaming.feeds import drop_copies, read_seed, with_read_time
 from swipewatch.streaming.sink import write_batches
@@ -35,24 +35,37 @@ def start_confirmations(
 
     No time in the data has a watermark, so neither the order of the feeds nor a wrongly dated row can make Spark
     drop anything. A payment stays in state for ``period`` plus ``patience`` on the wall clock after it was read.
-    The far fewer reports stay for good, as their payments may yet turn up.
+    The far fewer reported ids stay for good, as their payments may yet turn up.
+
+    State takes an id once per batch, however many times it is reported. The times are appended to ``reports``, of
+    which a batch reads only the span that its payments could match; Parquet's statistics let it skip the rest.
     """
     reported, paid = F.col("reported_time"), F.col("transaction_time")
+    dated = reports.select("event_id", reported).dropna()
     made = with_read_time(payments.select(*_CONFIRMED, paid), "_read_at")
-    dated = with_read_time(reports.select(F.col("event_id").alias("_reported_id"), reported).dropna(), "_heard_at")
+    named = with_read_time(dated.select(F.col("event_id").alias("_reported_id")), "_heard_at")
     awaited = F.col("_heard_at") <= F.col("_read_at") + (period + patience)
     meetings = drop_copies(made, ["event_id", "_read_at"]).join(
-        drop_copies(dated, dated.columns), (F.col("event_id") == F.col("_reported_id")) & awaited
+        drop_copies(named, named.columns), (F.col("event_id") == F.col("_reported_id")) & awaited
     )
 
     def confirm(batch: DataFrame, change: Change) -> None:
-        delay = minutes_between(paid, reported).alias("delay_minutes")
-        matches = batch.where(reported.between(paid, paid + period)).select(*_CONFIRMED, reported, delay)
-        known = restrict(store.read("confirmed_frauds", like=matches), matches, "event_id")
-        earliest = [F.min(name).alias(name) for name in ("reported_time", "delay_minutes")]
-        change.upsert("confirmed_frauds", matches.unionByName(known).groupBy(*_CONFIRMED).agg(*earliest), ["event_id"])
-
-    return write_batches(meetings.select(*_CONFIRMED, paid, reported), store, confirm, **options)
+        news = batch.select("event_id", F.unix_micros(reported).alias("reported_micros")).dropna().distinct()
+        suspects, span = materialize_measured(
+            batch.where(reported.isNull()).select(*_CONFIRMED, paid).distinct(),
+            F.min(F.unix_micros(paid)),
+            F.max(F.unix_micros(paid) + micros(period)),
+        )
+        heard = store.read("reports", like=news).union(news).where(F.col("reported_micros").between(*map(F.lit, span)))
+        heard = heard.select("event_id", F.timestamp_micros("reported_micros").alias("reported_time"))
+        met = lookup(heard, suspects, Groups.of(heard, "event_id", identity=heard.columns))
+        matches = met.where(micros_between(paid, reported).between(0, micros(period))).groupBy(*_CONFIRMED)
+        delay = F.min(minutes_between(paid, reported)).alias("delay_minutes")
+        change.upsert("confirmed_frauds", matches.agg(F.min(reported).alias("reported_time"), delay), ["event_id"])
+        change.append("reports", news)
+
+    suspects_and_reports = meetings.select(*_CONFIRMED, paid).unionByName(dated, allowMissingColumns=True)
+    return write_batches(suspects_and_reports, store, confirm, **options)
 
 
 def _merchant_risk(tallies: DataFrame) -> DataFrame:

@@ -234,3 +234,24 @@ def test_a_payment_dated_ahead_hides_no_later_fraud(spark, tmp_path, store, n_ba
         reported = deliver(spark, tmp_path, reports[batch::n_batches], "fraud_reports")
         labels.start_confirmations(made, reported, store, state_partitions=2).awaitTermination()
     assert by_id(store.read("confirmed_frauds"), "reported_time") == {"fraud": at(days=12)}
+
+
+def test_an_event_reported_at_many_times_takes_no_more_state(spark, tmp_path, store, tiny_slices):
+    batches = [([], range(-200, 0)), ([], range(7, 200)), ([payment("e1", at())], []), ([], range(200, 400))]
+    for made, hours in batches:
+        reported = deliver(spark, tmp_path, [report("e1", at(hour)) for hour in hours], "fraud_reports")
+        query = labels.start_confirmations(deliver(spark, tmp_path, made), reported, store, state_partitions=2)
+        query.awaitTermination()
+    assert by_id(store.read("confirmed_frauds"), "reported_time") == {"e1": at(7)}
+    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == len(batches)
+
+
+def test_the_reporting_period_is_720_hours_also_when_clocks_change(spark, tmp_path, store):
+    made, reported, days = [], [], range(0, 365, 20)
+    for day in days:
+        for name, hours in ((f"in time {day}", 720), (f"too late {day}", 720.01)):
+            made.append(payment(name, at(days=day)))
+            reported.append(report(name, at(hours, days=day)))
+    feeds = deliver(spark, tmp_path, made), deliver(spark, tmp_path, reported, "fraud_reports")
+    labels.start_confirmations(*feeds, store, state_partitions=2).awaitTermination()
+    assert by_id(store.read("confirmed_frauds"), "delay_minutes") == {f"in time {day}": 720 * 60 for day in days}
