@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
+# No shuffle has more tasks than this. Beyond it, a task works through several units of bounded size.
+MAX_TASKS = 200_000
 
 
 def utf8(text: Column | str) -> Column:

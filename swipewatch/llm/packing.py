@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from swipewatch.functions.draws import SEED, random_long
+from swipewatch.llm.batches import MAX_TASKS
 from swipewatch.llm.bpe import repack, token_count
 from swipewatch.llm.merges import ID
 
-MAX_TASKS = 200_000
 _PIECES_AT_ONCE = 512
 _NUMBERS = ("doc_id", "start", "doc_tokens", "length", "sequence_id", "offset")
 _PLACED = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from swipewatch.llm.batches import MAX_TASKS
 from swipewatch.sources.scratch import materialize
 
 SHARD_ROWS = 32_768
 # No shard or block of queries holds more than about so many components, however long the vectors are.
 BLOCK_COMPONENTS = 4 << 20
-MAX_TASKS = 200_000
 _MIN_BLOCK_QUERIES = 32
 
 # Takes a block of queries and a shard, both sorted by id. Gives for each query the positions of some of the

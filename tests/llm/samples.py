@@ -1,6 +1,7 @@
 """Corpus tables for tests. The languages, insults, pages and chat turns are all made up."""
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +15,8 @@ SCHEMAS = {
 }
 # Every written table gets these columns too. The operators use the same names for their own.
 CLASHING = """blocked bucket component_id digest draw fingerprint found grade held_out host ids n_chars node offset
-    part path position query_id rank rule score severity shard start task template vector verdict""".split()
+    part path position query_id rank rule score severity shard start task template vector verdict
+    chunk count group kept n phrase run set signature word""".split()
 SYLLABLES = {
     "ka": "ka ki ro mu na shi to".split(),
     "ol": "öl üm ber na gor vän to".split(),
@@ -28,6 +30,10 @@ def prose(lang, n_words, seed):
     return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(n_words))
 
 
+def ascii_lower(text):
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
 def arrow_table(name, records):
     return pa.Table.from_pylist([dict(zip(SCHEMAS[name].names, record)) for record in records], SCHEMAS[name])
 
