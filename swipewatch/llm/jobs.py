@@ -13,7 +13,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.llm import bpe, chat, cross_polytope, impact_index, packing, simhash, templates, url_filter
+from swipewatch.llm import (
+    bpe,
+    chat,
+    collocations,
+    cross_polytope,
+    impact_index,
+    minhash,
+    packing,
+    simhash,
+    spelling,
+    templates,
+    url_filter,
+)
 from swipewatch.llm.language import fit_language_model, language_of
 from swipewatch.llm.toxicity import SeverityModel, fit_severity_model, severity_of
 from swipewatch.sources.filesystem import hadoop_path
@@ -172,6 +184,31 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_file: str |
     )
 
 
+def mine_collocations(
+    spark: SparkSession, data_dir: str, top: int = 2_000, max_words: int = 3, min_count: int = 10
+) -> DataFrame:
+    """Each language's ``top`` phrases by how firmly their words keep together, from exact counts over all texts."""
+    documents = read_corpus(spark, data_dir, "documents", spread=True)
+    return collocations.find_collocations(documents, top, max_words, min_count)
+
+
+def group_spelling_variants(
+    spark: SparkSession, data_dir: str, min_length: int = 6, min_count: int = 5, min_ratio: int = 5
+) -> DataFrame:
+    """Every frequent word with the far commoner word, if any, of which it is a misspelling."""
+    documents = read_corpus(spark, data_dir, "documents", spread=True)
+    words = spelling.word_occurrences(documents, min_length=min_length)
+    return spelling.group_variants(words, min_length, min_count, min_ratio)
+
+
+def link_similar_documents(
+    spark: SparkSession, data_dir: str, shingle_words: int = 5, similarity: float = 0.85
+) -> DataFrame:
+    """Every document's least id among those that share most of its shingles, and whether it is the one to keep."""
+    documents = read_corpus(spark, data_dir, "documents", spread=True)
+    return minhash.near_duplicate_components(documents, minhash.MinHashSettings(shingle_words, similarity))
+
+
 JOBS = (
     extract_articles,
     grade_toxicity,
@@ -183,4 +220,7 @@ JOBS = (
     format_chats,
     search_exact_top_k,
     encode_and_decode,
+    mine_collocations,
+    group_spelling_variants,
+    link_similar_documents,
 )
