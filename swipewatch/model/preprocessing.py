@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from swipewatch.operators.risk import RISK_KEYS, add_risk_scores, fit_risk_score
 from swipewatch.operators.scaling import Scaler
 from swipewatch.operators.skew import Groups
 from swipewatch.schema import require_columns
+from swipewatch.sources.layout import BY_ACCOUNT
 from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.store import Change, Store
 
@@ -96,16 +98,22 @@ DEFAULT_FEATURES = FeatureSet()
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted account statistics, risk scores and scaling, so that new rows are treated as training rows were."""
+    """Fitted account statistics, risk scores and scaling, so that new rows are treated as training rows were.
+
+    One that was loaded ``from_store`` reads only the buckets of the accounts that it is asked about.
+    """
 
     features: FeatureSet
     account_statistics: DataFrame
     risk_scores: DataFrame | None
     scaler: Scaler
+    from_store: Store | None = None
 
     def enrich(self, rows: DataFrame) -> DataFrame:
         """Add the learned features, unscaled, to rows that have their payment features."""
-        enriched = add_account_features(rows, statistics=self.account_statistics)
+        store = self.from_store
+        statistics = self.account_statistics if store is None else store.read("account_statistics", keys_of=rows)
+        enriched = add_account_features(rows, statistics=statistics)
         if self.risk_scores is None:
             return enriched
         return add_risk_scores(enriched, self.risk_scores, self.features.risk_keys)
@@ -113,7 +121,7 @@ class Preprocessor:
     def save(self, change: Change) -> None:
         """Save as part of ``change``."""
         change.put("features", asdict(self.features))
-        change.replace("account_statistics", self.account_statistics)
+        change.replace("account_statistics", self.account_statistics, BY_ACCOUNT)
         if self.risk_scores is not None:
             change.replace("risk_scores", self.risk_scores)
         self.scaler.save(change)
@@ -123,7 +131,7 @@ class Preprocessor:
         """The preprocessor saved in ``store``."""
         statistics, features = store.read("account_statistics"), FeatureSet(**store.value("features"))
         risk_scores = store.read("risk_scores") if features.risk_keys else None
-        return cls(features, statistics, risk_scores, Scaler.load(store))
+        return cls(features, statistics, risk_scores, Scaler.load(store), copy(store))
 
 
 @dataclass(frozen=True)

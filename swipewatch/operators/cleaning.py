@@ -68,14 +68,15 @@ def labels_known_at(labelled: DataFrame, moment: Column) -> DataFrame:
     return labelled.withColumns({"reported_time": known, "is_fraud": known.isNotNull().cast("int")})
 
 
-def _zip_sighting(order: Sequence[str]) -> Column:
+def zip_sighting(order: Sequence[str] = TIME_ORDER) -> Column:
+    """A row's zip behind its place in ``order``, so that the greatest is the latest; null without a zip."""
     return F.when(F.col("merchant_zip").isNotNull(), F.struct(*order, "merchant_zip"))
 
 
 def last_zips(rows: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """``last_zip`` of every merchant that ever gave one."""
     sighted = rows.where(F.col("merchant_zip").isNotNull())
-    return sighted.groupBy("merchant_id").agg(F.max(_zip_sighting(order)).merchant_zip.alias("last_zip"))
+    return sighted.groupBy("merchant_id").agg(F.max(zip_sighting(order)).merchant_zip.alias("last_zip"))
 
 
 def fill_zips(
@@ -88,20 +89,28 @@ def fill_zips(
 
     ``earlier_zips`` is :func:`last_zips` of whatever precedes ``rows``. Only null counts as missing.
     """
+    return add_known_zips(rows, order, earlier_zips, merchants).drop("known_zip")
+
+
+def add_known_zips(
+    rows: DataFrame, order: Sequence[str], earlier_zips: DataFrame | None, merchants: Groups | None = None
+) -> DataFrame:
+    """:func:`fill_zips`, and ``known_zip``, which is the same but null where the merchant has never given one."""
     merchants = merchants or Groups.of(rows, "merchant_id")
-    filled = running(rows, merchants, order, _donor=Max(_zip_sighting(order)))
+    filled = running(rows, merchants, order, _donor=Max(zip_sighting(order)))
     sources = ["_donor.merchant_zip"]
     if earlier_zips is not None:
         filled = lookup(filled, earlier_zips, merchants)
         sources.append("last_zip")
-    return filled.select(*rows.columns, F.coalesce(*sources, F.lit(MISSING_ZIP)).alias("merchant_zip_imputed"))
+    imputed = F.coalesce(*sources, F.lit(MISSING_ZIP)).alias("merchant_zip_imputed")
+    return filled.select(*rows.columns, imputed, F.coalesce(*sources).alias("known_zip"))
 
 
 def trace_zips(rows: DataFrame) -> DataFrame:
     """Fill zips as :func:`fill_zips` does, and add ``donor_event_id`` and ``zip_origin`` to show whence."""
     donor = F.col("_donor")
     origin = F.when(donor.isNull(), "missing").when(F.col("merchant_zip").isNull(), "carried").otherwise("own")
-    traced = running(rows, Groups.of(rows, "merchant_id"), TIME_ORDER, _donor=Max(_zip_sighting(TIME_ORDER)))
+    traced = running(rows, Groups.of(rows, "merchant_id"), TIME_ORDER, _donor=Max(zip_sighting(TIME_ORDER)))
     return traced.select(
         *rows.columns,
         F.coalesce(donor.merchant_zip, F.lit(MISSING_ZIP)).alias("merchant_zip_imputed"),

@@ -1,7 +1,8 @@
 """Stored tables that take in new data load by load, writing only the rows that change.
 
 Each load is one atomic change to its store, and each merge is idempotent by content. So a stopped job can
-simply be run again, and a load that is delivered twice changes nothing.
+simply be run again, and a load that is delivered twice changes nothing. Tables lie in buckets by the key that
+loads look them up by, so a small load reads a small part of them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from swipewatch.operators.cleaning import (
 from swipewatch.operators.features import per_account_columns
 from swipewatch.operators.skew import Groups, lookup, restrict, restrict_groups, unknown_events
 from swipewatch.schema import TRANSACTION_COLUMNS
+from swipewatch.sources.layout import BY_ACCOUNT, BY_EVENT, BY_MERCHANT
 from swipewatch.sources.scratch import materialize, scratch_scope
 from swipewatch.sources.store import Change, Store
 
@@ -36,9 +38,9 @@ class IncrementalTable(ABC):
     def __init__(self, store: Store) -> None:
         self.store = store
 
-    def read(self) -> DataFrame:
-        """What is stored now."""
-        return self.store.read(self.name)
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """What is stored now; see :meth:`Store.read`."""
+        return self.store.read(self.name, keys_of=keys_of)
 
     def start(self, *sources: DataFrame) -> None:
         """Write the starting table, unless the store already has one."""
@@ -82,13 +84,14 @@ class AccountTotals(IncrementalTable):
 
     def _start(self, change: Change, transactions: DataFrame) -> None:
         rows = distinct_transactions(transactions)
-        change.replace(self.name, self._totals(rows).withColumn("n_added", F.lit(0).cast("long")))
-        change.replace("counted_events", rows.select("event_id"))
+        change.replace(self.name, self._totals(rows).withColumn("n_added", F.lit(0).cast("long")), BY_ACCOUNT)
+        change.replace("counted_events", rows.select("event_id"), BY_EVENT)
 
     def _merge(self, change: Change, load: DataFrame) -> None:
         payments = load.select("event_id", "account_number", "transaction_time", "transaction_amount")
-        new = materialize(unknown_events(distinct_transactions(payments), self.store.read("counted_events")))
-        stored = restrict(self.read(), new, "account_number").select("account_number", F.struct("*").alias("old"))
+        counted = self.store.read("counted_events", keys_of=payments)
+        new = materialize(unknown_events(distinct_transactions(payments), counted))
+        stored = restrict(self.read(new), new, "account_number").select("account_number", F.struct("*").alias("old"))
         old, amounts = F.col("old"), F.col("amounts")
         merged = self._totals(new).join(stored, "account_number", "left").select(
             "account_number",
@@ -108,13 +111,21 @@ class AccountTotals(IncrementalTable):
 
 
 class TransactionLedger(IncrementalTable):
-    """Transactions with their filled zips, and as ``merge_action`` what a load last did to each."""
+    """Transactions with their filled zips, and as ``merge_action`` what a load last did to each.
+
+    They are stored by merchant, and ``event_merchants`` tells where an id is. A row that moves to another merchant
+    leaves behind a version without an action, which hides the old one.
+    """
 
     name = "transactions"
 
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        return super().read(keys_of).dropna(subset="merge_action")
+
     def _start(self, change: Change, transactions: DataFrame) -> None:
-        rows = fill_zips(distinct_transactions(transactions.select(*TRANSACTION_COLUMNS)))
-        change.replace(self.name, rows.withColumn("merge_action", F.lit("untouched")))
+        rows = materialize(fill_zips(distinct_transactions(transactions.select(*TRANSACTION_COLUMNS))))
+        change.replace(self.name, rows.withColumn("merge_action", F.lit("untouched")), BY_MERCHANT)
+        change.replace("event_merchants", rows.select("event_id", "merchant_id"), BY_EVENT)
 
     def _merge(self, change: Change, load: DataFrame) -> None:
         """Replace or insert by id.
@@ -122,7 +133,9 @@ class TransactionLedger(IncrementalTable):
         A zip is carried forward only, and only within a merchant. So zips are refilled for just the old and new
         merchants of the rows that change, each from the earliest time at which it is touched.
         """
-        stored, old, since = self.read(), F.col("old"), F.col("_since")
+        homes = restrict(self.store.read("event_merchants", keys_of=load), load, "event_id")
+        stored = self.read(homes.select("merchant_id").union(load.select("merchant_id")))
+        old, since = F.col("old"), F.col("_since")
         arrivals = distinct_transactions(load.select(*TRANSACTION_COLUMNS))
         replaced = restrict(stored, load, "event_id").select("event_id", F.struct("*").alias("old"))
         unchanged = F.struct(*TRANSACTION_COLUMNS) == F.struct(*(old[name] for name in TRANSACTION_COLUMNS))
@@ -146,7 +159,11 @@ class TransactionLedger(IncrementalTable):
         refilled = fill_zips(exposed, earlier_zips=last_zips(timed.where(~is_exposed)), merchants=merchants)
         changed = refilled.where(F.col("_loaded") | (F.col("merchant_zip_imputed") != F.col("_was")))
         resent = timed.where(F.col("_loaded") & ~is_exposed)
-        change.upsert(self.name, changed.select(*stored.columns).union(resent.select(*stored.columns)), ["event_id"])
+        rehomed = moved.where(~F.col("merchant_id").eqNullSafe(old.merchant_id))
+        vacated = rehomed.where(old.isNotNull()).select("old.*").withColumn("merge_action", F.lit(None).cast("string"))
+        versions = changed.select(*stored.columns).union(resent.select(*stored.columns)).union(vacated)
+        change.upsert(self.name, materialize(versions), ["merchant_id", "event_id"])
+        change.upsert("event_merchants", rehomed.select("event_id", "merchant_id"), ["event_id"])
 
 
 class LabelLedger(IncrementalTable):
@@ -160,11 +177,11 @@ class LabelLedger(IncrementalTable):
     def _start(self, change: Change, transactions: DataFrame, reports: DataFrame) -> None:
         rows = distinct_transactions(transactions).select("event_id", "transaction_time")
         labels = label_transactions(rows, reports).withColumn("was_fraud", F.col("is_fraud"))
-        change.replace(self.name, labels.select(*rows.columns, "was_fraud", "is_fraud", "reported_time"))
+        change.replace(self.name, labels.select(*rows.columns, "was_fraud", "is_fraud", "reported_time"), BY_EVENT)
         self._set_aside(change, reports, restrict(rows, reports, "event_id"))
 
     def _merge(self, change: Change, load: DataFrame) -> None:
-        reported = materialize(restrict(self.read(), load, "event_id"))
+        reported = materialize(restrict(self.read(load), load, "event_id"))
         offered = reported.join(first_reports(load).withColumnRenamed("reported_time", "_offered"), "event_id")
         improved = offered.where(F.col("reported_time").isNull() | (F.col("_offered") < F.col("reported_time")))
         relabelled = improved.withColumns({"reported_time": F.col("_offered"), "is_fraud": F.lit(1)})
@@ -177,4 +194,5 @@ class LabelLedger(IncrementalTable):
         matched = lookup(reports, known.select("event_id", "transaction_time"), events)
         reason = F.when(F.col("transaction_time").isNull(), "orphan").when(F.col("reported_time").isNull(), "no_time")
         unusable = matched.select(*reports.columns, reason.alias("reason")).dropna(subset="reason")
-        change.append("set_aside_reports", unusable.subtract(self.store.read("set_aside_reports", like=unusable)))
+        before = self.store.read("set_aside_reports", like=unusable, keys_of=reports)
+        change.append("set_aside_reports", unusable.subtract(before), BY_EVENT)

@@ -14,7 +14,8 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from functools import reduce
+from dataclasses import asdict
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from swipewatch.session import map_concurrently
 from swipewatch.sources.filesystem import list_names, publish_text, read_text
+from swipewatch.sources.layout import PLAIN, Layout
 from swipewatch.sources.scratch import output_folder
 
 # Every so many appends or upserts are merged into one folder, every so many of those again, and so on.
@@ -66,28 +68,29 @@ class Store:
         data = f"{self.path}/data"
         return [f"{data}/{folder}" for folder in list_names(self.spark, data) if folder not in used]
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A saved table. Given ``like``, one that is not saved yet reads as empty with those columns."""
+    def read(self, name: str, like: DataFrame | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """A saved table. Given ``like``, one that is not saved yet reads as empty with those columns.
+
+        Given ``keys_of``, a table with a :class:`Layout` may leave out the rows whose key is not among theirs.
+        """
         if like is not None and name not in self:
             return like.limit(0)
-        first, *later = self.folders(name)
+        original, *later = self._scan(name, self.folders(name), keys_of)
         key = self._manifest["entries"][name]["key"]
         if not key or not later:
-            return self._scan(name, first, *later)
-        updates = _combine([self._scan(name, folder) for folder in later], key)
-        original = self._scan(name, first)
-        kept = original.join(self._scan(name, *later).select(*key), key, "left_anti")
-        return kept.select(*original.columns).unionByName(updates)
+            return _combine([original, *later], [])
+        kept = original.join(_combine(later, []).select(*key), key, "left_anti")
+        return kept.select(*original.columns).unionByName(_combine(later, key))
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Replace one table and return the saved copy."""
         with self.change() as change:
-            change.replace(name, rows)
+            change.replace(name, rows, layout)
         return self.read(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends or upserts have scattered as a single folder."""
-        self.save(name, self.read(name))
+        self.save(name, self.read(name), self._layout(name))
 
     @contextmanager
     def change(self, load_id: str | None = None) -> Iterator[Change]:
@@ -102,9 +105,12 @@ class Store:
         self._manifest = manifest
         _log.info("published version %d of %s", manifest["version"], self.path)
 
-    def _scan(self, name: str, *folders: str) -> DataFrame:
+    def _layout(self, name: str) -> Layout:
+        return Layout(**self._manifest["entries"][name].get("layout", {}))
+
+    def _scan(self, name: str, folders: Sequence[str], keys_of: DataFrame | None = None) -> list[DataFrame]:
         schema = StructType.fromJson(self._manifest["entries"][name]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._layout(name).read(self.spark.read.schema(schema), folders, keys_of)
 
 
 class Change:
@@ -119,36 +125,43 @@ class Change:
         """Save a small value that JSON can hold."""
         self.manifest["values"][name] = value
 
+    def value(self, name: str) -> Any:
+        """A small value as this change would leave it."""
+        return self.manifest["values"].get(name)
+
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a new folder, such as a model or CSV files; see :meth:`Store.folders`."""
         self.manifest["entries"][name] = {"folders": [self._new_folder(name, write)]}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.export(name, rows.write.parquet)
-        self.manifest["entries"][name].update(schema=rows.schema.jsonValue(), key=[], n_extensions=0)
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
+        """Make ``rows`` the whole table, which keeps its ``layout`` through later appends and upserts."""
+        self.export(name, partial(layout.write, rows))
+        described = {"schema": rows.schema.jsonValue(), "key": [], "n_extensions": 0, "layout": asdict(layout)}
+        self.manifest["entries"][name].update(described)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self._extend(name, rows, key=[])
+    def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
+        """Add ``rows`` to the table. If it is new, it gets ``layout``."""
+        self._extend(name, rows, [], layout)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the rows that have these non-null keys and add the rest, without rewriting the table."""
-        self._extend(name, rows, list(key))
+        """Replace the rows that have these non-null keys and add the rest, without rewriting the table.
+
+        The key must include that of the table's layout, so that all versions of a row lie in the same buckets.
+        """
+        self._extend(name, rows, list(key), PLAIN)
 
-    def _extend(self, name: str, rows: DataFrame, key: list[str]) -> None:
+    def _extend(self, name: str, rows: DataFrame, key: list[str], layout: Layout) -> None:
         """Keep the folders of a table, and the times a row is rewritten, logarithmic in its changes."""
         if name not in self.store:
-            self.replace(name, rows)
+            self.replace(name, rows, layout)
             return
         entry = self.manifest["entries"][name]
         entry.update(key=key or entry["key"], n_extensions=entry["n_extensions"] + 1)
         count, n_kept = entry["n_extensions"], len(entry["folders"])
         while count % MERGE_FACTOR == 0:
             count, n_kept = count // MERGE_FACTOR, n_kept - (MERGE_FACTOR - 1)
-        recent = [self.store._scan(name, folder) for folder in self.store.folders(name)[n_kept:]]
-        merged = _combine([*recent, rows], entry["key"])
-        entry["folders"][n_kept:] = [self._new_folder(name, merged.write.parquet)]
+        merged = _combine([*self.store._scan(name, self.store.folders(name)[n_kept:]), rows], entry["key"])
+        entry["folders"][n_kept:] = [self._new_folder(name, partial(self.store._layout(name).write, merged))]
 
     def _new_folder(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{name}-{uuid4().hex}"
