@@ -1,6 +1,7 @@
 """Optional blocks of model features. Training and scoring compute them with the same code.
 
-A model's blocks follow from the names of its features, which are saved with it.
+A model's blocks follow from the names of its features, which are saved with it. So are the timelines of
+:mod:`.past`, from which new payments get the values that they would have in one table with the history.
 """
 
 from __future__ import annotations
@@ -12,69 +13,89 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import instant, micros
+from swipewatch.model.past import ACCOUNT_STOPS, MERCHANT_ZIPS, PAYMENTS_OF, RISK_TALLIES, SUMMARIES, WINDOWED_COLUMNS
 from swipewatch.operators import behaviour
+from swipewatch.operators.behaviour import ONE_DAY, ONE_WEEK
 from swipewatch.operators.encoding import HASHED_COLUMNS, N_HASH_BUCKETS, add_hashed_features
-from swipewatch.operators.risk import RISK_KEYS, risk_known_at_payment
-from swipewatch.schema import PAIR_KEY, TIME_ORDER
+from swipewatch.operators.risk import RISK_KEYS, per_key, risk_known_at_payment
+from swipewatch.operators.timelines import Timeline
 from swipewatch.session import map_concurrently
 from swipewatch.sources.store import Change, Store
 
-_WEEK = timedelta(days=7)
 _KNOWN_RISK = {key: f"known_{name}" for key, name in RISK_KEYS.items()}
-_WINDOWED = (*TIME_ORDER, *PAIR_KEY, "transaction_amount")
-_REMEMBERED = (*_WINDOWED, "merchant_zip", "merchant_zip_imputed", "merchant_country", "reported_time")
 
 
 @dataclass(frozen=True)
-class Block:
-    """Features, and how to compute tables of them by ``event_id`` from payments and the zip centroids.
+class Inputs:
+    """The payments to describe, the zip centroids, and the store with the timelines of what precedes them, if any."""
+
+    payments: DataFrame
+    centroids: DataFrame | None
+    saved: Store | None
+
+    def reaching_back(self, key: str, width: timedelta) -> DataFrame:
+        """The payments, with the earlier ones of their keys that a trailing window can reach."""
+        own = self.payments.select(*WINDOWED_COLUMNS)
+        if self.saved is None:
+            return own
+        return own.union(PAYMENTS_OF[key].as_of(self.saved, own, width).select(*WINDOWED_COLUMNS))
 
-    ``reach`` is how far before a payment others can affect it, or None if there is no limit.
-    """
+
+@dataclass(frozen=True)
+class Block:
+    """Features, how to compute tables of them by ``event_id``, and the timelines that this looks up."""
 
     columns: Sequence[str]
-    compute: Callable[[DataFrame, DataFrame | None], list[DataFrame]]
-    reach: timedelta | None
+    compute: Callable[[Inputs], list[DataFrame]]
+    timelines: Sequence[Timeline] = ()
 
 
-def _velocity(payments: DataFrame, centroids: DataFrame | None) -> list[DataFrame]:
+def _velocity(inputs: Inputs) -> list[DataFrame]:
     def of(owner: str, key: str) -> DataFrame:
-        counted = behaviour.add_velocity(payments, key).select("event_id", "count_24h", "mean_amount_24h")
-        return counted.toDF("event_id", f"{owner}_count_24h", f"{owner}_mean_amount_24h")
+        counted = behaviour.add_velocity(inputs.reaching_back(key, ONE_DAY), key)
+        return counted.withColumnsRenamed({name: f"{owner}_{name}" for name in ("count_24h", "mean_amount_24h")})
 
     return [of("account", "account_number"), of("merchant", "merchant_id")]
 
 
-def _spread(payments: DataFrame, centroids: DataFrame | None) -> list[DataFrame]:
+def _spread(inputs: Inputs) -> list[DataFrame]:
+    payments = inputs.reaching_back("account_number", ONE_DAY)
     return [behaviour.recent_merchant_counts(payments), behaviour.add_amount_volatility(payments)]
 
 
-def _distance(payments: DataFrame, centroids: DataFrame | None) -> list[DataFrame]:
-    return [behaviour.travel_distances(payments.drop("merchant_zip_imputed"), centroids)]
+def _distance(inputs: Inputs) -> list[DataFrame]:
+    """A late payment may bring a zip that a saved stop inherits, so the stops' zips are filled again."""
+    payments = inputs.payments.drop("merchant_zip_imputed")
+    if inputs.saved is not None:
+        stops, zips = (timeline.as_of(inputs.saved, payments) for timeline in (ACCOUNT_STOPS, MERCHANT_ZIPS))
+        for earlier in (stops, zips, stops.select("merchant_id", "sighting.*").dropna()):
+            payments = payments.unionByName(earlier, allowMissingColumns=True)
+    return [behaviour.distances_between(behaviour.locate(payments, inputs.centroids).dropna(subset="account_number"))]
 
 
-def _frequency(payments: DataFrame, centroids: DataFrame | None) -> list[DataFrame]:
-    weekly = behaviour.add_velocity(payments, "account_number", _WEEK)
-    return [weekly.withColumn("frequency_7d", F.col("count_168h") / _WEEK.days)]
+def _frequency(inputs: Inputs) -> list[DataFrame]:
+    weekly = behaviour.add_velocity(inputs.reaching_back("account_number", ONE_WEEK), "account_number", ONE_WEEK)
+    return [weekly.withColumn("frequency_7d", F.col("count_168h") / ONE_WEEK.days)]
 
 
-def _hashed(payments: DataFrame, centroids: DataFrame | None) -> list[DataFrame]:
-    return [add_hashed_features(payments, HASHED_COLUMNS)]
+def _hashed(inputs: Inputs) -> list[DataFrame]:
+    return [add_hashed_features(inputs.payments, HASHED_COLUMNS)]
 
 
-def _known_risk(payments: DataFrame, centroids: DataFrame | None) -> list[DataFrame]:
-    return [risk_known_at_payment(payments, _KNOWN_RISK)]
+def _known_risk(inputs: Inputs) -> list[DataFrame]:
+    asked = per_key(inputs.payments, RISK_KEYS, ["transaction_time"])
+    earlier = None if inputs.saved is None else RISK_TALLIES.as_of(inputs.saved, asked)
+    return [risk_known_at_payment(inputs.payments, _KNOWN_RISK, earlier)]
 
 
 _VELOCITIES = ("account_count_24h", "account_mean_amount_24h", "merchant_count_24h", "merchant_mean_amount_24h")
 BLOCKS = {
-    "velocity": Block(_VELOCITIES, _velocity, behaviour.ONE_DAY),
-    "spread": Block(("distinct_merchants_24h", "std_amount_24h"), _spread, behaviour.ONE_DAY),
-    "distance": Block(("distance_km", "moving_avg_km"), _distance, None),
-    "frequency": Block(("frequency_7d",), _frequency, _WEEK),
-    "hashed": Block(tuple(f"hashed_{bucket}" for bucket in range(N_HASH_BUCKETS)), _hashed, timedelta(0)),
-    "risk": Block(tuple(_KNOWN_RISK.values()), _known_risk, None),
+    "velocity": Block(_VELOCITIES, _velocity, list(PAYMENTS_OF.values())),
+    "spread": Block(("distinct_merchants_24h", "std_amount_24h"), _spread, [PAYMENTS_OF["account_number"]]),
+    "distance": Block(("distance_km", "moving_avg_km"), _distance, [ACCOUNT_STOPS, MERCHANT_ZIPS]),
+    "frequency": Block(("frequency_7d",), _frequency, [PAYMENTS_OF["account_number"]]),
+    "hashed": Block(tuple(f"hashed_{bucket}" for bucket in range(N_HASH_BUCKETS)), _hashed),
+    "risk": Block(tuple(_KNOWN_RISK.values()), _known_risk, [RISK_TALLIES]),
 }
 BEHAVIOUR_BLOCKS = ("velocity", "spread", "distance", "frequency")
 
@@ -86,29 +107,25 @@ def block_columns(blocks: Iterable[str]) -> list[str]:
     return [name for block in blocks for name in BLOCKS[block].columns]
 
 
+def behaviour_columns(blocks: Sequence[str]) -> list[str]:
+    """The features of those blocks that describe behaviour, and are worth showing beside a score."""
+    return block_columns([block for block in BEHAVIOUR_BLOCKS if block in blocks])
+
+
 def blocks_for(features: Iterable[str]) -> list[str]:
     """The blocks that these features need."""
     return [name for name, block in BLOCKS.items() if not set(block.columns).isdisjoint(features)]
 
 
 def add_blocks(
-    featured: DataFrame, blocks: Sequence[str], centroids: DataFrame | None, past: DataFrame | None = None
+    featured: DataFrame, blocks: Sequence[str], centroids: DataFrame | None, saved: Store | None = None
 ) -> DataFrame:
-    """Add the blocks' features to rows that have their payment features and are cheap to scan.
-
-    The rows and the ``past`` payments count as one table. Of the past, a block reads only what it can reach.
-    """
-    earliest = None if past is None else featured.agg(F.unix_micros(F.min("transaction_time"))).first()[0]
+    """Add the blocks' features to rows that have their payment features and are cheap to scan."""
 
     def compute(block: Block) -> list[DataFrame]:
-        payments = featured
-        if past is not None:
-            since = instant((earliest or 0) - micros(block.reach or timedelta(0)))
-            reached = past if block.reach is None else past.where(F.col("transaction_time") >= since)
-            payments = featured.unionByName(reached, allowMissingColumns=True)
         return [
             table.select("event_id", *(name for name in block.columns if name in table.columns))
-            for table in block.compute(payments, centroids)
+            for table in block.compute(Inputs(featured, centroids, saved))
         ]
 
     rows = featured
@@ -118,16 +135,14 @@ def add_blocks(
     return rows
 
 
-def save_past(change: Change, prepared: DataFrame, centroids: DataFrame | None) -> None:
+def save_past(change: Change, prepared: DataFrame, blocks: Sequence[str], centroids: DataFrame | None) -> None:
     """Save what the blocks need in order to describe later payments."""
-    change.replace("past_payments", prepared.select(*_REMEMBERED))
+    timelines = {timeline for name in blocks for timeline in BLOCKS[name].timelines}
+    map_concurrently(prepared.sparkSession, lambda one: one.save(change, SUMMARIES[one](prepared)), timelines)
     if centroids is not None:
         change.replace("zip_centroids", centroids)
 
 
 def add_saved_blocks(featured: DataFrame, blocks: Sequence[str], store: Store) -> DataFrame:
     """:func:`add_blocks` for new payments, from what :func:`save_past` left in ``store``."""
-    if not blocks:
-        return featured
-    centroids = store.read("zip_centroids") if "distance" in blocks else None
-    return add_blocks(featured, blocks, centroids, store.read("past_payments"))
+    return add_blocks(featured, blocks, store.read("zip_centroids") if "distance" in blocks else None, store)

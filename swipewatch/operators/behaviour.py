@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -26,7 +27,9 @@ from swipewatch.schema import TIME_ORDER
 from swipewatch.sources.scratch import materialize
 
 ONE_DAY = timedelta(hours=24)
+ONE_WEEK = 7 * ONE_DAY
 SATURDAY = 5
+N_AVERAGED_TRIPS = 5
 
 
 def width_label(width: timedelta) -> str:
@@ -109,32 +112,41 @@ def add_prior_account_statistics(rows: DataFrame) -> DataFrame:
     )
 
 
-def locate(rows: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Each payment's ``place``: the centroid of its merchant's latest zip, or null if that is unknown."""
-    known_zip = F.when(F.col("zip_origin") != "missing", F.col("merchant_zip_imputed"))
-    addressed = materialize(
-        trace_zips(rows).select(
-            *TIME_ORDER, "account_number", known_zip.alias("zip"), F.col("merchant_country").alias("country")
-        )
-    )
+def add_places(rows: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add ``place``: the centroid of ``known_zip`` in the merchant's country, or null if that is unknown."""
     places = centroids.dropna(subset=["latitude", "longitude"]).select(
-        "zip", "country", F.struct("latitude", "longitude").alias("place")
+        F.col("zip").alias("known_zip"),
+        F.col("country").alias("merchant_country"),
+        F.struct("latitude", "longitude").alias("place"),
     )
-    return lookup(addressed, places, Groups.of(addressed, "zip", "country")).drop("zip", "country")
+    return lookup(rows, places, Groups.of(rows, "known_zip", "merchant_country"))
 
 
-def travel_distances(rows: DataFrame, centroids: DataFrame, n_averaged: int = 5) -> DataFrame:
-    """Per payment: kilometres from the account's previous payment, and the mean of the last few such."""
-    place = F.col("place")
+def locate(rows: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each payment's ``place``, by its merchant's latest zip."""
+    known_zip = F.when(F.col("zip_origin") != "missing", F.col("merchant_zip_imputed")).alias("known_zip")
+    addressed = materialize(trace_zips(rows).select(*TIME_ORDER, "account_number", known_zip, "merchant_country"))
+    return add_places(addressed, centroids).drop("known_zip", "merchant_country")
+
 
-    def measure(located: DataFrame, history: WindowSpec) -> DataFrame:
+def distances_between(
+    located: DataFrame, order: Sequence[str] = TIME_ORDER, n_averaged: int = N_AVERAGED_TRIPS
+) -> DataFrame:
+    """Add the kilometres from the account's previous ``place`` in ``order``, and the mean of the last few such."""
+
+    def measure(rows: DataFrame, history: WindowSpec) -> DataFrame:
         return (
-            located.withColumn("_previous", F.lag(place).over(history))
-            .withColumn("distance_km", great_circle_km(F.col("_previous"), place))
+            rows.withColumn("_previous", F.lag("place").over(history))
+            .withColumn("distance_km", great_circle_km(F.col("_previous"), F.col("place")))
             .withColumn("moving_avg_km", F.avg("distance_km").over(history.rowsBetween(1 - n_averaged, 0)))
+            .drop("_previous")
         )
 
-    accounts = Groups.of(rows, "account_number")
-    return with_previous_rows(locate(rows, centroids), accounts, TIME_ORDER, n_averaged, measure).select(
-        "event_id", "account_number", place.isNotNull().alias("is_located"), "distance_km", "moving_avg_km"
+    return with_previous_rows(located, Groups.of(located, "account_number"), order, n_averaged, measure)
+
+
+def travel_distances(rows: DataFrame, centroids: DataFrame, n_averaged: int = N_AVERAGED_TRIPS) -> DataFrame:
+    """Per payment: kilometres from the account's previous payment, and the mean of the last few such."""
+    return distances_between(locate(rows, centroids), n_averaged=n_averaged).select(
+        "event_id", "account_number", F.col("place").isNotNull().alias("is_located"), "distance_km", "moving_avg_km"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.arithmetic import ratio_or_zero
 from swipewatch.functions.metrics import fraud_counts, fraud_rate
 from swipewatch.operators.skew import Groups, lookup
-from swipewatch.operators.windows import Frame, Sum, running
+from swipewatch.operators.windows import Frame, Max, Sum, running
 from swipewatch.sources.scratch import materialize
 
 # The columns that get a risk score by default, and the name of each score.
@@ -21,7 +21,7 @@ RISK_KEYS = {
 }
 
 
-def _per_key(rows: DataFrame, keys: Iterable[str], kept: Sequence[str]) -> DataFrame:
+def per_key(rows: DataFrame, keys: Iterable[str], kept: Sequence[str]) -> DataFrame:
     """Every row once for each of the ``keys`` it has, as ``risk_key`` and ``key_value``."""
     values = [F.col(key).cast("string").alias(key) for key in keys if key in rows.columns]
     if not values:
@@ -31,7 +31,7 @@ def _per_key(rows: DataFrame, keys: Iterable[str], kept: Sequence[str]) -> DataF
 
 def fit_risk_scores(labelled: DataFrame, keys: Iterable[str] = tuple(RISK_KEYS)) -> DataFrame:
     """Counts and fraud rate of every value of every key, in one pass. Absent key columns are skipped."""
-    values = _per_key(labelled, keys, ["is_fraud"]).where(F.col("key_value").isNotNull())
+    values = per_key(labelled, keys, ["is_fraud"]).where(F.col("key_value").isNotNull())
     counts = values.groupBy("risk_key", "key_value").agg(*fraud_counts())
     return counts.withColumn("risk_score", fraud_rate())
 
@@ -60,7 +60,7 @@ def add_out_of_fold_risk_scores(folded: DataFrame, keys: Mapping[str, str] = RIS
     A score that counts a row's own label gives that label away, above all at a merchant with few payments.
     These scores do not, so a model can be trained on them.
     """
-    values = _per_key(folded, keys, ["fold", "is_fraud"])
+    values = per_key(folded, keys, ["fold", "is_fraud"])
     counts = values.groupBy("risk_key", "key_value", "fold").agg(*fraud_counts())
     all_folds = Window.partitionBy("risk_key", "key_value")
     elsewhere = [F.sum(name).over(all_folds) - F.col(name) for name in ("n_frauds", "n_transactions")]
@@ -68,25 +68,43 @@ def add_out_of_fold_risk_scores(folded: DataFrame, keys: Mapping[str, str] = RIS
     return add_risk_scores(folded, scores, keys, within=["fold"])
 
 
-def risk_known_at_payment(labelled: DataFrame, keys: Mapping[str, str] = RISK_KEYS) -> DataFrame:
+def _moments(labelled: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Per key, a row with ``_paid`` 1 when a payment is made, and with 0 once both it and its report lie in the past."""
+    paid = F.unix_micros("transaction_time")
+    moments = labelled.withColumns({"at_micros": paid, "_paid": F.lit(1)})
+    if "reported_time" in labelled.columns:
+        known = {"at_micros": F.greatest(paid, F.unix_micros("reported_time")), "_paid": F.lit(0)}
+        moments = moments.unionByName(labelled.dropna(subset="reported_time").withColumns(known))
+    return per_key(moments, keys, ["event_id", "at_micros", "_paid"])
+
+
+def running_tallies(labelled: DataFrame, keys: Iterable[str] = tuple(RISK_KEYS)) -> DataFrame:
+    """For every key and moment ``at_micros`` that changes them: the payments and the known frauds up to then."""
+    changes = _moments(labelled, keys).groupBy("risk_key", "key_value", "at_micros")
+    changes = materialize(
+        changes.agg(F.min("event_id").alias("event_id"), F.sum("_paid").alias("_paid"), F.count("*").alias("_all"))
+    )
+    tallies = {"n_paid": Sum("_paid"), "n_known": Sum(F.col("_all") - F.col("_paid"))}
+    return running(changes, Groups.of(changes, "risk_key", "key_value"), ["at_micros"], **tallies).drop("_paid", "_all")
+
+
+def risk_known_at_payment(
+    labelled: DataFrame, keys: Mapping[str, str] = RISK_KEYS, earlier: DataFrame | None = None
+) -> DataFrame:
     """Per payment and key: the score that could have been known strictly before the payment was made.
 
     Besides each score there are ``<key>_prior_count`` and ``<key>_known_frauds``. A fraud becomes known once
     both it and its first report lie in the past, so payments and those moments are swept in one order.
+    ``earlier`` holds :func:`running_tallies` of other payments, to which each adds the last before its own time.
     """
-    paid, reported = F.unix_micros("transaction_time"), F.unix_micros("reported_time")
-    payments = labelled.withColumns({"_at": paid, "_paid": F.lit(1)})
-    discoveries = labelled.where(reported.isNotNull()).withColumns(
-        {"_at": F.greatest(paid, reported), "_paid": F.lit(0)}
-    )
-    timeline = _per_key(payments.unionByName(discoveries), keys, ["event_id", "_at", "_paid"])
-    swept = running(
-        timeline,
-        Groups.of(timeline, "risk_key", "key_value"),
-        ["_at"],
-        prior_count=Sum("_paid", Frame.BEFORE),
-        known_frauds=Sum(1 - F.col("_paid"), Frame.BEFORE),
-    )
+    timeline = _moments(labelled, keys)
+    measures = {"prior_count": Sum("_paid", Frame.BEFORE), "known_frauds": Sum(1 - F.col("_paid"), Frame.BEFORE)}
+    saved = {} if earlier is None else {"prior_count": "n_paid", "known_frauds": "n_known"}
+    if saved:
+        timeline = timeline.unionByName(earlier, allowMissingColumns=True)
+        measures |= {f"_saved_{name}": Max(tally, Frame.BEFORE) for name, tally in saved.items()}
+    swept = running(timeline, Groups.of(timeline, "risk_key", "key_value"), ["at_micros"], **measures)
+    swept = swept.withColumns({name: F.col(name) + F.coalesce(f"_saved_{name}", F.lit(0)) for name in saved})
 
     def of_key(key: str, count: str) -> Column:
         return F.max(F.when(F.col("risk_key") == key, F.col(count))).alias(f"{key}_{count}")
