@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions.clock import micros, micros_between, minutes_between
 from swipewatch.functions.metrics import fraud_rate
 from swipewatch.operators.skew import Groups, lookup, restrict
+from swipewatch.sources.layout import BY_EVENT, BY_MERCHANT
 from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.store import Change, Store
 from swipewatch.streaming.feeds import drop_copies, read_seed, with_read_time
@@ -35,7 +38,8 @@ def start_confirmations(
 
     No time in the data has a watermark, so neither the order of the feeds nor a wrongly dated row can make Spark
     drop anything. A payment stays in state for ``period`` plus ``patience`` on the wall clock after it was read.
-    The far fewer reported ids stay for good, as their payments may yet turn up.
+    A report that finds none there is looked up in the stored ``payments``, so the clock affects no result. The far
+    fewer reported ids stay for good, as their payments may yet turn up.
 
     State takes an id once per batch, however many times it is reported. The times are appended to ``reports``, of
     which a batch reads only the span that its payments could match; Parquet's statistics let it skip the rest.
@@ -51,8 +55,11 @@ def start_confirmations(
 
     def confirm(batch: DataFrame, change: Change) -> None:
         news = batch.select("event_id", F.unix_micros(reported).alias("reported_micros")).dropna().distinct()
+        met_in_state, arrived = (batch.where(kind).select(*_CONFIRMED, paid).distinct() for kind in ("_met", "NOT _met"))
+        unmet = materialize(news.select("event_id").distinct().join(met_in_state, "event_id", "left_anti"))
+        forgotten = restrict(store.read("payments", like=arrived, keys_of=unmet), unmet, "event_id")
         suspects, span = materialize_measured(
-            batch.where(reported.isNull()).select(*_CONFIRMED, paid).distinct(),
+            met_in_state.union(forgotten).distinct(),
             F.min(F.unix_micros(paid)),
             F.max(F.unix_micros(paid) + micros(period)),
         )
@@ -63,9 +70,11 @@ def start_confirmations(
         delay = F.min(minutes_between(paid, reported)).alias("delay_minutes")
         change.upsert("confirmed_frauds", matches.agg(F.min(reported).alias("reported_time"), delay), ["event_id"])
         change.append("reports", news)
+        change.append("payments", arrived, BY_EVENT)
 
-    suspects_and_reports = meetings.select(*_CONFIRMED, paid).unionByName(dated, allowMissingColumns=True)
-    return write_batches(suspects_and_reports, store, confirm, **options)
+    sighted = meetings.select(*_CONFIRMED, paid, F.lit(True).alias("_met"))
+    sighted = sighted.union(payments.select(*_CONFIRMED, paid, F.lit(False)))
+    return write_batches(sighted.unionByName(dated, allowMissingColumns=True), store, confirm, **options)
 
 
 def _merchant_risk(tallies: DataFrame) -> DataFrame:
@@ -79,7 +88,17 @@ def seed_merchant_risk(store: Store, transactions: DataFrame) -> None:
         with store.change() as change:
             change.replace("payments", transactions.select("event_id", "merchant_id"))
             tallies = transactions.withColumns({"n_transactions": F.lit(1), "n_frauds": F.lit(0)})
-            change.replace("merchant_risk", _merchant_risk(tallies))
+            change.replace("merchant_risk", _merchant_risk(tallies), BY_MERCHANT)
+
+
+def _batch_number() -> Column:
+    """The number of a row's micro-batch. Unlike a clock it rises with every batch, and a repeated one keeps it."""
+
+    @F.arrow_udf("long")
+    def number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return number(F.isnull("event_id"))
 
 
 def start_merchant_risk(payments: DataFrame, reports: DataFrame, store: Store, **options) -> StreamingQuery:
@@ -95,7 +114,7 @@ def start_merchant_risk(payments: DataFrame, reports: DataFrame, store: Store, *
 
     is_report, paid, reported, now = F.isnull("is_new"), F.col("paid"), F.col("reported"), F.col("now")
     events = (
-        sightings.withColumn("batch", F.current_timestamp())
+        sightings.withColumn("batch", _batch_number())
         .groupBy("event_id")
         .agg(
             F.min(F.when(~is_report, F.struct("batch", "is_new", "merchant_id"))).alias("paid"),
@@ -110,7 +129,7 @@ def start_merchant_risk(payments: DataFrame, reports: DataFrame, store: Store, *
 
     def update(batch: DataFrame, change: Change) -> None:
         gains = materialize(_merchant_risk(batch))
-        stored = restrict(store.read("merchant_risk"), gains, "merchant_id")
+        stored = restrict(store.read("merchant_risk", keys_of=gains), gains, "merchant_id")
         change.upsert("merchant_risk", _merchant_risk(gains.unionByName(stored)), ["merchant_id"])
 
     return write_batches(tallies.toDF("merchant_id", *_TALLIES), store, update, output_mode="update", **options)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.functions.clock import micros, utc_hour_start
+from swipewatch.functions.clock import MICROS_PER_DAY, micros, utc_hour_start
 from swipewatch.operators.behaviour import ONE_DAY, width_label
 from swipewatch.operators.cleaning import distinct_transactions
 from swipewatch.operators.skew import Groups, restrict, restrict_groups
@@ -17,12 +17,9 @@ from swipewatch.operators.windows import Frame, Sum, count_rows, running, traili
 from swipewatch.schema import ARRIVAL_ORDER
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.store import Change, Store
-from swipewatch.streaming.feeds import drop_copies, is_late
+from swipewatch.streaming.feeds import FEED_DISORDER, MAX_LATENESS, drop_copies, is_late
 from swipewatch.streaming.sink import write_batches
 
-# How far a feed may stray from the order of its received_time.
-FEED_DISORDER = timedelta(hours=24)
-
 _WINDOW = ("merchant_id", "start_micros")
 _PAYMENT = ("event_id", "account_number", "transaction_time", "transaction_amount")
 
@@ -67,18 +64,25 @@ def start_account_velocity(
 ) -> StreamingQuery:
     """Append :func:`velocity_on_arrival` to ``account_velocity``; see :func:`write_timely` for what counts.
 
-    Payments are also appended to ``counted_payments``. A batch reads only those that its own windows reach, as
-    Parquet's statistics let it skip the files of all earlier ones.
+    Payments are also appended to ``counted_payments``. Whenever a whole day has passed out of the reach of all
+    windows still to come, that table is cut back to the few days that have not.
     """
 
     def update(batch: DataFrame, change: Change) -> None:
+        paid = F.col("paid_micros")
         payments = batch.select(*_PAYMENT, F.unix_micros("transaction_time").alias("paid_micros"))
-        reach = payments.agg(F.min("paid_micros") - micros(width)).first()[0]
-        recent = store.read("counted_payments", like=payments).where(F.col("paid_micros") >= F.lit(reach))
+        counted = store.read("counted_payments", like=payments)
+        recent = counted.where(paid >= F.lit(payments.agg(F.min(paid) - micros(width)).first()[0]))
         change.append("account_velocity", velocity_on_arrival(batch, recent.select(*_PAYMENT), width))
-        change.append("counted_payments", payments)
 
-    return write_timely(feed.select(*_PAYMENT, "received_time"), store, update, disorder, **options)
+        first_day = (change.value("horizon") - micros(MAX_LATENESS + width)) // MICROS_PER_DAY
+        if first_day == store.value("first_day"):
+            change.append("counted_payments", payments)
+        else:
+            change.replace("counted_payments", counted.union(payments).where(paid >= first_day * MICROS_PER_DAY))
+            change.put("first_day", first_day)
+
+    return write_timely(feed.select(*_PAYMENT, "received_time"), store, update, disorder, strict=True, **options)
 
 
 def start_merchant_windows(
@@ -119,13 +123,19 @@ def merchant_windows(store: Store) -> DataFrame:
 
 
 def write_timely(
-    feed: DataFrame, store: Store, apply: Callable[[DataFrame, Change], None], disorder: timedelta, **options
+    feed: DataFrame,
+    store: Store,
+    apply: Callable[[DataFrame, Change], None],
+    disorder: timedelta,
+    strict: bool = False,
+    **options,
 ) -> StreamingQuery:
     """:func:`write_batches` for the payments that are not late, once each.
 
     A payment that is delivered again keeps its first ``received_time``, so ids are remembered only for
     ``disorder`` behind the latest of those. A row from further back may be a copy or a first delivery. Unless it
-    can still be counted it goes to the table ``stragglers``, so none is lost unseen.
+    can still be counted it goes to the table ``stragglers``, so none is lost unseen. A ``strict`` stream counts
+    nothing from behind that ``horizon``, and may therefore let go of all that only such rows would need.
     """
     timely = feed.where(~is_late())
     clocked = timely.withWatermark("received_time", f"{int(disorder.total_seconds())} seconds")
@@ -134,9 +144,11 @@ def write_timely(
     def sort_out(batch: DataFrame, change: Change) -> None:
         horizon, received = F.lit(store.value("horizon")).cast("long"), F.unix_micros("received_time")
         counted, behind = batch.where("_counts").drop("_counts"), batch.where(received <= horizon).drop("_counts")
+        if strict:
+            counted = counted.where(horizon.isNull() | (received > horizon))
+        change.put("horizon", batch.agg(F.greatest(F.max(received) - micros(disorder), horizon)).first()[0])
         apply(counted, change)
         uncounted = distinct_transactions(behind).join(counted.where(received <= horizon), "event_id", "left_anti")
         change.append("stragglers", uncounted)
-        change.put("horizon", batch.agg(F.greatest(F.max(received) - micros(disorder), horizon)).first()[0])
 
     return write_batches(firsts.union(timely.withColumn("_counts", F.lit(False))), store, sort_out, **options)

@@ -255,3 +255,21 @@ def test_the_reporting_period_is_720_hours_also_when_clocks_change(spark, tmp_pa
     feeds = deliver(spark, tmp_path, made), deliver(spark, tmp_path, reported, "fraud_reports")
     labels.start_confirmations(*feeds, store, state_partitions=2).awaitTermination()
     assert by_id(store.read("confirmed_frauds"), "delay_minutes") == {f"in time {day}": 720 * 60 for day in days}
+
+
+def test_a_report_finds_a_payment_that_the_state_has_let_go(spark, tmp_path, store):
+    batches = [([payment("e1", at())], []), ([], [report("e1", at(5))])]
+    for made, reported in batches:
+        feeds = deliver(spark, tmp_path, made), deliver(spark, tmp_path, reported, "fraud_reports")
+        impatient = {"patience": -labels.REPORTING_PERIOD, "state_partitions": 2}
+        labels.start_confirmations(*feeds, store, **impatient).awaitTermination()
+    assert by_id(store.read("confirmed_frauds"), "reported_time") == {"e1": at(5)}
+
+
+def test_counted_payments_are_let_go_by_whole_days(spark, tmp_path, store):
+    just_timely = payment("just timely", at(1, days=27), received_time=at(1, days=28))
+    for records in ([payment(f"e{day}", at(2, days=day)) for day in range(29)], [just_timely, payment("stray", at())]):
+        velocity.start_account_velocity(deliver(spark, tmp_path, records), store, state_partitions=2).awaitTermination()
+    assert set(by_id(store.read("counted_payments"), "event_id")) == {"e25", "e26", "e27", "e28", "just timely"}
+    assert by_id(store.read("account_velocity"), "count_24h")["just timely"] == 2
+    assert list(by_id(store.read("stragglers"), "event_id")) == ["stray"]
