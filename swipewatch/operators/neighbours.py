@@ -16,7 +16,7 @@ from statistics import median
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,18 +78,21 @@ def nearest_neighbours(
     categorical: Sequence[str] = (),
     k: int = N_NEIGHBOURS,
     slack: float = 0.0,
+    scale_rows: Column | None = None,
 ) -> DataFrame:
     """Each row's ``k`` nearest others: ``event_id``, ``neighbour_rank``, ``neighbour_id``, ``squared_distance``.
 
     The distance is that of SMOTE-NC: squared numeric differences, with null as 0, plus for each category
-    that differs the square of the median standard deviation of the numeric columns. Ties go to the least id.
+    that differs the square of the median standard deviation of the numeric columns, over the rows that meet
+    ``scale_rows`` or else all. Ties go to the least id.
     The result is exact unless ``slack`` is positive; then fewer cells are searched, and a neighbour may be
     up to ``1 + slack`` times as far as the true one.
     """
     if not numeric:
         raise ValueError("the distance between rows needs at least one numeric feature")
     numbers = {f"_number_{name}": number_or_zero(name) for name in numeric}
-    n_points, *deviations = rows.agg(F.count("*"), *map(F.stddev_pop, numbers.values())).first()
+    measured = [number if scale_rows is None else F.when(scale_rows, number) for number in numbers.values()]
+    n_points, *deviations = rows.agg(F.count("*"), *map(F.stddev_pop, measured)).first()
     penalty = median(deviation or 0.0 for deviation in deviations) ** 2
     categories = {f"_category_{name}": F.xxhash64(F.col(name).isNull(), name) for name in categorical if penalty > 0}
     search = _Search(list(numbers), list(categories), penalty, k + 1, slack)

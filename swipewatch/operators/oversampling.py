@@ -1,4 +1,4 @@
-"""Balancing two classes with synthetic minority rows: SMOTE-NC (Chawla et al., 2002)."""
+"""Balancing two classes with synthetic minority rows: SMOTE-NC (Chawla et al., 2002), and its cleaning."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from swipewatch.operators.skew import Groups, lookup
 from swipewatch.operators.splits import Ranking
 from swipewatch.sources.scratch import materialize
 
+N_JUDGES = 3
 CHILDREN_PER_BATCH = 1_000
 CHILDREN_PER_TASK = 50_000
 
@@ -62,6 +63,28 @@ def oversample(
     return children.unionByName(given.withColumn("child_no", F.lit(0)), allowMissingColumns=True)
 
 
+def edit_by_neighbours(
+    balanced: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), k: int = N_JUDGES
+) -> DataFrame:
+    """Add ``n_other_class`` and ``is_removed`` to a stored result of :func:`oversample`: SMOTE-ENN (Batista et al., 2004).
+
+    Every row, real or synthetic and of either class, is judged once by its ``k`` exactly nearest others in the
+    unedited set, and is marked if any has the other class. The distance is the one that the synthesis used. Ties go
+    to the least ``event_id`` and then ``child_no``.
+    """
+    is_real = F.col("child_no") == 0
+    minority = balanced.where(is_real).agg(F.count_if(is_fraud()) <= F.count_if(~is_fraud())).first()[0]
+    # One text that sorts as the pair of ids does, and ends in the class, so that neighbours need no further join.
+    name = F.concat_ws(" ", F.hex("event_id"), F.lpad(F.col("child_no").cast("string"), 19, "0"), "is_fraud")
+    named = balanced.withColumn("event_id", name)
+    found = nearest_neighbours(named, numeric, categorical, k, scale_rows=is_real & (is_fraud() == minority))
+    differs = F.substring("event_id", -1, 1) != F.substring("neighbour_id", -1, 1)
+    objections = found.where(differs).groupBy(F.col("event_id").alias("_name")).count()
+    n_other = F.coalesce("count", F.lit(0)).cast("int")
+    judged = balanced.join(objections, name == F.col("_name"), "left")
+    return judged.select(*balanced.columns, n_other.alias("n_other_class"), (n_other > 0).alias("is_removed"))
+
+
 def _commonest(values: Column) -> Column:
     """The most frequent element of a short array. Ties go to the least, and null is less than any."""
 
