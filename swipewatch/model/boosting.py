@@ -15,7 +15,7 @@ from swipewatch.functions.metrics import is_fraud, predicted_label
 from swipewatch.model.paths import TreePaths
 from swipewatch.model.preprocessing import FeatureSet
 from swipewatch.model.vectors import MAX_BINS, Vectorizer
-from swipewatch.operators.oversampling import oversample
+from swipewatch.operators.oversampling import edit_by_neighbours, oversample
 from swipewatch.operators.scaling import Scaler
 from swipewatch.session import task_count
 from swipewatch.sources.scratch import materialize, scratch_folder
@@ -24,7 +24,7 @@ from swipewatch.sources.store import Change, Store
 FRAUD_WEIGHT = 10.0
 # A loss counts a score as if it kept this far from 0 and 1.
 SCORE_MARGIN = 1e-15
-TREES_PER_CHECKPOINT = 50
+TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True, order=True)
@@ -46,12 +46,14 @@ class TreeSettings:
 class Remedy:
     """What is done about the rarity of fraud: weighting it, synthesising more of it, or both.
 
-    A ``neighbour_slack`` above 0 makes the search behind the synthesis approximate, and faster.
+    A ``neighbour_slack`` above 0 makes the search behind the synthesis approximate, and faster. With
+    ``edit_neighbours``, a row of the balanced set goes unless that many nearest ones all share its class.
     """
 
     fraud_weight: float = 1.0
     oversample: bool = False
     neighbour_slack: float = 0.0
+    edit_neighbours: int = 0
 
 
 DEFAULT_TREES = TreeSettings()
@@ -144,21 +146,23 @@ class BoostedTrees:
 
 
 class TrainingSet:
-    """Scaled, labelled rows that are balanced and encoded once, however many settings are then tried."""
+    """Scaled, labelled rows that are balanced and encoded once, however many settings are then tried.
+
+    Rows that are balanced already come with their ``child_no``.
+    """
 
     def __init__(
         self, rows: DataFrame, features: FeatureSet, remedy: Remedy = REMEDIES["weights"], seed: int = SEED
     ) -> None:
-        self.seed = seed
-        self.vectorizer = Vectorizer.fit(rows, features)
-        self._identity = ["event_id"]
+        columns = features.numeric, features.categorical
         if remedy.oversample:
-            balanced = oversample(rows, features.numeric, features.categorical, seed=seed, slack=remedy.neighbour_slack)
-            rows = materialize(balanced)
-            self._identity.append("child_no")
-        encoded = self.vectorizer.encode(rows)
-        self._rows = encoded.select(*self._identity, "numbers", "is_fraud", _weight(remedy.fraud_weight))
-        self.size = rows.count()
+            rows = materialize(oversample(rows, *columns, seed=seed, slack=remedy.neighbour_slack))
+            if remedy.edit_neighbours:
+                rows = materialize(edit_by_neighbours(rows, *columns, remedy.edit_neighbours).where("NOT is_removed"))
+        self.seed, self.size = seed, rows.count()
+        self._identity = [name for name in ("event_id", "child_no") if name in rows.columns]
+        self.vectorizer, encoded = Vectorizer.fit_encode(rows, features, self.size, seed)
+        self._rows = materialize(encoded.select(*self._identity, "numbers", "is_fraud", _weight(remedy.fraud_weight)))
 
     def fit(self, settings: TreeSettings = DEFAULT_TREES, n_concurrent: int = 1) -> BoostedTrees:
         """Grow an ensemble, on its share of the cores if it is one of ``n_concurrent`` that run at once."""

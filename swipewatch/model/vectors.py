@@ -1,71 +1,67 @@
 """From named feature columns to MLlib's vector.
 
-Every level of a category gets a code of its own from a vocabulary table, which is joined to the rows and so may
-be of any size. MLlib splits a category by subsets of its levels, but only up to as many levels as it has bins.
-A longer code is therefore spelled in several digits, each an unordered category: no level is dropped or merged,
-and a tree can single out any of them. Codes follow frequency, so labels play no part in the encoding.
+Every category takes the same three places, whether it has two levels or millions:
+
+- its ordered target statistic less the prior, by which one split parts the risky levels from the safe ones;
+- its code, which is its own and rises with its rarity;
+- that code again as an unordered category if it is among the commonest, so that a tree can pick any set of those,
+  also where they matter only together with another feature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.arithmetic import floor_div, number_or_zero
+from swipewatch.functions.arithmetic import number_or_zero
+from swipewatch.functions.draws import SEED
 from swipewatch.model.preprocessing import FeatureSet
 from swipewatch.operators.scaling import Scaler
-from swipewatch.operators.skew import Groups, lookup
-from swipewatch.operators.windows import count_rows, running
-from swipewatch.sources.scratch import materialize, materialize_measured
+from swipewatch.operators.targets import MAX_BROADCAST_BYTES, TargetStatistics, encode_in_order
 from swipewatch.sources.store import Change, Store
 
 MAX_BINS = 96
-MAX_BROADCAST_BYTES = 16 << 20
-_ROW_BYTES = 48
+COMMON_LEVELS = 15
+_PLACES_PER_CATEGORY = 3
 
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """The feature names, the ``vocabulary`` (feature, level, code), and each category's base and number of digits.
+    """The feature names, the statistics of the categorical ones, and how many levels of each count as common.
 
-    Null is a level like any other, unseen levels share code 0, and a null number counts as 0, so that every row
+    Null is a level like any other, an unseen level is all zeros, and a null number counts as 0, so that every row
     can be scored.
     """
 
     names: Sequence[str]
-    digits: Mapping[str, Sequence[int]]
-    vocabulary_bytes: int = 0
-    vocabulary: DataFrame | None = None
+    statistics: TargetStatistics | None = None
+    n_common: int = 0
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> Vectorizer:
-        """Number the levels of all categorical features from 1, the commonest first."""
-        if not features.categorical:
-            return cls(features.names, {})
-        levels = rows.select(*(_level(name).alias(name) for name in features.categorical))
-        counted = levels.unpivot([], None, "feature", "level").groupBy("feature", "level").count()
-        counts, (n_bytes, n_values, *sizes) = materialize_measured(
-            counted.withColumn("rarity", -F.col("count")),
-            F.sum(F.octet_length("level") + _ROW_BYTES),
-            F.sum("count"),
-            *(F.count_if(F.col("feature") == name) for name in features.categorical),
-        )
-        by_feature = Groups.of(counts, "feature", identity=["level"], n_rows=sum(sizes))
-        coded = running(counts, by_feature, ["rarity", "level"], code=count_rows())
-        # MLlib never has more bins than rows.
-        max_base = max(2, min(MAX_BINS, (n_values or 0) // len(sizes)))
-        digits = {name: _spelling(size + 1, max_base) for name, size in zip(features.categorical, sizes, strict=True)}
-        return cls(features.names, digits, n_bytes or 0, materialize(coded.select("feature", "level", "code")))
+        """Learn the levels of all categorical features."""
+        return cls.fit_encode(rows, features, rows.count())[0]
+
+    @classmethod
+    def fit_encode(
+        cls, rows: DataFrame, features: FeatureSet, n_rows: int, seed: int = SEED
+    ) -> tuple[Vectorizer, DataFrame]:
+        """:meth:`fit`, and the rows encoded for learning: unlike :meth:`encode`, this hides each row's own label."""
+        vectorizer, rated = cls(features.names), rows
+        if features.categorical:
+            rated, statistics = encode_in_order(rows, features.categorical, seed, n_rows)
+            # MLlib never has more bins than rows.
+            vectorizer = cls(features.names, statistics, max(1, min(COMMON_LEVELS, n_rows - 1)))
+        return vectorizer, rated.select(*rows.columns, vectorizer._numbers())
 
     @property
     def slots(self) -> list[str]:
         """The feature behind each place of the vector."""
-        return [name for name in self.names for _ in range(self.digits[name][1] if name in self.digits else 1)]
+        return [name for name in self.names for _ in range(_PLACES_PER_CATEGORY if name in self._n_levels else 1)]
 
     def apply(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
         """Add the vector column ``features``. A ``scaler`` acts on the vector only, not on the columns."""
@@ -73,51 +69,41 @@ class Vectorizer:
 
     def encode(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:
         """Add the places of the vector as the plain array ``numbers``."""
-        values = {name: F.col(name) for name in self.names} | (scaler.columns() if scaler else {})
-        coded, numbers = rows, []
-        for name in self.names:
-            if name in self.digits:
-                coded, (base, n_digits) = self._add_code(coded, name), self.digits[name]
-                numbers += [floor_div(F.col(f"_{name}_code"), base**place) % base for place in range(n_digits)]
-            else:
-                numbers.append(values[name])
-        # As a plain projection the vector would become an optimizer constraint on every feature, which doubles
-        # with each feature that is later renamed. A generator of one element leaves no constraint behind.
-        return coded.select(*rows.columns, F.explode(F.array(F.array(*map(number_or_zero, numbers)))).alias("numbers"))
+        rated = self.statistics.apply(rows, MAX_BROADCAST_BYTES) if self.statistics else rows
+        return rated.select(*rows.columns, self._numbers(scaler))
 
     def vector(self) -> Column:
         """After :meth:`encode`: the column ``features``, which tells MLlib which places are categories."""
-        bases = {at: self.digits[name][0] for at, name in enumerate(self.slots) if name in self.digits}
-        nominal = [{"idx": at, "num_vals": base} for at, base in bases.items() if base > 2]
+        last_places = {name: at for at, name in enumerate(self.slots)}
+        sizes = {last_places[name]: min(n_levels, self.n_common) + 1 for name, n_levels in self._n_levels.items()}
+        nominal = [{"idx": at, "num_vals": size} for at, size in sizes.items() if size > 2]
         described = {"num_attrs": len(self.slots)} | ({"attrs": {"nominal": nominal}} if nominal else {})
         return array_to_vector(F.col("numbers")).alias("features", metadata={"ml_attr": described})
 
     def save(self, change: Change) -> None:
         """Save as part of ``change``."""
-        change.put("vectorizer", {name: value for name, value in vars(self).items() if name != "vocabulary"})
-        if self.digits:
-            change.replace("model_vocabulary", self.vocabulary)
+        change.put("vectorizer", {"names": self.names, "n_common": self.n_common})
+        if self.statistics:
+            self.statistics.save(change)
 
     @classmethod
     def load(cls, store: Store) -> Vectorizer:
         """The vectorizer saved in ``store``."""
         saved = store.value("vectorizer")
-        return cls(**saved, vocabulary=store.read("model_vocabulary") if saved["digits"] else None)
-
-    def _add_code(self, rows: DataFrame, name: str) -> DataFrame:
-        keyed = rows.withColumn("_level", _level(name))
-        codes = self.vocabulary.where(F.col("feature") == name).select("level", "code").toDF("_level", f"_{name}_code")
-        if self.vocabulary_bytes <= MAX_BROADCAST_BYTES:
-            return keyed.join(F.broadcast(codes), "_level", "left")
-        return lookup(keyed, codes, Groups.of(keyed, "_level"))
-
-
-def _level(name: str) -> Column:
-    """A value as a join key that is never null: empty for null, else its text after an equals sign."""
-    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
+        return cls(**saved, statistics=TargetStatistics.load(store) if saved["n_common"] else None)
 
+    @property
+    def _n_levels(self) -> dict[str, int]:
+        return self.statistics.n_levels if self.statistics else {}
 
-def _spelling(n_codes: int, max_base: int) -> tuple[int, int]:
-    """The least base with which the fewest digits can spell ``n_codes`` codes, and that number of digits."""
-    n_digits = next(n for n in count(1) if max_base**n >= n_codes)
-    return next(base for base in count(2) if base**n_digits >= n_codes), n_digits
+    def _numbers(self, scaler: Scaler | None = None) -> Column:
+        values, numbers = {name: F.col(name) for name in self.names} | (scaler.columns() if scaler else {}), []
+        for name in self.names:
+            if name in self._n_levels:
+                code = F.col(f"{name}_code")
+                numbers += [F.col(f"{name}_rate") - self.statistics.prior, code, F.when(code <= self.n_common, code)]
+            else:
+                numbers.append(values[name])
+        # As a plain projection the vector would become an optimizer constraint on every feature, which doubles
+        # with each feature that is later renamed. A generator of one element leaves no constraint behind.
+        return F.explode(F.array(F.array(*map(number_or_zero, numbers)))).alias("numbers")

@@ -22,11 +22,13 @@ def by_id(rows, *columns):
     return found
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, **frames):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name, rows in frames.items():
+            database.register(name, rows)
         return database.sql(sql).to_arrow_table().to_pandas()
 
 
