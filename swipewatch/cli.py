@@ -38,6 +38,7 @@ _OPTION_TYPES = {
     "str | None": {},
     "date": {"type": date.fromisoformat},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
     "TreeSettings": {"type": tree_settings, "metavar": "JSON"},
     "Sequence[TreeSettings]": {"type": tree_grid, "metavar": "full|trial|JSON"},
 }

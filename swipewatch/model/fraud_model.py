@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import SEED
 from swipewatch.model.boosting import DEFAULT_TREES, REMEDIES, BoostedTrees, Remedy, TrainingSet, TreeSettings
+from swipewatch.model.calibration import Calibration
 from swipewatch.model.preprocessing import DEFAULT_FEATURES, FeatureSet, ModelingTable, Preprocessor
 from swipewatch.model.tuning import FULL_GRID, tune
 from swipewatch.operators.evaluation import classification_report
@@ -24,6 +25,7 @@ class FraudModel:
 
     preprocessor: Preprocessor
     trees: BoostedTrees
+    calibration: Calibration | None = None
 
     @classmethod
     def fit(
@@ -33,13 +35,18 @@ class FraudModel:
         table = ModelingTable.build(featured, features)
         return cls(table.preprocessor, TrainingSet(table.scaled, features).fit(settings))
 
+    def calibrated(self, unscaled: DataFrame) -> FraudModel:
+        """This model with its scores mapped to the fraud rates of real labelled rows that it has not learned from."""
+        return replace(self, calibration=Calibration.fit(self.trees.predict(unscaled, self.preprocessor.scaler)))
+
     def score(self, featured: DataFrame) -> DataFrame:
-        """Add the learned features, ``fraud_score`` and ``predicted_label``."""
+        """Add the learned features, ``fraud_score``, ``predicted_label`` and, if there is a map, ``calibrated_score``."""
         return self.predict(self.preprocessor.enrich(featured))
 
     def predict(self, unscaled: DataFrame) -> DataFrame:
         """Score rows that have all features already. They come back unscaled, so amounts remain money."""
-        return self.trees.predict(unscaled, self.preprocessor.scaler)
+        scored = self.trees.predict(unscaled, self.preprocessor.scaler)
+        return self.calibration.apply(scored) if self.calibration else scored
 
     def explain(self, featured: DataFrame) -> DataFrame:
         """What each feature adds to each row's score; see :meth:`BoostedTrees.explain`."""
@@ -49,11 +56,15 @@ class FraudModel:
         """Save as part of ``change``."""
         self.preprocessor.save(change)
         self.trees.save(change)
+        change.put("is_calibrated", self.calibration is not None)
+        if self.calibration:
+            self.calibration.save(change)
 
     @classmethod
     def load(cls, store: Store) -> FraudModel:
         """The model saved in ``store``."""
-        return cls(Preprocessor.load(store), BoostedTrees.load(store))
+        calibration = Calibration.load(store) if store.value("is_calibrated") else None
+        return cls(Preprocessor.load(store), BoostedTrees.load(store), calibration)
 
 
 def three_way_split(labelled: DataFrame, seed: int = SEED) -> DataFrame:

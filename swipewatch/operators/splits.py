@@ -25,6 +25,7 @@ DEV_SHARE = 0.95
 TEST_SHARE = 0.05
 POOL_START = 0.3
 VALIDATION_SHARE = 0.1
+CALIBRATION_SHARE = 0.1
 N_FOLDS = 5
 # The search for a boundary collects at most about so many keys at a time.
 MAX_COLLECTED_KEYS = 32_768
@@ -109,6 +110,17 @@ def chronological_split(rows: DataFrame, dev_share: float = DEV_SHARE, sample: S
     return rows.withColumn("split", F.when(early, "dev").otherwise("test"))
 
 
+def calibration_split(
+    rows: DataFrame, calibration_share: float = CALIBRATION_SHARE, sample: Sample | None = None
+) -> DataFrame:
+    """:func:`chronological_split`, with ``dev`` cut into ``train`` and its last ``calibration`` rows, rounded up."""
+    ranking = _by_time(rows, sample)
+    n_dev = floor(exact_share(DEV_SHARE) * ranking.size)
+    sizes = n_dev - ceil(exact_share(calibration_share) * n_dev), n_dev
+    is_train, is_dev = map_concurrently(rows.sparkSession, ranking.among_first, sizes)
+    return rows.withColumn("split", F.when(is_train, "train").when(is_dev, "calibration").otherwise("test"))
+
+
 def recent_holdout_split(
     rows: DataFrame,
     test_share: float = TEST_SHARE,
