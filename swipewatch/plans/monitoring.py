@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.operators import drift
+from swipewatch.operators.change_points import ALARM_LIMIT, SLACK, change_points
 from swipewatch.plans.inputs import HISTORY_SQL, INCOMING_SQL, load_history, load_incoming
 from swipewatch.sources.scratch import materialize
 
@@ -83,3 +86,60 @@ SELECT feature, week_start, sum(n)::BIGINT AS n_current, sum(abs(q - p)) / 2 AS
     count(*) FILTER (p = 0) AS n_new_levels, coalesce(sum(q) FILTER (p = 0), 0) AS new_level_share
 FROM compared GROUP BY ALL
 """
+
+
+def drift_change_points(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = drift.DRIFT_NUMBERS,
+    slack: float = SLACK,
+    limit: float = ALARM_LIMIT,
+) -> DataFrame:
+    """Follow the feed's features day by day, raise an alarm when a shift persists, and name the day it began.
+
+    ``slack`` and ``limit`` are in standard deviations of the history's daily levels. Resent payments are left out.
+    """
+    history = load_history(spark, data_dir)
+    new = load_incoming(spark, data_dir).join(history, "event_id", "left_anti")
+    return change_points(drift.add_drift_numbers(history), drift.add_drift_numbers(new), features, slack, limit)
+
+
+DRIFT_CHANGE_POINTS_SQL = f"""
+WITH RECURSIVE {HISTORY_SQL}, {INCOMING_SQL},
+daily AS (
+    SELECT is_baseline, feature, activity_date, count(*) AS n_values,
+        avg(sign(value) * ln(1 + abs(value))) AS daily_level
+    FROM (
+        SELECT received_time IS NULL AS is_baseline, transaction_time::DATE AS activity_date,
+            unnest({list(drift.DRIFT_NUMBERS)}) AS feature,
+            unnest([
+                transaction_amount, available_cash, hour(transaction_time),
+                transaction_amount / nullif(available_cash, 0)
+            ]) AS value
+        FROM (FROM history UNION ALL BY NAME FROM incoming ANTI JOIN history USING (event_id))
+    )
+    WHERE value IS NOT NULL GROUP BY ALL
+),
+usual AS (
+    SELECT feature, avg(daily_level) AS mean, stddev_samp(daily_level) AS deviation
+    FROM daily WHERE is_baseline GROUP BY feature
+),
+days AS MATERIALIZED (
+    SELECT *, CASE WHEN deviation >= 1e-9 THEN (daily_level - mean) / deviation END AS z,
+        row_number() OVER (PARTITION BY feature ORDER BY activity_date) AS step
+    FROM daily LEFT JOIN usual USING (feature) WHERE NOT is_baseline
+),
+sums AS (
+    SELECT feature, 0::BIGINT AS step, 0::DOUBLE AS up, 0::DOUBLE AS down,
+        NULL::DATE AS up_since, NULL::DATE AS down_since
+    FROM days WHERE step = 1
+    UNION ALL
+    SELECT days.feature, days.step, greatest(0, up + z - 0.5), greatest(0, down - z - 0.5),
+        CASE WHEN up > 0 THEN up_since ELSE activity_date END, CASE WHEN down > 0 THEN down_since ELSE activity_date END
+    FROM sums JOIN days ON days.feature = sums.feature AND days.step = sums.step + 1
+)
+SELECT feature, activity_date, n_values, daily_level, up + 0 * z AS cusum_up, down + 0 * z AS cusum_down,
+    greatest(up, down) > 8 AS is_alarm,
+    CASE WHEN is_alarm THEN CASE WHEN up >= down THEN up_since ELSE down_since END END AS change_date
+FROM days JOIN sums USING (feature, step)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.payments import entry_mode_description
 from swipewatch.operators import compromise, sketches, summaries
+from swipewatch.operators.bursts import IDLE_MINUTES, summarise_bursts
 from swipewatch.operators.cleaning import complete_transactions
 from swipewatch.operators.evaluation import FRAUD_COST_MULTIPLIER
 from swipewatch.operators.features import add_first_visit, add_payment_features
@@ -193,3 +194,25 @@ SELECT merchant_id, month_start, n_accounts, n_victims, n_accounts * rate AS exp
     n_victims >= 3 AND round(z_score, 6) > 3 AS is_suspect
 FROM rated WHERE n_victims > 0
 """
+
+
+def account_bursts(spark: SparkSession, data_dir: str, idle_minutes: float = IDLE_MINUTES) -> DataFrame:
+    """Group each account's payments into bursts between idle gaps, with the size, spend and fraud of each.
+
+    A gap of exactly ``idle_minutes`` stays within a burst, and no burst is cut for its length.
+    """
+    return summarise_bursts(load_labelled(spark, data_dir), timedelta(minutes=idle_minutes))
+
+
+ACCOUNT_BURSTS_SQL = f"""
+WITH {LABELLED_SQL},
+gaps AS (
+    SELECT *, coalesce(transaction_time > lag(transaction_time) OVER timeline + INTERVAL 30 MINUTES, true) AS opens
+    FROM labelled WINDOW timeline AS (PARTITION BY account_number ORDER BY transaction_time, event_id)
+)
+SELECT account_number, burst_no, min(transaction_time) AS start_time, max(transaction_time) AS end_time,
+    count(*) AS n_transactions, sum(is_fraud)::BIGINT AS n_frauds, count(DISTINCT merchant_id) AS n_merchants,
+    sum(transaction_amount) AS total_amount, coalesce(sum(transaction_amount) FILTER (is_fraud = 1), 0) AS fraud_amount
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY account_number ORDER BY transaction_time) AS burst_no FROM gaps)
+GROUP BY account_number, burst_no
+"""
