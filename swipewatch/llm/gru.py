@@ -1,7 +1,8 @@
-"""A bidirectional gated recurrent network that labels every byte of a window (Cho et al. 2014).
+"""A bidirectional gated recurrent network that labels every byte of a text (Cho et al. 2014).
 
-A batch of windows is an array of byte values, (position, window), filled up with ``PAD``. Both directions step
-together, so states are (direction, window, unit), and the gates are stacked in front: reset, update, candidate.
+A batch is an array of byte values, (position, lane). ``PAD`` wipes the state, so a lane may hold several texts that
+know nothing of each other. Both directions step together, so states are (direction, lane, unit), and the gates are
+stacked in front: reset, update, candidate.
 
 Gates and candidates are squashed by the softsign, x / (1 + |x|) (Glorot and Bengio 2010). It is plain arithmetic,
 whereas tanh takes most of a step's time on processors for which NumPy has no fast form of it.
@@ -9,14 +10,18 @@ whereas tanh takes most of a step's time on processors for which NumPy has no fa
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 PAD = 256
+# Labels are summed over so many positions at a time.
+BLOCK = 32
 _SYMBOLS = 257
-_SHUT = -1e30
+# The inputs that shut the reset gate, open the update gate and offer a candidate of zero.
+_WIPE = (-1e30, 1e30, 0.0)
 
 
 @dataclass
@@ -30,14 +35,14 @@ class ByteGru:
 
     @classmethod
     def untrained(cls, n_units: int, n_labels: int, random: np.random.Generator) -> ByteGru:
-        """Small random weights. ``PAD`` shuts the update gate, so it changes no state and gets no gradient."""
+        """Small random weights. Those of ``PAD`` are fixed."""
 
         def draw(scale: float, *shape: int) -> np.ndarray:
             return random.normal(0, scale, shape).astype(np.float32)
 
         inputs = draw(0.3, 3, 2, _SYMBOLS, n_units)
         inputs[1] -= 0.5
-        inputs[1, :, PAD] = _SHUT
+        inputs[:, :, PAD] = np.reshape(_WIPE, (3, 1, 1))
         recurrent = draw(n_units**-0.5 / 2, 3, 2, n_units, n_units)
         return cls(inputs, recurrent, draw(n_units**-0.5, 2, n_labels, n_units), draw(0, n_labels))
 
@@ -46,16 +51,45 @@ class ByteGru:
         return [self.inputs, self.recurrent, self.readout, self.bias]
 
     def label(self, windows: np.ndarray) -> np.ndarray:
-        """Label probabilities as (position, label, window); all zero on padding."""
+        """Label probabilities as (position, label, lane); all zero on padding."""
         return self._probabilities(windows, (state for state, *_ in self._steps(windows)))
 
+    def sum_labels(self, lanes: np.ndarray, max_steps: int) -> np.ndarray:
+        """What :meth:`label` would give, summed over each ``BLOCK`` of positions, for lanes of any length.
+
+        One direction's outputs must wait for the other's. To hold no more than ``max_steps`` of them, longer lanes
+        are cut into parts, and a first pass finds the backward state with which each part is entered.
+        """
+        size = max(1, max_steps // BLOCK) * BLOCK
+        parts, state = np.split(lanes, range(size, len(lanes), size)), self._no_state(lanes)
+        entering, sums = [0], []
+        for part in reversed(parts[1:]):
+            deque(self._steps(part, state), maxlen=0)
+            entering.append(state[1].copy())
+        state[0] = 0
+        outputs, by_unit = np.empty((BLOCK, 2, len(self.bias), lanes.shape[1]), state.dtype), state.swapaxes(1, 2)
+        for part in parts:
+            state[1] = entering.pop()
+            logits, steps = np.zeros((len(part) // BLOCK, *outputs[:, 0].shape), state.dtype), self._steps(part, state)
+            for ahead, behind in zip(logits, logits[::-1, ::-1]):
+                for output, _ in zip(outputs, steps):
+                    np.matmul(self.readout, by_unit, out=output)
+                ahead += outputs[:, 0]
+                behind += outputs[:, 1]
+            for block, symbols in zip(logits, np.split(part, len(logits))):
+                sums.append((softmax(block + self.bias[:, None]) * (symbols != PAD)[:, None]).sum(axis=0))
+        return np.stack(sums)
+
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean cross-entropy per byte, for each of :attr:`weights`, by backpropagation through time."""
+        """Of the mean cross-entropy per byte, for each of :attr:`weights`, by backpropagation through time.
+
+        There is a label for each lane, or for each position of each.
+        """
         steps = [[values.copy() for values in step] for step in self._steps(windows)]
         states = np.stack([state for state, *_ in steps])
         real = windows != PAD
-        d_logits = self._probabilities(windows, states)
-        d_logits[:, labels, np.arange(len(labels))] -= real
+        d_logits, (positions, lanes) = self._probabilities(windows, states), np.indices(windows.shape)
+        d_logits[positions, labels, lanes] -= real
         d_logits /= real.sum()
         d_outputs = np.stack([d_logits, d_logits[::-1]], axis=1)
         d_states = d_outputs.swapaxes(2, 3) @ self.readout
@@ -75,9 +109,10 @@ class ByteGru:
             d_recurrent += before.swapaxes(1, 2) @ d_recalled
             d_state = d_state * (1 - update) + (d_recalled @ self.recurrent.swapaxes(2, 3)).sum(0)
 
-        rows = _input_rows(windows).ravel()
+        rows = _input_rows(windows, 0, len(windows)).ravel()
         by_unit = d_inputs.reshape(len(rows), -1).T
         d_table = np.stack([np.bincount(rows, unit, 6 * _SYMBOLS) for unit in by_unit], axis=1)
+        d_table[PAD::_SYMBOLS] = 0
         return [d_table.reshape(self.inputs.shape), d_recurrent, (d_outputs @ states).sum(0), d_logits.sum((0, 2))]
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], n_steps: int, rate: float = 0.04) -> None:
@@ -92,49 +127,44 @@ class ByteGru:
                 square += 0.01 * ((gradient / excess) ** 2 - square)
                 weight -= size * mean / (np.sqrt(square) + 1e-8)
 
-    def _steps(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _no_state(self, windows: np.ndarray) -> np.ndarray:
+        return np.zeros((2, windows.shape[1], self.inputs.shape[-1]), self.inputs.dtype)
+
+    def _steps(self, windows: np.ndarray, state: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
         """Per position: the new state, the gates, and what the old state offered the candidate.
 
         Each step overwrites the arrays of the one before, which keeps them in the processor's cache.
         """
-        n_units = self.inputs.shape[-1]
-        table = self.inputs.reshape(-1, n_units)
-        state = np.zeros((2, windows.shape[1], n_units), table.dtype)
+        state = self._no_state(windows) if state is None else state
+        table = self.inputs.reshape(-1, state.shape[-1])
         gates, recalled = np.empty((2, 3, *state.shape), table.dtype)
-        valves, (reset, update, candidate), spare = gates[:2], gates, recalled[0]
-        for rows in _input_rows(windows):
+        valves, (reset, update, candidate) = gates[:2], gates
+        spares, (spare, _, offered) = recalled[:2], recalled
+        one, half = (np.array(value, table.dtype) for value in (1, 0.5))
+        for rows in (step for first in range(0, len(windows), BLOCK) for step in _input_rows(windows, first, BLOCK)):
             table.take(rows, axis=0, out=gates, mode="clip")
             np.matmul(state, self.recurrent, out=recalled)
-            valves += recalled[:2]
-            _softsign(valves, spare=recalled[:2])
-            valves += 1
-            valves *= 0.5
-            candidate += np.multiply(reset, recalled[2], out=spare)
-            _softsign(candidate, spare)
-            np.subtract(candidate, state, out=spare)
-            state += np.multiply(update, spare, out=spare)
-            yield state, gates, recalled[2]
+            valves += spares
+            valves /= np.add(np.abs(valves, out=spares), one, out=spares)
+            valves += one
+            valves *= half
+            candidate += np.multiply(reset, offered, out=spare)
+            candidate /= np.add(np.abs(candidate, out=spare), one, out=spare)
+            state += np.multiply(update, np.subtract(candidate, state, out=spare), out=spare)
+            yield state, gates, offered
 
     def _probabilities(self, windows: np.ndarray, states: Iterable[np.ndarray]) -> np.ndarray:
         outputs = np.stack([self.readout @ state.swapaxes(1, 2) for state in states])
-        logits = outputs[:, 0] + outputs[::-1, 1] + self.bias[:, None]
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds * ((windows != PAD)[:, None] / odds.sum(axis=1, keepdims=True))
-
-
-def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
-    np.abs(values, out=spare)
-    spare += 1
-    values /= spare
+        return softmax(outputs[:, 0] + outputs[::-1, 1] + self.bias[:, None]) * (windows != PAD)[:, None]
 
 
-def _input_rows(windows: np.ndarray) -> np.ndarray:
-    """Rows of the flattened input table, as (position, gate, direction, window)."""
-    both_ways = np.stack([windows, windows[::-1]], axis=1)
-    return both_ways[:, None] + _SYMBOLS * np.arange(6, dtype=np.int16).reshape(3, 2, 1)
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities along the second axis."""
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return np.divide(odds, odds.sum(axis=1, keepdims=True), out=odds)
 
 
-def cut_windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A batch of windows from an array of bytes."""
-    steps = np.arange(sizes.max())[:, None]
-    return np.where(steps < sizes, data.take(starts + steps, mode="clip"), np.int16(PAD))
+def _input_rows(windows: np.ndarray, first: int, n_steps: int) -> np.ndarray:
+    """Rows of the flattened input table for some steps, as (step, gate, direction, lane)."""
+    both_ways = np.array([windows[first : first + n_steps], windows[::-1][first : first + n_steps]], np.intp, order="C")
+    return np.add(both_ways.swapaxes(0, 1)[:, None], _SYMBOLS * np.arange(6).reshape(3, 2, 1), order="C")

@@ -1,14 +1,19 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
 The network is fitted on a bounded sample and travels with the tasks, so labelling a corpus is one scan without
-a shuffle. Each text is cut into windows of nearly equal length, which lets hundreds of them step through the
-network together. Every byte gets a distribution over the languages; a document's is their mean.
+a shuffle. It reads every text from end to end in both directions, with hundreds of texts side by side. Every byte
+gets a distribution over the languages, and a document's is their mean.
+
+A single byte says little, so that mean flattens as languages are added. The score is therefore calibrated on whole
+sampled texts, and reads as the chance that the language is right.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from string import ascii_letters
 
 import numpy as np
 import regex
@@ -16,47 +21,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import SEED, random_fraction
-from swipewatch.llm.batches import map_bytes, spans, utf8
-from swipewatch.llm.gru import ByteGru, cut_windows
+from swipewatch.llm.batches import map_bytes, utf8
+from swipewatch.llm.gru import BLOCK, PAD, ByteGru, softmax
+from swipewatch.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 64
-EXCERPT_CHARS = 256
-_TRAINING_WINDOWS = 64
-_LABELLING_WINDOWS = 256
+# Training unrolls the network over so many bytes at a time.
+UNROLLED_BYTES = 128
+STEPS_PER_LANGUAGE = 50
+MIN_STEPS = 200
+# A script is known if it makes up this share of some language's sampled characters.
+MIN_SCRIPT_SHARE = 0.001
+
+_TRAINING_LANES = 48
+_MAX_LANES = 512
+# In lanes that come in whole multiples of this, a text's sums round alike whichever others it travels with.
+_LANE_MULTIPLE = 16
+_OUTPUTS_AT_ONCE = 16 << 20
+_SLICE_BYTES = 32 << 20
 _LETTER = r"\p{L}"
+# The first byte of a character tells its script, roughly. These are the bytes that start no letter.
+_NO_LETTER_STARTS = bytes(set(range(0xC2)) - set(ascii_letters.encode()))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages learned, and the network that tells them apart; None if there are none."""
+    """The languages learned and the network that tells them apart, None if there are none.
+
+    ``scripts`` holds the first bytes of familiar letters. ``sharpness`` and ``offsets`` are the calibration.
+    """
 
     languages: tuple[str, ...]
     network: ByteGru | None
+    scripts: bytes = b""
+    sharpness: float = 1.0
+    offsets: np.ndarray | float = 0.0
 
     def predict(self, texts: Sequence[bytes]) -> list[tuple[str, float]]:
-        """The likeliest language of each text, and its pooled probability."""
+        """The likeliest language of each text, and its calibrated probability times the share of familiar letters."""
         results = [(UNDETERMINED, 0.0)] * len(texts)
         letter = regex.compile(_LETTER)
         readable = [at for at, text in enumerate(texts) if letter.search(text.decode(errors="replace"))]
         if readable and self.languages:
-            for at, pooled in zip(readable, self._pool([texts[at] for at in readable])):
-                results[at] = self.languages[pooled.argmax()], min(1.0, round(float(pooled.max()), 5))
+            pooled = self.pool([texts[at] for at in readable])
+            for at, chances in zip(readable, softmax(self.sharpness * _log(pooled) + self.offsets)):
+                letters = texts[at].translate(None, _NO_LETTER_STARTS)
+                familiar = 1 - len(letters.translate(None, self.scripts)) / len(letters)
+                results[at] = self.languages[chances.argmax()], round(float(chances.max()) * familiar, 5)
         return results
 
-    def _pool(self, texts: Sequence[bytes]) -> np.ndarray:
-        data, offsets, lengths = _concatenate(texts)
-        counts = -(-lengths // WINDOW_BYTES)
-        owner, number = np.repeat(np.arange(len(texts)), counts), spans(np.zeros_like(counts), counts)
-        starts = offsets[owner] + number * lengths[owner] // counts[owner]
-        sizes = np.diff(starts, append=len(data))
+    def pool(self, texts: Sequence[bytes]) -> np.ndarray:
+        """For each text that is not empty, the mean over its bytes of the languages' probabilities."""
         totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(starts), _LABELLING_WINDOWS):
-            part = slice(first, first + _LABELLING_WINDOWS)
-            # In a batch that is always full, a window's sums round alike whichever texts it travels with.
-            batch = cut_windows(data, *(np.resize(values[part], _LABELLING_WINDOWS) for values in (starts, sizes)))
-            np.add.at(totals, owner[part], self.network.label(batch).sum(axis=0).T[: len(owner[part])])
-        return totals / lengths[:, None]
+        max_positions = _OUTPUTS_AT_ONCE // len(self.languages)
+        for lanes, places in _side_by_side(texts, max_positions):
+            sums = self.network.sum_labels(lanes, max_positions // lanes.shape[1])
+            for at, lane, blocks in places:
+                totals[at] = sums[blocks, :, lane].sum(axis=0, dtype=float) / len(texts[at])
+        return totals
 
 
 def has_letter(text: Column | str) -> Column:
@@ -65,61 +87,154 @@ def has_letter(text: Column | str) -> Column:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_rows: int = 20_000, n_units: int = 16, n_steps: int = 200, seed: int = SEED
+    labelled: DataFrame,
+    max_rows: int = 20_000,
+    calibration_rows: int = 1_000,
+    n_units: int = 16,
+    n_steps: int | None = None,
+    seed: int = SEED,
 ) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``, leaving out rows with a null or without a letter.
 
-    The sample holds at most ``max_rows`` texts, shared evenly between the languages, and of each an excerpt
-    of ``EXCERPT_CHARS`` from a random place. Copies count once, and row order does not matter.
+    The sample holds at most ``max_rows`` whole texts, shared evenly between the languages, and at most
+    ``calibration_rows`` of them calibrate the score. Spark cuts all of each sampled text into windows and draws as
+    many as ``n_steps`` will use, which by default grow with the languages. Copies count once, and row order does not
+    matter.
+    """
+    with scratch_scope(labelled.sparkSession):
+        sample = _draw_texts(labelled, max_rows, seed)
+        n_windows = F.sum(F.ceil(F.octet_length("text") / UNROLLED_BYTES))
+        sizes = dict(sorted(sample.groupBy("lang").agg(n_windows).collect()))
+        if not sizes:
+            return LanguageModel((), None)
+        n_steps = n_steps or max(MIN_STEPS, STEPS_PER_LANGUAGE * len(sizes))
+        windows, labels = _draw_windows(sample, sizes, 2 * n_steps * _TRAINING_LANES, seed)
+
+        random = np.random.default_rng(seed)
+        network = ByteGru.untrained(n_units, len(sizes), random)
+        model = LanguageModel(tuple(sizes), network, _known_scripts(windows, labels))
+        if len(sizes) == 1:
+            return model
+        network.train(_training_batches(windows, labels, random), n_steps)
+        return _calibrate(model, _first_drawn(sample, calibration_rows))
+
+
+def language_of(text: Column | str, model: LanguageModel) -> Column:
+    """A struct of ``lang`` and its ``score`` from 0 to 1, from all bytes of a text of any length.
+
+    Ties go to the language that sorts first. A text in a script that training never saw scores 0. A null text, one
+    without a letter, and any text under a model that learned nothing, get ``und`` with a score of 0.
     """
+    return map_bytes(utf8(text), "lang string, score double", model.predict, _SLICE_BYTES)
+
+
+def _by_language(values: dict[str, float]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("lang")]
+
+
+def _draw_texts(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """lang, text and ``place``: where a text is expected in a random order of its own language."""
     text, lang = F.col("text"), F.col("lang")
     labelled = labelled.select(text, lang.cast("string")).where(lang.isNotNull() & has_letter(text))
-    start = random_fraction(seed, "excerpt", text) * F.greatest(F.length(text) - EXCERPT_CHARS + 1, F.lit(0))
-    excerpts = labelled.select(
-        lang,
-        random_fraction(seed, "language sample", text).alias("draw"),
-        F.substring(text, start.cast("int") + 1, EXCERPT_CHARS).cast("binary").alias("excerpt"),
-    )
     variety = labelled.groupBy(lang).agg(F.approx_count_distinct(text).alias("n"))
-    sizes = dict(variety.orderBy(F.desc("n"), lang).limit(max_rows).collect())
-    if not sizes:
-        return LanguageModel((), None)
-    # A text's expected place in a random order of its own language.
-    place = F.col("draw") * F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[lang]
-    chosen = excerpts.where(place <= max_rows / len(sizes)).distinct()
-    sample = chosen.orderBy(place, lang, "excerpt").limit(max_rows).collect()
-
-    languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
-    random = np.random.default_rng(seed)
-    network = ByteGru.untrained(n_units, len(languages), random)
-    if len(languages) > 1:
-        network.train(_training_batches([bytes(row.excerpt) for row in sample], labels, random), n_steps)
-    return LanguageModel(tuple(languages.tolist()), network)
+    sizes = dict(variety.orderBy(F.desc("n"), lang).limit(max_rows).collect()) or {UNDETERMINED: 0}
+    placed = labelled.withColumn("place", random_fraction(seed, "language sample", lang, text) * _by_language(sizes))
+    return _first_drawn(materialize(placed.where(F.col("place") <= max_rows / len(sizes)).distinct()), max_rows)
 
 
-def language_of(text: Column | str, model: LanguageModel) -> Column:
-    """A struct of ``lang`` and ``score``, the mean probability of that language over all bytes of the text.
+def _first_drawn(sample: DataFrame, n_rows: int) -> DataFrame:
+    last = sample.select("place").orderBy("place").limit(n_rows).agg(F.max("place")).first()[0]
+    return sample.where(F.col("place") <= F.lit(last))
+
+
+def _draw_windows(sample: DataFrame, sizes: dict[str, int], n_wanted: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``n_wanted`` padded windows and their labels. Within a language, every window has the same chance."""
+    chances = _by_language({lang: max(n_wanted / len(sizes), _TRAINING_LANES) / size for lang, size in sizes.items()})
+    start, draw = F.col("start"), random_fraction(seed, "window", "place", "start")
+    drawn = (
+        sample.select("lang", "place", utf8("text").alias("text"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.octet_length("text"), F.lit(UNROLLED_BYTES))))
+        .where(draw < chances)
+        .select(draw.alias("draw"), "lang", F.substring("text", start, UNROLLED_BYTES).alias("window"))
+    )
+    table = drawn.toArrow().sort_by("draw")
+    windows = np.full((len(table), UNROLLED_BYTES), PAD, np.int16)
+    for row, window in zip(windows, table["window"].to_pylist()):
+        row[: len(window)] = _symbols(window)
+    return windows, np.array(list(map(list(sizes).index, table["lang"].to_pylist())))
 
-    Ties go to the language that sorts first. A null text, one without a letter, and any text under a model
-    that learned nothing, get ``und`` with a score of 0. Texts may be of any length.
-    """
-    return map_bytes(utf8(text), "lang string, score double", model.predict)
+
+def _known_scripts(windows: np.ndarray, labels: np.ndarray) -> bytes:
+    is_known = np.zeros(PAD, bool)
+    for label in np.unique(labels):
+        counts = np.bincount(windows[labels == label].ravel(), minlength=PAD)[:PAD]
+        counts[list(_NO_LETTER_STARTS)] = 0
+        is_known |= counts > MIN_SCRIPT_SHARE * counts.sum()
+    latin = list(ascii_letters.encode())
+    is_known[latin] = is_known[latin].any()
+    return bytes(np.flatnonzero(is_known).tolist())
 
 
 def _training_batches(
-    texts: Sequence[bytes], labels: np.ndarray, random: np.random.Generator
+    windows: np.ndarray, labels: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows, equally often from each language. Some are short, as some documents are."""
-    data, offsets, lengths = _concatenate(texts)
-    chances = 1 / np.bincount(labels)[labels]
+    """Random windows, equally often from each language.
+
+    Half of them run into another one, so the network learns to drop a language that a long text has left behind.
+    """
+    chances, steps = 1 / np.bincount(labels)[labels], np.arange(UNROLLED_BYTES)[:, None]
+    bounds = np.cumsum(chances)
     while True:
-        rows = random.choice(len(texts), _TRAINING_WINDOWS, p=chances / chances.sum())
-        sizes = np.minimum(random.integers(4, 4 * WINDOW_BYTES, len(rows)), lengths[rows]).clip(max=WINDOW_BYTES)
-        starts = offsets[rows] + random.integers(lengths[rows] - sizes + 1)
-        yield cut_windows(data, starts, sizes), labels[rows]
+        first, second = np.searchsorted(bounds, random.random((2, _TRAINING_LANES)) * bounds[-1])
+        switch = random.integers(1, 2 * UNROLLED_BYTES, _TRAINING_LANES)
+        rows, places = np.where(steps < switch, first, second), np.where(steps < switch, steps, steps - switch)
+        yield windows[rows, places], labels[rows]
 
 
-def _concatenate(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes, with A-Z lower-cased since shouting is no language; and each text's offset and length."""
-    lengths = np.array([len(text) for text in texts])
-    return np.frombuffer(b"".join(texts).lower(), np.uint8), np.cumsum(lengths) - lengths, lengths
+def _calibrate(model: LanguageModel, sample: DataFrame) -> LanguageModel:
+    """Scale and shift the pooled log-probabilities for the greatest likelihood, with labels softened as by Platt."""
+    pool = map_bytes(utf8("text"), "array<double>", lambda texts: model.pool(texts).tolist(), _SLICE_BYTES)
+    table = sample.select("place", "lang", pool.alias("pooled")).toArrow().sort_by("place")
+    if not len(table):
+        return model
+    logs = _log(np.array(table["pooled"].to_pylist()))
+    is_true = np.array(table["lang"].to_pylist())[:, None] == np.array(model.languages)
+    targets = (len(logs) * is_true + 1 / len(model.languages)) / (len(logs) + 1)
+
+    def fit(sharpness: float) -> tuple[float, float, np.ndarray]:
+        offsets = -sharpness * logs.mean(axis=0) * is_true.any(axis=0).all()
+        for _ in range(50):
+            offsets += _log(targets.sum(axis=0)) - _log(softmax(sharpness * logs + offsets).sum(axis=0))
+        return (targets * _log(softmax(sharpness * logs + offsets))).sum(), sharpness, offsets
+
+    _, sharpness, offsets = max(map(fit, np.geomspace(1, 256, 25).tolist()))
+    return replace(model, sharpness=sharpness, offsets=offsets)
+
+
+def _side_by_side(texts: Sequence[bytes], max_positions: int) -> Iterator[tuple[np.ndarray, list]]:
+    """Batches as high as their longest text, and each text's number, lane and blocks there.
+
+    A lane is filled with the longest texts that still fit. Padding after each keeps it apart from the next.
+    """
+    waiting = sorted((len(text) // BLOCK + 1, at) for at, text in enumerate(texts))
+    while waiting:
+        height, places = waiting[-1][0], []
+        affordable = max(1, max_positions // (height * BLOCK * _LANE_MULTIPLE)) * _LANE_MULTIPLE
+        for lane in range(min(affordable, _MAX_LANES)):
+            used = 0
+            while n_fitting := bisect_right(waiting, (height - used, len(texts))):
+                size, at = waiting.pop(n_fitting - 1)
+                places.append((at, lane, slice(used, used := used + size)))
+        lanes = np.full(((places[-1][1] // _LANE_MULTIPLE + 1) * _LANE_MULTIPLE, height * BLOCK), PAD, np.int16)
+        for at, lane, blocks in places:
+            lanes[lane, blocks.start * BLOCK :][: len(texts[at])] = _symbols(texts[at])
+        yield lanes.T, places
+
+
+def _symbols(text: bytes) -> np.ndarray:
+    """The bytes, with A-Z lower-cased since shouting is no language."""
+    return np.frombuffer(text.lower(), np.uint8)
+
+
+def _log(chances: np.ndarray) -> np.ndarray:
+    return np.log(chances + 1e-30)
