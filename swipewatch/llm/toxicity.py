@@ -1,7 +1,7 @@
 """Toxicity as ordered grades of severity, by cumulative-link regression (McCullagh 1980).
 
-A text's terms are its words and their stems. One weight per term gives the text a score, and rising thresholds
-cut that score into grades::
+A text's terms are its words and their stems, each hashed to a slot of one fixed weight vector, so no term is left
+out for want of room. The weights give the text a score, and rising thresholds cut that score into grades::
 
     P(grade > k) = logistic(score - threshold[k])
 
@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import log2
+from zlib import crc32
 
 import numpy as np
 import pyarrow.compute as pc
@@ -26,6 +27,8 @@ from swipewatch.functions.draws import SEED, random_long
 from swipewatch.llm.batches import map_bytes, utf8
 from swipewatch.sources.scratch import materialize, scratch_scope
 
+# So many slots make it rare for a harmless term to share one with abuse. Only those that weigh anything are stored.
+N_SLOTS = 1 << 24
 # The beginnings of a word that stand for its inflected forms.
 STEM_LENGTHS = (4, 5, 6, 7)
 # A term becomes a feature if so many toxic texts have it, at so many times its rate among harmless texts, with
@@ -41,16 +44,16 @@ _WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The grades seen in training, rising; the thresholds between them; and the terms that weigh anything."""
+    """The grades seen in training, rising; the thresholds between them; and the slots that weigh anything."""
 
     grades: tuple[int, ...]
     thresholds: tuple[float, ...]
-    weights: Mapping[str, float]
+    weights: Mapping[int, float]
 
     def predict(self, texts: Sequence[bytes]) -> list[tuple[float, int, float]]:
         """For each text: expected severity, median grade, and the chance of a grade above 0."""
         found = _features(texts, self.weights)
-        scores = np.array([sum(self.weights[term] * value for term, value in features) for features in found])
+        scores = np.array([sum(self.weights[slot] * value for slot, value in features) for features in found])
         grades = np.array(self.grades)
         at_most = _logistic(np.array([-np.inf, *self.thresholds, np.inf]) - scores[:, None])
         chances = np.diff(at_most, axis=1)
@@ -59,11 +62,16 @@ class SeverityModel:
         return list(zip(expected.tolist(), medians.tolist(), toxic.tolist()))
 
 
+def slot_of(term: str) -> int:
+    """Where the weight of a word lies, or that of a stem, which ends in a hyphen."""
+    return crc32(term.encode()) % N_SLOTS
+
+
 def severity_of(text: Column | str, model: SeverityModel) -> Column:
     """A struct of ``expected_severity``, the median ``grade`` and ``toxic_probability``, from all words of a text.
 
-    A line that a text repeats counts once. Null and empty texts score as any text without a weighted term. An even
-    chance takes the milder grade.
+    Every use of a word counts, in a text of any length. Null and empty texts score as any text without a weighted
+    term. An even chance takes the milder grade.
     """
     return map_bytes(utf8(text), "expected_severity double, grade int, toxic_probability double", model.predict)
 
@@ -72,7 +80,6 @@ def fit_severity_model(
     documents: DataFrame,
     grades: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 20_000,
     sparsity: float = 1.0,
     shrinkage: float = 3.0,
     split_at: Sequence[int] = (),
@@ -80,8 +87,8 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from ``documents`` (doc_id, text) and their ``grades`` (doc_id, grade), where 0 is harmless.
 
-    At most ``max_rows`` graded documents are drawn and read whole, and the ``max_terms`` most telling terms
-    become features. ``sparsity`` and ``shrinkage`` scale their L1 and L2 penalties. The latter shares weight
+    At most ``max_rows`` graded documents are drawn and read whole, and every slot that tells the grades apart
+    becomes a feature. ``sparsity`` and ``shrinkage`` scale their L1 and L2 penalties. The latter shares weight
     between a word and its stems, which is what carries over to forms that no graded text has.
 
     Labels that only say 0 or 1 can be refined: a first fit weighs the abuse in each text, and a toxic text
@@ -100,7 +107,7 @@ def fit_severity_model(
         sizes = dict(sample.groupBy("grade").count().collect())
         if len(sizes) < 2:
             return SeverityModel(tuple(sizes) or (0,), (), {})
-        evidence = _telling_terms(sample, sizes, max_terms)
+        evidence = _telling_slots(sample, sizes)
         labels, (rows, columns, values) = _sparse_matrix(sample, list(evidence))
     doubt = 1 / np.array(list(evidence.values()))
     penalties = sparsity * doubt, shrinkage * doubt
@@ -111,7 +118,7 @@ def fit_severity_model(
         labels = labels * (1 + np.searchsorted(np.multiply(split_at, abs(threshold)), abuse))
     levels, ranks = np.unique(labels, return_inverse=True)
     weights, thresholds = fit_cumulative_link(rows, columns, values, ranks, *penalties)
-    weighted = {term: weight for term, weight in zip(evidence, weights.tolist()) if weight}
+    weighted = {slot: weight for slot, weight in zip(evidence, weights.tolist()) if weight}
     return SeverityModel(tuple(levels.tolist()), tuple(thresholds.tolist()), weighted)
 
 
@@ -152,15 +159,15 @@ def fit_cumulative_link(
     return point[:n_features], np.cumsum(point[n_features:])
 
 
-def _telling_terms(sample: DataFrame, sizes: Mapping[int, int], max_terms: int) -> dict[str, float]:
-    """The terms that best set the texts of higher grades apart from those of the lowest, with their evidence."""
+def _telling_slots(sample: DataFrame, sizes: Mapping[int, int]) -> dict[int, float]:
+    """The slots that set the texts of higher grades apart from those of the lowest, with their evidence."""
     n_texts, n_mild = sum(sizes.values()), sizes[min(sizes)]
     n_severe = n_texts - n_mild
-    uses = map_bytes(utf8("text"), "array<struct<term: string, n: int>>", lambda texts: list(map(_uses, texts)))
+    uses = map_bytes(utf8("text"), "array<struct<slot: int, n: int>>", lambda texts: list(map(_uses, texts)))
     is_severe, severe, mild = F.col("grade") > min(sizes), F.col("severe"), F.col("mild")
     counts = (
         sample.select("grade", F.inline_outer(uses))
-        .groupBy("term")
+        .groupBy("slot")
         .agg(
             F.count_if(is_severe).alias("severe_texts"),
             F.sum(F.when(is_severe, F.col("n")).otherwise(0)).alias("severe"),
@@ -174,17 +181,16 @@ def _telling_terms(sample: DataFrame, sizes: Mapping[int, int], max_terms: int)
     lift = (severe / n_severe) / ((mild + 0.5) / (n_mild + 0.5))
     evidence = surprise(severe, n_severe) + surprise(mild, n_mild)
     is_telling = (F.col("severe_texts") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE)
-    best = counts.where(is_telling).dropna().orderBy(F.desc(evidence), "term").limit(max_terms)
-    return dict(best.select("term", evidence).collect())
+    return dict(sorted(counts.where(is_telling).dropna().select("slot", evidence).collect()))
 
 
-def _sparse_matrix(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+def _sparse_matrix(sample: DataFrame, slots: Sequence[int]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The sample's grades, and the rows, columns and values of its features."""
-    numbers = {term: number for number, term in enumerate(terms)}
+    columns = {slot: column for column, slot in enumerate(slots)}
     features = map_bytes(
         utf8("text"),
-        "array<struct<term: int, value: double>>",
-        lambda texts: [[(numbers[term], value) for term, value in found] for found in _features(texts, numbers)],
+        "array<struct<column: int, value: double>>",
+        lambda texts: [[(columns[slot], value) for slot, value in found] for found in _features(texts, columns)],
     )
     table = sample.select(F.md5("text").alias("order"), "grade", features.alias("features")).toArrow().sort_by("order")
     lists = table["features"].combine_chunks()
@@ -193,25 +199,27 @@ def _sparse_matrix(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray,
 
 
 def _words(text: bytes) -> list[str]:
-    distinct_lines = b"\n".join(dict.fromkeys(text.split(b"\n")))
-    return _WORD.findall(distinct_lines.decode(errors="replace").lower())
+    return _WORD.findall(text.decode(errors="replace").lower())
 
 
-def _terms(words: Collection[str]) -> list[str]:
-    return [*words, *(f"{word[:length]}-" for length in STEM_LENGTHS for word in words if len(word) >= length)]
+def _slots(word: str) -> list[int]:
+    return [slot_of(word), *[slot_of(f"{word[:length]}-") for length in STEM_LENGTHS if len(word) >= length]]
 
 
-def _uses(text: bytes) -> list[tuple[str, int]]:
-    return [(term, min(n_forms, MAX_USES)) for term, n_forms in Counter(_terms(set(_words(text)))).items()]
+def _uses(text: bytes) -> list[tuple[int, int]]:
+    forms = Counter([slot for word in set(_words(text)) for slot in _slots(word)])
+    return [(slot, min(n_forms, MAX_USES)) for slot, n_forms in forms.items()]
 
 
-def _features(texts: Sequence[bytes], vocabulary: Collection[str]) -> Iterator[list[tuple[str, float]]]:
-    """For each text, the terms of ``vocabulary`` that it has, with log2 of one more than how often."""
-    shortest = min(STEM_LENGTHS)
-    beginnings = {term[:shortest] for term in vocabulary}
-    for text in texts:
-        counts = Counter(_terms([word for word in _words(text) if word[:shortest] in beginnings]))
-        yield [(term, log2(1 + count)) for term, count in counts.items() if term in vocabulary]
+def _features(texts: Sequence[bytes], wanted: Collection[int]) -> Iterator[list[tuple[int, float]]]:
+    """For each text, the ``wanted`` slots that it has, in order, with log2 of one more than how often."""
+    bags, wanted = [Counter(_words(text)) for text in texts], frozenset(wanted)
+    telling = {word: hits for word in set().union(*bags) if (hits := wanted.intersection(_slots(word)))}
+    for bag in bags:
+        counts = Counter()
+        for word in bag.keys() & telling.keys():
+            counts.update(dict.fromkeys(telling[word], bag[word]))
+        yield [(slot, log2(1 + count)) for slot, count in sorted(counts.items())]
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:

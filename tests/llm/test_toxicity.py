@@ -1,10 +1,13 @@
 """Ordinal regression recovers known parameters, and grades texts that it has not seen."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from swipewatch.llm import jobs
-from swipewatch.llm.toxicity import SeverityModel, fit_cumulative_link, fit_severity_model
+from swipewatch.llm import jobs, toxicity
+from swipewatch.llm.toxicity import SeverityModel, fit_cumulative_link, fit_severity_model, slot_of
 from tests.llm.samples import INSULTS, prose, read, table, tuples, write_corpus
 
 
@@ -13,6 +16,11 @@ def fit(spark, documents, labels, **options):
     return fit_severity_model(table(spark, "documents", documents), grades, **options)
 
 
+def plain_terms(text):
+    words = re.findall(r"\w+", text.lower())
+    return words + [f"{word[:size]}-" for word in words for size in (4, 5, 6, 7) if len(word) >= size]
+
+
 def test_shared_weights_and_ordered_thresholds_are_recovered():
     random, weights, thresholds = np.random.default_rng(0), [2.0, 0.0, 1.0], [-0.5, 1.0, 2.5]
     present = random.random((20_000, 3)) < 0.5
@@ -22,7 +30,7 @@ def test_shared_weights_and_ordered_thresholds_are_recovered():
 
 
 def test_expected_severity_by_hand():
-    model = SeverityModel((0, 1, 3), (0.0, np.log(3)), {"blorp": np.log(3)})
+    model = SeverityModel((0, 1, 3), (0.0, np.log(3)), {slot_of("blorp"): np.log(3)})
     assert model.predict([b"", b"BLORP!"]) == [pytest.approx((1.0, 0, 0.5)), pytest.approx((1.75, 1, 0.75))]
 
 
@@ -35,10 +43,44 @@ def test_unseen_texts_get_their_grade_wherever_the_abuse_stands(spark):
     assert [expected for expected, *_ in found] == pytest.approx([0, 1, 2, 3], abs=0.25)
 
 
-def test_a_repeated_line_counts_once():
-    model = SeverityModel((0, 1), (1.5,), {"blorp": 1.0})
-    once, pasted, twice = model.predict([b"a blorp", b"a blorp\n" * 9, b"a blorp\nthe blorp"])
-    assert once == pasted and (once[1], twice[1]) == (0, 1)
+def test_every_line_counts():
+    model = SeverityModel((0, 1), (1.5,), {slot_of("blorp"): 1.0})
+    once, on_many_lines, on_one = model.predict([b"a blorp", b"a blorp\n" * 50, b"a blorp " * 50])
+    assert on_many_lines == on_one and (once[1], on_one[1]) == (0, 1)
+
+
+def test_no_term_is_dropped_for_room(spark, monkeypatch):
+    abuse, columns = " ".join(f"w{n}" for n in range(30_000)), set()
+    documents = [(n, f"{prose('ka', 5, n)} {abuse * (n < 3)}", None) for n in range(200)]
+
+    def watched(*arguments):
+        columns.update(arguments[1].tolist())
+        return fit_cumulative_link(*arguments, n_steps=2)
+
+    monkeypatch.setattr(toxicity, "fit_cumulative_link", watched)
+    fit(spark, documents, [(n, int(n < 3)) for n in range(200)])
+    assert len(columns) == len(set(map(slot_of, plain_terms(abuse)))) > 50_000
+
+
+def test_derived_grades_rise_with_the_abuse(spark):
+    amounts = [0, 0, 0, 1, 5, 127] * 40
+    documents = [(n, prose("ka", 20, n) + " blorp" * amount, None) for n, amount in enumerate(amounts)]
+    labels = [(n, int(amount > 0)) for n, amount in enumerate(amounts)]
+    model = fit(spark, documents, labels, split_at=jobs.ABUSE_MULTIPLES)
+    assert [grade for _, grade, _ in model.predict([b"blorp " * amount for amount in (0, 1, 5, 127)])] == [0, 1, 2, 3]
+
+
+def test_the_job_equals_plain_scoring(spark, medium_dir):
+    model = jobs.fit_toxicity(spark, medium_dir)
+
+    def plain(text):
+        counts = Counter(map(slot_of, plain_terms(text)))
+        score = sum(model.weights.get(slot, 0) * np.log2(1 + n) for slot, n in counts.items())
+        above = 1 / (1 + np.exp(np.array(model.thresholds) - score))
+        return pytest.approx((above @ np.diff(model.grades), model.grades[(above > 0.5).sum()], above[0]))
+
+    expected = {doc_id: plain(text) for doc_id, text, _ in read(medium_dir, "documents")}
+    assert {row[0]: row[1:4] for row in tuples(jobs.grade_toxicity(spark, medium_dir))} == expected
 
 
 def test_a_stem_carries_over_to_new_forms_and_a_coincidence_weighs_nothing(spark):
@@ -46,7 +88,7 @@ def test_a_stem_carries_over_to_new_forms_and_a_coincidence_weighs_nothing(spark
     documents = [(n, f"{prose('ka', 20, n)} {words}", None) for n, words in enumerate(abuse + [""] * 100)]
     model = fit(spark, documents, [(n, int(n < len(abuse))) for n in range(len(documents))])
     assert [grade for _, grade, _ in model.predict([b"blorpish blorpers", b"teapot " * 9])] == [1, 0]
-    assert "teapot" not in model.weights
+    assert slot_of("teapot") not in model.weights
 
 
 def test_held_out_accuracy(spark, medium_dir):
