@@ -1,134 +1,154 @@
-"""Telling which slots of a page's template hold its article.
+"""Telling which slot of a page's template holds its article, and keeping what lies in it.
 
-What a template leaves open is not all article: adverts, teasers and reader comments vary from page to page too.
-The article is where the page marks one, or else in the first container that is rich in prose on the host's pages.
+What a template leaves open is not all article: adverts, teasers and reader comments vary from page to page too. The
+template knows how much prose each of its slots holds on the host's average page, and the article's is the first
+that is rich in it. So a very short article is found where its long siblings stand, whatever the tags are called.
+Only a page without a template has to go by its own prose and markup.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from operator import attrgetter
 
-from swipewatch.llm.markup import CONTENT, HEADER, HEADINGS, Block, Element, Page
+from swipewatch.llm.markup import CONTENT, HEADER, RUNNING_TEXT, Block, Element, Page
 
-# A container may be the article if it has this share of the richest one's prose.
+# A slot may be the article's if it has this share of the richest one's prose.
 MIN_PROSE_SHARE = 1 / 3
-# An unnamed container like the article's goes on with it if it has this much prose.
+# A slot like the article's goes on with it if it has this much prose.
 MIN_SEQUEL_CHARS = 200
-# A container is a menu if this share of its text is links.
+# Where the article has no element of its own, a list or box is a menu if this share of its text is links.
 MENU_LINK_SHARE = 0.6
-# The name or date beside a reader's comment has at most so many characters.
+# A name or date, as beside a headline or a reader's comment, has at most so many characters.
 MAX_SIGNATURE_CHARS = 60
 
-# Elements that structure running text rather than a page's layout.
-_RUNNING_TEXT = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot th thead tr ul".split()
-)
+_POSITION = attrgetter("position")
 
 
-class Role(NamedTuple):
-    """What the pages of a host show about one element of their template."""
+def prose_by_slot(page: Page) -> Counter[Element]:
+    """The characters of prose in each slot of one page. Menus, marked furniture and reader comments have none."""
+    comments, prose = _comments(page), Counter()
+    for block in page.blocks:
+        if block.prose and block.position not in comments:
+            prose[block.owner.slot] += block.prose
+    return prose
 
-    mean_prose: float
-    repeats: bool
 
+def article_text(page: Page, open_blocks: Sequence[Block], mean_prose: Mapping[int, float]) -> str:
+    """The article, given the blocks that the template leaves open and the mean prose of the elements it matched."""
+    # Only a template can tell the site's own header, which it writes, from the article's, which it leaves open.
+    content = [block for block in open_blocks if block.owner.kind <= (HEADER if mean_prose else CONTENT)]
+    slots = (not mean_prose and _marked_article(page)) or _article_slots(page, content, mean_prose)
+    is_open, comments = set(map(_POSITION, open_blocks)), _comments(page)
 
-def article_text(page: Page, slots: Sequence[Block], roles: Mapping[int, Role]) -> str:
-    """Join the blocks of ``slots`` that belong to the article. Where ``roles`` is silent, the page alone decides."""
-    counts = Counter(element.token for element in page.elements)
-    repeated = {token for token, n in counts.items() if n > 1 or (token in roles and roles[token].repeats)}
-    container = {page.root: page.root}
-    for element in page.elements[1:]:
-        is_paragraph = element.token in repeated and (element.tag == "section" or not element.has_children)
-        container[element] = container[element.parent] if element.tag in _RUNNING_TEXT or is_paragraph else element
+    def is_notice(block: Block) -> bool:
+        """The template's own words, unless they are a recurring heading, paragraph or label of the article."""
+        box = block.owner.box
+        stands_apart = block.owner is box or (box.tag == "div" and not _within(open_blocks, box))
+        return block.position not in is_open and stands_apart and not box.repeats
 
-    blocks = _without_comments(page, [block for block in slots if block.owner.kind == CONTENT], repeated)
-    blocks = _without_menus(blocks, container)
-    region = _marked_article(page, blocks) or _richest_containers(page, blocks, container, roles)
-    inside = _with_descendants(page, set(region))
-    kept = [block for block in blocks if block.owner in inside]
-    if page.root not in inside:
-        kept += [b for b in slots if b.owner in inside and b.owner.kind == HEADER and b.owner.tag in HEADINGS]
-    if kept and not any(block.owner.tag == "h1" for block in kept):
-        kept += _headline_and_lead([block for block in blocks if block.position < region[0].start])
-    return " ".join(block.text for block in sorted(kept, key=lambda block: block.position))
+    def belongs(block: Block) -> bool:
+        is_lead = block.owner.tag in RUNNING_TEXT or len(block.text) > MAX_SIGNATURE_CHARS
+        return (block.owner.kind == CONTENT or (block.owner.kind == HEADER and is_lead)) and not is_notice(block)
 
+    if page.root in slots:
+        kept = _without_menus(list(filter(belongs, content)))
+    else:
+        kept = [block for slot in slots for block in _within(page.blocks, slot) if belongs(block)]
+        if kept and not any(block.owner.tag == "h1" for block in kept):
+            kept[:0] = _headline_and_lead([block for block in content if block.position < slots[0].start])
+    return " ".join(block.text for block in kept if block.position not in comments)
 
-def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
-    for element in page.elements:
-        if element.parent in elements:
-            elements.add(element)
-    return elements
 
+def _article_slots(page: Page, content: Sequence[Block], mean_prose: Mapping[int, float]) -> list[Element]:
+    """The first slot from the headline on that is rich in prose, with those like it in which the text goes on."""
+    main = next((element for element in page.elements if element.tag == "main"), page.root)
+    headlines = (block for block in _within(content, main) if block.owner.tag == "h1")
+    headline = min(headlines, key=lambda block: block.owner.kind, default=None)
+    own_prose, earliest = prose_by_slot(page), headline.position if headline else 0
+    weights = {
+        slot: mean_prose.get(slot.token, own_prose[slot])
+        for slot in page.elements
+        if slot.slot is slot and slot.kind == CONTENT and main.holds(slot.start) and slot.end >= earliest
+        if not slot.n_chars or _within(content, slot)
+    }
+    if not weights:
+        return []
+    richest = max(weights, key=weights.get)
+    least = MIN_PROSE_SHARE * weights[richest]
+    first = next(slot for slot in weights if slot is richest or (weights[slot] >= least and slot is not page.root))
+
+    # An element that opens with the headline is the article as a whole, in however many boxes its text lies.
+    whole = first
+    while not (whole.holds(earliest) and whole.holds(richest.start)):
+        whole = whole.parent
+    if whole is not first and whole is not page.root and _within(content, whole)[0] is headline:
+        return [whole]
+    sequels = (slot for slot in weights if slot.family == first.family and slot.start > first.end)
+    return [first, *(slot for slot in sequels if first.name or own_prose[slot] >= max(least, MIN_SEQUEL_CHARS))]
+
+
+def _within(blocks: Sequence[Block], element: Element) -> Sequence[Block]:
+    return blocks[bisect_left(blocks, element.start, key=_POSITION) : bisect_left(blocks, element.end, key=_POSITION)]
+
+
+def _marked_article(page: Page) -> list[Element]:
+    """The page's only ``article`` element, or the longest that has a headline or most of the text."""
+    articles = [element for element in page.elements if element.tag == "article" and element.kind == CONTENT]
+    if len(articles) > 1:
+        articles = [element for element in articles if element.has_landmark or 2 * element.n_chars > page.root.n_chars]
+    return [max(articles, key=lambda element: (element.has_landmark, element.n_chars))] if articles else []
 
-def _without_menus(blocks: Sequence[Block], container: Mapping[Element, Element]) -> list[Block]:
-    """Drop lists and containers that are mostly links. A linked heading or paragraph amid prose stays."""
+
+def _without_menus(blocks: Sequence[Block]) -> list[Block]:
+    """Drop lists and slots that are mostly links. A linked heading or paragraph amid prose stays."""
 
     def group(block: Block) -> Element:
-        return block.owner.parent if block.owner.tag == "li" else container[block.owner]
+        return block.owner.parent if block.owner.tag == "li" else block.owner.slot
 
     excess = Counter()
     for block in blocks:
         excess[group(block)] += block.n_linked - MENU_LINK_SHARE * len(block.text)
-    return [block for block in blocks if excess[group(block)] <= 0 or group(block).tag == "article"]
-
+    return [block for block in blocks if excess[group(block)] <= 0]
 
-def _without_comments(page: Page, blocks: Sequence[Block], repeated: set[int]) -> list[Block]:
-    """Drop the signed entries that follow a text: repeating boxes that all set a short line apart from their prose."""
-    positions = [block.position for block in blocks]
-    body = next((block for block in blocks if block.owner.tag == "p" or block.prose > MAX_SIGNATURE_CHARS), None)
-    is_signed: dict[int, bool] = {}
-    for element in page.elements:
-        if body and element.token in repeated and element.tag in ("article", "div", "li"):
-            first, end = bisect_left(positions, element.start), bisect_left(positions, element.end)
-            if first < end:
-                signed = element.start > body.position and _has_signature(blocks[first], blocks[end - 1])
-                is_signed[element.token] = is_signed.get(element.token, True) and signed and not element.has_landmark
-    comments = _with_descendants(page, {element for element in page.elements if is_signed.get(element.token)})
-    return [block for block in blocks if block.owner not in comments]
 
+def _comments(page: Page) -> set[int]:
+    """The positions of reader comments: like boxes after the end of a text, which all set a short line apart.
 
-def _has_signature(first: Block, last: Block) -> bool:
-    def is_signature(block: Block) -> bool:
+    Boxes that the page marks as part of its article are none, and nor are those whose lines number them.
+    """
+    runs, positions = defaultdict(list), set()
+    for element in page.elements:
+        is_unmarked = element.tag in ("div", "li") and element.slot.tag != "article"
+        if element.repeats and element.n_chars and element.has_children and (is_unmarked or element.tag == "article"):
+            runs[element.family].append(element)
+    for entries in runs.values():
+        texts, last = [_within(page.blocks, entry) for entry in entries], entries[-1]
+        signatures = [_signature(blocks[0], blocks[-1]) for blocks in texts]
+        if not all(signatures) or any(entry.has_landmark for entry in entries):
+            continue
+        body = [block for block in page.blocks if block.owner.tag == "p" or block.prose > MAX_SIGNATURE_CHARS]
+        is_numbered = all(str(n) in re.findall(r"[1-9]\d*", line) for n, line in enumerate(signatures, 1))
+        goes_on = any(block.prose and block.position > last.end for block in _within(body, last.parent.box))
+        if body and body[0].position < entries[0].start and not is_numbered and not goes_on:
+            positions.update(block.position for blocks in texts for block in blocks)
+    return positions
+
+
+def _signature(first: Block, last: Block) -> str:
+    """The short line that is set apart at either end of an entry, if there is one."""
+    for block in (first, last) if first.owner.family != last.owner.family else ():
         set_apart = block.owner.tag in ("address", "article", "div") or (block.owner.tag == "p" and block.owner.name)
-        return bool(set_apart) and len(block.text) <= MAX_SIGNATURE_CHARS
-
-    return first.owner.token != last.owner.token and (is_signature(first) or is_signature(last))
-
-
-def _marked_article(page: Page, blocks: Sequence[Block]) -> list[Element]:
-    """The page's only ``article`` element, or the longest that has a headline or most of the prose."""
-    articles = [element for element in page.elements if element.tag == "article" and element.kind == CONTENT]
-    prose = sum(block.prose for block in blocks)
-    if len(articles) > 1:
-        articles = [element for element in articles if element.has_landmark or 2 * element.n_chars > prose]
-    return [max(articles, key=lambda element: (element.has_landmark, element.n_chars))] if articles else []
-
-
-def _richest_containers(
-    page: Page, blocks: Sequence[Block], container: Mapping[Element, Element], roles: Mapping[int, Role]
-) -> list[Element]:
-    """The first container from the headline on that is rich in prose, and those like it in which the text goes on."""
-    main = next((element for element in page.elements if element.tag == "main"), page.root)
-    blocks = [block for block in blocks if main.holds(block.position)]
-    headline = next((at for at, block in enumerate(blocks) if block.owner.tag == "h1"), 0)
-    prose = Counter()
-    for block in blocks[headline:]:
-        prose[container[block.owner], block.owner.token] += block.prose
-    n_holders = Counter(token for _, token in prose)
-    weights = Counter()
-    for (holder, token), own in prose.items():
-        weights[holder] += roles[token].mean_prose if token in roles and n_holders[token] == 1 else own
-    least = MIN_PROSE_SHARE * max(weights.values(), default=0)
-    best = next((holder for holder, weight in weights.items() if weight >= least), None)
-    alike = (holder for holder in weights if holder.token == best.token)
-    return [one for one in alike if one is best or best.name or weights[one] >= max(least, MIN_SEQUEL_CHARS)]
+        if set_apart and len(block.text) <= MAX_SIGNATURE_CHARS:
+            return block.text
+    return ""
 
 
 def _headline_and_lead(before: Sequence[Block]) -> list[Block]:
-    """The last main heading before the article's container, and the paragraphs that follow it."""
+    """The last main heading before the article's slot, and the paragraphs that follow it."""
     headlines = [block.owner for block in before if block.owner.tag == "h1"]
     start = headlines[-1].start if headlines else float("inf")
     return [block for block in before if block.position > start and block.owner.tag in ("h1", "p")]

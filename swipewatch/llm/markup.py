@@ -1,7 +1,8 @@
 """One HTML page as a sequence of tokens: the start and end of each block element, and the texts between them.
 
 A token is a hash of its content and of the path of elements around it. So the same tag or words in two roles,
-such as a menu and an article, are two tokens. Broken markup is read as far as it goes, and never fails.
+such as a menu and an article, are two tokens. Boxes that look alike are told apart by their place among each other.
+Broken markup is read as far as it goes, and never fails.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Elements that structure running text. The others are the boxes of a page's layout.
+RUNNING_TEXT = HEADINGS | frozenset(
+    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot th thead tr ul".split()
+)
 _BREAKS = frozenset("body br head hr html".split())
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset("iframe noembed noframes noscript script style template textarea title".split())
@@ -31,7 +36,8 @@ _ENDED_BY = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
-# Elements, and words of a class, id or role, that mark what surrounds an article.
+# Elements and words that mark what surrounds an article. A class, id or role does so only as a whole: all its other
+# words must merely say where or in what form, as in "share-bar" and unlike in "share-price".
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment
@@ -40,6 +46,10 @@ _FURNITURE_WORDS = frozenset(
     related replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
+_PLACEMENT_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container entry form global icons inner item left links list
+    main page panel post posts primary right secondary section site slot top unit wrap wrapper""".split()
+)
 CONTENT, HEADER, FURNITURE = range(3)
 
 _MARKUP = re.compile(
@@ -48,8 +58,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Class names such as has-sidebar or tag-cookies say something about an element, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -57,18 +65,27 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``token`` stands for its role, and ``start`` and ``end`` are places in the page's tokens."""
+    """A block element. ``start`` and ``end`` are places in the page's tokens.
+
+    ``family`` stands for its path, and ``repeats`` says whether the page has more of it. ``token`` stands for its role,
+    which adds its place among like boxes. ``box`` is the nearest element of the layout, perhaps itself, and ``slot``
+    the one whose text it is part of.
+    """
 
     tag: str
     name: str
     kind: int
     parent: Element | None
-    token: int
     start: int
     end: int = 0
     n_chars: int = 0
     has_children: bool = False
     has_landmark: bool = False
+    family: int = 0
+    repeats: bool = False
+    token: int = 0
+    box: Element | None = None
+    slot: Element | None = None
 
     def holds(self, position: int) -> bool:
         return self.start <= position <= self.end
@@ -93,7 +110,7 @@ class Page:
     """The ``tokens``, ``elements`` and text ``blocks`` of a page, each in page order."""
 
     def __init__(self, source: bytes) -> None:
-        self.root = Element("body", "", CONTENT, None, token=0, start=0)
+        self.root = Element("body", "", CONTENT, None, start=0)
         self.tokens, self.elements, self.blocks = [0], [self.root], []
         self._current, self._open = self.root, Counter()
         self._texts, self._n_linked, self._in_link = [], 0, False
@@ -105,6 +122,30 @@ class Page:
             if element.has_landmark and 2 * element.n_chars > self.root.n_chars and element.kind == FURNITURE:
                 element.kind = CONTENT
             element.kind = max(element.kind, element.parent.kind)
+        self._assign_roles()
+
+    def _assign_roles(self) -> None:
+        """Fill in the tokens, boxes and slots, which depend on an element's siblings."""
+        self.root.box = self.root.slot = self.root
+        for element in self.elements[1:]:
+            element.family = _token(f"<{element.tag} {element.name} {element.has_children}", element.parent.family)
+        on_page = Counter([element.family for element in self.elements])
+        siblings, seen = Counter([(element.parent, element.family) for element in self.elements]), Counter()
+        for element in self.elements[1:]:
+            parent, is_box, place = element.parent, element.tag not in RUNNING_TEXT, ""
+            n_alike = siblings[parent, element.family]
+            is_item = n_alike > 1 and (element.name or element.tag == "section" or not element.has_children)
+            is_slot = is_box and parent.slot.tag != "article" and (element.tag == "article" or not is_item)
+            if is_slot and n_alike > 1:
+                seen[parent, element.family] += 1
+                place = f"{seen[parent, element.family]} of {n_alike}"
+            element.box, element.slot = element if is_box else parent.box, element if is_slot else parent.slot
+            element.token = self.tokens[element.start] = _token(f"{element.family} {place}", parent.token)
+            element.repeats = on_page[element.family] > 1
+        for element in self.elements:
+            self.tokens[element.end] = element.token ^ 1
+        for block in self.blocks:
+            self.tokens[block.position] = _token(f">{block.text}", block.owner.token)
 
     def _read(self, source: str) -> None:
         at = 0
@@ -137,11 +178,10 @@ class Page:
             self._end_block()
             while self._current.tag in _ENDED_BY.get(tag, ("p",)):
                 self._close()
-            parent = self._current
-            self._current = Element(tag, name, kind, parent, _token(f"<{tag} {name}", parent), len(self.tokens))
+            self._current = Element(tag, name, kind, self._current, len(self.tokens))
             self._open[tag] += 1
             self.elements.append(self._current)
-            self.tokens.append(self._current.token)
+            self.tokens.append(0)
         elif self._muted_depth:
             self._muted_depth += tag == self._muting
         elif kind == FURNITURE and not attributes.endswith("/") and not self._open["pre"]:
@@ -163,7 +203,7 @@ class Page:
     def _close(self) -> None:
         element, parent = self._current, self._current.parent
         element.end = len(self.tokens)
-        self.tokens.append(_token("</", element))
+        self.tokens.append(0)
         self._open[element.tag] -= 1
         self._current = parent
         if element is self._muted_in:
@@ -178,26 +218,29 @@ class Page:
     def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             self.blocks.append(Block(len(self.tokens), self._current, text, self._n_linked))
-            self.tokens.append(_token(f">{text}", self._current))
+            self.tokens.append(0)
             self._current.n_chars += len(text)
         self._texts, self._n_linked = [], 0
 
 
-def _token(content: str, within: Element) -> int:
-    return xxhash.xxh64_intdigest(content.encode(), within.token) >> 1
+def _token(content: str, within: int) -> int:
+    return xxhash.xxh64_intdigest(content.encode(), within) >> 1
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, int]:
     """An element's name, which is the same on every page, and what its markup says that it is."""
-    name, words, hidden = "", {tag} & {"header"}, False
+    names, kind = [], FURNITURE if tag in _FURNITURE_TAGS else HEADER if tag == "header" else CONTENT
     if attributes:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        # The id of a heading or link is made from its text, so it tells nothing about its role.
-        keys = ("class", "role") if tag == "a" or tag in HEADINGS else ("class", "id", "role")
-        if names := " ".join(values.get(key, "") for key in keys).split():
-            name = _SERIAL_NUMBER.sub("", names[0])
-            words |= {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(names)))}
-    if hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS):
-        return name, FURNITURE
-    return name, HEADER if "header" in words else CONTENT
+        if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+            kind = FURNITURE
+        # No name takes words out of a sentence. The id of a heading is made from its text, and tells nothing either.
+        if tag in _BLOCKS or "-" in tag:
+            keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            names = " ".join(values.get(key, "") for key in keys).split()
+    return (_SERIAL_NUMBER.sub("", names[0]), max(kind, *map(_kind_named, names))) if names else ("", kind)
+
+
+def _kind_named(name: str) -> int:
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _PLACEMENT_WORDS
+    return HEADER if words == {"header"} else FURNITURE if words and words <= _FURNITURE_WORDS else CONTENT

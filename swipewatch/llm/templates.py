@@ -2,7 +2,7 @@
 
 Tokens that a template writes together occur equally often on every page. So the tokens of a host are grouped by
 their occurrence vector, the count on each page, into equivalence classes. The large and frequent classes that
-are ordered and nest properly are the template, and the text that it leaves open holds the article.
+are ordered and nest properly are the template. It knows the mean prose of each slot, which picks the article's.
 
 No task ever holds a host's pages. An occurrence vector is summed up as a hash, by an aggregate that combines
 within each partition, and only the small templates go back to the pages.
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.article import Role, article_text
+from swipewatch.llm.article import article_text, prose_by_slot
 from swipewatch.llm.batches import map_bytes, utf8
 from swipewatch.llm.markup import Block, Page
 from swipewatch.llm.url_filter import host_of
@@ -37,8 +37,8 @@ class Template:
         self.classes = json.loads(encoded or "[]")
         self._class_of = {member["token"]: at for at, found in enumerate(self.classes) for member in found["members"]}
 
-    def match(self, page: Page) -> tuple[list[Block], dict[int, Role]]:
-        """Nest the classes that are valid on a page. Returns the blocks left in the slots, and the roles matched.
+    def match(self, page: Page) -> tuple[list[Block], dict[int, float]]:
+        """Nest the classes that are valid on a page. Returns the blocks left open, and each matched token's prose.
 
         A class is ordered if its tokens always come as whole instances in the same order. It nests if each
         instance lies within one slot of the classes around it; its own tokens then divide that slot further.
@@ -47,17 +47,17 @@ class Template:
         for position, token in enumerate(page.tokens):
             if token in self._class_of:
                 places[self._class_of[token]].append(position)
-        taken, roles = bytearray(len(page.tokens)), {}
+        taken, mean_prose = bytearray(len(page.tokens)), {}
         for number, positions in sorted(places.items()):
-            members, repeats = self.classes[number]["members"], self.classes[number]["repeats"]
+            members = self.classes[number]["members"]
             order = [member["token"] for member in members]
             instances = [positions[at : at + len(order)] for at in range(0, len(positions), len(order))]
             is_ordered = all([page.tokens[position] for position in one] == order for one in instances)
             if is_ordered and all(taken.find(1, one[0], one[-1]) < 0 for one in instances):
                 for position in positions:
                     taken[position] = 1
-                roles.update((member["token"], Role(member["prose"], repeats)) for member in members)
-        return [block for block in page.blocks if not taken[block.position]], roles
+                mean_prose.update((member["token"], member["prose"]) for member in members)
+        return [block for block in page.blocks if not taken[block.position]], mean_prose
 
     def main_text(self, source: bytes) -> str:
         """The article of one page."""
@@ -102,18 +102,17 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         .where(F.size(members) > 1)
     )
     # A class that encloses another is on more pages, or less often on the same ones.
-    repeats = (F.col("total") > F.col("support")).alias("repeats")
-    nested = F.sort_array(F.collect_list(F.struct((-F.col("support")).alias("rank"), "total", repeats, members)))
+    nested = F.sort_array(F.collect_list(F.struct((-F.col("support")).alias("rank"), "total", members)))
     return classes.groupBy("host").agg(F.to_json(nested).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame, max_broadcast_bytes: int = 32 << 20) -> DataFrame:
     """``page_id``, ``url`` and the article ``text`` of every row of ``pages``, from its whole ``html``.
 
-    Template text, menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments go.
-    Character references are decoded, and words and blocks are joined by single spaces. A page whose host has no
-    template is one slot, judged by its markup alone. Null or empty HTML gives an empty text, and repeated rows
-    stay repeated.
+    The text is what lies in the article's slot, links and lists included, but for scripts, the template's notices,
+    and what the page marks as a menu, footer, sidebar, advert, form or reader comment. Character references are
+    decoded, and words and blocks are joined by single spaces. A page whose host has no template is judged by itself.
+    Null or empty HTML gives an empty text, pages may be of any length, and repeated rows stay repeated.
 
     Templates of up to ``max_broadcast_bytes`` are broadcast. Beyond that pages are joined by host, salted.
     """
@@ -140,10 +139,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, max_broadcast_byte
 def _occurrences(source: bytes) -> tuple[int, list[tuple[int, int, int, int, int]]]:
     """A hash of the page's prose, and for each distinct token: its element, count, first place and prose."""
     page = Page(source)
-    owners, prose = {}, Counter()
-    for block in page.blocks:
-        owners[page.tokens[block.position]] = block.owner.token
-        prose[block.owner.token] += block.prose
+    owners, prose = {page.tokens[block.position]: block.owner.token for block in page.blocks}, Counter()
+    for slot, n_chars in prose_by_slot(page).items():
+        prose[slot.token] += n_chars
     first = {token: position for position, token in reversed(list(enumerate(page.tokens)))}
     content = xxhash.xxh64_intdigest(" ".join(block.text for block in page.blocks if block.prose).encode()) >> 1
     return content, [(t, owners.get(t, t), n, first[t], prose[t]) for t, n in Counter(page.tokens).items()]

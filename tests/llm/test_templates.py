@@ -3,6 +3,7 @@
 import html
 import json
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -104,12 +105,60 @@ def test_classes_out_of_order_or_across_slots_are_invalid():
     tokens = {block.text: page.tokens[block.position] for block in page.blocks}
 
     def slots(*classes):
-        encoded = [{"repeats": False, "members": [{"token": tokens[t], "prose": 0} for t in one]} for one in classes]
+        encoded = [{"members": [{"token": tokens[t], "prose": 0} for t in one]} for one in classes]
         return "".join(block.text for block in Template(json.dumps(encoded)).match(page)[0])
 
     assert (slots("ad", "bc"), slots("ad", "cb"), slots("ac", "bd")) == ("", "bc", "bd")
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_nothing_in_the_articles_slot_is_lost(spark, tag):
+    layouts = [
+        '<h1>{0}</h1><article class="post comments-open"><p>{1}</p><p>{2}</p></article>',
+        '<article><h1>{0}</h1><p>{1}</p><section id="related-work"><h2>Related work</h2><p>{2}</p></section></article>',
+        '<article><h1>{0}</h1><p>{1} <span class="share-price">{0}</span> {2}</p></article>',
+        "<article><header><h1>{0}</h1><p>{1}</p></header><div><p>{2}</p></div></article>",
+        '<article><h1>{0}</h1><p>{1}</p><div class="s"><b>Step 1</b><p>{2}</p></div><div class="s"><b>Step 2</b><p>{1}'
+        "</p></div></article>",
+        '<article><h1>{0}</h1><p>{1}</p><ul><li><a href="/a">{0}</a><li><a href="/b">See also</a></ul></article>',
+    ]
+    around = '<div><a href="/">Home</a></div><div class="q">{}</div>{}<div class="z">{}</div>'
+    pages, expected = [], []
+    for host, layout in enumerate(layouts):
+        for n in range(10):
+            inner = layout.replace("article", tag).format(prose("ka", 4, n), prose("ol", 40, n), prose("ol", 70, -n))
+            pages.append((f"host{host}", around.format(prose("zh", 5, n), inner, prose("zh", 5, -n))))
+            expected.append(" ".join(re.sub("<[^>]*>", " ", inner).split()))
+    assert extract(spark, pages) == expected
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    sources = [build("opaque", n, ending=NOTICE * (n % 4 > 0))[0] for n in range(12)]
+    pages, vectors = [Page(source.encode()) for source in sources], defaultdict(set)
+    counts = [Counter(page.tokens) for page in pages]
+    for token in set().union(*counts):
+        vectors[tuple(count[token] for count in counts)].add(token)
+    owner = {page.tokens[block.position]: block.owner.token for page in pages for block in page.blocks}
+    frequent = (tokens for vector, tokens in vectors.items() if sum(map(bool, vector)) >= 3)
+    expected = [sorted(token for token in tokens if owner.get(token, token) in tokens) for tokens in frequent]
+    rows = table(spark, "pages", [(n, f"http://host/{n}", source) for n, source in enumerate(sources)])
+    found = Template(deduce_templates(rows).first().template).classes
+    classes = [sorted(member["token"] for member in one["members"]) for one in found]
+    assert len(classes) >= 4 and sorted(classes) == sorted(tokens for tokens in expected if len(tokens) > 1)
+
+
+def test_the_template_finds_the_articles_when_no_markup_tells(spark, medium_dir):
+    def scrambled(source):
+        return re.sub(r"<(/?)(article|footer|h1|li|nav|ul)\b", r"<\1div", source).replace('class="ad"', 'class="x9"')
+
+    pages = [(url.split("/")[2], source) for _, url, source in read(medium_dir, "pages")]
+    pages = [(host if n % 2 else "pooled", source) for n, (host, source) in enumerate(pages)]
+    pages = [page for page in pages if sum(host == page[0] for host, _ in pages) >= 5]
+    expected = [Template(None).main_text(source.encode()) for _, source in pages]
+    assert extract(spark, [(host, scrambled(source)) for host, source in pages]) == expected
+    assert [Template(None).main_text(scrambled(source).encode()) for _, source in pages] != expected
+
+
 def test_the_job_returns_every_article_whole(spark, medium_dir, tmp_path):
     def article_of(source):
         inside = re.search("<article>(.*)</article>", source or "", re.DOTALL)
