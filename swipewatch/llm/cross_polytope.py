@@ -4,6 +4,9 @@ Three passes of random signs and a fast Hadamard transform stand in for a random
 signed axis nearest to it after the rotation, and two hashes make its bucket in one table. A query probes the
 buckets of its nearest axes in every table, and the rows found there are ranked by their exact inner product.
 
+Spark groups the rows of each table into cells of neighbouring buckets, and a query is sent only to the cells that it
+probes. However large the corpus, those are no more than its probes. A crowded cell is shared between tasks.
+
 How many buckets must be probed depends on the data, so it is measured: a bounded sample of the queries is
 answered by brute force, and the search probes as far as it takes to find the wanted share of those answers.
 """
@@ -13,22 +16,37 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import reduce
+from itertools import islice
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import SEED, random_long
 from swipewatch.llm.batches import spans
-from swipewatch.llm.vectors import SHARD_ROWS, VectorSet, inner_products, matrix, search_shards
-from swipewatch.sources.scratch import materialize
+from swipewatch.llm.meetings import arrange_meetings, hold_meetings
+from swipewatch.llm.vectors import (
+    BLOCK_COMPONENTS,
+    SHARD_ROWS,
+    VectorSet,
+    best_found,
+    inner_products,
+    matrix,
+    search_shards,
+)
+from swipewatch.llm.words import as_lists
+from swipewatch.sources.scratch import materialize, materialize_measured
 
 AXES = 64
 VERTICES = 2 * AXES
 BUCKETS = VERTICES**2
+# A query that is left short of neighbours probes so many times as far.
+WIDENING = 16
 _COMPONENTS_AT_ONCE = 1 << 17
+_QUERIES_AT_ONCE = 32
 
 _log = logging.getLogger(__name__)
 
@@ -103,7 +121,7 @@ def nearest_neighbours(
     queries: DataFrame,
     corpus: DataFrame,
     k: int = 20,
-    n_tables: int = 32,
+    n_tables: int = 8,
     recall: float = 0.96,
     calibration_queries: int = 128,
     shard_rows: int = SHARD_ROWS,
@@ -113,7 +131,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``vector``. Every row is indexed; ``calibration_queries`` bounds the sample on
     which the probing is set to reach ``recall``. Scores are exact in double precision, ties go to the smaller id,
-    and a query never finds its own id. A query gets fewer than ``k`` rows only if there are no more.
+    and a query never finds its own id. A query gets fewer than ``k`` rows only if there are no more. Each table
+    costs a shuffled copy of the corpus, in cells of about ``shard_rows`` at most.
 
     Rows with a null id and vectors that are null, zero or not finite take no part. An id counts once, and
     shorter vectors are filled up with zeros.
@@ -128,11 +147,62 @@ def nearest_neighbours(
         found = hashes.buckets(matrix(pa.chunked_array([vectors]), hashes.dimension, np.float64))
         return pa.ListArray.from_arrays(np.arange(0, found.size + 1, n_tables), found.ravel())
 
-    index = replace(stored, rows=stored.rows.withColumn("buckets", buckets("vector")))
-    return search_shards(
-        asked, index, lambda block, shard: _probe_shard(block, shard, hashes, n_probes, k + 1), k, "double", shard_rows
+    block_rows = max(1, min(shard_rows, BLOCK_COMPONENTS // max(hashes.dimension, k)))
+    cell_bits = min(BUCKETS, max(1, BUCKETS * block_rows // max(1, stored.size))).bit_length() - 1
+    hashed = materialize(stored.rows.withColumn("buckets", buckets("vector")))
+    index = hashed.select("vec_id", "vector", F.posexplode("buckets").alias("table", "bucket")).select(
+        "vec_id",
+        "vector",
+        F.shiftright(F.col("table").cast("long") * BUCKETS + F.col("bucket"), cell_bits).alias("group"),
+        F.array("bucket").alias("buckets"),
+        F.lit(False).alias("seeks"),
     )
 
+    seeking, answers = asked.rows, []
+    while True:
+        sent = materialize(_send(seeking, hashes, n_probes, cell_bits))
+        found = _search_cells(sent, index, hashes.dimension, k, block_rows)
+        satisfied = found.where(F.col("rank") == k).select("query_id")
+        short = seeking.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
+        seeking, (n_short,) = materialize_measured(short, F.count("*"))
+        if not n_short or n_probes == BUCKETS:
+            return reduce(DataFrame.union, answers, found)
+        answers.append(found.join(satisfied, "query_id", "left_semi"))
+        n_probes = min(BUCKETS, WIDENING * n_probes)
+
+
+def _send(queries: DataFrame, hashes: CrossPolytopes, n_probes: int, cell_bits: int) -> DataFrame:
+    """Each query once for every cell that it probes, as its ``group``, with its ``buckets`` there."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vertices = hashes.nearest_vertices(matrix(pa.chunked_array([batch["vector"]]), hashes.dimension, np.float64))
+            for first in range(0, len(batch), _QUERIES_AT_ONCE):
+                probes = np.sort([hashes.probes(nearest, n_probes) for nearest in islice(vertices, _QUERIES_AT_ONCE)])
+                cells = (probes + BUCKETS * np.arange(hashes.n_tables)[:, None]) >> cell_bits
+                starts = np.flatnonzero(np.diff(cells, prepend=-1))
+                lists = as_lists(probes.ravel().astype(np.int16), np.diff(starts, append=probes.size))
+                sent = batch.take(first + starts // probes[0].size).append_column("group", pa.array(cells.ravel()[starts]))
+                yield sent.append_column("buckets", lists)
+
+    schema = f"vec_id long, vector {queries.schema['vector'].dataType.simpleString()}, group long, buckets array<short>"
+    return queries.mapInArrow(route, schema).withColumn("seeks", F.lit(True))
+
+
+def _search_cells(sent: DataFrame, index: DataFrame, dimension: int, k: int, block_rows: int) -> DataFrame:
+    """The best ``k`` of what each query finds in its cells. A row that several tables offer counts once."""
+
+    def search(seekers: pa.Table, residents: pa.Table) -> pa.Table:
+        return best_found(seekers, residents, lambda *sides: _probe_cell(*sides, dimension), k, pa.float64())
+
+    # There are at most BUCKETS cells in a table.
+    probed = index.join(F.broadcast(sent.select("group").distinct()), "group", "left_semi")
+    meetings = arrange_meetings(sent.unionByName(probed), "vec_id", F.lit(1), 2 * block_rows)
+    found = hold_meetings(meetings, search, "query_id long, vec_id long, score double")
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return materialize(ranked.where(F.col("rank") <= k).distinct())
+
 
 def _calibrate(
     asked: VectorSet, stored: VectorSet, hashes: CrossPolytopes, k: int, recall: float, n_queries: int, seed: int
@@ -157,20 +227,12 @@ def _calibrate(
     return n_probes
 
 
-def _probe_shard(
-    block: pa.Table, shard: pa.Table, hashes: CrossPolytopes, n_probes: int, n_wanted: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The candidates of each query and their scores. A query that finds too few probes twice as far."""
-    rows, queries = (matrix(side["vector"], hashes.dimension, np.float64) for side in (shard, block))
-    first_bucket = BUCKETS * np.arange(hashes.n_tables)
-    keys = (matrix(shard["buckets"], hashes.n_tables, np.int64) + first_bucket).ravel()
-    members, sizes = np.argsort(keys) // hashes.n_tables, np.bincount(keys, minlength=BUCKETS * hashes.n_tables)
+def _probe_cell(seekers: pa.Table, residents: pa.Table, dimension: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows in the buckets that each query probes, and their scores."""
+    rows, queries = (matrix(side["vector"], dimension, np.float64) for side in (residents, seekers))
+    buckets = matrix(residents["buckets"], 1, np.int64).ravel()
+    members, sizes = np.argsort(buckets), np.bincount(buckets, minlength=BUCKETS)
     starts = np.cumsum(sizes) - sizes
-    for query, vertices in zip(queries, hashes.nearest_vertices(queries)):
-        seen, reach = np.zeros(len(rows), bool), n_probes
-        while np.count_nonzero(seen) < min(n_wanted, len(rows)):
-            probed = (hashes.probes(vertices, reach) + first_bucket[:, None]).ravel()
-            seen[members[spans(starts[probed], sizes[probed])]] = True
-            reach *= 2
-        candidates = np.flatnonzero(seen)
+    for query, probed in zip(queries, seekers["buckets"].to_numpy()):
+        candidates = members[spans(starts[probed], sizes[probed])]
         yield candidates, inner_products(rows.take(candidates, axis=0), query)

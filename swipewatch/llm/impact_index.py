@@ -1,14 +1,15 @@
 """Exact top-k search over integer vectors with an impact-ordered index (Anh and Moffat 2006).
 
-Each dimension's postings are grouped into segments of one quantised impact. A query works through the segments,
-largest contribution first, adding to one accumulator per row. It stops only when it can prove that all but a few
-rows are out of reach of the top ``k``, and scores those few exactly. Components may be negative, so segments
-are taken by the size of their contribution, whatever its sign.
+Each dimension's postings are grouped into segments of one quantised impact, and all segments lie in one array by
+falling impact. Components may be negative, so an impact counts by its size. A block of queries works through the
+segments together, adding to one accumulator per row and query. It stops only when it can prove that all but a few
+rows are out of reach of the top ``k``, and scores those few exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,16 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.vectors import SHARD_ROWS, VectorSet, inner_products, is_finite, matrix, search_shards
 
-# Impacts keep so many bits beside their sign.
+# An impact keeps so many of its leading bits.
 IMPACT_BITS = 6
-# A query tries for its proof so many times, and accepts one that leaves this share of the rows to be scored.
-PROOF_ATTEMPTS = 10
-RESCORED_SHARE = 0.1
+# A proof is tried so many times, and accepted once it leaves this share of the rows to be scored.
+PROOF_ATTEMPTS = 16
+RESCORED_SHARE = 0.04
+_QUERIES_AT_ONCE = 256
+_PILOT_QUERIES = 5
+_LEADERS_PER_PLACE = 8
+_MAX_NARROW_DIMENSION = 1_024
+_LARGEST_SCORE = 2**63 - 1
 
 
 def quantise(vector: Column | str, scale: float) -> Column:
@@ -30,59 +36,69 @@ def quantise(vector: Column | str, scale: float) -> Column:
 
 
 class ImpactIndex:
-    """The posting segments of one shard, each a packed list of rows. Zero components have no posting."""
+    """The postings of one shard as a flat array of rows, segment after segment. Zero components have no posting."""
 
     def __init__(self, rows: np.ndarray) -> None:
-        self.rows, self.n_postings = rows, np.count_nonzero(rows, axis=1)
-        shift = max(0, int(np.abs(rows).max()).bit_length() - IMPACT_BITS)
-        self.postings: list[bytes] = []
-        self.row_type = np.min_scalar_type(len(rows))
-        segments = []
-        for dimension, values in enumerate(np.ascontiguousarray(rows.T)):
-            posted = np.flatnonzero(values)
-            posted = posted[np.argsort(values[posted], kind="stable")]
-            for members in filter(len, np.split(posted, np.flatnonzero(np.diff(values[posted] >> shift)) + 1)):
-                self.postings.append(members.astype(self.row_type).tobytes())
-                segments.append((dimension, values[members[0]], values[members[-1]], len(members)))
-        self.dimension, self.least, self.greatest, self.size = np.array(segments, np.int64).reshape(-1, 4).T.copy()
-
-    def possible_members(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
-        """Rows among which the best ``k`` and all their ties are proven to lie, and the postings it took.
-
-        A segment adds the most that any of its rows can gain from it. So a row's score is at most its accumulator
-        plus the greatest unread gains of as many dimensions as it has postings left. The exact scores of ``k``
-        leading rows give a bar that the k-th best score cannot be under.
+        # Adding is bound by memory, so rows are scaled until the longest just fits narrow whole-number accumulators.
+        self._sum_type = np.int16 if rows.shape[1] <= _MAX_NARROW_DIMENSION else np.int32
+        norms = np.linalg.norm(rows.astype(float), axis=1)
+        scale = (np.iinfo(self._sum_type).max - rows.shape[1]) / max(1.0, norms.max())
+        self._rows, self._norms = rows * scale, norms * scale
+        owners, dimensions = np.nonzero(rows)
+        values = rows[owners, dimensions].astype(float)
+        fractions, exponents = np.frexp(values)
+        leading = np.trunc(fractions * 2**IMPACT_BITS)
+        levels = ((exponents << IMPACT_BITS) + np.abs(leading)).astype(np.int16)
+        lists = (2 * dimensions + (values < 0)).astype(np.min_scalar_type(2 * rows.shape[1]))
+        order = np.lexsort((lists, -levels))
+        owners, dimensions, values = owners[order], dimensions[order], values[order]
+        impacts = np.ldexp(leading, exponents - IMPACT_BITS)[order]
+
+        starts = np.flatnonzero((np.diff(dimensions, prepend=-1) != 0) | (np.diff(impacts, prepend=0) != 0))
+        bounds = np.append(starts, len(owners))
+        segments = list(zip(dimensions[starts], scale * impacts[starts], np.split(owners, starts[1:])))
+        pauses = np.searchsorted(bounds, np.linspace(0, len(owners), PROOF_ATTEMPTS + 1))
+        self._stages = [(segments[first:end], int(bounds[end])) for first, end in pairwise(pauses)]
+
+        def squares_by_stage(numbers: np.ndarray) -> np.ndarray:
+            parts = (slice(*ends) for ends in pairwise(bounds[pauses]))
+            return np.array([np.bincount(owners[part], numbers[part] ** 2, len(rows)) for part in parts], float)
+
+        missing = squares_by_stage(values - impacts).cumsum(axis=0)
+        missing[:-1] += squares_by_stage(values)[:0:-1].cumsum(axis=0)[::-1]
+        self._slack = scale * np.sqrt(missing) + np.count_nonzero(rows, axis=1) / 2 + 1e-9 * self._norms
+
+    def possible_members(self, queries: np.ndarray, k: int) -> tuple[list[np.ndarray], int]:
+        """For each query, rows among which its best ``k`` and all their ties are proven to lie; and the postings read.
+
+        Queries are scaled to length 1. A row can then gain no more than the length of what is still unread of it,
+        its slack, which also covers all rounding.
         """
-        weight = query[self.dimension]
-        gain = weight * np.where(weight > 0, self.greatest, self.least)
-        order = np.argsort(-np.abs(gain))[: np.count_nonzero(gain)]
-        if len(self.rows) <= k or not len(order):
-            return np.arange(len(self.rows)), 0
-        read = np.cumsum(self.size[order])
-        pauses = np.unique(np.searchsorted(read, np.linspace(0, read[-1], PROOF_ATTEMPTS + 1)[1:])) + 1
-        # The low bits of an accumulator count the row's postings down, in the same addition. Gains too large to
-        # leave room for that are rounded up to coarser units, which keeps them bounds.
-        count_bits = len(query).bit_length()
-        unit_bits = max(0, int(abs(gain[order[0]])).bit_length() + 2 * count_bits - 62)
-        gain = -(-gain >> unit_bits)
-        accumulators, steps = self.n_postings.copy(), (gain << count_bits) - 1
-        for start, end in zip([0, *pauses], pauses):
-            taken, unread = order[start:end], order[end:]
-            members = np.frombuffer(b"".join([self.postings[segment] for segment in taken.tolist()]), self.row_type)
-            np.add.at(accumulators, members.astype(np.intp), np.repeat(steps[taken], self.size[taken]))
-
-            headroom = np.zeros(len(query), np.int64)
-            np.maximum.at(headroom, self.dimension[unread], gain[unread])
-            reach = np.append(0, np.sort(headroom)[::-1].cumsum())
-            # No proof is near while an average row could still gain more than the leader has.
-            if len(unread) and reach[(read[-1] - read[end - 1]) // len(self.rows)] >= accumulators.max() >> count_bits:
-                continue
-            ceilings = (accumulators >> count_bits) + reach.take(accumulators & (1 << count_bits) - 1)
-            bar = inner_products(self.rows[np.argpartition(accumulators, -k)[-k:]], query).min()
-            possible = ceilings >= bar >> unit_bits
-            if np.count_nonzero(possible) <= k + RESCORED_SHARE * len(self.rows):
+        if len(self._rows) <= k:
+            return [np.arange(len(self._rows))] * len(queries), 0
+        directions = queries / np.linalg.norm(queries.astype(float), axis=1, keepdims=True).clip(min=1)
+        weights = np.ascontiguousarray(directions.T)
+        accumulators, gathered = np.zeros((2, len(self._rows), len(queries)), self._sum_type)
+        for (segments, n_read), slack in zip(self._stages, self._slack):
+            for dimension, impact, members in segments:
+                sums = accumulators.take(members, axis=0, out=gathered[: len(members)], mode="clip")
+                sums += np.rint(impact * weights[dimension]).astype(self._sum_type)
+                accumulators[members] = sums
+            pilots = self._within_reach(accumulators[:, :_PILOT_QUERIES], directions, slack, k)
+            if np.median([len(rows) for rows in pilots]) <= k + RESCORED_SHARE * len(self._rows):
                 break
-        return np.flatnonzero(possible), int(read[end - 1])
+        return self._within_reach(accumulators, directions, slack, k), n_read
+
+    def _within_reach(self, accumulators: np.ndarray, directions: np.ndarray, slack: np.ndarray, k: int) -> list:
+        """The true scores of some leading rows give a bar that the k-th best score cannot be under."""
+        n_leaders = min(len(self._rows), _LEADERS_PER_PLACE * k)
+        run, possible = len(self._rows) // n_leaders, []
+        by_query = np.hstack([np.ascontiguousarray(part.T) for part in np.array_split(accumulators, 128)])
+        for sums, direction in zip(by_query, directions):
+            leaders = sums[: n_leaders * run].reshape(n_leaders, run).argmax(axis=1) + run * np.arange(n_leaders)
+            at_least = self._rows[leaders] @ direction - 1e-9 * self._norms[leaders]
+            possible.append(np.flatnonzero(sums + slack >= np.partition(at_least, -k)[-k]))
+        return possible
 
 
 def top_k(queries: DataFrame, corpus: DataFrame, k: int = 20, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -93,18 +109,22 @@ def top_k(queries: DataFrame, corpus: DataFrame, k: int = 20, shard_rows: int =
     scores count like any other.
 
     Rows with a null id, vector or component take no part. An id counts once, and shorter vectors are filled up
-    with zeros. Components so large that a score might not fit 64 bits fail the job rather than wrap around.
+    with zeros. Nothing wraps around: the job fails if, and only if, a score that it would return exceeds 64 bits.
     """
     asked, stored = VectorSet.of(queries), VectorSet.of(corpus)
     dimension = max(asked.dimension, stored.dimension)
 
     def search(block: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rows, weights = (matrix(side["vector"], dimension, np.int64) for side in (shard, block))
-        if (np.abs(weights, dtype=float) @ np.abs(rows, dtype=float).max(axis=0)).max() >= 2.0**62:
-            raise OverflowError("the scores might not fit 64 bits; quantise with a smaller scale")
-        index = ImpactIndex(rows)
-        for query in weights:
-            possible, _ = index.possible_members(query, k + 1)
-            yield possible, inner_products(rows.take(possible, axis=0), query)
-
-    return search_shards(asked, stored, search, k, "long", shard_rows)
+        index, largest = ImpactIndex(rows), np.abs(rows, dtype=float).max(axis=0)
+        for some in np.array_split(weights, -(-len(weights) // _QUERIES_AT_ONCE)):
+            for query, possible in zip(some, index.possible_members(some, k + 1)[0]):
+                if np.abs(query, dtype=float) @ largest < _LARGEST_SCORE / 2:
+                    yield possible, inner_products(rows.take(possible, axis=0), query)
+                else:
+                    unbounded = rows[possible].astype(object) @ query.astype(object)
+                    yield possible, unbounded.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+
+    too_large = F.raise_error("the scores might not fit 64 bits; quantise with a smaller scale")
+    checked = F.when(F.abs("score") < _LARGEST_SCORE, F.col("score")).otherwise(too_large)
+    return search_shards(asked, stored, search, k, "long", shard_rows).withColumn("score", checked)

@@ -1,7 +1,8 @@
-"""What the vector searches share: sharding an index, sending blocks of queries to it, and merging the answers.
+"""What the vector searches share: usable vectors, exact scores, and the best few rows of what a task has found.
 
-Rows are dealt to shards by a hash of their id, so a crowd of equal vectors is spread like any other rows. One
-task holds one shard and one block of queries, both bounded, and returns only its best ``k`` for each query.
+An exact search must meet every row. For that, rows are dealt to shards by a hash of their id, so a crowd of equal
+vectors is spread like any other rows. One task holds one shard and one block of queries, both bounded, and returns
+only its best ``k`` for each query.
 """
 
 from __future__ import annotations
@@ -92,14 +93,15 @@ def search_shards(
     arrow_type = {"long": pa.int64(), "double": pa.float64()}[score_type]
     blocks = dealt(queries.rows, "block", n_blocks, "shard", n_shards)
     found = blocks.cogroup(dealt(corpus.rows, "shard", n_shards, "block", n_blocks)).applyInArrow(
-        lambda block, shard: _best_of_shard(block, shard, search, k, arrow_type),
+        lambda block, shard: best_found(block, shard, search, k, arrow_type),
         f"query_id long, vec_id long, score {score_type}",
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _best_of_shard(block: pa.Table, shard: pa.Table, search: ShardSearch, k: int, score_type: pa.DataType) -> pa.Table:
+def best_found(block: pa.Table, shard: pa.Table, search: ShardSearch, k: int, score_type: pa.DataType) -> pa.Table:
+    """query_id, vec_id and score of each query's ``k`` best among the other rows that ``search`` offers it."""
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
     if not len(block) or not len(shard):
         return schema.empty_table()

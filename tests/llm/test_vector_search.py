@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from swipewatch.llm import jobs
+from swipewatch.llm import cross_polytope, jobs
 from swipewatch.llm.cross_polytope import CrossPolytopes, hadamard, nearest_neighbours
 from swipewatch.llm.impact_index import ImpactIndex, top_k
 from tests.llm.samples import read, tuples, write_corpus
@@ -87,18 +87,16 @@ def test_approximate_search_over_few_odd_rows_finds_all(spark, tmp_path):
 @pytest.mark.parametrize("largest", [1, 40, 10**6, 6 * 10**8])
 def test_no_member_or_tie_is_ruled_out(largest):
     rows = np.random.default_rng(largest).integers(-largest, largest + 1, (600, 10))
-    index = ImpactIndex(rows)
-    for query in [*rows[:60], np.zeros(10, int)]:
+    queries = np.vstack([rows[:60], np.zeros(10, int)])
+    for query, possible in zip(queries, ImpactIndex(rows).possible_members(queries, 5)[0], strict=True):
         scores = rows @ query
-        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(index.possible_members(query, 5)[0])
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(possible)
 
 
 def test_skewed_impacts_allow_an_early_proof():
     rows = np.random.default_rng(2).lognormal(1, 1, (4_000, 30)).astype(int).clip(max=63)
-    index = ImpactIndex(rows)
-    outcomes = [index.possible_members(query, 10) for query in rows[:20]]
-    assert max(len(possible) for possible, _ in outcomes) < len(rows) / 8
-    assert np.mean([n_read for _, n_read in outcomes]) < np.count_nonzero(rows) / 2
+    possible, n_read = ImpactIndex(rows).possible_members(rows[:20], 10)
+    assert max(map(len, possible)) < len(rows) / 8 and n_read < np.count_nonzero(rows) / 2
 
 
 def test_exact_search_across_shards_with_ties(spark):
@@ -111,6 +109,29 @@ def test_scores_never_wrap_around(spark):
         search(spark, top_k, np.full((2, 2), 2**32))
 
 
+def test_only_a_returned_score_has_to_fit(spark):
+    matrix = np.array([[64 * 10**9, 0], [64, 64], [128, 64], [-(10**12), 0], [0, 0]])
+    assert search(spark, top_k, matrix, k=2) == brute_force(dict(enumerate(matrix.tolist())), k=2)
+
+
+def test_a_query_is_sent_only_where_it_probes(spark, monkeypatch):
+    shuffled, hold_meetings = [], cross_polytope.hold_meetings
+
+    def watched(meetings, *arguments):
+        shuffled[-1] += meetings.count()
+        return hold_meetings(meetings, *arguments)
+
+    monkeypatch.setattr(cross_polytope, "hold_meetings", watched)
+    for size in (1_500, 6_000):
+        random = np.random.default_rng(size)
+        matrix = random.normal(size=(size // 30, 32)).repeat(30, axis=0) + 0.4 * random.normal(size=(size, 32))
+        shuffled.append(0)
+        found = search(spark, nearest_neighbours, matrix, calibration_queries=30, shard_rows=50)
+        scores = matrix[::20] @ matrix.T - 1e9 * np.eye(size)[::20]
+        assert recall(found, [(20 * n, 0, at) for n, row in enumerate(scores) for at in np.argsort(-row)[:20]]) >= 0.9
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 @pytest.mark.parametrize("odd", [False, True])
 def test_the_exact_job_matches_brute_force(spark, medium_dir, tmp_path, odd):
     data_dir = write_corpus(tmp_path, embeddings=ODD) if odd else medium_dir
