@@ -83,15 +83,27 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, block_rows: int
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Of each group the document with the least ``doc_id``, once, with all its columns. Rows without an id go.
 
-    The ids that stay are stored, so Spark knows whether it may broadcast them and leave the texts where they are.
-    Rows that share an id collapse within each partition first, so that no id weighs on one task.
+    A document is an id together with its text, so different texts under one id are each judged on their own. Only
+    the keys of those that go or repeat are joined back. They are stored, so Spark knows whether it may broadcast
+    them and leave the texts where they are.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance).dropna()
-    stays = F.max(F.col("doc_id") == F.col("component_id")).alias("stays")
-    decided = groups.groupBy("doc_id").agg(stays, (F.count("*") > 1).alias("repeats"))
-    decided, (n_repeating,) = materialize_measured(decided, F.count_if("repeats"))
-    distinct = documents.dropDuplicates(["doc_id"]) if n_repeating else documents
-    return distinct.join(decided.where("stays").select("doc_id"), "doc_id", "left_semi")
+    named = documents.dropna(subset="doc_id")
+    key = F.xxhash64(named["doc_id"], named["text"])
+    prints = named.select(key.alias("key"), "doc_id", fingerprint_of("text", shingle_words).alias("fingerprint"))
+    prints = materialize(prints.groupBy(*prints.columns).count())
+    groups = group_fingerprints(prints.select(F.col("key").alias("doc_id"), "fingerprint"), max_distance)
+    members = prints.join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
+    winners = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).key.alias("key"))
+    stays = F.col("component_id").isNotNull()
+    special = prints.join(winners, "key", "left").where(~stays | (F.col("count") > 1)).select("key", stays.alias("stays"))
+    special, (n_repeated,) = materialize_measured(special, F.count_if("stays"))
+
+    kept = named.join(special, key == special["key"], "left_anti")
+    if not n_repeated:
+        return kept
+    repeated = named.join(special, (key == special["key"]) & special["stays"], "left_semi")
+    once = repeated.groupBy(key).agg(F.first(F.struct("*")).alias("document"))
+    return kept.union(once.select("document.*"))
 
 
 def _spanning_links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
@@ -108,7 +120,7 @@ def _spanning_links(nodes: DataFrame, max_distance: int, block_rows: int) -> Dat
     n_blocks, partner = F.coalesce("n_blocks", F.lit(1)), F.col("partner")
     block = F.pmod(F.xxhash64("fingerprint"), n_blocks)
     cells = (
-        entries.join(materialize(crowded), "bucket", "left")
+        lookup(entries, materialize(crowded), Groups.of(entries, "bucket", identity=["fingerprint"]))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select(*nodes.columns, F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)).alias("cell"))
     )

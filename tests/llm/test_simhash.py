@@ -71,3 +71,12 @@ def test_one_document_of_each_group_stays_once(spark, n_repeats):
     copies = [(2, first[1].upper(), "ka"), (None, first[1], "ka"), (None, prose("ka", 50, 4), "ka")]
     documents = table(spark, "documents", [first, *copies] * n_repeats + [other]).withColumnRenamed("lang", "stays")
     assert tuples(simhash.drop_near_duplicates(documents)) == [first, other]
+
+
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    one, other = prose("ka", 50, 1), prose("ka", 50, 2)
+    documents = table(spark, "documents", [(1, one, None), (2, one, None), (2, other, None)])
+    assert tuples(simhash.drop_near_duplicates(documents.toDF("doc_id", "text", "key"))) == [
+        (1, one, None),
+        (2, other, None),
+    ]
