@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.arithmetic import floor_div, floor_to
 from swipewatch.operators.skew import Groups
-from swipewatch.operators.windows import Frame, Sum, count_rows, running
+from swipewatch.operators.windows import Frame, Max, Sum, count_rows, running
 from swipewatch.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -26,34 +27,42 @@ _PREFIX = ["position", "low", "high"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What stands around each turn, ChatML by default, and the role whose turns are trained on."""
+    """What stands around each turn, ChatML by default, the role that is trained on, and the one that prompts it."""
 
     before_role: str = "<|im_start|>"
     before_text: str = "\n"
     after_text: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    prompt_role: str = "user"
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 512) -> DataFrame:
     """Render the conversations of ``turns`` (conv_id, turn, role, text) that are no prefix of another.
 
-    Returns ``conv_id``, ``part``, the conversation's ``n_turns`` and ``n_copies``, the ``text``, and
+    Returns ``conv_id``, ``part``, the conversation's ``n_turns``, ``n_copies`` and ``n_parts``, the ``text``, and
     ``trained_spans``: from 0 and in code points, the start and end of each trained turn with its closing mark.
-    A conversation is one row, part 0, unless it has more than ``part_turns`` turns. Then it goes on in further
-    parts, so that no row or task has to hold all of it. Of identical conversations the least id stays.
+    Of identical conversations the least id stays.
+
+    So that no row or task has to hold a huge conversation, a new part begins with the first prompt after every
+    ``part_turns`` turns. A reply thus stays with its prompt, unless their exchange alone is longer than that.
 
     Conversations are compared by their roles and whole texts in order, not by their turn numbers. A null text is
     empty, a null role ``unknown``, and a null turn comes last. Repeated rows count once; different rows with one
     turn number all stay, in the order of their SHA-256 digests. Rows without a ``conv_id`` are left out.
     """
     turns = _digested(turns)
-    prefixes = _prefix_hashes(turns)
-    part = F.floor((F.col("position") - 1) / part_turns)
-    kept = _maximal(prefixes).select(
-        "conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), F.col("position").alias("n_turns"), "n_copies"
-    )
+    prefixes = _prefix_hashes(turns.withColumn("is_prompt", F.col("role") == template.prompt_role))
     # Few turns lie beyond a first part. Once they are stored, Spark knows whether it may broadcast them.
-    overflow = materialize(prefixes.where(part > 0).select(*_TURN, part.alias("part")))
+    overflow = materialize(_later_parts(prefixes.where(F.col("n_turns") > part_turns), part_turns))
+    last_part = F.coalesce("last_part", F.lit(0))
+    last_parts = materialize(overflow.groupBy("conv_id").agg(F.max("part").alias("last_part")))
+    kept = _maximal(prefixes).join(last_parts, "conv_id", "left").select(
+        "conv_id",
+        F.explode(F.sequence(F.lit(0), last_part)).alias("part"),
+        F.col("position").alias("n_turns"),
+        "n_copies",
+        (last_part + 1).alias("n_parts"),
+    )
     gathered = (
         turns.join(overflow, _TURN, "left")
         .fillna({"part": 0})
@@ -81,7 +90,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash is a running sum of 128 bits drawn from each turn's digest and position. Unlike a chained hash, a sum
     can be taken in parts, so even a huge conversation is spread over many tasks.
     """
-    distinct = materialize(turns.select(*_TURN).distinct())
+    distinct = materialize(turns.select(*_TURN, "is_prompt").distinct())
     conversations = Groups.of(distinct, "conv_id", identity=_TURN)
     order = ["turn", "digest"]
     numbered = running(distinct, conversations, order, position=count_rows(), n_turns=count_rows(Frame.WHOLE))
@@ -92,6 +101,17 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     return materialize(running(numbered, conversations, order, low=rolling(1), high=rolling(33)))
 
 
+def _later_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns that lie beyond part 0, with their ``part``: that in which their exchange opens."""
+    conversations, position = Groups.of(turns, "conv_id", identity=_TURN), F.col("position")
+    prompted = Max(F.when(F.col("is_prompt"), position), Frame.BEFORE)
+    opens = (position == 1) | (F.col("is_prompt") & ~F.col("last_prompt").eqNullSafe(position - 1))
+    marked = running(turns, conversations, ["position"], last_prompt=prompted)
+    exchanges = running(marked, conversations, ["position"], opening=Max(F.when(opens, position)))
+    part = floor_div(F.col("opening") + floor_to(position - F.col("opening"), part_turns) - 1, part_turns)
+    return exchanges.select(*_TURN, part.alias("part")).where("part > 0")
+
+
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """The last turn of each conversation that stays. Both sides hold a hash once, however common it is."""
     is_last = F.col("position") == F.col("n_turns")

@@ -32,6 +32,8 @@ from swipewatch.sources.filesystem import hadoop_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# A cautious guess, by which the shards of packing are sized without encoding the texts twice.
+_BYTES_PER_TOKEN = 3
 # With so many times the abuse that makes a text toxic at all, it is of grade 2, and of grade 3.
 ABUSE_MULTIPLES = (3, 6)
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -66,7 +68,9 @@ def pack_texts(documents: DataFrame, capacity: int = 2_048, tokenizer_file: str
     vocabulary = load_vocabulary(tokenizer_file)
     ending = F.lit(END_OF_DOCUMENT.to_bytes(vocabulary.narrowest_id.itemsize, "little"))
     ids = F.concat(bpe.encode("text", vocabulary, narrow=True), ending)
-    pieces = packing.pack(documents.select("doc_id", ids.alias("ids")), capacity, id_type=vocabulary.narrowest_id)
+    n_tokens = documents.agg(F.sum(F.ceil(F.octet_length("text") / _BYTES_PER_TOKEN)), F.count("*")).first()
+    encoded = documents.select("doc_id", ids.alias("ids"))
+    pieces = packing.pack(encoded, capacity, id_type=vocabulary.narrowest_id, n_tokens=sum(filter(None, n_tokens)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
@@ -133,9 +137,12 @@ def group_near_duplicates(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that no longer log repeats, as ChatML, with the number of characters to train on."""
-    rendered = chat.format_conversations(read_corpus(spark, data_dir, "conversations"))
+def format_chats(spark: SparkSession, data_dir: str, part_turns: int = 512) -> DataFrame:
+    """The conversations that no longer log repeats, as ChatML, with the number of characters to train on.
+
+    One with more than ``part_turns`` turns may come in ``n_parts`` rows, cut between its exchanges.
+    """
+    rendered = chat.format_conversations(read_corpus(spark, data_dir, "conversations"), part_turns=part_turns)
     trained = F.aggregate("trained_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return rendered.withColumn("trained_chars", trained).drop("trained_spans")
 
@@ -148,17 +155,24 @@ WITH turns AS (
     SELECT *, sha256(length(role) || ':' || role || ':' || text) AS digest FROM turns
 ), prefixes AS (
     SELECT *, row_number() OVER so_far AS place, string_agg(digest) OVER so_far AS prefix,
-           count(*) OVER (PARTITION BY conv_id) AS n_turns
+           count(*) OVER (PARTITION BY conv_id) AS n_turns,
+           coalesce(role = 'user' AND lag(role) OVER so_far <> 'user', false) AS opens
     FROM digested WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, digest)
 ), kept AS (
     SELECT min(conv_id) AS conv_id, count(*) AS n_copies FROM prefixes
     WHERE place = n_turns AND prefix NOT IN (SELECT prefix FROM prefixes WHERE place < n_turns)
     GROUP BY prefix
+), parts AS (
+    SELECT *, (place - (place - opening) % 512 - 1) // 512 AS part, 1 + max(part) OVER (PARTITION BY conv_id) AS n_parts
+    FROM (
+        SELECT *, coalesce(max(place) FILTER (opens) OVER (PARTITION BY conv_id ORDER BY place), 1) AS opening
+        FROM prefixes
+    )
 )
-SELECT conv_id, (place - 1) // 512 AS part, n_turns, n_copies,
+SELECT conv_id, part, n_turns, n_copies, n_parts,
        string_agg('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10), '' ORDER BY place) AS text,
        coalesce(sum(length(text) + 11) FILTER (role = 'assistant'), 0)::BIGINT AS trained_chars
-FROM prefixes JOIN kept USING (conv_id)
+FROM parts JOIN kept USING (conv_id)
 GROUP BY ALL
 """
 

@@ -105,9 +105,10 @@ def pack(
     encoded: DataFrame,
     capacity: int = 2_048,
     max_padding: float = 0.005,
-    shard_documents: int = 8_192,
+    shard_tokens: int = 8 << 20,
     seed: int = SEED,
     id_type: np.dtype = ID,
+    n_tokens: int | None = None,
 ) -> DataFrame:
     """Pack ``encoded`` (doc_id, ``ids`` packed as ``id_type``) into sequences of at most ``capacity`` tokens.
 
@@ -116,13 +117,15 @@ def pack(
     Sequence ids are unique, but not consecutive. Ids are shuffled as narrow as they come, and returned in 32 bits.
 
     A document longer than a window is cut into full windows and a rest. Others stay whole, unless a shard of
-    about ``shard_documents`` ends with more than ``max_padding`` pad tokens per real one: then just enough of
+    about ``shard_tokens`` ends with more than ``max_padding`` pad tokens per real one: then just enough of
     its emptiest windows are cut up to fill the others. Null or empty ids give no piece. Repeated rows and rows
-    with a null ``doc_id`` are packed like any other.
+    with a null ``doc_id`` are packed like any other. An estimate of ``n_tokens`` in all spares a pass over the ids.
     """
     if capacity < 1:
         raise ValueError(f"a window must hold a token, got {capacity}")
-    n_shards = max(1, ceil(encoded.count() / shard_documents))
+    if n_tokens is None:
+        n_tokens = encoded.agg(F.sum(token_count("ids", id_type))).first()[0] or 0
+    n_shards = max(1, ceil(n_tokens / shard_tokens))
     start, doc_tokens = F.col("start"), F.col("doc_tokens")
     width = id_type.itemsize
     starts = F.when(doc_tokens > 0, F.sequence(F.lit(0), doc_tokens - 1, F.lit(capacity)))

@@ -20,7 +20,8 @@ def test_only_maximal_conversations_stay(spark):
     turns = log(1, "a") + log(2, "ab", first_turn=7) + log(4, "abc") + log(3, "abc") + log(5, "abd") + log(6, "cba")
     turns += [(7, 0, "bot", "a"), (None, 0, "user", "lost"), turns[0]]
     turns += [(8, None, "user", "last"), (8, 5, None, "😀"), (8, 6, "bot", None)]
-    assert tuples(format_conversations(table(spark, "conversations", turns), BRIEF).drop("part", "trained_spans")) == [
+    found = format_conversations(table(spark, "conversations", turns), BRIEF)
+    assert tuples(found.select("conv_id", "n_turns", "n_copies", "text")) == [
         (3, 3, 2, "[user:a][bot:b][user:c]"),
         (5, 3, 1, "[user:a][bot:b][user:d]"),
         (6, 3, 1, "[user:c][bot:b][user:a]"),
@@ -38,6 +39,32 @@ def test_a_huge_conversation_goes_on_in_parts_with_its_spans(spark, tiny_slices)
     assert [row.text[start:end] for row in parts for start, end in row.trained_spans] == [f"{t}]" for t in texts[1::2]]
 
 
+def test_parts_are_cut_between_exchanges_unless_one_is_too_long(spark):
+    roles = {1: "system user bot user bot tool bot user user bot", 2: "user" + " bot" * 9}
+    turns = [(conv_id, n, role, "") for conv_id, names in roles.items() for n, role in enumerate(names.split())]
+    found = format_conversations(table(spark, "conversations", turns), ChatTemplate("", "", " ", "bot"), part_turns=4)
+    assert tuples(found.select("conv_id", "part", "n_parts", "text")) == [
+        (1, 0, 2, "system user bot user bot tool bot "),
+        (1, 1, 2, "user user bot "),
+        (2, 0, 3, "user bot bot bot "),
+        (2, 1, 3, "bot bot bot bot "),
+        (2, 2, 3, "bot bot "),
+    ]
+
+
+def test_the_job_equals_comparing_all_pairs(spark, tmp_path):
+    rng = random.Random(1)
+    logs = {n: [(rng.choice(["user", "assistant"]), rng.choice("aé")) for _ in range(n % 5 + 1)] for n in range(150)}
+    turns = [(conv_id, 3 * n, *turn) for conv_id, own in logs.items() for n, turn in enumerate(own)]
+    expected = []
+    for conv_id, own in logs.items():
+        begun = [other for other, theirs in logs.items() if theirs[: len(own)] == own]
+        if conv_id == begun[0] and all(logs[other] == own for other in begun):
+            text = "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in own)
+            expected.append((conv_id, 0, len(own), len(begun), 1, text, 12 * text.count("assistant")))
+    assert tuples(jobs.format_chats(spark, write_corpus(tmp_path, conversations=turns))) == expected
+
+
 @pytest.mark.parametrize("odd", [False, True])
 def test_the_job_matches_comparing_whole_prefixes(spark, medium_dir, tmp_path, odd):
     rng = random.Random(0)

@@ -1,14 +1,16 @@
 """Packing follows the sum-of-squares rule, and the documents can be read back from the sequences."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from swipewatch.functions.draws import SEED, random_long
 from swipewatch.llm import jobs
 from swipewatch.llm.merges import ID
 from swipewatch.llm.packing import Piece, best_level, pack, pack_pieces
@@ -68,11 +70,36 @@ def test_shards_give_the_same_sequences_whatever_the_input_layout(spark):
     pieces = pieces_of(random.Random(1).choices(range(150), k=300))
     rows = [(piece.doc_id, piece.ids) for piece in pieces] + [(None, b"1234"), (-1, None), *[(-2, b"abcdefgh")] * 3]
     encoded = spark.createDataFrame(pa.table(list(zip(*rows)), ["doc_id", "ids"]))
-    first, second = (tuples(pack(given, 64, shard_documents=50)) for given in (encoded, encoded.repartition(5)))
+    first, second = (tuples(pack(given, 64, shard_tokens=4_000)) for given in (encoded, encoded.repartition(5)))
     assert first == second and len({row[4:6] for row in first}) == len(first)
     assert sum(len(row[-1]) for row in first) == sum(len(ids or b"") for _, ids in rows)
 
 
+def test_a_whole_run_equals_trying_every_window(spark):
+    pieces = pieces_of(random.Random(2).choices(range(1, 17), k=200))
+    encoded = spark.createDataFrame(pa.table({"doc_id": range(200), "ids": [piece.ids for piece in pieces]}))
+    windows = []
+    for row in encoded.orderBy(random_long(SEED, "packing", "doc_id", F.lit(0).cast("long"), "ids")).collect():
+        options, length = [*windows, []], pieces[row.doc_id].length
+        fills = [sum(pieces[n].length for n in window) for window in options]
+
+        def squares(chosen):
+            levels = Counter(fill + length * (at == chosen) for at, fill in enumerate(fills))
+            return sum(n**2 for level, n in levels.items() if 0 < level < 16), -fills[chosen]
+
+        chosen = min(reversed([at for at, fill in enumerate(fills) if fill + length <= 16]), key=squares)
+        windows = [*windows[:chosen], *windows[chosen + 1 :], [*options[chosen], row.doc_id]]
+    found = defaultdict(list)
+    for row in pack(encoded, 16, max_padding=1.0).orderBy("offset").collect():
+        found[row.sequence_id].append(row.doc_id)
+    assert sorted(found.values()) == sorted(windows)
+
+
+def test_a_few_huge_documents_use_several_tasks(spark):
+    encoded = spark.createDataFrame(pa.table({"doc_id": [1, 2], "ids": [p.ids for p in pieces_of([20_000] * 2)]}))
+    assert pack(encoded, 64, shard_tokens=10_000).select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_the_job_packs_every_token_with_little_padding(spark, small_dir, tmp_path, tokenizer):
     odd = [None, "", "a " * 2_047, "a " * 2_048, prose("ka", 30_000, 0)]
     documents = read(small_dir, "documents") + [(-n, text, None) for n, text in enumerate(odd, 1)]

@@ -1,11 +1,13 @@
 """URL rules by hand, and the model on hosts that it has not seen. All URLs are made up."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from swipewatch.llm import jobs
 from swipewatch.llm.url_filter import UrlModel, judge_urls
+from swipewatch.sources.tables import small_table
 from tests.llm.samples import prose, table, tuples, write_corpus
 
 CASES = {
@@ -49,6 +51,28 @@ def test_the_model_learns_from_hosts_and_from_paths(spark, tmp_path):
     assert sum((row.verdict == "block") == (row.page_id % 3 < 2) for row in judged) >= 147
 
 
+def test_the_job_equals_a_dense_regression(spark, tmp_path):
+    parts = [(f"{prose('ka', 1, n)}.{('net', 'org', 'info')[n % 3]}", f"/fr/{n}") for n in range(60)]
+    grams = [
+        [(tag, f"^{text}$"[at : at + n]) for tag, text in named for n in (3, 4, 5) for at in range(len(text) + 3 - n)]
+        for named in (zip(("host", "path"), both) for both in parts)
+    ]
+    hashed = small_table(spark, set(sum(grams, [])), "tag string, gram string")
+    bucket = {row[:2]: row[2] for row in tuples(hashed.selectExpr("*", "pmod(hash(tag, gram), 8192)"))}
+    roots = np.sqrt(list(map(len, grams)))
+    x = np.array([np.bincount([bucket[gram] for gram in own], minlength=8_193) for own in grams]) / roots[:, None]
+    x[:, -1] = 1
+    ruled, blocked = np.arange(60) % 3 < 2, np.arange(60) % 3 == 0
+    weights = ahead = np.zeros(8_193)
+    for step in range(20):
+        slope = x[ruled].T @ (1 / (1 + np.exp(-x @ ahead)) - blocked)[ruled] + 0.1 * ahead
+        before, weights = weights, ahead - slope / (x[ruled].T @ (roots[ruled] + 1) / 4 + 0.1)
+        ahead = weights + step / (step + 3) * (weights - before)
+    pages = [(n, f"http://{host}{path}", None) for n, (host, path) in enumerate(parts)]
+    found = tuples(jobs.filter_urls(spark, write_corpus(tmp_path, pages=pages)))
+    np.testing.assert_allclose([row[-1] for row in found], 1 / (1 + np.exp(-x @ weights)))
+
+
 def test_an_even_chance_allows_and_a_rule_needs_a_verdict(spark):
     pages, undecided = table(spark, "pages", [(1, "http://a.b/", None)]), UrlModel((0.0, 0.0))
     assert judge_urls(pages, {}, undecided).first()[-2:] == ("allow", 0.5)
