@@ -15,33 +15,47 @@ from swipewatch.llm.simhash import drop_near_duplicates
 from swipewatch.llm.toxicity import severity_of
 from swipewatch.sources.scratch import materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+# Below a third, so that a text which two or three close languages could claim is still kept.
+MIN_LANGUAGE_SCORE = 0.3
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are mostly in one language, as learned from the ``lang`` labels of ``docs``.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = MIN_LANGUAGE_SCORE
+) -> DataFrame:
+    """Keep the texts whose calibrated score reaches ``min_score`` in a language that the ``lang`` of ``docs`` teaches.
 
-    Null, empty and letterless texts go. A document needs no label of its own; if none has one, nothing can be
-    learned and all other texts stay.
+    Texts are read whole, and repeated rows share one fate. Null, empty and letterless texts go, as do those in a
+    script that no labelled text has. A document needs no label of its own; if none has one, nothing can be learned
+    and all texts with a letter stay.
     """
     model = fit_language_model(docs)
-    return docs.where(language_of("text", model).score >= MIN_LANGUAGE_SCORE if model.languages else has_letter("text"))
+    return docs.where(language_of("text", model).score >= min_score if model.languages else has_letter("text"))
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts of grade 0, by a model of the labelled documents in ``sf_dir``. Null counts as empty."""
+    """Keep the texts of grade 0, by a model of the labelled documents in ``sf_dir``.
+
+    Every line of a text counts, however long it is. Null counts as empty, and repeated rows share one fate.
+    """
     return docs.where(severity_of("text", jobs.fit_toxicity(spark, sf_dir)).grade == 0)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of near duplicates, once. Rows without an id go."""
+    """Keep the least ``doc_id`` of each group of near duplicates, once. Rows without an id go.
+
+    Texts are read whole, and those that share an id are each judged on their own. Null and empty ones are a group.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """A row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    A long text fills as many sequences as it needs, a null or empty one is just its end mark, and a repeated row is
+    packed as often as it comes.
+    """
     return jobs.pack_texts(docs)
 
 
