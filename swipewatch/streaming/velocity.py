@@ -75,7 +75,7 @@ def start_account_velocity(
         recent = counted.where(paid >= F.lit(payments.agg(F.min(paid) - micros(width)).first()[0]))
         change.append("account_velocity", velocity_on_arrival(batch, recent.select(*_PAYMENT), width))
 
-        first_day = (change.value("horizon") - micros(MAX_LATENESS + width)) // MICROS_PER_DAY
+        first_day = ((change.value("horizon") or 0) - micros(MAX_LATENESS + width)) // MICROS_PER_DAY
         if first_day == store.value("first_day"):
             change.append("counted_payments", payments)
         else:
