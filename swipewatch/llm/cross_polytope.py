@@ -176,14 +176,15 @@ def _send(queries: DataFrame, hashes: CrossPolytopes, n_probes: int, cell_bits:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vertices = hashes.nearest_vertices(matrix(pa.chunked_array([batch["vector"]]), hashes.dimension, np.float64))
+            vectors = matrix(pa.chunked_array([batch["vector"]]), hashes.dimension, np.float64)
+            vertices = hashes.nearest_vertices(vectors)
             for first in range(0, len(batch), _QUERIES_AT_ONCE):
                 probes = np.sort([hashes.probes(nearest, n_probes) for nearest in islice(vertices, _QUERIES_AT_ONCE)])
                 cells = (probes + BUCKETS * np.arange(hashes.n_tables)[:, None]) >> cell_bits
                 starts = np.flatnonzero(np.diff(cells, prepend=-1))
                 lists = as_lists(probes.ravel().astype(np.int16), np.diff(starts, append=probes.size))
-                sent = batch.take(first + starts // probes[0].size).append_column("group", pa.array(cells.ravel()[starts]))
-                yield sent.append_column("buckets", lists)
+                sent = batch.take(first + starts // probes[0].size)
+                yield sent.append_column("group", pa.array(cells.ravel()[starts])).append_column("buckets", lists)
 
     schema = f"vec_id long, vector {queries.schema['vector'].dataType.simpleString()}, group long, buckets array<short>"
     return queries.mapInArrow(route, schema).withColumn("seeks", F.lit(True))

@@ -192,17 +192,20 @@ def _training_batches(
 
 
 def _calibrate(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Scale and shift the pooled log-probabilities for the greatest likelihood, with labels softened as by Platt."""
+    """Scale and shift the pooled log-probabilities for the greatest likelihood, with labels softened as by Platt.
+
+    A sample that lacks a language would teach the model never to name it, and is not used.
+    """
     pool = map_bytes(utf8("text"), "array<double>", lambda texts: model.pool(texts).tolist(), _SLICE_BYTES)
     table = sample.select("place", "lang", pool.alias("pooled")).toArrow().sort_by("place")
-    if not len(table):
+    if len(table["lang"].unique()) < len(model.languages):
         return model
     logs = _log(np.array(table["pooled"].to_pylist()))
     is_true = np.array(table["lang"].to_pylist())[:, None] == np.array(model.languages)
     targets = (len(logs) * is_true + 1 / len(model.languages)) / (len(logs) + 1)
 
     def fit(sharpness: float) -> tuple[float, float, np.ndarray]:
-        offsets = -sharpness * logs.mean(axis=0) * is_true.any(axis=0).all()
+        offsets = -sharpness * logs.mean(axis=0)
         for _ in range(50):
             offsets += _log(targets.sum(axis=0)) - _log(softmax(sharpness * logs + offsets).sum(axis=0))
         return (targets * _log(softmax(sharpness * logs + offsets))).sum(), sharpness, offsets

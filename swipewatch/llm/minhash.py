@@ -178,7 +178,8 @@ def _links(groups: DataFrame, nodes: DataFrame, sets: DataFrame, settings: MinHa
         return lookup(rows, table, Groups.of(rows, "node", identity=MEETING, n_rows=n_rows))
 
     threshold, weight = settings.threshold, F.col("n_shingles") + 4 * settings.n_hashes
-    meetings = described(arrange_meetings(groups, "node", weight, settings.block_shingles), nodes.select("node", "keys"))
+    arranged = arrange_meetings(groups, "node", weight, settings.block_shingles)
+    meetings = described(arranged, nodes.select("node", "keys"))
     matched = hold_meetings(meetings, lambda seekers, sought: _match(seekers, sought, threshold), _MATCHED)
     links = hold_meetings(
         described(matched, sets),

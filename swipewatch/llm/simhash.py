@@ -95,8 +95,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     members = prints.join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
     winners = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).key.alias("key"))
     stays = F.col("component_id").isNotNull()
-    special = prints.join(winners, "key", "left").where(~stays | (F.col("count") > 1)).select("key", stays.alias("stays"))
-    special, (n_repeated,) = materialize_measured(special, F.count_if("stays"))
+    special = prints.join(winners, "key", "left").where(~stays | (F.col("count") > 1))
+    special, (n_repeated,) = materialize_measured(special.select("key", stays.alias("stays")), F.count_if("stays"))
 
     kept = named.join(special, key == special["key"], "left_anti")
     if not n_repeated:

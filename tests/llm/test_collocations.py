@@ -39,7 +39,7 @@ def plain_collocations(documents, top=2_000, max_words=3, min_count=10):
         scored = []
         for phrase in candidates.keys() - dropped:
             a, cuts = f[phrase], [(k, f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
-            score, _, left, right = min((1_000_000 * a * a // (left * right), k, left, right) for k, left, right in cuts)
+            score, _, left, right = min((10**6 * a * a // (left * right), k, left, right) for k, left, right in cuts)
             scored.append((" ".join(phrase), a, left, right, f[()], score))
         scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
         rows += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
