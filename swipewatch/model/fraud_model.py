@@ -40,7 +40,7 @@ class FraudModel:
         return replace(self, calibration=Calibration.fit(self.trees.predict(unscaled, self.preprocessor.scaler)))
 
     def score(self, featured: DataFrame) -> DataFrame:
-        """Add the learned features, ``fraud_score``, ``predicted_label`` and, if there is a map, ``calibrated_score``."""
+        """Add the learned features, ``fraud_score``, ``predicted_label`` and, given a map, ``calibrated_score``."""
         return self.predict(self.preprocessor.enrich(featured))
 
     def predict(self, unscaled: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def oversample(
 def edit_by_neighbours(
     balanced: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), k: int = N_JUDGES
 ) -> DataFrame:
-    """Add ``n_other_class`` and ``is_removed`` to a stored result of :func:`oversample`: SMOTE-ENN (Batista et al., 2004).
+    """Add ``n_other_class`` and ``is_removed`` to a stored result of :func:`oversample` (Batista et al., 2004).
 
     Every row, real or synthetic and of either class, is judged once by its ``k`` exactly nearest others in the
     unedited set, and is marked if any has the other class. The distance is the one that the synthesis used. Ties go

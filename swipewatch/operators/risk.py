@@ -69,7 +69,7 @@ def add_out_of_fold_risk_scores(folded: DataFrame, keys: Mapping[str, str] = RIS
 
 
 def _moments(labelled: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Per key, a row with ``_paid`` 1 when a payment is made, and with 0 once both it and its report lie in the past."""
+    """Per key, a row with ``_paid`` 1 when a payment is made, and with 0 once it and its report lie in the past."""
     paid = F.unix_micros("transaction_time")
     moments = labelled.withColumns({"at_micros": paid, "_paid": F.lit(1)})
     if "reported_time" in labelled.columns:

@@ -113,7 +113,8 @@ def add_shuffle_rank(rows: DataFrame, seed: int = SEED) -> DataFrame:
 def _tally(placed: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, TargetStatistics]:
     """Per feature, level and band, the tallies ``_before`` that band; and the statistics of all bands."""
     kept = ["_band", "_n", "_n_frauds"]
-    levels = placed.select(*kept, *(_level(name).alias(name) for name in columns)).unpivot(kept, None, "feature", "level")
+    texts = placed.select(*kept, *(_level(name).alias(name) for name in columns))
+    levels = texts.unpivot(kept, None, "feature", "level")
     counted = levels.groupBy("feature", "level", "_band").agg(*(F.sum(f"_{name}").alias(name) for name in _TALLIES))
     so_far = Window.partitionBy("feature", "level").orderBy("_band")
     before = F.struct(*((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in _TALLIES))

@@ -49,7 +49,8 @@ class Timeline:
         spans, (earliest,) = materialize_measured(payments.groupBy(*self.keys).agg(*bounds), F.min("_first"))
         entries = self.since(store, FOR_EVER if earliest is None else earliest, spans)
         matters = (F.col("until_micros") >= F.col("_first")) & (F.col("at_micros") <= F.col("_last"))
-        return materialize(lookup(entries, spans, Groups.of(entries, *self.keys)).where(matters).select(entries.columns))
+        found = lookup(entries, spans, Groups.of(entries, *self.keys)).where(matters)
+        return materialize(found.select(*entries.columns))
 
 
 def until_replaced(entries: DataFrame, groups: Groups, order: Sequence[str], n_kept: int = 1) -> DataFrame:

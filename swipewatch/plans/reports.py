@@ -213,6 +213,8 @@ gaps AS (
 SELECT account_number, burst_no, min(transaction_time) AS start_time, max(transaction_time) AS end_time,
     count(*) AS n_transactions, sum(is_fraud)::BIGINT AS n_frauds, count(DISTINCT merchant_id) AS n_merchants,
     sum(transaction_amount) AS total_amount, coalesce(sum(transaction_amount) FILTER (is_fraud = 1), 0) AS fraud_amount
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY account_number ORDER BY transaction_time) AS burst_no FROM gaps)
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY account_number ORDER BY transaction_time) AS burst_no FROM gaps
+)
 GROUP BY account_number, burst_no
 """

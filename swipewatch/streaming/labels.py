@@ -55,7 +55,8 @@ def start_confirmations(
 
     def confirm(batch: DataFrame, change: Change) -> None:
         news = batch.select("event_id", F.unix_micros(reported).alias("reported_micros")).dropna().distinct()
-        met_in_state, arrived = (batch.where(kind).select(*_CONFIRMED, paid).distinct() for kind in ("_met", "NOT _met"))
+        met_in_state = batch.where("_met").select(*_CONFIRMED, paid).distinct()
+        arrived = batch.where("NOT _met").select(*_CONFIRMED, paid).distinct()
         unmet = materialize(news.select("event_id").distinct().join(met_in_state, "event_id", "left_anti"))
         forgotten = restrict(store.read("payments", like=arrived, keys_of=unmet), unmet, "event_id")
         suspects, span = materialize_measured(
