@@ -15,8 +15,8 @@ from swipewatch.llm.simhash import drop_near_duplicates
 from swipewatch.llm.toxicity import severity_of
 from swipewatch.sources.scratch import materialize
 
-# Below a third, so that a text which two or three close languages could claim is still kept.
-MIN_LANGUAGE_SCORE = 0.3
+# The score is calibrated, so this keeps a text whose language is more likely right than wrong.
+MIN_LANGUAGE_SCORE = 0.5
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 
