@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -181,11 +182,8 @@ def _links(groups: DataFrame, nodes: DataFrame, sets: DataFrame, settings: MinHa
     arranged = arrange_meetings(groups, "node", weight, settings.block_shingles)
     meetings = described(arranged, nodes.select("node", "keys"))
     matched = hold_meetings(meetings, lambda seekers, sought: _match(seekers, sought, threshold), _MATCHED)
-    links = hold_meetings(
-        described(matched, sets),
-        lambda seekers, sought: _confirm(seekers, sought, settings.similarity),
-        "node long, other long",
-    )
+    with_sets, least = described(matched, sets), exact_share(settings.similarity)
+    links = hold_meetings(with_sets, lambda seekers, sought: _confirm(seekers, sought, least), "node long, other long")
     return materialize(links.distinct())
 
 
@@ -206,9 +204,9 @@ def _match(seekers: pa.Table, sought: pa.Table, threshold: int) -> pa.Table:
     return rows.append_column("partners", pa.array(partners, pa.binary()))
 
 
-def _confirm(seekers: pa.Table, sought: pa.Table, similarity: float) -> pa.Table:
+def _confirm(seekers: pa.Table, sought: pa.Table, least: Fraction) -> pa.Table:
     """Compare full sets, skipping the candidates that are connected by then."""
-    rows, least = pa.concat_tables([sought.sort_by("node"), seekers]), exact_share(similarity)
+    rows = pa.concat_tables([sought.sort_by("node"), seekers])
     sets = [np.frombuffer(shingles, np.uint64) for shingles in rows["shingles"].to_pylist()]
     sizes = np.array([len(shingles) for shingles in sets])
     starts, components = np.cumsum(sizes) - sizes, rows["component"].to_numpy().copy()
