@@ -22,7 +22,7 @@ from swipewatch.operators.timelines import Timeline
 from swipewatch.session import map_concurrently
 from swipewatch.sources.store import Change, Store
 
-_KNOWN_RISK = {key: f"known_{name}" for key, name in RISK_KEYS.items()}
+KNOWN_RISK = {key: f"known_{name}" for key, name in RISK_KEYS.items()}
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def _hashed(inputs: Inputs) -> list[DataFrame]:
 def _known_risk(inputs: Inputs) -> list[DataFrame]:
     asked = per_key(inputs.payments, RISK_KEYS, ["transaction_time"])
     earlier = None if inputs.saved is None else RISK_TALLIES.as_of(inputs.saved, asked)
-    return [risk_known_at_payment(inputs.payments, _KNOWN_RISK, earlier)]
+    return [risk_known_at_payment(inputs.payments, KNOWN_RISK, earlier)]
 
 
 _VELOCITIES = ("account_count_24h", "account_mean_amount_24h", "merchant_count_24h", "merchant_mean_amount_24h")
@@ -95,7 +95,7 @@ BLOCKS = {
     "distance": Block(("distance_km", "moving_avg_km"), _distance, [ACCOUNT_STOPS, MERCHANT_ZIPS]),
     "frequency": Block(("frequency_7d",), _frequency, [PAYMENTS_OF["account_number"]]),
     "hashed": Block(tuple(f"hashed_{bucket}" for bucket in range(N_HASH_BUCKETS)), _hashed),
-    "risk": Block(tuple(_KNOWN_RISK.values()), _known_risk, [RISK_TALLIES]),
+    "risk": Block(tuple(KNOWN_RISK.values()), _known_risk, [RISK_TALLIES]),
 }
 BEHAVIOUR_BLOCKS = ("velocity", "spread", "distance", "frequency")
 
