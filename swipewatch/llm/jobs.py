@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,6 +207,40 @@ def mine_collocations(
     return collocations.find_collocations(documents, top, max_words, min_count)
 
 
+_LOWER_TEXT_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, unnest(regexp_split_to_array({_LOWER_TEXT_SQL}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)
+), counts AS (
+    SELECT lang, run AS words, count(*) AS a
+    FROM (
+        SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
+        FROM pieces, range(1, 4) sizes(size)
+    )
+    GROUP BY lang, run HAVING a >= 10
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM counts
+), weakest AS (
+    SELECT c.lang, c.words, array_to_string(c.words, ' ') AS phrase, c.a, head.a AS l, tail.a AS r,
+        (1000000 * c.a::HUGEINT * c.a // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1 : k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 : 3]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), extensions AS (
+    SELECT lang, words[k : k + 1] AS words, max(a) AS extended FROM cuts WHERE len(cuts.words) = 3 GROUP BY 1, 2
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest LEFT JOIN extensions USING (lang, words)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE 100 * coalesce(extended, 0) < 50 * a
+QUALIFY rank <= 2000
+"""
+
+
 def group_spelling_variants(
     spark: SparkSession, data_dir: str, min_length: int = 6, min_count: int = 5, min_ratio: int = 5
 ) -> DataFrame:
@@ -223,6 +258,30 @@ def link_similar_documents(
     return minhash.near_duplicate_components(documents, minhash.MinHashSettings(shingle_words, similarity))
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', lag(word, 4) OVER w, lag(word, 3) OVER w, lag(word, 2) OVER w, lag(word) OVER w, word) AS shingle
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place >= least(5, n_words)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), posted AS (
+    FROM shingles JOIN sizes USING (doc_id)
+), links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS other_id FROM posted one JOIN posted other USING (shingle)
+    GROUP BY 1, 2 HAVING 100 * count(*) >= 85 * (max(one.n_shingles + other.n_shingles) - count(*))
+), reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT doc_id, n_shingles, min(other_id) AS component_id, doc_id = min(other_id) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
 JOBS = (
     extract_articles,
     grade_toxicity,
