@@ -103,6 +103,27 @@ def fit_url_model(
     return UrlModel(tuple(weights))
 
 
+def accuracy_on_unseen_hosts(labelled: DataFrame, n_folds: int = 4, seed: int = SEED) -> DataFrame:
+    """One row: ``n_hosts``, ``n_urls``, ``accuracy`` and ``majority_share`` in a held-out fold of the hosts.
+
+    The model is fitted on the other hosts of ``labelled`` (url, blocked), whose rows count as in :func:`fit_url_model`.
+    URLs of one host share most of their n-grams, so only unseen hosts show whether the labels teach more than always
+    giving the commoner verdict would. Both shares are null if the fold is empty.
+    """
+    urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
+    urls = urls.withColumn("host", host_of("url"))
+    is_held_out = F.pmod(random_long(seed, "held-out host", "host"), F.lit(n_folds)) == 0
+    model = fit_url_model(urls.where(~is_held_out), seed=seed)
+    is_right = (model.block_probability(F.col("host"), path_of("url")) > 0.5) == F.col("blocked")
+    blocked_share = F.avg(F.col("blocked").cast("int"))
+    return urls.where(is_held_out).agg(
+        F.count_distinct("host").alias("n_hosts"),
+        F.count("*").alias("n_urls"),
+        F.avg(is_right.cast("int")).alias("accuracy"),
+        F.greatest(blocked_share, 1 - blocked_share).alias("majority_share"),
+    )
+
+
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """For each row of ``pages`` (page_id, url): host, path, rule, verdict and the model's block_probability.
 

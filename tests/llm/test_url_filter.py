@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from swipewatch.llm import jobs
-from swipewatch.llm.url_filter import UrlModel, judge_urls
+from swipewatch.llm.url_filter import UrlModel, accuracy_on_unseen_hosts, judge_urls
 from swipewatch.sources.tables import small_table
 from tests.llm.samples import prose, table, tuples, write_corpus
 
@@ -51,6 +51,19 @@ def test_the_model_learns_from_hosts_and_from_paths(spark, tmp_path):
     assert sum((row.verdict == "block") == (row.page_id % 3 < 2) for row in judged) >= 147
 
 
+@pytest.mark.parametrize(("path_tells", "least", "most"), [(True, 0.98, 1.0), (False, 0.25, 0.7)])
+def test_unseen_hosts_tell_a_pattern_from_hosts_learned_by_heart(spark, path_tells, least, most):
+    def url(host, page):
+        name, topic = prose("ka", 3, host).replace(" ", ""), "pills" if path_tells and host % 2 else "news"
+        return f"http://{name}.info/{topic}/{page}"
+
+    rows = [(url(host, page), host % 2 == 1) for host in range(200) for page in range(3)]
+    found = accuracy_on_unseen_hosts(small_table(spark, [*rows, *rows, (None, True)], "url string, blocked boolean"))
+    n_hosts, n_urls, accuracy, majority_share = found.first()
+    assert 30 < n_hosts < 70 and n_urls == 3 * n_hosts and 0.5 <= majority_share < 0.7
+    assert least <= accuracy <= most
+
+
 def test_the_job_equals_a_dense_regression(spark, tmp_path):
     parts = [(f"{prose('ka', 1, n)}.{('net', 'org', 'info')[n % 3]}", f"/fr/{n}") for n in range(60)]
     grams = [
