@@ -13,12 +13,19 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
+from math import ceil
 
 import numpy as np
 
 PAD = 256
 # Labels are summed over so many positions at a time.
 BLOCK = 32
+# In batches whose lanes come in whole multiples of this, a lane's sums round alike whichever others it travels with.
+LANE_MULTIPLE = 16
+# A state is guessed from so many bytes before it, and two states agree if no unit differs by more than rounding does.
+RUN_UP = 256
+STATE_TOLERANCE = 1e-6
 _SYMBOLS = 257
 # The inputs that shut the reset gate, open the update gate and offer a candidate of zero.
 _WIPE = (-1e30, 1e30, 0.0)
@@ -54,31 +61,32 @@ class ByteGru:
         """Label probabilities as (position, label, lane); all zero on padding."""
         return self._probabilities(windows, (state for state, *_ in self._steps(windows)))
 
-    def sum_labels(self, lanes: np.ndarray, max_steps: int) -> np.ndarray:
-        """What :meth:`label` would give, summed over each ``BLOCK`` of positions, for lanes of any length.
+    def sum_labels(self, lanes: np.ndarray, max_lanes: int) -> np.ndarray:
+        """What :meth:`label` would give if each lane ran on into the next, summed over each ``BLOCK`` of positions.
 
-        One direction's outputs must wait for the other's. To hold no more than ``max_steps`` of them, longer lanes
-        are cut into parts, and a first pass finds the backward state with which each part is entered.
+        A long text thus fills many lanes, of which ``max_lanes`` step side by side. The states that cross a joint
+        between two lanes are first guessed from the bytes near it, and then checked against those that really leave
+        the neighbours. A lane that was entered wrongly is read again, until all joints agree. So the result is that
+        of one pass from end to end however long the network remembers; forgetting only makes it fast.
         """
-        size = max(1, max_steps // BLOCK) * BLOCK
-        parts, state = np.split(lanes, range(size, len(lanes), size)), self._no_state(lanes)
-        entering, sums = [0], []
-        for part in reversed(parts[1:]):
-            deque(self._steps(part, state), maxlen=0)
-            entering.append(state[1].copy())
-        state[0] = 0
-        outputs, by_unit = np.empty((BLOCK, 2, len(self.bias), lanes.shape[1]), state.dtype), state.swapaxes(1, 2)
-        for part in parts:
-            state[1] = entering.pop()
-            logits, steps = np.zeros((len(part) // BLOCK, *outputs[:, 0].shape), state.dtype), self._steps(part, state)
-            for ahead, behind in zip(logits, logits[::-1, ::-1]):
-                for output, _ in zip(outputs, steps):
-                    np.matmul(self.readout, by_unit, out=output)
-                ahead += outputs[:, 0]
-                behind += outputs[:, 1]
-            for block, symbols in zip(logits, np.split(part, len(logits))):
-                sums.append((softmax(block + self.bias[:, None]) * (symbols != PAD)[:, None]).sum(axis=0))
-        return np.stack(sums)
+        joints, entering, leaving = np.flatnonzero(lanes[-1, :-1] != PAD), self._no_state(lanes), self._no_state(lanes)
+        for some in _batches(joints, max_lanes):
+            across = np.concatenate([lanes[-RUN_UP:, some], lanes[:RUN_UP, some + 1]])
+            state = self._no_state(across)
+            deque(islice(self._steps(across, state), len(across) // 2), maxlen=0)
+            entering[0, some + 1], entering[1, some] = state
+
+        sums = np.empty((len(lanes) // BLOCK, len(self.bias), lanes.shape[1]), entering.dtype)
+        is_unread = np.ones(lanes.shape[1], bool)
+        while is_unread.any():
+            for some in _batches(np.flatnonzero(is_unread), max_lanes):
+                state = entering.take(some, axis=1)
+                sums[:, :, some] = self._sweep(np.ascontiguousarray(lanes[:, some]), state)
+                leaving[:, some], is_unread[some] = state, False
+            for way, (left, entered) in enumerate([(joints, joints + 1), (joints + 1, joints)]):
+                is_wrong = (np.abs(leaving[way, left] - entering[way, entered]) > STATE_TOLERANCE).any(axis=1)
+                entering[way, entered[is_wrong]], is_unread[entered[is_wrong]] = leaving[way, left[is_wrong]], True
+        return sums
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy per byte, for each of :attr:`weights`, by backpropagation through time.
@@ -130,6 +138,18 @@ class ByteGru:
     def _no_state(self, windows: np.ndarray) -> np.ndarray:
         return np.zeros((2, windows.shape[1], self.inputs.shape[-1]), self.inputs.dtype)
 
+    def _sweep(self, lanes: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """The sums of one batch. ``state`` enters each lane at either end, and becomes what leaves it at the other."""
+        outputs, by_unit = np.empty((BLOCK, 2, len(self.bias), lanes.shape[1]), state.dtype), state.swapaxes(1, 2)
+        logits, steps = np.zeros((len(lanes) // BLOCK, *outputs[:, 0].shape), state.dtype), self._steps(lanes, state)
+        for ahead, behind in zip(logits, logits[::-1, ::-1]):
+            for output, _ in zip(outputs, steps):
+                np.matmul(self.readout, by_unit, out=output)
+            ahead += outputs[:, 0]
+            behind += outputs[:, 1]
+        blocks = zip(logits, np.split(lanes != PAD, len(logits)))
+        return np.stack([(softmax(block + self.bias[:, None]) * real[:, None]).sum(axis=0) for block, real in blocks])
+
     def _steps(self, windows: np.ndarray, state: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
         """Per position: the new state, the gates, and what the old state offered the candidate.
 
@@ -164,6 +184,12 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return np.divide(odds, odds.sum(axis=1, keepdims=True), out=odds)
 
 
+def _batches(lanes: np.ndarray, max_lanes: int) -> Iterator[np.ndarray]:
+    """Numbers of lanes in even shares, each filled up with repeats to a multiple of ``LANE_MULTIPLE``."""
+    for share in np.array_split(lanes, ceil(len(lanes) / max_lanes)) if len(lanes) else ():
+        yield np.resize(share, ceil(len(share) / LANE_MULTIPLE) * LANE_MULTIPLE)
+
+
 def _input_rows(windows: np.ndarray, first: int, n_steps: int) -> np.ndarray:
     """Rows of the flattened input table for some steps, as (step, gate, direction, lane)."""
     both_ways = np.array([windows[first : first + n_steps], windows[::-1][first : first + n_steps]], np.intp, order="C")

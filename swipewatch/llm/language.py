@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import SEED, random_fraction
 from swipewatch.llm.batches import map_bytes, utf8
-from swipewatch.llm.gru import BLOCK, PAD, ByteGru, softmax
+from swipewatch.llm.gru import BLOCK, LANE_MULTIPLE, PAD, ByteGru, softmax
 from swipewatch.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -35,10 +35,9 @@ MIN_SCRIPT_SHARE = 0.001
 
 _TRAINING_LANES = 48
 _MAX_LANES = 512
-# In lanes that come in whole multiples of this, a text's sums round alike whichever others it travels with.
-_LANE_MULTIPLE = 16
+_LANE_BYTES = 4_096
 _OUTPUTS_AT_ONCE = 16 << 20
-_SLICE_BYTES = 32 << 20
+_SLICE_BYTES = 8 << 20
 _LETTER = r"\p{L}"
 # The first byte of a character tells its script, roughly. These are the bytes that start no letter.
 _NO_LETTER_STARTS = bytes(set(range(0xC2)) - set(ascii_letters.encode()))
@@ -72,13 +71,12 @@ class LanguageModel:
 
     def pool(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text that is not empty, the mean over its bytes of the languages' probabilities."""
-        totals = np.zeros((len(texts), len(self.languages)))
-        max_positions = _OUTPUTS_AT_ONCE // len(self.languages)
-        for lanes, places in _side_by_side(texts, max_positions):
-            sums = self.network.sum_labels(lanes, max_positions // lanes.shape[1])
-            for at, lane, blocks in places:
-                totals[at] = sums[blocks, :, lane].sum(axis=0, dtype=float) / len(texts[at])
-        return totals
+        max_blocks = max(1, _OUTPUTS_AT_ONCE // (len(self.languages) * LANE_MULTIPLE * BLOCK))
+        height = min(max_blocks, _LANE_BYTES // BLOCK, max(map(len, texts)) // BLOCK + 1)
+        lanes, places = _side_by_side(texts, height)
+        sums = self.network.sum_labels(lanes, min(_MAX_LANES, max_blocks // height * LANE_MULTIPLE))
+        in_order = sums.transpose(2, 0, 1).reshape(-1, len(self.languages))
+        return np.array([in_order[places[at]].sum(axis=0, dtype=float) / len(text) for at, text in enumerate(texts)])
 
 
 def has_letter(text: Column | str) -> Column:
@@ -214,24 +212,23 @@ def _calibrate(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     return replace(model, sharpness=sharpness, offsets=offsets)
 
 
-def _side_by_side(texts: Sequence[bytes], max_positions: int) -> Iterator[tuple[np.ndarray, list]]:
-    """Batches as high as their longest text, and each text's number, lane and blocks there.
+def _side_by_side(texts: Sequence[bytes], height: int) -> tuple[np.ndarray, dict[int, slice]]:
+    """Lanes of ``height`` blocks, and each text's blocks as counted through one lane after another.
 
-    A lane is filled with the longest texts that still fit. Padding after each keeps it apart from the next.
+    A text that needs several lanes starts at the top of one, so its cuts do not depend on the others. What is left
+    of a lane is filled with the longest texts that still fit. Padding after each keeps it apart from the next.
     """
-    waiting = sorted((len(text) // BLOCK + 1, at) for at, text in enumerate(texts))
-    while waiting:
-        height, places = waiting[-1][0], []
-        affordable = max(1, max_positions // (height * BLOCK * _LANE_MULTIPLE)) * _LANE_MULTIPLE
-        for lane in range(min(affordable, _MAX_LANES)):
-            used = 0
-            while n_fitting := bisect_right(waiting, (height - used, len(texts))):
-                size, at = waiting.pop(n_fitting - 1)
-                places.append((at, lane, slice(used, used := used + size)))
-        lanes = np.full(((places[-1][1] // _LANE_MULTIPLE + 1) * _LANE_MULTIPLE, height * BLOCK), PAD, np.int16)
-        for at, lane, blocks in places:
-            lanes[lane, blocks.start * BLOCK :][: len(texts[at])] = _symbols(texts[at])
-        yield lanes.T, places
+    waiting, places, used = sorted((len(text) // BLOCK + 1, at) for at, text in enumerate(texts)), {}, 0
+    while n_fitting := len(waiting):
+        while n_fitting:
+            size, at = waiting.pop(n_fitting - 1)
+            places[at] = slice(used, used := used + size)
+            n_fitting = bisect_right(waiting, (-used % height, len(texts)))
+        used += -used % height
+    symbols = np.full(used * BLOCK, PAD, np.int16)
+    for at, blocks in places.items():
+        symbols[blocks.start * BLOCK :][: len(texts[at])] = _symbols(texts[at])
+    return symbols.reshape(-1, height * BLOCK).T, places
 
 
 def _symbols(text: bytes) -> np.ndarray:
