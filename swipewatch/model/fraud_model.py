@@ -12,6 +12,7 @@ from swipewatch.functions.draws import SEED
 from swipewatch.model.boosting import DEFAULT_TREES, REMEDIES, BoostedTrees, Remedy, TrainingSet, TreeSettings
 from swipewatch.model.calibration import Calibration
 from swipewatch.model.preprocessing import DEFAULT_FEATURES, FeatureSet, ModelingTable, Preprocessor
+from swipewatch.model.trials import NO_LOG, TrialLog
 from swipewatch.model.tuning import FULL_GRID, tune
 from swipewatch.operators.evaluation import classification_report
 from swipewatch.operators.splits import N_FOLDS, recent_holdout_split, stratified_draw
@@ -82,6 +83,7 @@ def train_and_save(
     n_folds: int = N_FOLDS,
     remedy: Remedy = REMEDIES["both"],
     seed: int = SEED,
+    log: TrialLog = NO_LOG,
 ) -> None:
     """Split, learn everything from the training rows alone, and judge the result on all three splits.
 
@@ -90,7 +92,7 @@ def train_and_save(
     """
     with scratch_scope(store.spark):
         table = ModelingTable.build(three_way_split(featured, seed), features, F.col("split") == "train")
-        tuning = tune(table.part("train"), features, grid, n_folds, remedy, seed)
+        tuning = tune(table.part("train"), features, grid, n_folds, remedy, seed, log)
         model = FraudModel(table.preprocessor, tuning.best)
         predictions = materialize(
             model.predict(table.unscaled).select(
