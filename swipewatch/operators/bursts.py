@@ -18,17 +18,19 @@ from swipewatch.sources.scratch import materialize
 IDLE_MINUTES = 30.0
 
 
-def add_burst_numbers(rows: DataFrame, idle_gap: timedelta, key: str = "account_number") -> DataFrame:
+def add_burst_numbers(
+    rows: DataFrame, idle_gap: timedelta, key: str = "account_number", until: str = "transaction_time"
+) -> DataFrame:
     """Add ``burst_no``, from 1 for each key. It rises at each payment more than ``idle_gap`` after the previous one.
 
     Spark's session windows give a key to one task. Here both steps are running aggregates, so a heavy key is shared
-    out even if it is never idle.
+    out even if it is never idle. A row may stand for several payments, of which the column ``until`` times the last.
     """
     if idle_gap < timedelta(0):
         raise ValueError(f"an idle gap cannot be negative, got {idle_gap}")
 
     def number(part: DataFrame, groups: Groups) -> DataFrame:
-        timed = running(part, groups, TIME_ORDER, _previous=Max("transaction_time", Frame.BEFORE))
+        timed = running(part, groups, TIME_ORDER, _previous=Max(until, Frame.BEFORE))
         opens = F.when(micros_between("_previous", "transaction_time") <= micros(idle_gap), 0).otherwise(1)
         timed = materialize(timed) if groups.heavy else timed
         return running(timed, groups, TIME_ORDER, burst_no=Sum(opens)).drop("_previous")

@@ -33,10 +33,28 @@ def daily_levels(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return values.groupBy("feature", "activity_date").agg(F.count("*").alias("n_values"), level.alias("daily_level"))
 
 
+def pool_levels(parts: DataFrame) -> DataFrame:
+    """The :func:`daily_levels` of all rows, from those of their parts."""
+    level = F.sum(F.col("n_values") * F.col("daily_level")) / F.sum("n_values")
+    days = parts.groupBy("feature", "activity_date")
+    return days.agg(F.sum("n_values").alias("n_values"), level.alias("daily_level"))
+
+
+def usual_levels(baseline: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: the ``mean`` of its daily levels, and their sample ``deviation``."""
+    days = daily_levels(baseline, features).groupBy("feature")
+    return days.agg(F.avg("daily_level").alias("mean"), F.stddev_samp("daily_level").alias("deviation"))
+
+
 def change_points(
     baseline: DataFrame, current: DataFrame, features: Sequence[str], slack: float = SLACK, limit: float = ALARM_LIMIT
 ) -> DataFrame:
-    """The :func:`daily_levels` of ``current``, with ``cusum_up``, ``cusum_down``, ``is_alarm`` and ``change_date``.
+    """The :func:`daily_levels` of ``current``, with their :func:`cumulative_sums` against ``baseline``."""
+    return cumulative_sums(daily_levels(current, features), usual_levels(baseline, features), slack, limit)
+
+
+def cumulative_sums(days: DataFrame, usual: DataFrame, slack: float = SLACK, limit: float = ALARM_LIMIT) -> DataFrame:
+    """Add ``cusum_up``, ``cusum_down``, ``is_alarm`` and ``change_date`` to daily levels.
 
     A day's level is measured in standard deviations of the baseline's days. Each sum gathers the excess beyond
     ``slack`` in its direction, never falls below 0 and is never reset. A sum above ``limit`` is an alarm, and the
@@ -44,8 +62,6 @@ def change_points(
     are null and there is no alarm.
     """
     level, date, deviation = F.col("daily_level"), F.col("activity_date"), F.col("deviation")
-    usual = daily_levels(baseline, features).groupBy("feature")
-    usual = usual.agg(F.avg(level).alias("mean"), F.stddev_samp(level).alias("deviation"))
     z = F.when(deviation >= MIN_DEVIATION, (level - F.col("mean")) / deviation)
     so_far = Window.partitionBy("feature").orderBy(date)
 
@@ -57,7 +73,7 @@ def change_points(
     def rising_since(total: Column) -> Column:
         return F.max(F.when(F.lag(total, 1, 0.0).over(so_far) == 0, date)).over(so_far)
 
-    days, up, down = daily_levels(current, features), F.col("cusum_up"), F.col("cusum_down")
+    up, down = F.col("cusum_up"), F.col("cusum_down")
     summed = days.join(usual, "feature", "left").select(
         *days.columns, height(z - slack).alias("cusum_up"), height(-z - slack).alias("cusum_down")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,9 @@ from swipewatch.operators import drift
 from swipewatch.operators.change_points import ALARM_LIMIT, SLACK, change_points
 from swipewatch.plans.inputs import HISTORY_SQL, INCOMING_SQL, load_history, load_incoming
 from swipewatch.sources.scratch import materialize
+from swipewatch.sources.store import Store
+from swipewatch.streaming.change_points import seed_baseline, start_change_points
+from swipewatch.streaming.feeds import N_DELIVERIES, replay
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,8 @@ def drift_change_points(
     return change_points(drift.add_drift_numbers(history), drift.add_drift_numbers(new), features, slack, limit)
 
 
-DRIFT_CHANGE_POINTS_SQL = f"""
+def _change_points_sql(counts: str) -> str:
+    return f"""
 WITH RECURSIVE {HISTORY_SQL}, {INCOMING_SQL},
 daily AS (
     SELECT is_baseline, feature, activity_date, count(*) AS n_values,
@@ -116,7 +121,7 @@ daily AS (
                 transaction_amount, available_cash, hour(transaction_time),
                 transaction_amount / nullif(available_cash, 0)
             ]) AS value
-        FROM (FROM history UNION ALL BY NAME FROM incoming ANTI JOIN history USING (event_id))
+        FROM (FROM history UNION ALL BY NAME FROM incoming ANTI JOIN history USING (event_id) WHERE {counts})
     )
     WHERE value IS NOT NULL GROUP BY ALL
 ),
@@ -143,3 +148,38 @@ SELECT feature, activity_date, n_values, daily_level, up + 0 * z AS cusum_up, do
     CASE WHEN is_alarm THEN CASE WHEN up >= down THEN up_since ELSE down_since END END AS change_date
 FROM days JOIN sums USING (feature, step)
 """
+
+
+DRIFT_CHANGE_POINTS_SQL = _change_points_sql("true")
+
+
+def stream_change_points(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = drift.DRIFT_NUMBERS,
+    slack: float = SLACK,
+    limit: float = ALARM_LIMIT,
+    n_deliveries: int = N_DELIVERIES,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Watch the live feed for lasting shifts, and raise each day's alarm once that day is complete.
+
+    As :func:`drift_change_points`, without the payments received more than a day after they were made. Appends to
+    ``drift_alarms`` exactly once. Returns every day so far, and whether it ``is_settled`` and so will never change.
+    """
+    store = Store(spark, output_dir)
+    seed_baseline(store, load_history(spark, data_dir), features)
+    start = partial(start_change_points, store=store, slack=slack, limit=limit, state_partitions=state_partitions)
+    replay(store, data_dir, ["incoming_transactions"], start, n_deliveries)
+    return store.read("daily_sums")
+
+
+_TIMELY_SQL = "received_time <= transaction_time + INTERVAL 24 HOURS"
+
+STREAM_CHANGE_POINTS_SQL = f"""
+SELECT *, activity_date < (
+    SELECT (max(received_time) - INTERVAL 48 HOURS)::DATE FROM incoming_transactions WHERE {_TIMELY_SQL}
+) AS is_settled
+FROM ({_change_points_sql(_TIMELY_SQL)})
+"""

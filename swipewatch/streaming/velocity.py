@@ -75,7 +75,7 @@ def start_account_velocity(
         recent = counted.where(paid >= F.lit(payments.agg(F.min(paid) - micros(width)).first()[0]))
         change.append("account_velocity", velocity_on_arrival(batch, recent.select(*_PAYMENT), width))
 
-        first_day = ((change.value("horizon") or 0) - micros(MAX_LATENESS + width)) // MICROS_PER_DAY
+        first_day = first_open_day(change, width)
         if first_day == store.value("first_day"):
             change.append("counted_payments", payments)
         else:
@@ -122,6 +122,11 @@ def merchant_windows(store: Store) -> DataFrame:
     return totals.withColumn("window_start", F.timestamp_micros("window_start"))
 
 
+def first_open_day(change: Change, reach: timedelta = timedelta(0)) -> int:
+    """The first day, counted from the epoch, that a strict stream's later payments can fall on or ``reach`` back to."""
+    return ((change.value("horizon") or 0) - micros(MAX_LATENESS + reach)) // MICROS_PER_DAY
+
+
 def write_timely(
     feed: DataFrame,
     store: Store,
