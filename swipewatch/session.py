@@ -49,6 +49,16 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def refresh_files(rows: DataFrame) -> None:
+    """List the files behind ``rows`` again. Every plan made from them sees the new ones, a running stream's too."""
+    catalog, view = rows.sparkSession.catalog, f"swipewatch_{uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        catalog.refreshTable(view)
+    finally:
+        catalog.dropTempView(view)
+
+
 def task_count(spark: SparkSession, n_rows: int, n_concurrent: int = 1) -> int:
     """How many tasks suit work that adaptive execution cannot size, as one of ``n_concurrent`` such jobs.
 
