@@ -9,11 +9,13 @@ before the closing window, and is counted there alone, weighted by the chunk's f
 
 Most phrases are rare, and a row for each would dwarf the corpus. Tasks therefore sum what they see and shuffle it
 as lists of phrases. A phrase's hash names its bucket, and buckets grow in number with the corpus, not in size.
+Common words go through both shuffles abbreviated, and only the phrases that prove frequent are spelled out again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -23,6 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.functions.draws import SEED
+from swipewatch.llm.abbreviations import NO_ABBREVIATIONS, Abbreviations, run_on
 from swipewatch.llm.batches import MAX_TASKS, map_bytes, slices, utf8
 from swipewatch.llm.language import UNDETERMINED
 from swipewatch.llm.words import Words, as_lists, extend_hashes, join_runs
@@ -41,23 +45,46 @@ _MIN_BUCKET_BYTES = 1 << 20
 _COUNTED_BYTES = 4 << 20
 # No task ranks more than about so many phrases.
 RANKED_ROWS = 500_000
+# The words to abbreviate are picked from a sample of about so many bytes, if the corpus is many times as large.
+SAMPLE_BYTES = 16 << 20
+# So many words of up to so many bytes are abbreviated, which bounds what is collected and sent with the tasks.
+MAX_ABBREVIATED, MAX_WORD_BYTES = 120_000, 32
 
 
-def chunk_dictionary(documents: DataFrame, overlap: int, chunk_words: int = 64) -> DataFrame:
+def abbreviate_common_words(documents: DataFrame, text_bytes: int) -> Abbreviations:
+    """Abbreviations that suit ``documents``, whose texts have ``text_bytes`` in all. No count depends on them."""
+    if text_bytes < 4 * SAMPLE_BYTES:
+        return NO_ABBREVIATIONS
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in map(_split, slices(batch["text"], _COUNTED_BYTES)):
+                yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.numbers)})
+
+    sample = documents.select(utf8("text").alias("text")).sample(SAMPLE_BYTES / text_bytes, SEED)
+    counts = sample.mapInArrow(count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("n"))
+    eligible = counts.where((F.col("word") != _STOP) & (F.octet_length("word") <= MAX_WORD_BYTES))
+    return Abbreviations.of(word for word, _ in eligible.orderBy(F.desc("n"), "word").limit(MAX_ABBREVIATED).collect())
+
+
+def chunk_dictionary(
+    documents: DataFrame, overlap: int, chunk_words: int = 64, abbreviations: Abbreviations = NO_ABBREVIATIONS
+) -> DataFrame:
     """``lang``, ``chunk`` and its ``frequency`` in the parse of all of ``documents`` (text, lang).
 
     Chunks have about ``chunk_words`` words, and share their last ``overlap`` with the next one.
     """
-    chunks = map_bytes(utf8("text"), "array<string>", lambda texts: parse(texts, overlap, chunk_words))
+    chunks = map_bytes(utf8("text"), "array<string>", lambda texts: parse(texts, overlap, chunk_words, abbreviations))
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
     parsed = documents.select(lang.alias("lang"), F.explode(chunks).alias("chunk"))
     return parsed.groupBy("lang", "chunk").agg(F.count("*").alias("frequency"))
 
 
-def parse(texts: Sequence[bytes], overlap: int, chunk_words: int) -> pa.ListArray:
+def parse(
+    texts: Sequence[bytes], overlap: int, chunk_words: int, abbreviations: Abbreviations = NO_ABBREVIATIONS
+) -> pa.ListArray:
     """The chunks of each text. A window of nothing but stops hashes to 0, so one of those ends the last chunk."""
-    ending = b" ." * overlap
-    words = Words.split([text.translate(_NORMALISED).replace(b".", b" . ") + ending for text in texts])
+    words = _split(texts, ending=b" ." * overlap)
     hashes, n_windows = words.hashes() * ~_is_stop(words), len(words.owners) - overlap + 1
     windows = np.zeros(n_windows, np.uint64)
     for place in range(overlap):
@@ -67,7 +94,8 @@ def parse(texts: Sequence[bytes], overlap: int, chunk_words: int) -> pa.ListArra
     cuts = np.flatnonzero(is_cut & (owners == words.owners[overlap - 1 :]))
     in_one_text = np.diff(owners[cuts]) == 0
     starts, sizes = cuts[:-1][in_one_text], np.diff(cuts)[in_one_text] + overlap
-    return as_lists(words.phrases(starts, sizes), np.bincount(owners[starts], minlength=len(texts)))
+    shortened = replace(words, vocabulary=abbreviations.shorten(words.vocabulary))
+    return as_lists(shortened.phrases(starts, sizes), np.bincount(owners[starts], minlength=len(texts)))
 
 
 def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10, chunk_words: int = 64) -> DataFrame:
@@ -78,7 +106,8 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10,
     if max_words < 2 or chunk_words < 1:
         raise ValueError(f"phrases need two words and chunks one, got {max_words} and {chunk_words}")
     overlap, cores = max_words - 1, documents.sparkSession.sparkContext.defaultParallelism
-    n_bytes = max_words * (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_bytes, abbreviations = max_words * text_bytes, abbreviate_common_words(documents, text_bytes)
     n_buckets = max(ceil(n_bytes / BUCKET_BYTES), min(cores, ceil(n_bytes / _MIN_BUCKET_BYTES)))
 
     def count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,11 +116,16 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10,
                 yield from _count_slice(Words.split(chunks), batch.slice(0, len(chunks)), max_words, n_buckets)
                 batch = batch.slice(len(chunks))
 
-    lists = chunk_dictionary(documents, overlap, chunk_words).mapInArrow(
+    def sum_bucket(bucket: pa.Table) -> pa.Table:
+        frequent = _sum_bucket(bucket, min_count)
+        phrases = abbreviations.spell_out(frequent["phrase"].combine_chunks())
+        return pa.table({"lang": frequent["lang"], "phrase": phrases, "count": frequent["count"]})
+
+    lists = chunk_dictionary(documents, overlap, chunk_words, abbreviations).mapInArrow(
         count_in_chunks, "bucket int, lang string, count long, phrases string"
     )
     buckets = lists.repartitionById(min(n_buckets, MAX_TASKS), "bucket").groupBy("bucket")
-    return buckets.applyInArrow(lambda bucket: _sum_bucket(bucket, min_count), "lang string, phrase string, count long")
+    return buckets.applyInArrow(sum_bucket, "lang string, phrase string, count long")
 
 
 def find_collocations(
@@ -172,6 +206,10 @@ def _best_per_language(scored: DataFrame, top: int, n_rows: int) -> DataFrame:
             return scored
 
 
+def _split(texts: Sequence[bytes], ending: bytes = b"") -> Words:
+    return Words.split([text.translate(_NORMALISED).replace(b".", b" . ") + ending for text in texts])
+
+
 def _is_stop(words: Words) -> np.ndarray:
     return words.numbers == words.vocabulary.index(_STOP).as_py()
 
@@ -183,7 +221,7 @@ def _count_slice(words: Words, chunks: pa.RecordBatch, max_words: int, n_buckets
     weight = chunks["frequency"].to_numpy()[words.owners]
     # Phrases that start in the closing window belong to the next chunk.
     starts = np.flatnonzero(words.owners[: 1 - max_words] == words.owners[max_words - 1 :])
-    phrase = language[starts]
+    phrase, joinable = language[starts], replace(words, vocabulary=run_on(words.vocabulary))
     for length in range(1, max_words + 1):
         goes_on = ~is_stop[starts + length - 1]
         starts = starts[goes_on]
@@ -201,7 +239,7 @@ def _count_slice(words: Words, chunks: pa.RecordBatch, max_words: int, n_buckets
         listed_in = (counts * len(languages.dictionary) + language[example]) * n_buckets + buckets
         order = np.argsort(listed_in)
         firsts = np.flatnonzero(np.diff(listed_in[order], prepend=-1))
-        spelled, heads = words.phrases(example[order], np.full(len(order), length)), order[firsts]
+        spelled, heads = joinable.phrases(example[order], np.full(len(order), length), ""), order[firsts]
         lists = join_runs(spelled, np.diff(firsts, append=len(order)), "\n")
         yield _lists(buckets[heads], languages.dictionary.take(language[example[heads]]), counts[heads], lists)
         if length == 1:

@@ -38,9 +38,9 @@ class Words:
         distinct = self.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.numbers]
 
-    def phrases(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """Runs of words, joined by spaces."""
-        return join_runs(self.vocabulary.take(self.numbers[spans(starts, sizes)]), sizes, " ")
+    def phrases(self, starts: np.ndarray, sizes: np.ndarray, separator: str = " ") -> pa.Array:
+        """Runs of words, joined by ``separator``."""
+        return join_runs(self.vocabulary.take(self.numbers[spans(starts, sizes)]), sizes, separator)
 
 
 def extend_hashes(runs: np.ndarray, next_words: np.ndarray) -> np.ndarray:

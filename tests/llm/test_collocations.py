@@ -4,11 +4,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from swipewatch.llm import collocations, jobs
+from swipewatch.llm.abbreviations import Abbreviations, run_on
 from swipewatch.llm.collocations import chunk_dictionary, count_phrases, find_collocations, parse
 from swipewatch.sources.tables import small_table
 from tests.llm.samples import ascii_lower, prose, read, table, tuples, write_corpus
@@ -55,6 +57,26 @@ def test_chunks_overlap_by_the_window_and_spell_the_text(texts, overlap, chunk_w
         assert [word for chunk in chunks for word in chunk[:-overlap]] == re.sub(r"[.\n]", " . ", text).split()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.text("az@[.é\0", min_size=1, max_size=3), max_size=4), max_size=6), st.integers(0, 2_000))
+def test_abbreviated_phrases_are_spelled_out_as_they_were(phrases, n_commoner):
+    listed = sorted({word for phrase in phrases[::2] for word in phrase})
+    abbreviations = Abbreviations.of([*(f"word{n}" for n in range(n_commoner)), *listed])
+    short = ["".join(run_on(abbreviations.shorten(pa.array(phrase, pa.string()))).to_pylist()) for phrase in phrases]
+    assert abbreviations.spell_out(pa.array(short, pa.string())).to_pylist() == list(map(" ".join, phrases))
+
+
+def test_abbreviations_shrink_the_dictionary_and_change_no_result(spark, small_dir, monkeypatch):
+    documents = [*read(small_dir, "documents"), (None, None, None), (-1, "?!", "few")]
+    rows, text_bytes = table(spark, "documents", documents), sum(len(text or "") for _, text, _ in documents)
+    monkeypatch.setattr(collocations, "SAMPLE_BYTES", text_bytes // 4)
+    abbreviations = collocations.abbreviate_common_words(rows, text_bytes)
+    dictionaries = chunk_dictionary(rows, 2), chunk_dictionary(rows, 2, abbreviations=abbreviations)
+    full, short = (sum(len(chunk) for _, chunk, _ in tuples(dictionary)) for dictionary in dictionaries)
+    assert short < 0.9 * full
+    assert tuples(find_collocations(rows, min_count=2)) == plain_collocations(documents, min_count=2)
+
+
 def test_a_passage_is_stored_once_wherever_it_stands(spark):
     passage = prose("ka", 2_000, 0)
     documents = [(n, f"{prose('ol', n + 1, n)} {passage} {prose('ol', 3, -n)}", "ka") for n in range(30)]
@@ -66,6 +88,8 @@ def test_a_passage_is_stored_once_wherever_it_stands(spark):
 def test_overlaps_count_once_in_any_number_of_buckets(spark, monkeypatch, max_words, chunk_words):
     monkeypatch.setattr(collocations, "BUCKET_BYTES", 5_000)
     monkeypatch.setattr(collocations, "_COUNTED_BYTES", 300)
+    monkeypatch.setattr(collocations, "SAMPLE_BYTES", 1_500)
+    monkeypatch.setattr(collocations, "MAX_ABBREVIATED", 3)
     rng = random.Random(max_words)
     texts = ["".join(rng.choices(["a ", "B ", "é\t", "É ", ".", "\r", "a\N{NO-BREAK SPACE}"], k=n)) for n in range(70)]
     documents = [(n, text, rng.choice(["x", "", None])) for n, text in enumerate([*texts, *texts[::3], "a " * 500])]
