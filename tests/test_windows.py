@@ -20,6 +20,7 @@ IN_FRAME = {
     Frame.BEFORE: lambda other, own: other < own,
     Frame.THROUGH: lambda other, own: other <= own,
     Frame.ONWARD: lambda other, own: other >= own,
+    Frame.AFTER: lambda other, own: other > own,
     Frame.WHOLE: lambda other, own: True,
 }
 
