@@ -52,3 +52,9 @@ def test_a_long_step_leaves_no_shuffle_files(spark, monkeypatch):
         time.sleep(0.1)
     assert not shuffle_files() - earlier
     assert written.count() == 1_000
+
+
+def test_large_experiments_take_turns(spark, awkward_dir, sets_on_disk):
+    trials = dict.fromkeys(["first", "second"], training.Experiment(settings=STUMP))
+    assert training.track_feature_experiments(spark, awkward_dir, trials=trials).count() == 2
+    assert sets_on_disk == [1] * 2
