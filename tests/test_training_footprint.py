@@ -6,8 +6,11 @@ from urllib.parse import urlparse
 
 import pytest
 
-from swipewatch.model.boosting import TrainingSet, TreeSettings
+from swipewatch.model.boosting import REMEDIES, TrainingSet, TreeSettings
+from swipewatch.model.preprocessing import FeatureSet
+from swipewatch.model.tuning import tune
 from swipewatch.plans import training
+from swipewatch.plans.inputs import load_labelled
 from swipewatch.sources.scratch import materialize
 
 STUMP = TreeSettings(trees=1, depth=1)
@@ -54,6 +57,12 @@ def test_a_long_step_leaves_no_shuffle_files(spark, monkeypatch):
     assert written.count() == 1_000
 
 
+def test_large_folds_take_turns(spark, awkward_dir, sets_on_disk):
+    rows, features = load_labelled(spark, awkward_dir), FeatureSet(["transaction_amount"])
+    assert tune(materialize(rows), features, [STUMP], n_folds=2, remedy=REMEDIES["weights"]).scores.count() == 2
+    assert sets_on_disk == [1] * 3
+
+
 def test_large_experiments_take_turns(spark, awkward_dir, sets_on_disk):
     trials = dict.fromkeys(["first", "second"], training.Experiment(settings=STUMP))
     assert training.track_feature_experiments(spark, awkward_dir, trials=trials).count() == 2
