@@ -117,3 +117,12 @@ def test_oversampling_needs_six_minority_rows(spark):
     given = invent_points(20).assign(is_fraud=[1] * 5 + [0] * 15)
     with pytest.raises(ValueError, match="at least 6 minority rows, found 5"):
         oversample(as_table(spark, given), NUMERIC, CATEGORICAL)
+
+
+def test_visiting_cells_in_several_passes_finds_the_same_neighbours(spark, monkeypatch):
+    per_core = 150 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("swipewatch.operators.neighbours.PASS_VISITS_PER_CORE", per_core)
+    monkeypatch.setattr("swipewatch.operators.neighbours.MIN_CELL_POINTS", 1)
+    points = invent_points(900)
+    found = nearest_neighbours(as_table(spark, points), NUMERIC, CATEGORICAL, k=12)
+    assert_same(frame(found), brute_force(points, k=12))
