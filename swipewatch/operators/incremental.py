@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import utc_period_start
+from swipewatch.functions.clock import instant, utc_period_start
 from swipewatch.functions.draws import content_digest
 from swipewatch.functions.moments import merge_moments, moments
 from swipewatch.operators.cleaning import (
@@ -21,12 +21,13 @@ from swipewatch.operators.cleaning import (
     first_reports,
     label_transactions,
     last_zips,
+    zip_sighting,
 )
 from swipewatch.operators.features import per_account_columns
-from swipewatch.operators.skew import Groups, lookup, restrict, restrict_groups, unknown_events
+from swipewatch.operators.skew import Groups, lookup, restrict, unknown_events
 from swipewatch.schema import TRANSACTION_COLUMNS
 from swipewatch.sources.layout import BY_ACCOUNT, BY_EVENT, BY_MERCHANT
-from swipewatch.sources.scratch import materialize, scratch_scope
+from swipewatch.sources.scratch import materialize, materialize_measured, scratch_scope
 from swipewatch.sources.store import Change, Store
 
 
@@ -131,13 +132,14 @@ class TransactionLedger(IncrementalTable):
         """Replace or insert by id.
 
         A zip is carried forward only, and only within a merchant. So zips are refilled for just the old and new
-        merchants of the rows that change, each from the earliest time at which it is touched.
+        merchants of the rows that change, each from the earliest time at which it is touched. Of the rows before
+        that, only the last zip is needed.
         """
-        homes = restrict(self.store.read("event_merchants", keys_of=load), load, "event_id")
+        homes = materialize(restrict(self.store.read("event_merchants", keys_of=load), load, "event_id"))
         stored = self.read(homes.select("merchant_id").union(load.select("merchant_id")))
         old, since = F.col("old"), F.col("_since")
         arrivals = distinct_transactions(load.select(*TRANSACTION_COLUMNS))
-        replaced = restrict(stored, load, "event_id").select("event_id", F.struct("*").alias("old"))
+        replaced = restrict(stored, homes, "event_id").select("event_id", F.struct("*").alias("old"))
         unchanged = F.struct(*TRANSACTION_COLUMNS) == F.struct(*(old[name] for name in TRANSACTION_COLUMNS))
         action = F.when(old.isNull(), "inserted").when(unchanged, "resent").otherwise("updated")
         matched = arrivals.join(replaced, "event_id", "left").where(~unchanged | (old.merge_action == "untouched"))
@@ -147,16 +149,19 @@ class TransactionLedger(IncrementalTable):
         touches = moved.select("merchant_id", "transaction_time").union(
             moved.where(old.isNotNull()).select(old.merchant_id, old.transaction_time)
         )
-        touched = materialize(touches.groupBy("merchant_id").agg(F.min("transaction_time").alias("_since")))
-        bystanders = restrict_groups(stored, touched, "merchant_id").join(loaded, "event_id", "left_anti")
+        first_touches = touches.groupBy("merchant_id").agg(F.min("transaction_time").alias("_since"))
+        touched, (earliest,) = materialize_measured(first_touches, F.unix_micros(F.min(since)))
+        later, last_sightings = self._cut(stored, touched, earliest or 0)
+        bystanders = later.join(loaded, "event_id", "left_anti")
         newcomers = loaded.withColumns({"merchant_zip_imputed": old.merchant_zip_imputed, "_loaded": F.lit(True)})
-        concerned = materialize(bystanders.withColumn("_loaded", F.lit(False)).unionByName(newcomers.drop("old")))
+        concerned = materialize(bystanders).withColumn("_loaded", F.lit(False)).unionByName(newcomers.drop("old"))
 
         merchants = Groups.of(concerned, "merchant_id")
-        timed = lookup(concerned, touched, merchants)
+        timed = materialize(lookup(concerned, touched, merchants))
         is_exposed = (F.col("transaction_time") >= since).eqNullSafe(True)
         exposed = timed.where(is_exposed).withColumnRenamed("merchant_zip_imputed", "_was")
-        refilled = fill_zips(exposed, earlier_zips=last_zips(timed.where(~is_exposed)), merchants=merchants)
+        earlier = last_sightings.union(timed.where(~is_exposed).select(*last_sightings.columns))
+        refilled = fill_zips(exposed, earlier_zips=materialize(last_zips(earlier)), merchants=merchants)
         changed = refilled.where(F.col("_loaded") | (F.col("merchant_zip_imputed") != F.col("_was")))
         resent = timed.where(F.col("_loaded") & ~is_exposed)
         rehomed = moved.where(~F.col("merchant_id").eqNullSafe(old.merchant_id))
@@ -165,6 +170,16 @@ class TransactionLedger(IncrementalTable):
         change.upsert(self.name, materialize(versions), ["merchant_id", "event_id"])
         change.upsert("event_merchants", rehomed.select("event_id", "merchant_id"), ["event_id"])
 
+    @staticmethod
+    def _cut(stored: DataFrame, touched: DataFrame, earliest_micros: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ``touched`` merchants that are not before ``_since``, and each one's last zip that is."""
+        time, since, merchants = F.col("transaction_time"), F.col("_since"), Groups.of(stored, "merchant_id")
+        recent = stored.where(time.isNull() | (time >= instant(earliest_micros)))
+        later = lookup(recent, touched, merchants).where(since.isNotNull() & (time.isNull() | (time >= since)))
+        sighted = lookup(stored.where(F.col("merchant_zip").isNotNull()), touched, merchants).where(time < since)
+        last = sighted.groupBy("merchant_id").agg(F.max(zip_sighting()).alias("_last"))
+        return later.drop("_since"), last.select("merchant_id", "_last.*")
+
 
 class LabelLedger(IncrementalTable):
     """Each transaction's label and earliest report, beside ``was_fraud``, its label at the start.
