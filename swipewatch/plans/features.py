@@ -20,25 +20,32 @@ from swipewatch.sources.tables import read_table
 _INPUTS = ("transaction_time", "transaction_amount")
 
 
-def export_features(spark: SparkSession, store_dir: str, extra_blocks: Sequence[FeatureBlock] = ()) -> DataFrame:
+def export_features(
+    spark: SparkSession, store_dir: str, extra_blocks: Sequence[FeatureBlock] = (), compression: str = "gzip"
+) -> DataFrame:
     """Add all features to the ``prepared_transactions`` saved in a store, and export them there as CSV.
 
-    The export is named ``features``; what it holds is read back and returned.
+    The export is named ``features``; what it holds is read back and returned. Its text is several times the size of
+    the history, so the files are compressed unless ``compression`` is ``none``.
     """
     store = Store(spark, store_dir)
     featured = add_all_features(store.read("prepared_transactions"), extra_blocks)
     with store.change() as change:
-        change.export("features", partial(write_csv, featured))
+        change.export("features", partial(write_csv, featured, compression=compression))
     return read_csv(spark, *store.folders("features"), featured.schema)
 
 
 def extract_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, extra_blocks: Sequence[FeatureBlock] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extra_blocks: Sequence[FeatureBlock] = (),
+    compression: str = "gzip",
 ) -> DataFrame:
     """Prepare the history, add the time, amount, account and merchant features, and export them as CSV."""
     store_dir = output_folder(spark, output_dir)
     prepare_transactions(spark, data_dir, store_dir)
-    return export_features(spark, store_dir, extra_blocks)
+    return export_features(spark, store_dir, extra_blocks, compression)
 
 
 EXTRACT_FEATURES_SQL = f"WITH {FEATURED_SQL} SELECT * FROM featured"

@@ -106,9 +106,9 @@ def _layouts(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Export as RFC 4180 files with headers, keeping padding, microseconds and empty text apart from null."""
-    rows.write.options(**_EXPORT_FORMAT).csv(path)
+    rows.write.options(**_EXPORT_FORMAT).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
