@@ -13,6 +13,7 @@ from swipewatch.functions.metrics import fraud_counts, is_fraud
 from swipewatch.operators.skew import Groups, apart
 from swipewatch.operators.windows import Frame, Max, Sum, running
 from swipewatch.schema import PAIR_KEY, TIME_ORDER
+from swipewatch.session import task_count
 from swipewatch.sources.scratch import materialize
 
 IDLE_MINUTES = 30.0
@@ -30,6 +31,9 @@ def add_burst_numbers(
         raise ValueError(f"an idle gap cannot be negative, got {idle_gap}")
 
     def number(part: DataFrame, groups: Groups) -> DataFrame:
+        if groups.n_rows and not groups.heavy:
+            # Spark would size tasks by compressed bytes, but a summary holds an entry for nearly every payment.
+            part = part.repartition(task_count(part.sparkSession, groups.n_rows), key)
         timed = running(part, groups, TIME_ORDER, _previous=Max(until, Frame.BEFORE))
         opens = F.when(micros_between("_previous", "transaction_time") <= micros(idle_gap), 0).otherwise(1)
         timed = materialize(timed) if groups.heavy else timed

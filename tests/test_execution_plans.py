@@ -1,9 +1,11 @@
 """Properties of physical plans that small results cannot show but large tables depend on."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from swipewatch.operators.bursts import summarise_bursts
 from swipewatch.operators.cleaning import fill_zips
 from swipewatch.operators.features import add_merchant_features, add_payment_features, add_time_features
 from swipewatch.plans import evaluation, features, preparation, raw_files, reports, splits
@@ -70,3 +72,18 @@ def test_split_windows_do_not_multiply_scans(spark, awkward_dir, tiny_slices, pl
 )
 def test_no_python_no_cross_join_and_no_forced_broadcast(spark, small_dir, plan, job):
     assert not re.search("Python|Pandas|Cartesian|Broadcast", plan(job(spark, small_dir)))
+
+
+def test_bursts_are_summed_up_in_more_tasks_as_the_payments_grow(spark, monkeypatch):
+    monkeypatch.setattr("swipewatch.session.MAX_TASK_ROWS", 1_000)
+    payments = spark.range(40_000).selectExpr(
+        "string(id) AS event_id",
+        "timestamp_seconds(id) AS transaction_time",
+        "string(id % 10000) AS account_number",
+        "'m' AS merchant_id",
+        "1d AS transaction_amount",
+        "0 AS is_fraud",
+    )
+    per_task = summarise_bursts(payments, timedelta(minutes=30)).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in per_task.groupBy("task").count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 1_500
