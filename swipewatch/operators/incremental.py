@@ -8,6 +8,7 @@ loads look them up by, so a small load reads a small part of them.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ from swipewatch.operators.cleaning import (
     zip_sighting,
 )
 from swipewatch.operators.features import per_account_columns
-from swipewatch.operators.skew import Groups, lookup, restrict, unknown_events
+from swipewatch.operators.skew import Groups, apart, lookup, restrict, unknown_events
 from swipewatch.schema import TRANSACTION_COLUMNS
 from swipewatch.sources.layout import BY_ACCOUNT, BY_EVENT, BY_MERCHANT
 from swipewatch.sources.scratch import materialize, materialize_measured, scratch_scope
+from swipewatch.sources.screens import screen, with_slot_summary
 from swipewatch.sources.store import Change, Store
 
 
@@ -124,8 +126,17 @@ class TransactionLedger(IncrementalTable):
         return super().read(keys_of).dropna(subset="merge_action")
 
     def _start(self, change: Change, transactions: DataFrame) -> None:
-        rows = materialize(fill_zips(distinct_transactions(transactions.select(*TRANSACTION_COLUMNS))))
-        change.replace(self.name, rows.withColumn("merge_action", F.lit("untouched")), BY_MERCHANT)
+        """The shuffle that fills the zips also takes the rows to their buckets."""
+        distinct = distinct_transactions(transactions.select(*TRANSACTION_COLUMNS))
+        rows, (n_rows,) = materialize_measured(distinct, F.count("*"))
+
+        def fill(part: DataFrame, merchants: Groups) -> DataFrame:
+            if not merchants.heavy:
+                part, merchants = BY_MERCHANT.gather(part, n_rows), replace(merchants, keys=("merchant_id", "_lot"))
+            return fill_zips(part, merchants=merchants).drop("_lot")
+
+        filled = apart(rows, Groups.of(rows, "merchant_id", n_rows=n_rows), fill)
+        change.replace(self.name, filled.withColumn("merge_action", F.lit("untouched")), BY_MERCHANT, n_rows)
         change.replace("event_merchants", rows.select("event_id", "merchant_id"), BY_EVENT)
 
     def _merge(self, change: Change, load: DataFrame) -> None:
@@ -135,11 +146,13 @@ class TransactionLedger(IncrementalTable):
         merchants of the rows that change, each from the earliest time at which it is touched. Of the rows before
         that, only the last zip is needed.
         """
-        homes = materialize(restrict(self.store.read("event_merchants", keys_of=load), load, "event_id"))
+        possible_homes, _ = screen(self.store.read("event_merchants", keys_of=load), load, "event_id")
+        homes = materialize(restrict(possible_homes, load, "event_id"))
         stored = self.read(homes.select("merchant_id").union(load.select("merchant_id")))
         old, since = F.col("old"), F.col("_since")
         arrivals = distinct_transactions(load.select(*TRANSACTION_COLUMNS))
-        replaced = restrict(stored, homes, "event_id").select("event_id", F.struct("*").alias("old"))
+        possibly_replaced, _ = screen(stored, homes, "event_id")
+        replaced = restrict(possibly_replaced, homes, "event_id").select("event_id", F.struct("*").alias("old"))
         unchanged = F.struct(*TRANSACTION_COLUMNS) == F.struct(*(old[name] for name in TRANSACTION_COLUMNS))
         action = F.when(old.isNull(), "inserted").when(unchanged, "resent").otherwise("updated")
         matched = arrivals.join(replaced, "event_id", "left").where(~unchanged | (old.merge_action == "untouched"))
@@ -166,17 +179,26 @@ class TransactionLedger(IncrementalTable):
         resent = timed.where(F.col("_loaded") & ~is_exposed)
         rehomed = moved.where(~F.col("merchant_id").eqNullSafe(old.merchant_id))
         vacated = rehomed.where(old.isNotNull()).select("old.*").withColumn("merge_action", F.lit(None).cast("string"))
-        versions = changed.select(*stored.columns).union(resent.select(*stored.columns)).union(vacated)
-        change.upsert(self.name, materialize(versions), ["merchant_id", "event_id"])
+        is_inserted = (F.col("_loaded") & (F.col("merge_action") == "inserted")).alias("_inserted")
+        versions = changed.select(*stored.columns, is_inserted).union(resent.select(*stored.columns, is_inserted))
+        versions = versions.union(vacated.withColumn("_inserted", F.lit(False)))
+        change.upsert(self.name, materialize(versions), ["merchant_id", "event_id"], is_new="_inserted")
         change.upsert("event_merchants", rehomed.select("event_id", "merchant_id"), ["event_id"])
 
     @staticmethod
     def _cut(stored: DataFrame, touched: DataFrame, earliest_micros: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the ``touched`` merchants that are not before ``_since``, and each one's last zip that is."""
-        time, since, merchants = F.col("transaction_time"), F.col("_since"), Groups.of(stored, "merchant_id")
-        recent = stored.where(time.isNull() | (time >= instant(earliest_micros)))
-        later = lookup(recent, touched, merchants).where(since.isNotNull() & (time.isNull() | (time >= since)))
-        sighted = lookup(stored.where(F.col("merchant_zip").isNotNull()), touched, merchants).where(time < since)
+        """The rows of the ``touched`` merchants that are not before ``_since``, and each one's last zip that is.
+
+        Most rows precede every touch in their merchant's slot. They are reduced to last zips without a join.
+        """
+        time, since, bound = F.col("transaction_time"), F.col("_since"), F.col("_bound")
+        bounded = with_slot_summary(stored, touched, ["merchant_id"], F.min(since).alias("_bound"))
+        is_recent = time.isNull() | ((time >= instant(earliest_micros)) & (time >= bound))
+        recent = materialize(bounded.where(bound.isNotNull() & is_recent).drop("_bound"))
+        timed = lookup(recent, touched, Groups.of(recent, "merchant_id"))
+        later = timed.where(since.isNotNull() & (time.isNull() | (time >= since)))
+        earlier = bounded.where(time < bound).drop("_bound").union(timed.where(time < since).drop("_since"))
+        sighted = earlier.where(F.col("merchant_zip").isNotNull())
         last = sighted.groupBy("merchant_id").agg(F.max(zip_sighting()).alias("_last"))
         return later.drop("_since"), last.select("merchant_id", "_last.*")
 
